@@ -6,7 +6,7 @@ tell models, splits or folds apart. A missed fraud costs its amount, and so does
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillwatch.evaluation.auc import exact_auc
@@ -113,6 +113,11 @@ def across_folds(per_fold: DataFrame, by: Sequence[str]) -> DataFrame:
     return per_fold.groupBy(*by).agg(*named(columns))
 
 
+def best_by_f1(summary: DataFrame) -> Row:
+    """The row with the highest ``f1_mean``; of equals, the one whose ``model`` comes last by name."""
+    return summary.orderBy(F.desc("f1_mean"), F.desc("model")).first()
+
+
 def sweep_thresholds(scored: DataFrame, by: Sequence[str], percents: Sequence[int] = SWEEP_PERCENTS) -> DataFrame:
     """Fold means at every threshold, with ``is_best`` on the lowest one that gives the group's highest F1.
 

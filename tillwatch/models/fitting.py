@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel
@@ -51,7 +51,10 @@ class FraudModel:
     def score(self, rows: DataFrame, name: str = "score") -> DataFrame:
         """Add the fraud probability to every row. Fails, naming them all, if inputs are missing."""
         require_columns(self.inputs, measurable_columns(rows), "model inputs")
-        return self.stages.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+        boosted = isinstance(self.classifier, GBTClassificationModel)
+        probability = vector_to_array(F.col("probability"))[1] if boosted else F.col("prediction")
+        limited = F.greatest(F.lit(0.0), F.least(F.lit(1.0), probability))
+        return self.stages.transform(rows).select(*rows.columns, limited.alias(name))
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each input's share of the gain from all splits, and its ``position`` by descending share."""
@@ -110,6 +113,9 @@ def fit_models(rows: DataFrame, inputs: Sequence[str], models: Mapping[str, Sett
 
 
 def score_with_each(models: Mapping[str, FraudModel], rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per ``model`` and input row, with the columns to ``keep`` and the ``score``."""
-    scored = [model.score(rows).select(F.lit(name).alias("model"), *keep, "score") for name, model in models.items()]
-    return reduce(DataFrame.union, scored)
+    """One row per ``model`` and input row, with the columns to ``keep`` and the ``score``, from one scan."""
+    scores = []
+    for number, (name, model) in enumerate(models.items()):
+        rows = model.score(rows, f"_score_{number}")
+        scores.append(F.col(f"_score_{number}").alias(name))
+    return rows.unpivot(list(keep), scores, "model", "score").select("model", *keep, "score")

@@ -2,7 +2,8 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column
 
 from tillwatch.features.names import LABEL
@@ -10,37 +11,48 @@ from tillwatch.models.labels import SEED, balanced_weight, fixed_weight
 
 # The deepest tree MLlib can grow.
 MAX_DEPTH = 30
-COLUMNS = {"labelCol": LABEL, "weightCol": "weight", "predictionCol": "", "rawPredictionCol": ""}
+# Candidate splits per input. Frauds are a few percent of the rows, so MLlib's usual 32 are too coarse for their tail.
+BINS = 128
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest on bootstrap samples that tries the square root of the input count at each split."""
+    """A random forest on bootstrap samples that tries the square root of the input count at each split.
+
+    It is fitted as a regression on the 0/1 label. That picks the same splits as Gini impurity and predicts the fraud
+    share of the leaves, whereas MLlib's classifier merges leaves of the same majority class and so flattens the scores.
+    """
 
     n_trees: int
     max_depth: int
     min_leaf_rows: int = 1
     balanced: bool = True
-    bins: int = 32
+    bins: int = BINS
 
     def weight(self, class_sizes: dict[int, int]) -> Column:
         return balanced_weight(class_sizes) if self.balanced else fixed_weight(1)
 
-    def estimator(self, class_sizes: dict[int, int]) -> RandomForestClassifier:
-        return RandomForestClassifier(
+    def estimator(self, class_sizes: dict[int, int]) -> RandomForestRegressor:
+        return RandomForestRegressor(
+            labelCol=LABEL,
+            weightCol="weight",
             numTrees=self.n_trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="sqrt",
             maxBins=self.bins,
+            cacheNodeIds=True,
             seed=SEED,
-            **COLUMNS,
         )
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees with a fixed weight for frauds."""
+    """Gradient-boosted trees with a fixed weight for frauds.
+
+    MLlib has no penalty on leaf values. Instead a split must gain ``min_gain`` times what a random split of the
+    training rows would, which stops late trees from fitting noise and relaxes by itself as the data grows.
+    """
 
     n_trees: int
     max_depth: int
@@ -49,36 +61,38 @@ class Boosting:
     input_share: float = 1.0
     fraud_weight: float = 1.0
     min_leaf_weight: int = 1
-    min_gain: float = 0.0
-    bins: int = 32
+    min_gain: float = 10.0
 
     def weight(self, class_sizes: dict[int, int]) -> Column:
         return fixed_weight(self.fraud_weight)
 
     def estimator(self, class_sizes: dict[int, int]) -> GBTClassifier:
-        total_weight = class_sizes.get(0, 0) + self.fraud_weight * class_sizes.get(1, 0)
-        fraud_share = self.fraud_weight * class_sizes.get(1, 0) / total_weight
+        legitimate, fraud = class_sizes.get(0, 0), self.fraud_weight * class_sizes.get(1, 0)
+        total = legitimate + fraud
+        # The variance of the weighted mean of MLlib's residual, 4 * (label - probability), before anything is learnt.
+        chance_gain = 16 * legitimate * fraud * (self.fraud_weight * legitimate + fraud) / total**4
         return GBTClassifier(
+            labelCol=LABEL,
+            weightCol="weight",
             maxIter=self.n_trees,
             maxDepth=self.max_depth,
             stepSize=self.learning_rate,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.input_share)),
-            minWeightFractionPerNode=min(0.49, self.min_leaf_weight / total_weight),
-            minInfoGain=self.min_gain * 16 * fraud_share * (1 - fraud_share) * self.fraud_weight / total_weight,
-            maxBins=self.bins,
+            minWeightFractionPerNode=min(0.49, self.min_leaf_weight / total),
+            minInfoGain=self.min_gain * chance_gain,
+            maxBins=BINS,
             seed=SEED,
-            **COLUMNS,
         )
 
 
 Settings = Forest | Boosting
 
-# First models, on raw columns only.
+# First models, on raw columns only. Few bins keep the size of the deep forest independent of the number of rows.
 BASELINE_MODELS: dict[str, Settings] = {
     "forest_balanced": Forest(n_trees=50, max_depth=10, min_leaf_rows=5),
     "forest_plain": Forest(n_trees=50, max_depth=10, min_leaf_rows=5, balanced=False),
-    "forest_deep": Forest(n_trees=100, max_depth=MAX_DEPTH),
+    "forest_deep": Forest(n_trees=100, max_depth=MAX_DEPTH, bins=32),
     "boosted": Boosting(n_trees=100, max_depth=6, learning_rate=0.1, fraud_weight=4),
 }
 
