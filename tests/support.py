@@ -1,5 +1,8 @@
 """Helpers for building small tables and for comparing results."""
 
+import io
+from contextlib import redirect_stdout
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -8,7 +11,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tillwatch.sources import schemas
+from tillwatch.sources.tables import small_table
 
+MONDAY_NOON = datetime(2024, 1, 1, 12)
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -71,3 +76,19 @@ def assert_same_rows(actual, expected) -> None:
 
 def column(frame, name: str, order: str = "transaction_id") -> list:
     return [row[name] for row in frame.orderBy(order).collect()]
+
+
+def payments(spark, rows: list[dict], schema=schemas.TRANSACTIONS):
+    """Transactions numbered from 1. Each row gives ``at``, in seconds after noon on a Monday, and any other columns."""
+    usual = {"customer_id": 1, "terminal_id": 1, "tx_amount": 10.0}
+    filled = [
+        usual | {"transaction_id": number, "tx_datetime": MONDAY_NOON + timedelta(seconds=row.get("at", 0))} | row
+        for number, row in enumerate(rows, start=1)
+    ]
+    return small_table(spark, [[row.get(name) for name in schema] for row in filled], schema)
+
+
+def plan_of(frame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()

@@ -65,9 +65,13 @@ class FraudModel:
 
     def first_trees(self, n_trees: int) -> "FraudModel":
         """The model that boosting had reached after ``n_trees``, which is what a fit with that many trees gives."""
-        java, whole = SparkSession.active()._jvm, self.classifier._java_obj
-        trees, weights = (java.java.util.Arrays.copyOf(part, n_trees) for part in (whole.trees(), whole.treeWeights()))
-        shorter = java.org.apache.spark.ml.classification.GBTClassificationModel(whole.uid(), trees, weights)
+        # The model's public constructor has no Python wrapper.
+        gateway, whole = SparkSession.active().sparkContext._gateway, self.classifier._java_obj
+        mllib, java = gateway.jvm.org.apache.spark.ml, gateway.jvm.java
+        trees = gateway.new_array(mllib.regression.DecisionTreeRegressionModel, n_trees)
+        java.lang.System.arraycopy(whole.trees(), 0, trees, 0, n_trees)
+        weights = java.util.Arrays.copyOf(whole.treeWeights(), n_trees)
+        shorter = mllib.classification.GBTClassificationModel(whole.uid(), trees, weights)
         return FraudModel(PipelineModel([*self.stages.stages[:-1], GBTClassificationModel(shorter)]))
 
 
