@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import assert_same_rows, run_sql
 
-PLANS = ("features", "scoring", "preparation", "exploration", "evaluation", "ingestion", "history", "streams")
+PLANS = ("features", "scoring", "preparation", "exploration", "evaluation", "ingestion", "history", "streams", "monitoring")
 
 
 def jobs_with_sql() -> list:

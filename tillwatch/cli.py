@@ -8,10 +8,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tillwatch.models.production import ScoringRun
-from tillwatch.plans import evaluation, exploration, features, history, ingestion, preparation, scoring, streams, training
+from tillwatch.plans import (
+    evaluation,
+    exploration,
+    features,
+    history,
+    ingestion,
+    monitoring,
+    preparation,
+    scoring,
+    streams,
+    training,
+)
 from tillwatch.session import start_session
 
-PLANS = (ingestion, exploration, preparation, features, scoring, history, training, evaluation, streams)
+PLANS = (ingestion, exploration, preparation, features, scoring, history, training, evaluation, monitoring, streams)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

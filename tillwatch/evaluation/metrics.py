@@ -6,7 +6,7 @@ tell models, splits or folds apart. A missed fraud costs its amount, and so does
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwatch.evaluation.auc import exact_auc
@@ -19,8 +19,6 @@ from tillwatch.models.labels import is_fraud
 DEFAULT_THRESHOLD = 0.5
 COMPARISON_THRESHOLD = 0.4
 PRODUCTION_THRESHOLD = 0.3
-SWEEP_PERCENTS = tuple(range(10, 91, 5))
-F1_TOLERANCE = 1e-12
 
 # Each outcome's label and prediction.
 OUTCOMES = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
@@ -36,20 +34,20 @@ def decision(threshold: Threshold) -> Column:
     return (F.col("score") >= threshold).cast("int")
 
 
-def _outcome_tests(threshold: Threshold) -> dict[str, Column]:
+def outcome_tests(threshold: Threshold) -> dict[str, Column]:
     label, predicted = F.col(LABEL), decision(threshold)
     return {name: (label == actual) & (predicted == guess) for name, (actual, guess) in OUTCOMES.items()}
 
 
 def outcome(threshold: Threshold) -> Column:
     """``TP``, ``FP``, ``FN`` or ``TN``, or the unknown outcome if the label or the score is missing."""
-    named_outcomes = [F.when(applies, name.upper()) for name, applies in _outcome_tests(threshold).items()]
+    named_outcomes = [F.when(applies, name.upper()) for name, applies in outcome_tests(threshold).items()]
     return F.coalesce(*named_outcomes, F.lit(UNKNOWN_OUTCOME))
 
 
 def outcome_totals(threshold: Threshold) -> dict[str, Column]:
     """Aggregates of the rows and the money in each outcome. All of them add up over groups."""
-    tests = _outcome_tests(threshold)
+    tests = outcome_tests(threshold)
     counts = {name: F.count_if(applies) for name, applies in tests.items()}
     return counts | {f"{name}_amount": sum_if(applies, F.col("tx_amount")) for name, applies in tests.items()}
 
@@ -116,26 +114,3 @@ def across_folds(per_fold: DataFrame, by: Sequence[str]) -> DataFrame:
 def best_by_f1(summary: DataFrame) -> Row:
     """The row with the highest ``f1_mean``; of equals, the one whose ``model`` comes last by name."""
     return summary.orderBy(F.desc("f1_mean"), F.desc("model")).first()
-
-
-def sweep_thresholds(scored: DataFrame, by: Sequence[str], percents: Sequence[int] = SWEEP_PERCENTS) -> DataFrame:
-    """Fold means at every threshold, with ``is_best`` on the lowest one that gives the group's highest F1.
-
-    Rows are first reduced to the highest threshold they reach, so trying more thresholds repeats only those sums.
-    """
-    reached = F.coalesce(*(F.when(F.col("score") >= pct / 100, pct) for pct in sorted(percents, reverse=True)), F.lit(-1))
-    steps = scored.groupBy(*by, "fold", LABEL, reached.alias("score")).agg(
-        F.count("*").alias("n"), F.sum("tx_amount").alias("money")
-    )
-    tests = _outcome_tests(F.col("threshold_pct"))
-    totals = {name: sum_if(applies, F.col("n")) for name, applies in tests.items()}
-    totals |= {f"{name}_amount": sum_if(applies, F.col("money")) for name, applies in tests.items()}
-    tried = steps.repartition(*by).withColumn("threshold_pct", F.explode(F.lit(list(percents))))
-    per_fold = with_rates(tried.groupBy(*by, "threshold_pct", "fold").agg(*named(totals)))
-    means = per_fold.groupBy(*by, "threshold_pct").agg(
-        *(F.avg(measure).alias(f"{measure}_mean") for measure in ("precision", "recall", "f1", "loss"))
-    )
-    group = Window.partitionBy(*by)
-    rivals = means.withColumn("_rival", F.col("f1_mean") >= F.max("f1_mean").over(group) - F1_TOLERANCE)
-    best = F.min(F.when(F.col("_rival"), F.col("threshold_pct"))).over(group)
-    return rivals.withColumn("is_best", F.col("threshold_pct") == best).drop("_rival")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.features.baselines import usual_amount, usual_hour, usual_pace
 from tillwatch.features.formulas import MEDIAN_AMOUNT, amount_windows, inputs_of, looks_back, only, select_features
-from tillwatch.features.names import ALL_FEATURES, COORDINATES, PACE, window_columns
+from tillwatch.features.names import ALL_FEATURES, COORDINATES, PACE, ROLLING, window_columns
 from tillwatch.features.places import Profiles
 from tillwatch.functions import clock
 from tillwatch.functions.statistics import TINY_STD, Over, nonzero_std, z_score
@@ -39,8 +39,9 @@ def features_for_training(
 ) -> DataFrame:
     """The history's columns, ``tx_date``, the coordinates if ``profiles`` are given, and the named features.
 
-    Baselines cover all of a customer's rows, later ones included. Nothing is filled.
+    Baselines cover all of a customer's rows, later ones included. Earlier features are replaced and nothing is filled.
     """
+    history = history.drop("tx_date", *COORDINATES, *ALL_FEATURES)
     located = _located(history, profiles, names)
     needed = inputs_of(names)
     scope = Scope(feeds_baselines=F.lit(True), starts_gaps=F.lit(True), flat_baseline_std=0.0)
@@ -48,7 +49,7 @@ def features_for_training(
     measured = layout.apply(on_timeline(located), lambda timeline: _measure(timeline, scope, needed))
 
     added = [name for name in located.columns if name not in history.columns]
-    features = select_features(measured, dict.fromkeys([*history.columns, "tx_date", *added, *names]))
+    features = select_features(measured, [*history.columns, "tx_date", *added, *names])
     return features.withColumns({name: nonzero_std(F.col(name)) for name in window_columns("std") if name in names})
 
 
@@ -73,13 +74,14 @@ def features_for_scoring(
     past = history.select(*PAST_COLUMNS)
     if windows:
         scope = replace(scope, in_reach=within_reach(batch, windows))
-    if needed <= {*located.columns, *(name for window in windows for name in window.outputs.values())}:
+    if needed <= {*PAST_COLUMNS, *COORDINATES, *ROLLING}:
+        # Nothing looks further back than the windows do, so older history is not even read.
         past = past.where(scope.in_reach if windows else F.lit(False))
 
     layout = Layout.estimate(stack(past, batch), windows, RowOrder(("_origin", "transaction_id")))
     rows = stack(narrow_to(past, batch.select(CUSTOMER)), located)
     measured = layout.apply(rows, lambda timeline: _measure(timeline, scope, needed))
-    return select_features(measured, dict.fromkeys([*located.columns, *names]))
+    return select_features(measured, [*located.columns, *names])
 
 
 def within_reach(batch: DataFrame, windows: Sequence[TrailingWindow]) -> Column:
@@ -132,13 +134,12 @@ def _measure(timeline: Timeline, scope: Scope, needed: Collection[str]) -> DataF
     def per_amount(over: Over) -> Columns:
         return only(needed, {"repeated_tx": over(F.count("*")) > 1})
 
-    previous = only(needed, looks_back(F.lit(True), scope.starts_gaps))
+    previous = only(needed, looks_back(scope.starts_gaps))
     if any(name in needed for name in PACE):
         previous["_pace_from"] = F.when(scope.feeds_baselines, F.col(MICROS))
     return (
         timeline.previous(previous)
-        .totals(per_customer)
-        .medians(only(needed, {MEDIAN_AMOUNT: amount}))
+        .overall(per_customer, medians=only(needed, {MEDIAN_AMOUNT: amount}))
         .assign({"_hour": F.hour("tx_datetime")})
         .totals(per_hour, by=["_hour"])
         .totals(per_amount, by=["tx_amount"])

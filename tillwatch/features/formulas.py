@@ -31,10 +31,11 @@ FREQUENT_WITHIN = 60 * clock.SECOND
 USUAL_HOURS = (6, 22)
 SATURDAY = 5
 
-# Measurements that are not features. The first two describe the row just before; the next two are where gaps and
+# Measurements that are not features. The first three describe the row just before; the next two are where gaps and
 # variations count from, which in a batch is not always that row.
 PREVIOUS_MICROS = "_previous_micros"
 PREVIOUS_TERMINAL = "_previous_terminal"
+PREVIOUS_HAD_TERMINAL = "_previous_had_terminal"
 GAP_FROM = "_gap_from"
 VARIATION_FROM = "_variation_from"
 MEDIAN_AMOUNT = "median_amount"
@@ -93,7 +94,8 @@ FORMULAS = _window_formulas() | {
     ),
     "frequent_tx": Formula((PREVIOUS_MICROS, MICROS), lambda before, now: is_true(now - before < FREQUENT_WITHIN)),
     "consecutive_transactions_same_terminal": Formula(
-        (PREVIOUS_TERMINAL, "terminal_id"), lambda before, terminal: is_true(before["terminal_id"] == terminal)
+        (PREVIOUS_HAD_TERMINAL, PREVIOUS_TERMINAL, "terminal_id"),
+        lambda had_one, before, terminal: is_true(had_one & (before == terminal)),
     ),
 }
 
@@ -107,14 +109,12 @@ def only(needed: Collection[str], columns: dict[str, Column]) -> dict[str, Colum
     return {name: column for name, column in columns.items() if name in needed}
 
 
-def looks_back(counts_as_previous: Column, starts_gaps: Column) -> dict[str, Column]:
-    """What a row offers to later rows, by the measurement it becomes there.
-
-    The terminal is wrapped so that a row without one still hides the terminals before it.
-    """
+def looks_back(starts_gaps: Column) -> dict[str, Column]:
+    """What a row offers to later rows, by the measurement it becomes there. Null offers are passed over."""
     return {
-        PREVIOUS_MICROS: F.when(counts_as_previous, F.col(MICROS)),
-        PREVIOUS_TERMINAL: F.when(counts_as_previous, F.struct("terminal_id")),
+        PREVIOUS_MICROS: F.col(MICROS),
+        PREVIOUS_TERMINAL: F.col("terminal_id"),
+        PREVIOUS_HAD_TERMINAL: F.isnotnull("terminal_id"),
         GAP_FROM: F.when(starts_gaps, F.col(MICROS)),
         VARIATION_FROM: F.when(starts_gaps, F.col("tx_amount")),
     }

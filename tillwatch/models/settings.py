@@ -11,7 +11,7 @@ from tillwatch.models.labels import SEED, balanced_weight, fixed_weight
 
 # The deepest tree MLlib can grow.
 MAX_DEPTH = 30
-# Candidate splits per input. Frauds are a few percent of the rows, so MLlib's usual 32 are too coarse for their tail.
+# Candidate splits per boosted input. Frauds are a few percent of the rows, too thin a tail for MLlib's usual 32.
 BINS = 128
 
 
@@ -27,7 +27,7 @@ class Forest:
     max_depth: int
     min_leaf_rows: int = 1
     balanced: bool = True
-    bins: int = BINS
+    bins: int = 64
 
     def weight(self, class_sizes: dict[int, int]) -> Column:
         return balanced_weight(class_sizes) if self.balanced else fixed_weight(1)

@@ -22,6 +22,7 @@ from tillwatch.sources.tables import small_table
 from tillwatch.workspace import materialize
 
 Columns = dict[str, Column]
+Aggregates = Callable[[Over], Columns]
 
 
 def on_timeline(transactions: DataFrame, wanted: bool = True) -> DataFrame:
@@ -39,18 +40,21 @@ class Timeline:
     def assign(self, columns: Columns) -> "Timeline":
         return replace(self, rows=self.rows.withColumns(columns))
 
+    def without(self, *names: str) -> "Timeline":
+        return replace(self, rows=self.rows.drop(*names))
+
     def previous(self, values: Columns) -> "Timeline":
         """Add the last non-null value of each expression among the customer's earlier rows."""
         return self.assign(self._last_before(values, [CUSTOMER]))
 
-    def totals(self, aggregates: Callable[[Over], Columns], by: Sequence[str] = ()) -> "Timeline":
+    def totals(self, aggregates: Aggregates, by: Sequence[str] = ()) -> "Timeline":
         """Add aggregates over all rows with the same customer and ``by`` values; null equals null."""
         group = Window.partitionBy(CUSTOMER, *by)
         return self.assign(aggregates(lambda aggregate: aggregate.over(group)))
 
-    def medians(self, values: Columns) -> "Timeline":
-        """Add the exact median of each expression over all the customer's rows."""
-        return self.totals(lambda over: {name: over(F.median(value)) for name, value in values.items()})
+    def overall(self, aggregates: Aggregates, medians: Columns) -> "Timeline":
+        """Add aggregates, and the exact medians of some expressions, over all the customer's rows."""
+        return self.totals(lambda over: aggregates(over) | {name: over(F.median(of)) for name, of in medians.items()})
 
     def summary(self, aggregates: Columns, medians: Columns) -> DataFrame:
         """One row per customer with the given aggregates and exact medians."""
@@ -93,7 +97,7 @@ class SlicedTimeline(Timeline):
         filled = {name: F.coalesce(found, F.col("_carried")[name]) for name, found in inside.items()}
         return replace(self, rows=self.rows.join(openings, [CUSTOMER, SLICE]).withColumns(filled).drop("_carried"))
 
-    def totals(self, aggregates: Callable[[Over], Columns], by: Sequence[str] = ()) -> Timeline:
+    def totals(self, aggregates: Aggregates, by: Sequence[str] = ()) -> Timeline:
         columns = aggregates(grouped)
         if not columns:
             return self
@@ -104,8 +108,8 @@ class SlicedTimeline(Timeline):
         per_slice = materialize(needed.join(totals, "_group"))
         return replace(self, rows=self.rows.select("*", group).join(per_slice, ["_group", SLICE]).drop("_group"))
 
-    def medians(self, values: Columns) -> Timeline:
-        return replace(self, rows=self._with_medians(self.rows, values))
+    def overall(self, aggregates: Aggregates, medians: Columns) -> Timeline:
+        return replace(self, rows=self._with_medians(self.totals(aggregates).rows, medians))
 
     def summary(self, aggregates: Columns, medians: Columns) -> DataFrame:
         return self._with_medians(self.rows.groupBy(CUSTOMER).agg(*named(aggregates)), medians)

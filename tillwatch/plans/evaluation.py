@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.evaluation import metrics
+from tillwatch.evaluation.archive import fold_scores, judged_scores, of_runs
 from tillwatch.evaluation.auc import approximate_auc, exact_auc
 from tillwatch.evaluation.metrics import COMPARISON_THRESHOLD, DEFAULT_THRESHOLD, PRODUCTION_THRESHOLD
+from tillwatch.evaluation.thresholds import sweep_thresholds
 from tillwatch.features.catalog import Catalog
 from tillwatch.features.derive import PAST_COLUMNS, features_for_training
 from tillwatch.features.formulas import feature
@@ -18,30 +20,18 @@ from tillwatch.sources.sinks import store_json
 from tillwatch.sources.tables import Tables, small_table
 from tillwatch.workspace import materialize, new_folder
 
-VALIDATION = "validation"
 MODEL_VERSIONS = ("v1", "v2", "v3")
 RUN_AND_SPLIT = ("run_id", "split")
 
 
-def _judged_scores(tables: Tables, *splits: str) -> DataFrame:
-    """The distinct scores, of the given splits or of all, whose transaction has a label; with that transaction."""
-    scores = tables.model_scores.where(F.col("score").isNotNull())
-    if splits:
-        scores = scores.where(F.col("split").isin(*splits))
-    return scores.distinct().join(labelled(tables.card_transactions), "transaction_id")
-
-
-def _fold_scores(tables: Tables) -> DataFrame:
-    return _judged_scores(tables, VALIDATION).where(F.col("fold").isNotNull())
-
-
 def write_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn scores into decisions at each run's own threshold and store them run by run."""
     tables = Tables(spark, data_dir)
     archive = RunArchive(output_dir or new_folder(spark, "runs"), "run_id")
-    scores = tables.model_scores.distinct().join(tables.model_runs, "run_id")
+    scores = of_runs(tables.model_scores.distinct(), tables.model_runs)
     stored = archive.store_predictions(scores.withColumn("fraude_predita", metrics.decision(F.col("score_threshold"))))
-    return stored.join(tables.model_runs.select("run_id", "versao_modelo", "data_execucao"), "run_id")
+    described = of_runs(stored, tables.model_runs)
+    return described.select("run_id", "transaction_id", "score", "fraude_predita", "versao_modelo", "data_execucao")
 
 
 def run_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,8 +39,7 @@ def run_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     tables = Tables(spark, data_dir)
     runs = RunArchive(output_dir or new_folder(spark, "runs"), "run_id").store_metadata(tables.model_runs)
     counts = (
-        tables.model_scores.distinct()
-        .join(runs, "run_id")
+        of_runs(tables.model_scores.distinct(), runs)
         .groupBy("run_id")
         .agg(F.count("score").alias("n_scored"), F.sum(metrics.decision(F.col("score_threshold"))).alias("n_flagged"))
     )
@@ -79,36 +68,36 @@ def label_outcomes(spark: SparkSession, data_dir: str, threshold: float = COMPAR
 
 def missed_and_false_alarms(spark: SparkSession, data_dir: str, threshold: float = PRODUCTION_THRESHOLD) -> DataFrame:
     """List each model's mistakes with their transactions, for an analyst to look into."""
-    wrong = _judged_scores(Tables(spark, data_dir)).where(metrics.decision(threshold) != F.col(LABEL))
+    wrong = judged_scores(Tables(spark, data_dir)).where(metrics.decision(threshold) != F.col(LABEL))
     details = ["score", "tx_datetime", "customer_id", "terminal_id", "tx_amount"]
     return wrong.select("run_id", "transaction_id", "split", metrics.outcome(threshold).alias("outcome"), *details)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Give each run's confusion matrix per split, in counts and as percentages of the actual class."""
-    return metrics.confusion_cells(_judged_scores(Tables(spark, data_dir)), RUN_AND_SPLIT, threshold)
+    return metrics.confusion_cells(judged_scores(Tables(spark, data_dir)), RUN_AND_SPLIT, threshold)
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the exact AUC of each run and split."""
-    return exact_auc(_judged_scores(Tables(spark, data_dir)), RUN_AND_SPLIT)
+    return exact_auc(judged_scores(Tables(spark, data_dir)), RUN_AND_SPLIT)
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the AUC of each run and split to within 0.005, without sorting the scores."""
-    return approximate_auc(_judged_scores(Tables(spark, data_dir)), RUN_AND_SPLIT)
+    return approximate_auc(judged_scores(Tables(spark, data_dir)), RUN_AND_SPLIT)
 
 
 def evaluate_train_test(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Report each run's confusion counts, AUC, precision, recall and F1 on every split."""
-    evaluated = metrics.evaluate(_judged_scores(Tables(spark, data_dir)), RUN_AND_SPLIT, threshold)
+    evaluated = metrics.evaluate(judged_scores(Tables(spark, data_dir)), RUN_AND_SPLIT, threshold)
     return evaluated.select(*RUN_AND_SPLIT, *metrics.OUTCOMES, *metrics.QUALITY)
 
 
 def compare_models(spark: SparkSession, data_dir: str, threshold: float = COMPARISON_THRESHOLD) -> DataFrame:
     """Put each run's train and test quality side by side, which shows overfitting."""
     tables = Tables(spark, data_dir)
-    evaluated = metrics.evaluate(_judged_scores(tables, TRAIN, TEST), RUN_AND_SPLIT, threshold)
+    evaluated = metrics.evaluate(judged_scores(tables, TRAIN, TEST), RUN_AND_SPLIT, threshold)
     quality = metrics.side_by_side(evaluated, ["run_id"])
     named = quality.join(tables.model_runs, "run_id", "left")
     return named.select("run_id", "model_name", "versao_modelo", *quality.columns[1:])
@@ -119,14 +108,14 @@ def fold_summary(
 ) -> DataFrame:
     """Report the mean and spread of each run's quality and loss over its folds, as JSON."""
     output_dir = output_dir or new_folder(spark, "reports")
-    per_fold = metrics.evaluate(_fold_scores(Tables(spark, data_dir)), ["run_id", "fold"], threshold)
+    per_fold = metrics.evaluate(fold_scores(Tables(spark, data_dir)), ["run_id", "fold"], threshold)
     summary = metrics.across_folds(per_fold, ["run_id"]).drop("n_rows", "n_fraud")
     return store_json(summary, f"{output_dir}/fold_summary.json")
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try thresholds from 0.10 to 0.90 on each run's out-of-fold scores and mark the one with the best F1."""
-    return metrics.sweep_thresholds(_fold_scores(Tables(spark, data_dir)), ["run_id"])
+    return sweep_thresholds(fold_scores(Tables(spark, data_dir)), ["run_id"])
 
 
 def baseline_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,14 +131,14 @@ def baseline_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loss_report(spark: SparkSession, data_dir: str, threshold: float = COMPARISON_THRESHOLD) -> DataFrame:
     """Price each run's mistakes on its test rows, against having no model on the same rows."""
-    totals = metrics.tally(_judged_scores(Tables(spark, data_dir), TEST), ["run_id"], threshold)
+    totals = metrics.tally(judged_scores(Tables(spark, data_dir), TEST), ["run_id"], threshold)
     return totals.select("run_id", *(f"{name}_amount" for name in metrics.OUTCOMES), *metrics.MONEY)
 
 
 def daily_model_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each run's mistakes and its running saving through the test period, at the run's own threshold."""
     tables = Tables(spark, data_dir)
-    scored = _judged_scores(tables, TEST).join(tables.model_runs, "run_id")
+    scored = of_runs(judged_scores(tables, TEST), tables.model_runs)
     days = metrics.tally(scored, ["run_id", feature("tx_date")], F.col("score_threshold"))
     saving = F.sum(F.col("baseline") - F.col("loss")).over(Window.partitionBy("run_id").orderBy("tx_date"))
     counts = [F.col("n_rows").alias("n_tx"), F.col("fn").alias("n_missed"), F.col("fp").alias("n_false_alarms")]
@@ -164,7 +153,7 @@ def savings_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     tables = Tables(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "reports")
-    scored = materialize(_judged_scores(tables, TEST).select("run_id", "transaction_id", "score", LABEL, "tx_amount"))
+    scored = materialize(judged_scores(tables, TEST).select("run_id", "transaction_id", "score", LABEL, "tx_amount"))
 
     runs = tables.model_runs.where(F.col("versao_modelo").isin(*MODEL_VERSIONS))
     latest = F.max(F.struct("data_execucao", "run_id", "score_threshold")).alias("latest")
@@ -172,7 +161,7 @@ def savings_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     chosen = materialize(versions.select("model_name", "versao_modelo", "latest.*"))
 
     in_all_runs = F.count("*").over(Window.partitionBy("transaction_id")) == chosen.count()
-    rows = scored.join(chosen, "run_id").withColumn("shared", in_all_runs)
+    rows = of_runs(scored, chosen).withColumn("shared", in_all_runs)
     is_wrong = metrics.decision(F.col("score_threshold")) != F.col(LABEL)
     losses = rows.groupBy("model_name", "versao_modelo").agg(
         F.count_if("shared").alias("n_tx"),

@@ -8,7 +8,7 @@ from tillwatch.plans.scoring_sql import cells_of
 _SCORES = "(SELECT DISTINCT * FROM model_scores)"
 _JUDGED = f"FROM {_SCORES} JOIN card_transactions USING (transaction_id) WHERE score IS NOT NULL AND tx_fraud IN (0, 1)"
 _TEST = f"{_JUDGED} AND split = 'test'"
-_FOLDS = f"{_JUDGED} AND split = 'validation' AND fold IS NOT NULL"
+FOLD_SCORES = f"{_JUDGED} AND split = 'validation' AND fold IS NOT NULL"
 
 
 def evaluation_of(scored: str, by: str, threshold: float | str) -> str:
@@ -91,9 +91,9 @@ FOLD_SPREADS = ", ".join(
 )
 FOLD_SUMMARY = f"""
     SELECT run_id, count(*) AS n_folds, {FOLD_SPREADS}
-    FROM ({evaluation_of(_FOLDS, "run_id, fold", 0.3)}) GROUP BY run_id"""
+    FROM ({evaluation_of(FOLD_SCORES, "run_id, fold", 0.3)}) GROUP BY run_id"""
 
-_TRIED = f"SELECT *, unnest(range(10, 91, 5))::INT AS threshold_pct {_FOLDS}"
+_TRIED = f"SELECT *, unnest(range(10, 91, 5))::INT AS threshold_pct {FOLD_SCORES}"
 THRESHOLD_SWEEP = f"""
     WITH means AS MATERIALIZED (
         SELECT run_id, threshold_pct, avg("precision") AS precision_mean, avg(recall) AS recall_mean,

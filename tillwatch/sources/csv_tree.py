@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.parsing import PARSERS
-from tillwatch.session import concurrently
+from tillwatch.session import concurrently, setting
 from tillwatch.sources import folders
 from tillwatch.sources.databases import Database
 from tillwatch.sources.schemas import Schema
 from tillwatch.workspace import materialize
 
 SUFFIX = ".csv"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # Bounds the table and column names that one ingestion collects.
 MAX_COLUMNS = 100_000
 
@@ -86,7 +87,10 @@ class CsvTree:
         for plain, escape in reversed(PATH_ESCAPES.items() if self.escaped else []):
             path = F.replace(path, F.lit(escape), F.lit(plain))
         text = F.regexp_replace(F.col("content").cast("string"), "\\A\ufeff", "")
-        files = reader.load(self.root).select(
+        # Spark would otherwise start a listing task for every single folder.
+        with setting(self.spark, LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
+            listed = reader.load(self.root)
+        files = listed.select(
             F.substr(path, F.lit(2)).alias("file_path"),
             F.array_remove(F.regexp_extract_all(text, F.lit(RECORD)), "").alias("lines"),
         )

@@ -3,19 +3,20 @@
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the files and folders directly inside ``folder``; empty if it does not exist."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -23,29 +24,23 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def full_path(spark: SparkSession, path: str) -> str:
     """``path`` as Spark's file sources spell it: absolute and with its scheme."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.makeQualified(location).toString()
 
 
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create ``folder`` if needed and return its URI."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     system.mkdirs(location)
     return system.makeQualified(location).toUri().toASCIIString()
 
 
 def touch(spark: SparkSession, path: str) -> None:
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     system.create(location).close()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    system, location = _resolve(spark, source)
-    if not system.rename(location, _resolve(spark, target)[1]):
+    system, location = resolve(spark, source)
+    if not system.rename(location, resolve(spark, target)[1]):
         raise OSError(f"Could not move {source} to {target}")
-
-
-def remove_at_exit(spark: SparkSession, scratch_folder: str) -> None:
-    """Have a scratch folder that this application just created removed when the application ends."""
-    system, location = _resolve(spark, scratch_folder)
-    system.deleteOnExit(location)

@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame
 CSV_OPTIONS = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "escape": '"'}
 
 
+def parquet_options(rows: DataFrame) -> dict[str, str]:
+    """Derived doubles rarely repeat, so trying a dictionary on each of them only slows a wide table's writer."""
+    return {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
+
+
 def store_parquet(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
-    rows.write.parquet(path, mode="overwrite", compression=compression)
+    rows.write.options(**parquet_options(rows)).parquet(path, mode="overwrite", compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.sources import folders
 from tillwatch.sources.schemas import Schema, ddl
-from tillwatch.sources.sinks import CSV_OPTIONS
+from tillwatch.sources.sinks import CSV_OPTIONS, parquet_options
 
 CHANGES_PER_SNAPSHOT = 16
 
@@ -35,7 +35,7 @@ class BatchLog:
         """Store a batch, unless it is complete already, and return its stored rows."""
         marker = f"{self.folder}/_complete/{number}"
         if not folders.exists(self.spark, marker):
-            rows.write.save(self._path(number), self._format, mode="overwrite", **self._options)
+            rows.write.save(self._path(number), self._format, mode="overwrite", **(self._options or parquet_options(rows)))
             folders.touch(self.spark, marker)
         self._schema = rows.schema
         return self.read([number])

@@ -19,8 +19,8 @@ EXTENSIONS = (".parquet", ".csv")
 def read_table(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
     """Read a file or folder as CSV or Parquet, by its extension in any case.
 
-    With a ``schema``, its columns are found by name and converted; a value that cannot be converted, such as an
-    unreadable time, stops the job. Without one, CSV types are inferred.
+    With a ``schema``, its columns are found by name and converted, NaN to null; a value that cannot be converted,
+    such as an unreadable time, stops the job. Without one, CSV types are inferred.
     """
     extension = posixpath.splitext(path.rstrip("/"))[1].lower()
     if extension == ".parquet":
@@ -32,7 +32,11 @@ def read_table(spark: SparkSession, path: str, schema: Schema | None = None) ->
     if schema is None:
         return rows
     require_columns(schema, rows.columns, f"columns in {path}")
-    return rows.selectExpr(*(f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in schema.items()))
+    return rows.selectExpr(*(_conversion(quoted(name), kind) for name, kind in schema.items()))
+
+
+def _conversion(column: str, kind: str) -> str:
+    return f"nanvl(DOUBLE({column}), NULL) AS {column}" if kind == "double" else f"CAST({column} AS {kind}) AS {column}"
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:

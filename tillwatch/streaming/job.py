@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.sources import folders
 from tillwatch.sources.schemas import Schema, ddl
+from tillwatch.workspace import scratch_step
 
 # Limits on a micro-batch, for replays and for live folders.
 ROWS_PER_DELIVERY = 500_000
@@ -45,7 +46,13 @@ class StreamJob(ABC):
         """Store one micro-batch's results and return them."""
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
+        """Start on a source that limits the size of its micro-batches, with ``trigger`` as Spark takes it."""
+
+        def step(batch: DataFrame, number: int) -> None:
+            with scratch_step(self.spark):
+                self.process(batch, number)
+
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(step)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> None:

@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.sources import folders
 from tillwatch.sources.sinks import store_parquet
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may go without one."""
@@ -28,11 +33,27 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, which is removed when the application ends.
+    """Compute ``rows`` once into a scratch table, which lasts until the application or the ``scratch_step`` ends.
 
     Unlike a cache, the table outlives executors, lets readers prune columns and has a size the optimizer knows.
     """
+    if step_folder := _step_folder.get():
+        return store_parquet(rows, f"{step_folder}/{uuid.uuid4().hex}")
     folder = new_folder(rows.sparkSession, "scratch")
-    stored = store_parquet(rows, folder)
-    folders.remove_at_exit(rows.sparkSession, folder)
-    return stored
+    system, location = folders.resolve(rows.sparkSession, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return store_parquet(rows, folder)
+
+
+@contextmanager
+def scratch_step(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's scratch tables in a new folder and remove it afterwards, so that a stream does not pile them up."""
+    folder = new_folder(spark, "scratch")
+    token = _step_folder.set(folder)
+    try:
+        yield
+    finally:
+        _step_folder.reset(token)
+        system, location = folders.resolve(spark, folder)
+        system.delete(location, True)
