@@ -46,7 +46,8 @@ def write_awkward_tables(folder, seed: int = 7) -> str:
         amount = {FLAT: 0.1, NO_AMOUNTS: None, ZEROS: 0.0}.get(customer, amount)
         time = START + timedelta(days=3) if customer == SIMULTANEOUS else time
         seconds = rng.choice([None, *[int((time - START).total_seconds())] * 9])
-        return next(ids), time, customer, rng.choice([None, 1, 1, 1, 2, 3, 4, 99]), amount, seconds, seconds and seconds // 86400
+        terminal = rng.choice([None, 1, 1, 1, 2, 3, 4, 99])
+        return next(ids), time, customer, terminal, amount, seconds, seconds and seconds // 86400
 
     def customer() -> int:
         return rng.choice([POOLED] * 9 + [FLAT, FLAT, SIMULTANEOUS, SIMULTANEOUS, NO_AMOUNTS, ZEROS, *ORDINARY])
@@ -71,7 +72,8 @@ def write_awkward_tables(folder, seed: int = 7) -> str:
         return rng.choice([None, *[rng.uniform(0, 100)] * 6]), rng.uniform(0, 100)
 
     terminals = [(1, 10.0, 95.0), (2, 20.0, 5.0), (3, None, 5.0), (4, *point()), (5, *point())]
-    customers = [(key, *point(), 1.0, None) for key in (FLAT, *ORDINARY[:10], 25, 77)] + [(POOLED, 10.0, 95.0, None, 2.0)]
+    customers = [(key, *point(), 1.0, None) for key in (FLAT, *ORDINARY[:10], 25, 77)]
+    customers.append((POOLED, 10.0, 95.0, None, 2.0))
 
     scores = []
     for run in (1, 2, 3, 4, 9):
@@ -96,9 +98,10 @@ def write_awkward_tables(folder, seed: int = 7) -> str:
         for name in dict.fromkeys([*RAW_INPUTS, *ALL_FEATURES, *groups, "TX_FRAUD"])
         if name != "month_reference"
     ]
+    labels = [0, *(rng.choice([None, 1, 0, 0, 0, 0]) for _ in history[1:])]
     return write_tables(
         folder,
-        card_transactions=[(*row, 0 if place == 0 else rng.choice([None, 1, 0, 0, 0, 0])) for place, row in enumerate(history)],
+        card_transactions=[(*row, label) for row, label in zip(history, labels)],
         new_transactions=batch,
         customer_profiles=customers,
         terminal_profiles=terminals + terminals[:3],

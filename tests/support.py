@@ -62,7 +62,8 @@ def assert_same_rows(actual, expected) -> None:
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     sortable = [field for field in actual.schema if not pa.types.is_nested(field.type)]
-    order = [(field.name, "ascending") for field in sorted(sortable, key=lambda field: pa.types.is_floating(field.type))]
+    exact_first = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
+    order = [(field.name, "ascending") for field in exact_first]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         got, wanted = actual[name], expected[name]

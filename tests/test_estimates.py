@@ -98,7 +98,8 @@ def test_auc_of_scores_that_crowd_near_zero_and_span_many_ranges(spark):
 def test_folds_are_balanced_shuffled_and_repeatable(spark, data_dir, reordered_dir, history):
     folds = stratified_folds(spark, data_dir)
     dealt = folds.toPandas().sort_values("transaction_id")
-    assert dict(zip(dealt.transaction_id, dealt.tx_fraud)) == history.set_index("transaction_id").tx_fraud.dropna().to_dict()
+    labels = history.set_index("transaction_id").tx_fraud.dropna()
+    assert dict(zip(dealt.transaction_id, dealt.tx_fraud)) == labels.to_dict()
     for _, fold in dealt.groupby("tx_fraud").fold:
         assert set(fold) == set(range(5))
         assert np.ptp(fold.value_counts()) <= 1

@@ -51,7 +51,8 @@ def test_a_window_ends_at_its_row_and_excludes_rows_exactly_that_old(spark):
 def test_variation_skips_missing_amounts_and_never_divides_by_zero(spark):
     amounts = [10.0, None, 20.0, 0.0, 0.0, 5.0]
     history = payments(spark, [{"at": at, "tx_amount": amount} for at, amount in enumerate(amounts)])
-    assert column(features_for_training(history, names=["tx_amount_variation"]), "tx_amount_variation") == [0, 0, 1, -1, 0, 0]
+    found = features_for_training(history, names=["tx_amount_variation"])
+    assert column(found, "tx_amount_variation") == [0, 0, 1, -1, 0, 0]
 
 
 def test_flags_at_their_limits(spark):
@@ -65,7 +66,7 @@ def test_flags_at_their_limits(spark):
 
 def test_calendar_features_read_the_wall_clock(spark):
     skipped_in_new_york = datetime(2024, 3, 10, 2, 30, 0, 7)
-    times = [datetime(2024, 1, 1, 5, 59), datetime(2024, 1, 5, 6), datetime(2024, 1, 6, 22, 59), datetime(2024, 1, 7, 23)]
+    times = [datetime(2024, 1, *day_and_time) for day_and_time in ((1, 5, 59), (5, 6), (6, 22, 59), (7, 23))]
     rows = payments(spark, [{"tx_datetime": time} for time in [*times, skipped_in_new_york]])
     found = columns_of(select_features(rows, ["transaction_id", *names.CALENDAR, "unusual_hour"]))
     assert found["unusual_hour"] == [True, False, False, True, True]
@@ -143,7 +144,8 @@ def test_filling_skips_absent_columns_and_scrubs_infinite_variation(spark):
 
 
 def test_an_unseen_period_is_encoded_as_zero(spark):
-    rows = select_features(payments(spark, [{"at": 0}, {"at": 1}, {"at": -1}, {"at": 30_000}]), ["transaction_id", "tx_period_day"])
+    around_noon_then_late = payments(spark, [{"at": 0}, {"at": 1}, {"at": -1}, {"at": 30_000}])
+    rows = select_features(around_noon_then_late, ["transaction_id", "tx_period_day"])
     shares = PeriodShares.fit(rows.where("transaction_id < 4"))
     assert column(rows.withColumn("share", shares.encoded()), "share") == pytest.approx([2 / 3, 2 / 3, 1 / 3, 0])
 

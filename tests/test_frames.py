@@ -13,7 +13,7 @@ from tillwatch.operators import trailing
 from tillwatch.operators.frames import Core, arrived_frames, frame_statistics, plain_frames
 
 STATISTICS = ("count", "total", "mean", "std", "median", "max")
-amounts = st.one_of(st.sampled_from([math.nan, 0.0, 0.1, 0.1, 5e4]), st.integers(-500, 5000).map(lambda cents: cents / 100))
+amounts = st.sampled_from([math.nan, 0.0, 0.1, 0.1, 5e4]) | st.integers(-500, 5000).map(lambda cents: cents / 100)
 
 
 def brute_force(values) -> list[float]:

@@ -5,18 +5,17 @@ import importlib
 import pytest
 
 from tests.support import assert_same_rows, run_sql
-
-PLANS = ("features", "scoring", "preparation", "exploration", "evaluation", "ingestion", "history", "streams", "monitoring")
+from tillwatch.cli import jobs
+from tillwatch.plans import training
 
 
 def jobs_with_sql() -> list:
     """Each job beside the constant of the same name in its module's SQL twin."""
     pairs = []
-    for plan in PLANS:
-        statements = vars(importlib.import_module(f"tillwatch.plans.{plan}_sql"))
-        module = importlib.import_module(f"tillwatch.plans.{plan}")
-        for name, job in vars(module).items():
-            if getattr(job, "__module__", None) == module.__name__ and name.upper() in statements:
+    for name, job in jobs().items():
+        if job.__module__ != training.__name__:
+            statements = vars(importlib.import_module(f"{job.__module__}_sql"))
+            if name.upper() in statements:
                 pairs.append(pytest.param(job, statements[name.upper()], id=name))
     return pairs
 

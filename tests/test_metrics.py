@@ -1,6 +1,8 @@
 """Quality and money measures on cases small enough to work out by hand."""
 
 from tillwatch.evaluation import metrics
+from tillwatch.evaluation.thresholds import least_loss_threshold, sweep_thresholds
+from tillwatch.session import setting
 from tillwatch.sources.tables import small_table
 
 SCORED = {"model": "string", "fold": "int", "tx_fraud": "int", "score": "double", "tx_amount": "double"}
@@ -30,11 +32,21 @@ def test_folds_are_summarised_by_the_population_spread(spark):
 
 def test_the_lowest_of_equally_good_thresholds_wins(spark):
     scored = small_table(spark, [("m", 0, 1, 0.7, 1.0), ("m", 0, 0, 0.3, 1.0)], SCORED)
-    sweep = metrics.sweep_thresholds(scored, ["model"]).orderBy("threshold_pct").collect()
+    sweep = sweep_thresholds(scored, ["model"]).orderBy("threshold_pct").collect()
     assert [row.threshold_pct for row in sweep if row.f1_mean == 1] == list(range(35, 71, 5))
     assert [row.threshold_pct for row in sweep if row.is_best] == [35]
 
 
+def test_the_cheapest_threshold_weighs_amounts_across_score_ranges(spark):
+    outcomes = [(0, 5.0), (1, 30.0), (0, 10.0), (1, 40.0), (0, 20.0), (1, 20.0), (0, 500.0), (1, 10.0)]
+    rows = [("useful", 0, label, (9 - place) / 10, amount) for place, (label, amount) in enumerate(outcomes)]
+    rows += [("useless", 0, 0, 0.9, 50.0), ("useless", 0, 1, 0.1, 50.0)]
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        found = sorted(least_loss_threshold(small_table(spark, rows, SCORED), ["model"]).collect())
+    assert found == [("useful", 0.6, 100, 45, 55), ("useless", None, 50, 50, 0)]
+
+
 def test_a_tie_in_f1_goes_to_the_last_model_by_name(spark):
-    summary = small_table(spark, [("boosted_a", 0.5), ("boosted_b", 0.5), ("z", 0.4)], {"model": "string", "f1_mean": "double"})
+    rows = [("boosted_a", 0.5), ("boosted_b", 0.5), ("z", 0.4)]
+    summary = small_table(spark, rows, {"model": "string", "f1_mean": "double"})
     assert metrics.best_by_f1(summary).model == "boosted_b"

@@ -1,6 +1,7 @@
 """The training jobs, run with few and shallow trees. Reports are recomputed in SQL from the stored scores."""
 
 import json
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from tillwatch.evaluation.auc import exact_auc
 from tillwatch.features.model_tables import ModelTables
 from tillwatch.features.names import ALL_INPUTS, RAW_INPUTS, SELECTED_INPUTS
 from tillwatch.models.fitting import FraudModel, TrainingSet
+from tillwatch.models.holdout import FEATURE_SETS
 from tillwatch.models.labels import labelled
 from tillwatch.models.settings import BASELINE_MODELS, CANDIDATES, FORESTS, PRODUCTION_MODEL, Boosting, Forest
 from tillwatch.models.tuning import SearchSpace, propose
@@ -47,10 +49,13 @@ def tables(spark, medium_dir):
 def test_settings_reach_the_estimator(spark):
     estimator = PRODUCTION_MODEL.estimator({0: 970, 1: 30})
     assert (estimator.getMaxIter(), estimator.getMaxDepth(), estimator.getStepSize()) == (372, 6, 0.0855)
-    assert (estimator.getSubsamplingRate(), estimator.getFeatureSubsetStrategy(), estimator.getSeed()) == (0.942, "0.64", 42)
+    assert (estimator.getSubsamplingRate(), estimator.getFeatureSubsetStrategy()) == (0.942, "0.64")
+    assert estimator.getSeed() == 42
 
 
-@pytest.mark.parametrize("settings", [replace(QUICK, n_trees=15, max_depth=4), Forest(20, 6, 7), Forest(20, 6, 7, False)])
+@pytest.mark.parametrize(
+    "settings", [replace(QUICK, n_trees=15, max_depth=4), Forest(20, 6, 7), Forest(20, 6, 7, balanced=False)]
+)
 def test_models_beat_the_amount_on_held_out_rows(tables, settings):
     test = labelled(tables.test).withColumn("all", F.lit(1))
     model = TrainingSet(tables.train, tables.inputs).fit(settings)
@@ -67,7 +72,7 @@ def test_the_first_trees_of_a_fit_equal_a_shorter_fit_on_reordered_rows(tables):
 def test_scoring_finds_inputs_by_name_and_names_missing_ones(tables):
     model = TrainingSet(tables.train, tables.inputs).fit(QUICK)
     reordered = model.score(tables.test.select(tables.test.columns[::-1]))
-    assert_same_rows(reordered.select("transaction_id", "score"), model.score(tables.test).select("transaction_id", "score"))
+    assert_same_rows(reordered.select(*tables.test.columns, "score"), model.score(tables.test))
     with pytest.raises(MissingColumnsError, match="tx_amount, month"):
         model.score(tables.test.drop("month", "tx_amount"))
 
@@ -80,7 +85,7 @@ def test_a_history_without_fraud_gives_low_scores(tables, settings):
 
 def test_out_of_fold_scores_cannot_memorise_labels(spark):
     noise = [F.xxhash64("id", F.lit(name)).cast("double").alias(name) for name in RAW_INPUTS]
-    rows = spark.range(400).select(F.col("id").alias("transaction_id"), (F.col("id") % 2).cast("int").alias("tx_fraud"), *noise)
+    rows = spark.range(400).select(F.expr("id AS transaction_id"), F.expr("INT(id % 2) AS tx_fraud"), *noise)
     deep = Forest(10, 14)
     in_sample = TrainingSet(rows, RAW_INPUTS).fit(deep).score(rows).withColumn("model", F.lit("deep"))
     assert exact_auc(in_sample, ["model"]).first().auc > 0.9
@@ -96,7 +101,9 @@ def test_proposals_are_distinct_repeatable_and_in_range():
     assert len(propose(n_trials=7)) == 7
 
 
-@pytest.mark.parametrize("job, models", [(training.train_random_forest, shrunk(FORESTS)), (training.train_boosted_trees, QUICK_PAIR)])
+@pytest.mark.parametrize(
+    "job, models", [(training.train_random_forest, shrunk(FORESTS)), (training.train_boosted_trees, QUICK_PAIR)]
+)
 def test_every_test_row_is_scored_in_spite_of_nulls(spark, awkward_dir, job, models):
     scored = job(spark, awkward_dir, models=models).toPandas()
     test = run_sql("FROM card_transactions QUALIFY tx_datetime >= quantile_cont(tx_datetime, 0.8) OVER ()", awkward_dir)
@@ -141,7 +148,8 @@ def test_importances_select_the_stored_inputs(spark, small_dir, tmp_path):
 
 def test_feature_sets_are_compared_on_their_stored_scores(spark, small_dir, tmp_path):
     report = training.compare_feature_sets(spark, small_dir, str(tmp_path), shrunk(CANDIDATES))
-    assert sorted(report.groupBy("feature_set", "n_features").count().collect()) == [("all", 80, 3), ("selected", 27, 3)]
+    models_per_set = report.groupBy("feature_set", "n_features").count()
+    assert sorted(models_per_set.collect()) == [("all", 80, 3), ("selected", 27, 3)]
     for side in ("train", "test"):
         figures = report.selectExpr("feature_set", "model", f"n_{side} n_rows", f"auc_{side} auc", f"f1_{side} f1")
         scores = spark.read.parquet(f"{tmp_path}/scores.parquet").where(F.col("split") == side)
@@ -159,11 +167,12 @@ def test_cross_validation_scores_each_train_row_once_per_model(spark, small_dir,
     assert_same_rows(predictions, scores.selectExpr(*renamed))
     expected = """SELECT transaction_id, tx_fraud AS y_true, 2 AS count FROM card_transactions
         QUALIFY tx_datetime < quantile_cont(tx_datetime, 0.8) OVER () AND tx_fraud IS NOT NULL"""
-    assert_same_rows(predictions.groupBy("transaction_id", "y_true", "fold").count().drop("fold"), run_sql(expected, small_dir))
+    times_scored = predictions.groupBy("transaction_id", "y_true", "fold").count().drop("fold")
+    assert_same_rows(times_scored, run_sql(expected, small_dir))
 
 
 def test_tuning_reports_every_trial_and_stores_the_best(spark, small_dir, tmp_path):
-    trials = training.tune_hyperparameters(spark, small_dir, str(tmp_path), 4, 2, QUICK_SPACE).orderBy("trial").collect()
+    trials = sorted(training.tune_hyperparameters(spark, small_dir, str(tmp_path), 4, 2, QUICK_SPACE).collect())
     assert [(row.trial, len(row.fold_f1)) for row in trials] == [(number, 5) for number in range(4)]
     assert [row.f1_mean for row in trials] == pytest.approx([sum(row.fold_f1) / 5 for row in trials])
     best = max(trials, key=lambda row: row.f1_mean)
@@ -196,11 +205,12 @@ def test_a_loaded_model_scores_like_the_fitted_one(spark, small_dir):
 
 
 def test_the_selection_study_makes_one_choice_per_stage(spark, small_dir, tmp_path):
-    evidence = training.model_selection_study(spark, small_dir, str(tmp_path), shrunk(CANDIDATES), 2, QUICK_SPACE).toPandas()
+    study = training.model_selection_study(spark, small_dir, str(tmp_path), shrunk(CANDIDATES), 2, QUICK_SPACE)
+    evidence = study.toPandas()
     chosen = evidence[evidence.chosen].set_index("stage")
-    assert evidence.stage.value_counts().to_dict() == {"feature_sets": 6, "cross_validation": 2, "revalidation": 2, "holdout": 1}
+    assert Counter(evidence.stage) == {"feature_sets": 6, "cross_validation": 2, "revalidation": 2, "holdout": 1}
     assert len(chosen) == 6 and chosen.feature_set.nunique() == 1
     assert chosen.f1["revalidation"] == evidence.f1[evidence.stage == "revalidation"].max()
     assert chosen.model["holdout"] == chosen.model["revalidation"]
-    assert len(FraudModel.load(f"{tmp_path}/model").inputs) == {"all": 80, "selected": 27}[chosen.feature_set["holdout"]]
+    assert tuple(FraudModel.load(f"{tmp_path}/model").inputs) == FEATURE_SETS[chosen.feature_set["holdout"]]
     assert len(json_lines(tmp_path / "trials.json")) == 2

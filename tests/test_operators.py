@@ -121,5 +121,5 @@ def test_correlations_use_each_pairs_own_rows(spark):
 
 def test_a_profile_counts_nan_as_missing_and_zero_as_present(spark):
     rows = payments(spark, [{"tx_amount": amount} for amount in (0.0, -2.0, None, math.nan)])
-    found = column_profile(rows).where("column_name = 'tx_amount'").first()
+    found = column_profile(rows, with_totals=True).where("column_name = 'tx_amount'").first()
     assert tuple(found) == ("tx_amount", 5, "double", 4, 2, 2.0)

@@ -38,7 +38,8 @@ def test_time_limits_reach_the_scan(spark, small_dir):
     train, test = TimeSplit.fit(history).apply(history)
     assert "LessThan(tx_datetime" in plan_of(train)
     assert "GreaterThanOrEqual(tx_datetime" in plan_of(test)
-    (scan,) = [line for line in plan_of(scoring.history_rolling(spark, small_dir)).splitlines() if "card_transactions" in line]
+    plan = plan_of(scoring.history_rolling(spark, small_dir))
+    (scan,) = [line for line in plan.splitlines() if "card_transactions" in line]
     assert "GreaterThan(tx_datetime" in scan
 
 

@@ -83,7 +83,8 @@ def test_stream_decisions_are_the_saved_models_scores(spark, awkward_dir, model_
     assert tuple(full.columns) == BATCH_COLUMNS
     assert spark.read.parquet(f"{tmp_path}/model_history").drop("batch").columns == ["transaction_id", *SELECTED_INPUTS]
     answer = F.when(F.col("score") >= 0.3, "Transação Negada").otherwise("Transação Autorizada").alias("decision")
-    assert_same_rows(decisions.drop("message_id"), FraudModel.load(model_path).score(full).select("transaction_id", "score", answer))
+    outside_the_stream = FraudModel.load(model_path).score(full).select("transaction_id", "score", answer)
+    assert_same_rows(decisions.drop("message_id"), outside_the_stream)
     assert decisions.select("decision").distinct().count() == 2
     assert spark.read.parquet(f"{tmp_path}/decision_log").agg(F.sum("n_decisions")).first()[0] == decisions.count()
 

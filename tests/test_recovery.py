@@ -8,7 +8,17 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, run_sql
 from tillwatch.features import names
-from tillwatch.plans import features, features_sql, history, history_sql, preparation, scoring, scoring_sql, streams, streams_sql
+from tillwatch.plans import (
+    features,
+    features_sql,
+    history,
+    history_sql,
+    preparation,
+    scoring,
+    scoring_sql,
+    streams,
+    streams_sql,
+)
 from tillwatch.sources import folders, schemas
 from tillwatch.sources.tables import read_table
 
@@ -47,7 +57,8 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(spark, awkward_dir, t
 
 
 def test_intake_logs_the_counts_of_every_micro_batch(spark, awkward_dir, tmp_path):
-    stored = dict(streams.stream_intake(spark, awkward_dir, str(tmp_path), deliveries=4).groupBy("store").count().collect())
+    landed = streams.stream_intake(spark, awkward_dir, str(tmp_path), deliveries=4)
+    stored = dict(landed.groupBy("store").count().collect())
     log = spark.read.parquet(f"{tmp_path}/intake_log").agg(F.count("*"), F.sum("n_accepted"), F.sum("n_rejected"))
     assert tuple(log.first()) == (4, stored["raw"], stored["quarantine"])
     assert list(tmp_path.glob("raw/*/*.csv"))

@@ -9,14 +9,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, payments
-from tillwatch.sources import schemas, stores
+from tillwatch.session import concurrently
+from tillwatch.sources import folders, schemas, stores
 from tillwatch.sources.columns import MissingColumnsError
 from tillwatch.sources.databases import open_database
 from tillwatch.sources.runs import RunArchive
 from tillwatch.sources.sinks import store_csv
 from tillwatch.sources.stores import BatchLog, KeyedTable
 from tillwatch.sources.tables import Tables, read_table, small_table
-from tillwatch.workspace import materialize, shared_root
+from tillwatch.workspace import materialize, scratch_step, shared_root
 
 
 def pairs(spark, *rows):
@@ -99,9 +100,10 @@ def test_folder_and_catalog_databases_create_then_append(spark, tmp_path):
 
 def test_a_jdbc_address_appends_over_jdbc_and_checks_the_table_name(spark):
     # The address is made up for the test; nothing connects to it.
-    database, rows = open_database(spark, "jdbc:mysql://db.invalid/cards"), MagicMock()
+    url = "jdbc:mysql://db.invalid/cards"
+    database, rows = open_database(spark, url), MagicMock()
     database.append("card_tx", rows)
-    rows.write.option.return_value.jdbc.assert_called_once_with("jdbc:mysql://db.invalid/cards", "card_tx", mode="append")
+    rows.write.option.return_value.jdbc.assert_called_once_with(url, "card_tx", mode="append")
     with pytest.raises(ValueError, match="table name"):
         database.append("x; DROP TABLE y", rows)
 
@@ -110,6 +112,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared_root(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_step_removes_its_own_scratch_tables_and_no_others(spark):
+    kept = materialize(spark.range(3))
+    with scratch_step(spark):
+        (passing,) = concurrently(spark, [lambda: materialize(kept).inputFiles()])
+        assert folders.exists(spark, passing[0])
+    assert not folders.exists(spark, passing[0])
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -19,7 +19,7 @@ LARGE_SHIFT = 0.25
 def population_stability(expected: DataFrame, actual: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per ``feature``, the population stability index ``psi`` of ``actual``, and whether it has ``drifted``.
 
-    The bins are the exact deciles of ``expected``, and one more for nulls.
+    The bins are the exact deciles of ``expected``, and one more for nulls. Both are null if a table is empty.
     """
     deciles = exact_quantiles(one_row_per_feature(expected, features), F.col("value"), DECILES, ["nome"])
     bins = {}
@@ -33,8 +33,8 @@ def population_stability(expected: DataFrame, actual: DataFrame, features: Seque
     cells = binned(expected, False).union(binned(actual, True)).groupBy(F.col("nome").alias("feature"), "value")
     counts = cells.agg(F.count_if(~F.col("is_actual")).alias("before"), F.count_if("is_actual").alias("after"))
     whole = Window.partitionBy("feature")
-    shares = counts.withColumns(
-        {side: F.greatest(F.try_divide(side, F.sum(side).over(whole)), F.lit(LEAST_SHARE)) for side in ("before", "after")}
-    )
-    index = shares.groupBy("feature").agg(F.expr("sum((after - before) * ln(after / before))").alias("psi"))
+    shares = {side: F.try_divide(side, F.sum(side).over(whole)) for side in ("before", "after")}
+    floored = {side: F.when(share < LEAST_SHARE, LEAST_SHARE).otherwise(share) for side, share in shares.items()}
+    psi = F.expr("sum((after - before) * ln(after / before))").alias("psi")
+    index = counts.withColumns(floored).groupBy("feature").agg(psi)
     return index.withColumn("drifted", F.col("psi") > LARGE_SHIFT)

@@ -13,7 +13,6 @@ from tillwatch.evaluation.auc import exact_auc
 from tillwatch.features.names import LABEL
 from tillwatch.features.splitting import TEST, TRAIN
 from tillwatch.functions.statistics import named, share, sum_if
-from tillwatch.models.labels import is_fraud
 
 # Decision thresholds: for first looks, for comparing models, and in production.
 DEFAULT_THRESHOLD = 0.5

@@ -41,19 +41,26 @@ class FillValues:
     def fit(cls, features: DataFrame) -> "FillValues":
         """Learn from the non-null values of whichever columns are present. ``features`` is read several times."""
         overall = [name for name in LEARNT_OVERALL if name in features.columns]
-        hourly = [name for name in HOURLY_HABIT if {name, "tx_hour"} <= set(features.columns)]
-        # The hour is measured too, which reveals the hours that occur even if they have no values.
-        series = [(name, ALL_HOURS) for name in overall] + [(name, "tx_hour") for name in hourly and [*hourly, "tx_hour"]]
+        hourly = [name for name in HOURLY_HABIT if name in features.columns and "tx_hour" in features.columns]
+        series = [(name, ALL_HOURS) for name in overall]
+        if hourly:
+            # The hour itself is measured too, which reveals the hours that occur but have no values.
+            series += [(name, "tx_hour") for name in (*hourly, "tx_hour")]
         if not series:
             return cls({})
         cells = ", ".join(f"'{name}', BIGINT({hour}), DOUBLE({name})" for name, hour in series)
         stacked = features.selectExpr(f"stack({len(series)}, {cells}) AS (feature, hour, value)")
         found = exact_quantiles(stacked, F.col("value"), [0.5, 1], by=["feature", "hour"])
 
+        def learnt(name: str, hour: int) -> float | None:
+            if (name, hour) not in found:
+                return None
+            median, maximum = found[name, hour]
+            return float(maximum if name in FILLED_WITH_MAXIMUM else median)
+
         keys = [(name, ALL_HOURS) for name in overall]
         keys += [(name, hour) for name in hourly for hour in range(24) if ("tx_hour", hour) in found]
-        learnt = {key: float(most if key[0] in FILLED_WITH_MAXIMUM else median) for key, (median, most) in found.items()}
-        return cls({key: learnt.get(key) for key in keys})
+        return cls({key: learnt(*key) for key in keys})
 
     @classmethod
     def of_history(cls, history: DataFrame) -> "FillValues":

@@ -124,8 +124,8 @@ def amount_windows(needed: Collection[str]) -> list[TrailingWindow]:
     """The trailing windows, and their statistics, that yield the ``needed`` measurements."""
     windows = []
     for hours in WINDOW_HOURS:
-        outputs = {stat: window_column(stat, hours) for stat in WINDOW_STATISTICS if window_column(stat, hours) in needed}
-        if outputs:
+        columns = {statistic: window_column(statistic, hours) for statistic in WINDOW_STATISTICS}
+        if outputs := {statistic: name for statistic, name in columns.items() if name in needed}:
             windows.append(TrailingWindow("tx_amount", hours * clock.HOUR, outputs))
     return windows
 

@@ -52,6 +52,7 @@ FLAGS = (
     "frequent_tx",
     "consecutive_transactions_same_terminal",
 )
+SEQUENCE_FLAGS = tuple(flag for flag in FLAGS if flag not in AMOUNT_FLAGS)
 
 # The features that compare a transaction with its customer's baselines.
 AGAINST_BASELINES = (*SPENDING_LEVEL, *HOURLY_HABIT, *PACE, *AMOUNT_FLAGS)

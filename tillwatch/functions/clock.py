@@ -26,7 +26,7 @@ def from_epoch_micros(micros: int) -> datetime:
 
 
 def epoch_micros(time: Column) -> Column:
-    return ((time - wall_clock(EPOCH)).cast("decimal(18,6)") * SECOND).cast("long")
+    return F.call_function("div", time - wall_clock(EPOCH), F.lit(timedelta(microseconds=1)))
 
 
 def seconds_between(earlier_micros: Column, later_micros: Column) -> Column:

@@ -83,6 +83,8 @@ class TrainingSet:
 
     def __init__(self, rows: DataFrame, inputs: Sequence[str], simultaneous_fits: int = 1):
         require_columns(inputs, measurable_columns(rows), "model inputs")
+        if not inputs:
+            raise ValueError("A model needs at least one input")
         self.spark = rows.sparkSession
         self.class_sizes = class_sizes(rows)
         if not self.class_sizes:
@@ -101,7 +103,8 @@ class TrainingSet:
 
     def fit(self, settings: Settings, without_fold: int | None = None) -> FraudModel:
         rows = self._vectors if without_fold is None else self._vectors.where(F.col("fold") != without_fold)
-        classifier = settings.estimator(self.class_sizes).fit(rows.withColumn("weight", settings.weight(self.class_sizes)))
+        weighted = rows.withColumn("weight", settings.weight(self.class_sizes))
+        classifier = settings.estimator(self.class_sizes).fit(weighted)
         return FraudModel(PipelineModel([*self._encoders, classifier]))
 
     def _partitions(self, simultaneous_fits: int) -> int:

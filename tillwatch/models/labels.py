@@ -39,7 +39,7 @@ def balanced_weight(sizes: dict[int, int]) -> Column:
 
 
 def with_folds(rows: DataFrame, n_folds: int = N_FOLDS, seed: int = SEED) -> DataFrame:
-    """The labelled rows with a ``fold``. Each class is shuffled and dealt like cards, so sizes differ by one at most."""
+    """The labelled rows with a ``fold``. Each class is shuffled and dealt like cards, which keeps the folds even."""
     shuffled = labelled(rows).withColumn("_shuffle", shuffle_key(seed))
     dealt = with_position(shuffled, [LABEL, "_shuffle", "transaction_id"], "_position")
     return dealt.select(*rows.columns, ((F.col("_position") - 1) % n_folds).cast("int").alias("fold"))

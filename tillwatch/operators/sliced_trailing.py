@@ -14,6 +14,7 @@ the total work stays proportional to the input however full the windows are.
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -82,7 +83,7 @@ def across_slices(
             context = context.unionByName(middles, allowMissingColumns=True)
 
     def measure(own: pa.Table, past: pa.Table) -> pa.Table:
-        own = own.sort_by([(name, "ascending") for name in order.columns])
+        own = _in_order(own, order)
         measured = [
             _measure_slot(own, past.filter(pc.field("window") == number), window, order)
             for number, window in enumerate(windows)
@@ -156,20 +157,22 @@ def _core_histograms(cells: DataFrame) -> DataFrame:
     return _over_slices(levels.where("held > 0"), F.col("since"), F.col("until")).select(*SLOT, "bucket", "held")
 
 
-def _measure_slot(own: pa.Table, past: pa.Table, window: TrailingWindow, order: RowOrder) -> dict:
-    def part(name: str) -> pa.Table:
-        return past.select([name] if name in past.column_names else []).drop_null().flatten()
-
+def _measure_slot(own: pa.Table, past: pa.Table, window: TrailingWindow, order: RowOrder) -> dict[str, np.ndarray]:
+    """One window's output columns for a slice's ``own`` sorted rows, given its edges, core and middle in ``past``."""
+    sent = {kind: past.select([kind]).drop_null().flatten() for kind in past.column_names if kind not in SLOT}
     core = Core()
-    summary, middle = part("core"), part("middle")
-    if summary.num_columns and summary.num_rows:
+    if summary := sent.get("core"):
         core = Core(*(column[0].as_py() for column in summary.columns))
-    if middle.num_columns and middle.num_rows:
+    if middle := sent.get("middle"):
         values, repeats, below = (column.to_numpy() for column in middle.columns)
         core = core._replace(below_middle=below.min(), middle=values, middle_counts=repeats)
 
     names = [CUSTOMER, *order.columns, WANTED, window.value]
-    edges = part("edge").rename_columns(names).sort_by([(name, "ascending") for name in order.columns])
+    edges = _in_order(sent["edge"].rename_columns(names), order)
     listed = pa.concat_tables([edges, own.select(names)], promote_options="default")
     targets = pa.chunked_array([pa.repeat(False, len(edges)), *own[WANTED].chunks])
     return measure_window(listed, targets, window, order, core)
+
+
+def _in_order(rows: pa.Table, order: RowOrder) -> pa.Table:
+    return rows.sort_by([(name, "ascending") for name in order.columns])

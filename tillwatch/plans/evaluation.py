@@ -7,6 +7,7 @@ from tillwatch.evaluation import metrics
 from tillwatch.evaluation.archive import fold_scores, judged_scores, of_runs
 from tillwatch.evaluation.auc import approximate_auc, exact_auc
 from tillwatch.evaluation.metrics import COMPARISON_THRESHOLD, DEFAULT_THRESHOLD, PRODUCTION_THRESHOLD
+from tillwatch.evaluation.savings import savings_by_version
 from tillwatch.evaluation.thresholds import sweep_thresholds
 from tillwatch.features.catalog import Catalog
 from tillwatch.features.derive import PAST_COLUMNS, features_for_training
@@ -18,9 +19,8 @@ from tillwatch.models.labels import is_fraud, labelled
 from tillwatch.sources.runs import RunArchive
 from tillwatch.sources.sinks import store_json
 from tillwatch.sources.tables import Tables, small_table
-from tillwatch.workspace import materialize, new_folder
+from tillwatch.workspace import new_folder
 
-MODEL_VERSIONS = ("v1", "v2", "v3")
 RUN_AND_SPLIT = ("run_id", "split")
 
 
@@ -146,37 +146,10 @@ def daily_model_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def savings_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Report each model's loss by version and its final saving, as JSON.
-
-    The latest run of each version counts. All losses are taken on the transactions that every such run scored, because
-    losses on different rows cannot be compared.
-    """
+    """Report each model's loss by version, on the same test transactions, and its final saving, as JSON."""
     tables = Tables(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "reports")
-    scored = materialize(judged_scores(tables, TEST).select("run_id", "transaction_id", "score", LABEL, "tx_amount"))
-
-    runs = tables.model_runs.where(F.col("versao_modelo").isin(*MODEL_VERSIONS))
-    latest = F.max(F.struct("data_execucao", "run_id", "score_threshold")).alias("latest")
-    versions = runs.join(scored.select("run_id").distinct(), "run_id").groupBy("model_name", "versao_modelo").agg(latest)
-    chosen = materialize(versions.select("model_name", "versao_modelo", "latest.*"))
-
-    in_all_runs = F.count("*").over(Window.partitionBy("transaction_id")) == chosen.count()
-    rows = of_runs(scored, chosen).withColumn("shared", in_all_runs)
-    is_wrong = metrics.decision(F.col("score_threshold")) != F.col(LABEL)
-    losses = rows.groupBy("model_name", "versao_modelo").agg(
-        F.count_if("shared").alias("n_tx"),
-        sum_if(F.col("shared") & is_fraud(), F.col("tx_amount")).alias("baseline"),
-        sum_if(F.col("shared") & is_wrong, F.col("tx_amount")).alias("loss"),
-    )
-    baseline, final_loss = F.max_by("baseline", "versao_modelo"), F.max_by("loss", "versao_modelo")
-    report = losses.groupBy("model_name").agg(
-        F.max("n_tx").alias("n_tx"),
-        baseline.alias("baseline"),
-        *(F.max(F.when(F.col("versao_modelo") == name, F.col("loss"))).alias(f"loss_{name}") for name in MODEL_VERSIONS),
-        (baseline - final_loss).alias("saving"),
-        metrics.reduction_pct(baseline, final_loss).alias("reduction_pct"),
-    )
-    return store_json(report, f"{output_dir}/savings.json")
+    return store_json(savings_by_version(judged_scores(tables, TEST), tables.model_runs), f"{output_dir}/savings.json")
 
 
 def flag_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ def evaluation_of(scored: str, by: str, threshold: float | str) -> str:
 
 
 WRITE_PREDICTIONS = f"""
-    SELECT run_id, transaction_id, score, (score >= score_threshold)::INT AS fraude_predita, versao_modelo, data_execucao
+    SELECT run_id, transaction_id, score, (score >= score_threshold)::INT AS fraude_predita,
+        versao_modelo, data_execucao
     FROM {_SCORES} JOIN model_runs USING (run_id)"""
 
 RUN_AUDIT = f"""

@@ -49,12 +49,15 @@ BOX_STATS_BY_CLASS = f"""
 
 def _correlations_of(cells: str, pairs: str) -> str:
     return f"""
-        WITH cells AS MATERIALIZED (FROM ({cells}) WHERE value IS NOT NULL),
-        shifted AS (SELECT * REPLACE (value - min(value) OVER (PARTITION BY nome) AS value) FROM cells)
-        SELECT a.nome AS column_a, b.nome AS column_b, count(*) AS n_pairs,
-            CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value)
-                 THEN corr(a.value, b.value) END AS correlation
-        FROM shifted a JOIN shifted b ON a.transaction_id = b.transaction_id AND {pairs} GROUP BY ALL"""
+        WITH shifted AS MATERIALIZED (
+            SELECT * REPLACE (value - min(value) OVER (PARTITION BY nome) AS value) FROM ({cells})
+        )
+        SELECT column_a, column_b, count(x) AS n_pairs,
+            CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
+        FROM (
+            SELECT a.nome AS column_a, b.nome AS column_b, a.value + 0 * b.value AS x, b.value + 0 * a.value AS y
+            FROM shifted a JOIN shifted b ON a.transaction_id = b.transaction_id AND {pairs}
+        ) GROUP BY ALL"""
 
 
 CORRELATION_MATRIX = _correlations_of(

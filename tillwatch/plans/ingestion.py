@@ -1,10 +1,9 @@
 """Jobs that bring delivered files and raw gateway messages into tables."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.operators.profiling import text_profile
 from tillwatch.session import setting
 from tillwatch.sources import schemas
 from tillwatch.sources.csv_tree import CsvTree
@@ -27,31 +26,15 @@ def ingest_csv_tree(
 ) -> DataFrame:
     """Append every delivered CSV file to the table named after it, and report how well each column is filled."""
     target = open_database(spark, database or new_folder(spark, "database"))
-    names = {"table_name": "string", "column_name": "string"}
+    figures = dict.fromkeys(("n_rows", "n_filled", "n_distinct", "n_chars"), "bigint")
+    report = small_table(spark, [], {"table_name": "string", "column_name": "string"} | figures)
+    # Header names that differ only in case are different columns.
     with setting(spark, "spark.sql.caseSensitive", True):
-        stored = {table: target.read(table) for table in _delivered_files(spark, data_dir, root).ingest(target)}
-        # One cell that stands for no row keeps the columns of an empty table in the report.
-        cells = [small_table(spark, [(table, name) for table, rows in stored.items() for name in rows.columns], names)]
-        for table, rows in stored.items():
-            values = rows.unpivot([], list(map(schemas.quoted, rows.columns)), "column_name", "value")
-            cells.append(values.withColumns({"table_name": F.lit(table), "is_row": F.lit(True)}))
-        report = (
-            reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), cells[1:], _no_rows(cells[0]))
-            .groupBy(*names)
-            .agg(
-                F.count("is_row").alias("n_rows"),
-                F.count("value").alias("n_filled"),
-                F.count_distinct("value").alias("n_distinct"),
-                F.coalesce(F.sum(F.length("value")), F.lit(0)).alias("n_chars"),
-            )
-        )
+        for table in _delivered_files(spark, data_dir, root).ingest(target):
+            report = report.unionByName(text_profile(target.read(table)).withColumn("table_name", F.lit(table)))
         return materialize(report)
 
 
-def _no_rows(columns: DataFrame) -> DataFrame:
-    return columns.withColumns({"value": F.lit(None).cast("string"), "is_row": F.lit(None).cast("boolean")})
-
-
 def append_csv_to_table(
     spark: SparkSession,
     data_dir: str,
@@ -71,7 +54,9 @@ def append_csv_to_table(
     return target.read(table).groupBy(*schemas.TERMINAL_PROFILES).agg(F.count("*").alias("n_copies"))
 
 
-def load_transactions_csv(spark: SparkSession, data_dir: str, root: str | None = None, strict: bool = False) -> DataFrame:
+def load_transactions_csv(
+    spark: SparkSession, data_dir: str, root: str | None = None, strict: bool = False
+) -> DataFrame:
     """Read the delivered transaction files into typed rows and mark unreadable records.
 
     With ``strict``, an unreadable time stops the job.

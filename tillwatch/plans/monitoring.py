@@ -9,6 +9,7 @@ from tillwatch.evaluation.thresholds import least_loss_threshold
 from tillwatch.features.formulas import feature
 from tillwatch.features.model_tables import ModelTables
 from tillwatch.features.names import LABEL, SELECTED_INPUTS
+from tillwatch.functions.statistics import named
 from tillwatch.models.labels import is_fraud
 from tillwatch.operators.skew import look_up
 from tillwatch.sources.tables import Tables
@@ -24,16 +25,16 @@ def terminal_fraud_history(
     """
     if window_days < 1 or label_delay_days < 1:
         raise ValueError("The window and the label delay must be at least one day")
-    history = Tables(spark, data_dir).card_transactions.select("transaction_id", "terminal_id", LABEL, feature("tx_date"))
+    history = Tables(spark, data_dir).card_transactions.select("*", feature("tx_date"))
     key = ["terminal_id", "tx_date"]
-    days = history.dropna(subset=key).groupBy(key).agg(F.count(LABEL).alias("n_labelled"), F.count_if(is_fraud()).alias("n_fraud"))
+    counts = {"n_labelled": F.count(LABEL), "n_fraud": F.count_if(is_fraud())}
+    days = history.dropna(subset=key).groupBy(key).agg(*named(counts))
 
     by_date = Window.partitionBy("terminal_id").orderBy(F.unix_date("tx_date"))
     confirmed = by_date.rangeBetween(1 - label_delay_days - window_days, -label_delay_days)
-    counts = ["n_labelled", "n_fraud"]
     record = days.withColumns({name: F.sum(name).over(confirmed) for name in counts})
-    described = look_up(history, record, key).fillna(0, counts)
-    return described.select("transaction_id", "terminal_id", *counts, F.try_divide("n_fraud", "n_labelled").alias("fraud_rate"))
+    described = look_up(history, record, key).select("transaction_id", "terminal_id", *counts)
+    return described.fillna(0, list(counts)).withColumn("fraud_rate", F.try_divide("n_fraud", "n_labelled"))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

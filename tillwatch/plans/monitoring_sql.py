@@ -29,9 +29,11 @@ FEATURE_DRIFT = f"""
         GROUP BY feature, value IS NULL, len([edge FOR edge IN edges IF value > edge + 1e-9])
     ),
     shares AS (
-        SELECT feature, greatest(n_train / sum(n_train) OVER (PARTITION BY feature), 1e-4) AS in_train,
-            greatest(n_test / sum(n_test) OVER (PARTITION BY feature), 1e-4) AS in_test
-        FROM counts
+        SELECT feature,
+            CASE WHEN sum(n_train) OVER whole > 0 THEN greatest(n_train / sum(n_train) OVER whole, 1e-4) END
+                AS in_train,
+            greatest(n_test / sum(n_test) OVER whole, 1e-4) AS in_test
+        FROM counts WINDOW whole AS (PARTITION BY feature)
     )
     SELECT feature, sum((in_test - in_train) * ln(in_test / in_train)) AS psi, psi > 0.25 AS drifted
     FROM shares GROUP BY feature"""

@@ -50,6 +50,7 @@ ORDER_TRANSACTIONS = """
 
 CLASS_WEIGHTS = """
     SELECT transaction_id, tx_fraud,
-        count(*) OVER () / (count(DISTINCT tx_fraud) OVER () * count(*) OVER (PARTITION BY tx_fraud)) AS balanced_weight,
+        count(*) OVER () / (count(DISTINCT tx_fraud) OVER () * count(*) OVER (PARTITION BY tx_fraud))
+            AS balanced_weight,
         (1 + 3 * tx_fraud)::DOUBLE AS fixed_weight
     FROM card_transactions WHERE tx_fraud IN (0, 1)"""

@@ -25,8 +25,8 @@ def _all_batch_features(tables: Tables) -> DataFrame:
 
 def _batch_features(spark: SparkSession, data_dir: str, wanted: Sequence[str]) -> DataFrame:
     tables = Tables(spark, data_dir)
-    features = features_for_scoring(tables.card_transactions, tables.new_transactions.select(*PAST_COLUMNS), None, wanted)
-    return features.select("transaction_id", *wanted)
+    batch = tables.new_transactions.select(*PAST_COLUMNS)
+    return features_for_scoring(tables.card_transactions, batch, names=wanted).select("transaction_id", *wanted)
 
 
 def _hand_on(features: DataFrame, path: str) -> DataFrame:
@@ -43,13 +43,15 @@ def enrich_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_reference_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each customer's usual amount and pace, for later batches to be compared with."""
     output_dir = output_dir or new_folder(spark, "baselines")
-    return store_parquet(customer_baselines(Tables(spark, data_dir).card_transactions), f"{output_dir}/customers.parquet")
+    history = Tables(spark, data_dir).card_transactions
+    return store_parquet(customer_baselines(history), f"{output_dir}/customers.parquet")
 
 
 def customer_hour_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each customer's activity by hour of day, for later batches to be compared with."""
     output_dir = output_dir or new_folder(spark, "baselines")
-    return store_parquet(hourly_baselines(Tables(spark, data_dir).card_transactions), f"{output_dir}/hours.parquet")
+    history = Tables(spark, data_dir).card_transactions
+    return store_parquet(hourly_baselines(history), f"{output_dir}/hours.parquet")
 
 
 def approx_customer_medians(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
@@ -69,7 +71,7 @@ def lookup_reference_stats(spark: SparkSession, data_dir: str, baselines_dir: st
 
 def history_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag repetitive or ill-timed batch rows, looking at history and batch together."""
-    return _batch_features(spark, data_dir, [flag for flag in names.FLAGS if flag not in names.AMOUNT_FLAGS])
+    return _batch_features(spark, data_dir, names.SEQUENCE_FLAGS)
 
 
 def history_rolling(spark: SparkSession, data_dir: str) -> DataFrame:

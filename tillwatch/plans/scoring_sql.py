@@ -109,7 +109,7 @@ ENRICH_PROFILES = f"""
 CUSTOMER_REFERENCE_STATS = customer_baselines_of(HISTORY)
 CUSTOMER_HOUR_STATS = hourly_baselines_of(HISTORY)
 LOOKUP_REFERENCE_STATS = project(["transaction_id", *names.AGAINST_BASELINES], described_of(HISTORY, BATCH))
-HISTORY_FLAGS = project(["transaction_id", *(flag for flag in names.FLAGS if flag not in names.AMOUNT_FLAGS)], _FEATURES)
+HISTORY_FLAGS = project(["transaction_id", *names.SEQUENCE_FLAGS], _FEATURES)
 HISTORY_ROLLING = project(["transaction_id", *names.ROLLING], _FEATURES)
 SCORING_FEATURES = project(_OVERVIEW, _FEATURES)
 IMPUTE_BATCH_FEATURES = project(_OVERVIEW, _FILLED)

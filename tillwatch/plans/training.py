@@ -4,7 +4,7 @@ Models are fitted on the labelled rows of the train period; no test label affect
 ``settings`` argument defaults to the named settings in ``tillwatch.models.settings``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from tillwatch.features.catalog import Catalog
 from tillwatch.features.model_tables import ModelTables
 from tillwatch.features.names import ALL_INPUTS, LABEL, RAW_INPUTS, SELECTED_INPUTS
 from tillwatch.features.places import Profiles
-from tillwatch.features.splitting import TEST, TimeSplit
+from tillwatch.features.splitting import TimeSplit
 from tillwatch.models.fitting import FraudModel, TrainingSet, fit_models, score_with_each
 from tillwatch.models.holdout import scores_by_feature_set, scores_on_both_sides
 from tillwatch.models.production import ScoringRun, fit_production_model
@@ -33,7 +33,7 @@ from tillwatch.models.tuning import N_TRIALS, TRIALS_PER_FIT, Search, SearchSpac
 from tillwatch.models.validation import CrossValidation
 from tillwatch.sources.sinks import store_json, store_parquet
 from tillwatch.sources.tables import Tables
-from tillwatch.workspace import new_folder
+from tillwatch.workspace import materialize, new_folder
 
 Models = Mapping[str, Settings]
 
@@ -64,6 +64,12 @@ def _study(tables: ModelTables, models: Models, threshold: float, explained: str
     return report.select("model", "split", "n_rows", "n_fraud", *metrics.OUTCOMES, *metrics.QUALITY, *metrics.MONEY)
 
 
+def _validate(train: DataFrame, inputs: Sequence[str], models: Models, threshold: float, output_dir: str) -> DataFrame:
+    """Store the models' out-of-fold scores and evaluate them per model and fold."""
+    scores = store_parquet(CrossValidation(train, inputs).scores(models), f"{output_dir}/fold_scores.parquet")
+    return metrics.evaluate(scores, ["model", "fold"], threshold).withColumn("threshold", F.lit(threshold))
+
+
 def train_random_forest(spark: SparkSession, data_dir: str, models: Models = FORESTS) -> DataFrame:
     """Fit forests with and without class weights, and score every row of the test period."""
     return _test_predictions(_selected_tables(spark, data_dir), models)
@@ -137,11 +143,10 @@ def cross_validate_models(
     """Report quality and money lost per model and fold; store the out-of-fold scores and a summary over the folds."""
     tables = _selected_tables(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "validation")
-    scores = CrossValidation(tables.train, tables.inputs).scores(models)
-    per_fold = metrics.evaluate(store_parquet(scores, f"{output_dir}/fold_scores.parquet"), ["model", "fold"], threshold)
+    per_fold = _validate(tables.train, tables.inputs, models, threshold, output_dir)
     store_json(metrics.across_folds(per_fold, ["model"]), f"{output_dir}/fold_summary.json")
     figures = ["n_rows", "n_fraud", *metrics.OUTCOMES, *metrics.QUALITY, "loss"]
-    return per_fold.select("model", "fold", F.lit(threshold).alias("threshold"), *figures)
+    return per_fold.select("model", "fold", "threshold", *figures)
 
 
 def tune_hyperparameters(
@@ -181,17 +186,16 @@ def model_selection_study(
 def final_training_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Models = TUNED_MODELS
 ) -> DataFrame:
-    """Go from raw transactions to a saved model: cross-validate the tuned models, then refit the one with the best F1."""
+    """Go from raw transactions to a saved model: cross-validate the tuned models and refit the best by F1."""
     tables = _selected_tables(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "training")
     train = store_parquet(tables.train, f"{output_dir}/train.parquet")
-    scores = store_parquet(CrossValidation(train, tables.inputs).scores(models), f"{output_dir}/fold_scores.parquet")
+    per_fold = _validate(train, tables.inputs, models, PRODUCTION_THRESHOLD, output_dir)
+    summary = materialize(metrics.across_folds(per_fold, ["model", "threshold"]).drop("n_folds"))
 
-    per_fold = metrics.evaluate(scores, ["model", "fold"], PRODUCTION_THRESHOLD)
-    summary = metrics.across_folds(per_fold.withColumn("threshold", F.lit(PRODUCTION_THRESHOLD)), ["model", "threshold"])
     winner = metrics.best_by_f1(summary).model
     TrainingSet(train, tables.inputs).fit(models[winner]).save(f"{output_dir}/model")
-    return store_json(summary.drop("n_folds").withColumn("chosen", F.col("model") == winner), f"{output_dir}/summary.json")
+    return store_json(summary.withColumn("chosen", F.col("model") == winner), f"{output_dir}/summary.json")
 
 
 def score_with_saved_model(

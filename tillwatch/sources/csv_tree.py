@@ -7,7 +7,8 @@ the scan and with built-in functions, so any number of layouts load in one pass
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -95,7 +96,7 @@ class CsvTree:
             F.array_remove(F.regexp_extract_all(text, F.lit(RECORD)), "").alias("lines"),
         )
         headed = files.withColumn("header", _fields(F.get("lines", 0)))
-        lines = headed.select("file_path", "header", F.explode_outer(F.slice("lines", 2, F.size("lines"))).alias("line"))
+        lines = headed.withColumn("line", F.explode_outer(F.slice("lines", 2, F.size("lines"))))
         return lines.select("file_path", "header", _fields(F.col("line")).alias("fields"))
 
     def typed_records(self, file_name: str, schema: Schema, strict: bool = False) -> DataFrame:
@@ -112,18 +113,18 @@ class CsvTree:
             for name in (name for name, kind in schema.items() if kind == "timestamp_ntz"):
                 complaint = F.format_string(f"Unreadable {name} '%s' in %s", f"{name}_text", "file_path")
                 typed = typed.where(F.when(unreadable[name], F.raise_error(complaint)).otherwise(True))
-        return typed.select("file_path", *schema, (~F.array_contains(F.array(*unreadable.values()), True)).alias("readable"))
+        return typed.select("file_path", *schema, (~reduce(or_, unreadable.values())).alias("readable"))
 
-    def ingest(self, database: Database) -> dict[str, list[str]]:
-        """Append every file, as text, to the table that its name begins with; return each table's columns."""
+    def ingest(self, database: Database) -> list[str]:
+        """Append every file, as text, to the table that its name begins with; return the names of those tables."""
         table = F.substring_index(F.substring_index("file_path", "/", -1), SUFFIX, 1)
         named = self.records().select(table.alias("table"), "header", "fields")
         records = materialize(named.sortWithinPartitions("table"))
         headers = records.select("table", "header").distinct().select("table", F.posexplode("header"))
-        found = headers.groupBy("table", "col").agg(F.min("pos").alias("pos")).orderBy("pos", "col").limit(MAX_COLUMNS + 1)
+        columns = headers.groupBy("table", "col").agg(F.min("pos").alias("pos")).orderBy("pos", "col")
 
         layouts = {}
-        for name, column, _ in found.collect():
+        for name, column, _ in columns.limit(MAX_COLUMNS + 1).collect():
             layouts.setdefault(name, []).append(column)
         if sum(map(len, layouts.values())) > MAX_COLUMNS:
             raise ValueError(f"Over {MAX_COLUMNS} different columns under {self.root}; do some files lack a header?")
@@ -133,4 +134,4 @@ class CsvTree:
             database.append(name, rows.select(*(_field_named(column).alias(column) for column in layouts[name])))
 
         concurrently(self.spark, [partial(append, name) for name in layouts])
-        return layouts
+        return list(layouts)

@@ -35,7 +35,8 @@ class BatchLog:
         """Store a batch, unless it is complete already, and return its stored rows."""
         marker = f"{self.folder}/_complete/{number}"
         if not folders.exists(self.spark, marker):
-            rows.write.save(self._path(number), self._format, mode="overwrite", **(self._options or parquet_options(rows)))
+            options = self._options or parquet_options(rows)
+            rows.write.save(self._path(number), self._format, mode="overwrite", **options)
             folders.touch(self.spark, marker)
         self._schema = rows.schema
         return self.read([number])
@@ -79,9 +80,8 @@ class KeyedTable:
         versions = [version for version in self._changes.batches(before) if version > start]
         if not versions:
             return snapshot
-        changes = reduce(
-            DataFrame.union, [self._changes.read([version]).withColumn("_version", F.lit(version)) for version in versions]
-        )
+        parts = [self._changes.read([version]).withColumn("_version", F.lit(version)) for version in versions]
+        changes = reduce(DataFrame.unionByName, parts)
         unchanged = snapshot.join(changes.select(self.key), self.key, "left_anti")
         if len(versions) > 1:
             newest_first = Window.partitionBy(self.key).orderBy(F.desc("_version"))

@@ -19,7 +19,9 @@ ROWS_PER_FILE = 20_000
 MIN_DELIVERIES = 2
 
 
-def folder_stream(spark: SparkSession, inbox: str, schema: Schema, max_bytes: int | None = BYTES_PER_TRIGGER) -> DataFrame:
+def folder_stream(
+    spark: SparkSession, inbox: str, schema: Schema, max_bytes: int | None = BYTES_PER_TRIGGER
+) -> DataFrame:
     """The Parquet files that appear under ``inbox``, oldest first, at most ``max_bytes`` of them per micro-batch."""
     reader = spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", True)
     return (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(inbox)
@@ -76,9 +78,11 @@ def deliver(rows: DataFrame, order: Sequence[str | Column], waiting: str, inbox:
         yield
     else:
         n_rows = rows.count()
-        ranged = rows.repartitionByRange(max(at_least, math.ceil(n_rows / ROWS_PER_DELIVERY)), *order)
-        writer = ranged.withColumn("delivery", F.spark_partition_id()).write.option("maxRecordsPerFile", ROWS_PER_FILE)
-        writer.parquet(waiting, mode="overwrite", partitionBy="delivery")
+        n_deliveries = max(at_least, math.ceil(n_rows / ROWS_PER_DELIVERY))
+        files_each = n_rows // (n_deliveries * ROWS_PER_FILE) + 1
+        ranged = rows.repartitionByRange(n_deliveries * files_each, *order)
+        numbered = ranged.withColumn("delivery", F.floor(F.spark_partition_id() / files_each))
+        numbered.write.parquet(waiting, mode="overwrite", partitionBy="delivery")
         if n_rows == 0:
             rows.write.parquet(f"{waiting}/delivery=0")
         folders.make_folder(spark, inbox)

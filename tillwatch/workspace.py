@@ -48,7 +48,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_step(spark: SparkSession) -> Iterator[None]:
-    """Keep the block's scratch tables in a new folder and remove it afterwards, so that a stream does not pile them up."""
+    """Keep the block's scratch tables in a new folder and remove it afterwards, lest a stream pile them up."""
     folder = new_folder(spark, "scratch")
     token = _step_folder.set(folder)
     try:
