@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_data import write_awkward_tables
-from tillwatch.session import ROWS_PER_TASK, setting
+from tests.support import treated_as_huge
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +43,5 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small tables take the paths of huge ones: keys are split at 25 rows and no table is broadcast."""
-    with setting(spark, ROWS_PER_TASK, 25), setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+    with treated_as_huge(spark):
         yield

@@ -1,7 +1,7 @@
 """Helpers for building small tables and for comparing results."""
 
 import io
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tillwatch.session import ROWS_PER_TASK, setting
 from tillwatch.sources import schemas
 from tillwatch.sources.tables import small_table
 
@@ -36,6 +37,13 @@ TABLE_SCHEMAS = {
 }
 
 
+@contextmanager
+def treated_as_huge(spark):
+    """Make small tables take the paths of huge ones: keys are split at 25 rows and no table is broadcast."""
+    with setting(spark, ROWS_PER_TASK, 25), setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        yield
+
+
 def write_tables(folder, **tables) -> str:
     """Write lists of row tuples as the input tables of those names, and return the folder."""
     Path(folder).mkdir(parents=True, exist_ok=True)

@@ -1,53 +1,80 @@
 """Every job whose result SQL can state is compared with that SQL, on typical tables and on awkward ones."""
 
 import importlib
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, treated_as_huge
 from tillwatch.cli import jobs
 from tillwatch.plans import training
 
 
-def jobs_with_sql() -> list:
-    """Each job beside the constant of the same name in its module's SQL twin."""
-    pairs = []
-    for name, job in jobs().items():
+def statements() -> dict[str, str]:
+    """The SQL of each job that has any: the constant of the same name in its module's twin."""
+    found = {}
+    for name, job in JOBS.items():
         if job.__module__ != training.__name__:
-            statements = vars(importlib.import_module(f"{job.__module__}_sql"))
-            if name.upper() in statements:
-                pairs.append(pytest.param(job, statements[name.upper()], id=name))
-    return pairs
+            found[name] = getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None)
+    return {name: sql for name, sql in found.items() if sql}
 
 
-JOBS = jobs_with_sql()
+JOBS = jobs()
+SQL = statements()
 # Between them, these jobs reach every sliced, salted and unbroadcast path.
-SPLIT_WHEN_HUGE = {
+SPLIT_WHEN_HUGE = (
+    "stream_features",
     "training_features",
+    "scoring_features",
     "rolling_activity",
     "long_window_features",
     "distance_from_usual_place",
     "daily_baseline_backfill",
     "history_rolling",
-    "scoring_features",
     "savings_report",
+    "terminal_fraud_history",
     "refresh_reference_stats",
-    "stream_features",
     "stream_trailing_activity",
     "stream_customer_baselines",
-}
+)
+
+
+def run_selected(request, spark, data_dir: str) -> dict[str, Future]:
+    """Run the jobs of a class's selected tests a few at a time, since each one alone leaves most cores idle."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in names}
+
+
+@pytest.fixture(scope="class")
+def typical_results(request, spark, medium_dir):
+    return run_selected(request, spark, medium_dir)
+
+
+@pytest.fixture(scope="class")
+def awkward_results(request, spark, awkward_dir):
+    return run_selected(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="class")
+def split_results(request, spark, awkward_dir):
+    with treated_as_huge(spark):
+        return run_selected(request, spark, awkward_dir)
 
 
-@pytest.mark.parametrize("job, sql", JOBS)
-def test_on_typical_tables(spark, medium_dir, job, sql):
-    assert_same_rows(job(spark, medium_dir), run_sql(sql, medium_dir))
+class TestTypicalTables:
+    @pytest.mark.parametrize("name", SQL)
+    def test_job_matches_its_sql(self, typical_results, medium_dir, name):
+        assert_same_rows(typical_results[name].result(), run_sql(SQL[name], medium_dir))
 
 
-@pytest.mark.parametrize("job, sql", JOBS)
-def test_on_awkward_tables(spark, awkward_dir, job, sql):
-    assert_same_rows(job(spark, awkward_dir), run_sql(sql, awkward_dir))
+class TestAwkwardTables:
+    @pytest.mark.parametrize("name", SQL)
+    def test_job_matches_its_sql(self, awkward_results, awkward_dir, name):
+        assert_same_rows(awkward_results[name].result(), run_sql(SQL[name], awkward_dir))
 
 
-@pytest.mark.parametrize("job, sql", [pair for pair in JOBS if pair.id in SPLIT_WHEN_HUGE])
-def test_with_hot_keys_split(spark, awkward_dir, as_if_huge, job, sql):
-    assert_same_rows(job(spark, awkward_dir), run_sql(sql, awkward_dir))
+class TestHotKeysSplit:
+    @pytest.mark.parametrize("name", SPLIT_WHEN_HUGE)
+    def test_job_matches_its_sql(self, split_results, awkward_dir, name):
+        assert_same_rows(split_results[name].result(), run_sql(SQL[name], awkward_dir))

@@ -4,14 +4,16 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from functools import partial
+from operator import call
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.tillwatch.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 50_000
-MAX_CONCURRENT_ACTIONS = 12
+DEFAULT_ROWS_PER_TASK = 100_000
+MAX_CONCURRENT_ACTIONS = 16
 
 Result = TypeVar("Result")
 
@@ -48,6 +50,6 @@ def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent actions at the same time, under the caller's job group, and return their results in order."""
+    inheriting = [partial(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+        return list(pool.map(call, inheriting))

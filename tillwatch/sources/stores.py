@@ -4,6 +4,7 @@ Each batch goes to a folder of its own and counts only once its marker exists. A
 the table as it was, and its rerun completes the batch without repeating rows.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,6 +17,14 @@ from tillwatch.sources.sinks import CSV_OPTIONS, parquet_options
 CHANGES_PER_SNAPSHOT = 16
 
 
+def store_once(spark: SparkSession, path: str, write: Callable[[str], object]) -> str:
+    """Have ``write`` fill the folder ``path``, unless an earlier run completed it; return ``path``."""
+    if not folders.exists(spark, f"{path}/_complete"):
+        write(path)
+        folders.touch(spark, f"{path}/_complete")
+    return path
+
+
 class BatchLog:
     """An append-only table of numbered batches. CSV needs a declared ``schema``; Parquet describes itself."""
 
