@@ -8,23 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.session import rows_per_task
 from tillwatch.sources import folders
 from tillwatch.sources.schemas import Schema, ddl
 from tillwatch.workspace import scratch_step
 
-# Limits on a micro-batch, for replays and for live folders.
-ROWS_PER_DELIVERY = 500_000
-BYTES_PER_TRIGGER = 32 << 20
 ROWS_PER_FILE = 20_000
 MIN_DELIVERIES = 2
 
 
-def folder_stream(
-    spark: SparkSession, inbox: str, schema: Schema, max_bytes: int | None = BYTES_PER_TRIGGER
-) -> DataFrame:
-    """The Parquet files that appear under ``inbox``, oldest first, at most ``max_bytes`` of them per micro-batch."""
-    reader = spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", True)
-    return (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(inbox)
+def folder_stream(spark: SparkSession, inbox: str, schema: Schema, **options) -> DataFrame:
+    """The Parquet files that appear at any depth under ``inbox``. ``options`` are those of Spark's file source."""
+    return spark.readStream.schema(ddl(schema)).options(recursiveFileLookup=True, **options).parquet(inbox)
 
 
 class StreamJob(ABC):
@@ -48,7 +43,7 @@ class StreamJob(ABC):
         """Store one micro-batch's results and return them."""
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Start on a source that limits the size of its micro-batches, with ``trigger`` as Spark takes it."""
+        """Start on any streaming source, with ``trigger`` as Spark takes it."""
 
         def step(batch: DataFrame, number: int) -> None:
             with scratch_step(self.spark):
@@ -65,20 +60,21 @@ class StreamJob(ABC):
         """Feed a stored table through the job in the given order, stopping and resuming after each delivery."""
         inbox = f"{self.folder}/replay/inbox"
         for _ in deliver(rows, order, f"{self.folder}/replay/waiting", inbox, deliveries):
-            self.catch_up(folder_stream(self.spark, inbox, dict(rows.dtypes), max_bytes=None))
+            self.catch_up(folder_stream(self.spark, inbox, dict(rows.dtypes)))
 
 
 def deliver(rows: DataFrame, order: Sequence[str | Column], waiting: str, inbox: str, at_least: int) -> Iterator[None]:
     """Cut ``rows`` into consecutive deliveries and move them into ``inbox`` one by one, pausing after each.
 
-    An interrupted replay goes on where it stopped, after first pausing for the delivery that was under way.
+    A delivery is at most about what the cluster's cores take on at once. An interrupted replay goes on where it
+    stopped, after first pausing for the delivery that was under way.
     """
     spark = rows.sparkSession
     if folders.exists(spark, inbox):
         yield
     else:
         n_rows = rows.count()
-        n_deliveries = max(at_least, math.ceil(n_rows / ROWS_PER_DELIVERY))
+        n_deliveries = max(at_least, math.ceil(n_rows / (rows_per_task(spark) * spark.sparkContext.defaultParallelism)))
         files_each = n_rows // (n_deliveries * ROWS_PER_FILE) + 1
         ranged = rows.repartitionByRange(n_deliveries * files_each, *order)
         numbered = ranged.withColumn("delivery", F.floor(F.spark_partition_id() / files_each))

@@ -3,6 +3,9 @@
 Repeats may come any time later, so Spark's state store keeps every id it has seen and no watermark is set.
 """
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,11 +30,18 @@ ACTIVITY = {
 }
 
 
+def _without_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Streaming deduplication shuffles every copy of a row to one task, so a flood of copies is thinned first."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 class TransactionStream(StreamJob):
     """A job that sees each transaction once."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*TRACKED).dropDuplicates(["transaction_id"])
+        rows = stream.select(*TRACKED)
+        return rows.mapInArrow(_without_nearby_copies, rows.schema).dropDuplicates(["transaction_id"])
 
 
 class TrailingActivity(TransactionStream):
