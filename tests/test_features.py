@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import MONDAY_NOON, assert_same_rows, column, payments
 from tillwatch.features import names
+from tillwatch.features.baselines import Baselines
 from tillwatch.features.catalog import Catalog, model_input_table
 from tillwatch.features.derive import features_for_scoring, features_for_training
 from tillwatch.features.encoding import PeriodShares
@@ -106,6 +107,13 @@ def test_history_may_already_have_features(spark, awkward_dir):
     assert_same_rows(with_features, features_for_scoring(history, batch, profiles))
 
 
+def test_stored_baselines_give_the_same_batch_features(spark, awkward_dir, tmp_path):
+    tables = Tables(spark, awkward_dir)
+    inputs = tables.card_transactions, tables.new_transactions, Profiles.of(tables)
+    stored = Baselines.of(tables.card_transactions).save(str(tmp_path))
+    assert_same_rows(features_for_scoring(*inputs, baselines=stored), features_for_scoring(*inputs))
+
+
 def test_unknown_features_and_absent_profiles_are_named(spark):
     history = payments(spark, [{}])
     with pytest.raises(MissingColumnsError, match="card_age_days"):

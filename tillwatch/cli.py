@@ -63,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--model", required=True, help="folder of the saved model")
     score.add_argument("--output", required=True, help="folder that keeps the predictions and metadata of all runs")
     score.add_argument("--fill-values", help="stored fill values to use instead of the batch's own")
+    score.add_argument("--baselines", help="folder with the stored baselines of the history")
     score.add_argument("--threshold", type=float, help="lowest score that counts as fraud")
     score.add_argument("--version", help="model version to record")
     score.add_argument("--stamp", help="yyyyMMdd_HHmm of a run to repeat; the current minute by default")

@@ -9,9 +9,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.features.baselines import usual_amount, usual_hour, usual_pace
+from tillwatch.features.baselines import CUSTOMER_BASELINES, Baselines, usual_amount, usual_hour, usual_pace
 from tillwatch.features.formulas import MEDIAN_AMOUNT, amount_windows, inputs_of, looks_back, only, select_features
-from tillwatch.features.names import ALL_FEATURES, COORDINATES, PACE, ROLLING, window_columns
+from tillwatch.features.names import ALL_FEATURES, COORDINATES, HOURLY_HABIT, PACE, ROLLING, window_columns
 from tillwatch.features.places import Profiles
 from tillwatch.functions import clock
 from tillwatch.functions.statistics import TINY_STD, Over, nonzero_std, z_score
@@ -26,7 +26,7 @@ PAST_COLUMNS = ("transaction_id", "tx_datetime", CUSTOMER, "terminal_id", "tx_am
 
 @dataclass(frozen=True)
 class Scope:
-    """Which rows feed which measurements."""
+    """What sets training and scoring apart: which rows feed which measurements, and the std of equal values."""
 
     feeds_baselines: Column
     starts_gaps: Column
@@ -54,15 +54,24 @@ def features_for_training(
 
 
 def features_for_scoring(
-    history: DataFrame, batch: DataFrame, profiles: Profiles | None = None, names: Sequence[str] = ALL_FEATURES
+    history: DataFrame,
+    batch: DataFrame,
+    profiles: Profiles | None = None,
+    names: Sequence[str] = ALL_FEATURES,
+    baselines: Baselines | None = None,
 ) -> DataFrame:
     """Each distinct batch row, the coordinates if ``profiles`` are given, and the named features.
 
-    Baselines come from history alone, gaps and variations from the batch alone. Windows and the other flags look at
-    both, with history first at equal times. ``history`` may have further columns. Nothing is filled.
+    Baselines come from history alone, and are looked up instead of computed if its stored ``baselines`` are given.
+    Gaps and variations come from the batch alone. Windows and the other flags look at both, with history first at equal
+    times. ``history`` may have further columns. Nothing is filled.
     """
     located = _located(batch.distinct(), profiles, names)
+    columns = [*located.columns, *names]
     needed = inputs_of(names)
+    if baselines is not None:
+        located = baselines.attach(located)
+        needed -= {*CUSTOMER_BASELINES, *HOURLY_HABIT}
     windows = amount_windows(needed)
 
     def stack(past: DataFrame, new: DataFrame) -> DataFrame:
@@ -81,7 +90,7 @@ def features_for_scoring(
     layout = Layout.estimate(stack(past, batch), windows, RowOrder(("_origin", "transaction_id")))
     rows = stack(narrow_to(past, batch.select(CUSTOMER)), located)
     measured = layout.apply(rows, lambda timeline: _measure(timeline, scope, needed))
-    return select_features(measured, [*located.columns, *names])
+    return select_features(measured, columns)
 
 
 def within_reach(batch: DataFrame, windows: Sequence[TrailingWindow]) -> Column:

@@ -56,4 +56,5 @@ class CutPoints:
         def range_number(*columns: pa.Array) -> pa.Array:
             return pa.array(np.searchsorted(points.value, _sortable(columns), side="right"), pa.int32())
 
-        return range_number(*key)
+        # The result is repeatable; the marker only stops the optimizer from computing it again for each filter on it.
+        return range_number.asNondeterministic()(*key)

@@ -48,12 +48,12 @@ class Timeline:
         return self.assign(self._last_before(values, [CUSTOMER]))
 
     def totals(self, aggregates: Aggregates, by: Sequence[str] = ()) -> "Timeline":
-        """Add aggregates over all rows with the same customer and ``by`` values; null equals null."""
+        """Give wanted rows aggregates over all rows with their customer and ``by`` values; null equals null."""
         group = Window.partitionBy(CUSTOMER, *by)
         return self.assign(aggregates(lambda aggregate: aggregate.over(group)))
 
     def overall(self, aggregates: Aggregates, medians: Columns) -> "Timeline":
-        """Add aggregates, and the exact medians of some expressions, over all the customer's rows."""
+        """Give wanted rows aggregates, and the exact medians of some expressions, over all their customer's rows."""
         return self.totals(lambda over: aggregates(over) | {name: over(F.median(of)) for name, of in medians.items()})
 
     def summary(self, aggregates: Columns, medians: Columns) -> DataFrame:
@@ -104,9 +104,10 @@ class SlicedTimeline(Timeline):
         # Each total is repeated for the slices that need it, which keeps the join back to the rows balanced.
         group = F.struct(CUSTOMER, *by).alias("_group")
         totals = self.rows.groupBy(CUSTOMER, *by).agg(*named(columns)).select(group, *columns)
-        needed = self.rows.select(CUSTOMER, *by, SLICE).distinct().select(group, SLICE)
+        needed = self.rows.where(F.col(WANTED)).select(CUSTOMER, *by, SLICE).distinct().select(group, SLICE)
         per_slice = materialize(needed.join(totals, "_group"))
-        return replace(self, rows=self.rows.select("*", group).join(per_slice, ["_group", SLICE]).drop("_group"))
+        joined = self.rows.select("*", group).join(per_slice, ["_group", SLICE], "left")
+        return replace(self, rows=joined.drop("_group"))
 
     def overall(self, aggregates: Aggregates, medians: Columns) -> Timeline:
         return replace(self, rows=self._with_medians(self.totals(aggregates).rows, medians))
