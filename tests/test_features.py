@@ -3,6 +3,7 @@
 import json
 from datetime import datetime, timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +50,25 @@ def test_a_window_ends_at_its_row_and_excludes_rows_exactly_that_old(spark):
     assert found["frequent_tx"] == [False, False, True, False, False, True]
 
 
+def test_windows_agree_with_pandas(spark, medium_dir):
+    history = Tables(spark, medium_dir).card_transactions
+    found = features_for_training(history, names=names.ROLLING).toArrow().to_pandas()
+    found = found.sort_values(["customer_id", "tx_datetime", "transaction_id"])
+    for hours in names.WINDOW_HOURS:
+        rolling = found.set_index("tx_datetime").groupby("customer_id").tx_amount.rolling(f"{hours}h")
+        expected = {"total": rolling.sum(), "mean": rolling.mean(), "median": rolling.median(), "max": rolling.max()}
+        for statistic, values in expected.items():
+            np.testing.assert_allclose(found[names.window_column(statistic, hours)], values, rtol=1e-9, atol=1e-9)
+
+
+def test_later_rows_never_change_a_window(spark, awkward_dir):
+    history = Tables(spark, awkward_dir).card_transactions
+    is_early = TimeSplit.fit(history, 0.5).is_train
+    backward_looking = [*names.ROLLING, "time_since_last_tx", "tx_amount_variation", "frequent_tx"]
+    with_later_rows = features_for_training(history, names=backward_looking).where(is_early)
+    assert_same_rows(with_later_rows, features_for_training(history.where(is_early), names=backward_looking))
+
+
 def test_variation_skips_missing_amounts_and_never_divides_by_zero(spark):
     amounts = [10.0, None, 20.0, 0.0, 0.0, 5.0]
     history = payments(spark, [{"at": at, "tx_amount": amount} for at, amount in enumerate(amounts)])

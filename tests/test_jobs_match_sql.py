@@ -5,7 +5,8 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql, treated_as_huge
+from tests.awkward_data import write_awkward_tables
+from tests.support import assert_same_rows, run_sql, treated_as_huge, write_tables
 from tillwatch.cli import jobs
 from tillwatch.plans import training
 
@@ -37,6 +38,16 @@ SPLIT_WHEN_HUGE = (
     "stream_trailing_activity",
     "stream_customer_baselines",
 )
+READ_THE_DAYS_TRAFFIC = (
+    "stream_history_sinks",
+    "impute_batch_features",
+    "feature_null_report",
+    "refresh_reference_stats",
+    "write_predictions",
+    "savings_report",
+    "stream_intake_alerts",
+    "stream_customer_baselines",
+)
 
 
 def run_selected(request, spark, data_dir: str) -> dict[str, Future]:
@@ -62,6 +73,17 @@ def split_results(request, spark, awkward_dir):
         return run_selected(request, spark, awkward_dir)
 
 
+@pytest.fixture(scope="class")
+def quiet_dir(tmp_path_factory):
+    folder = write_awkward_tables(tmp_path_factory.mktemp("quiet"))
+    return write_tables(folder, new_transactions=[], gateway_messages=[], model_scores=[])
+
+
+@pytest.fixture(scope="class")
+def quiet_results(request, spark, quiet_dir):
+    return run_selected(request, spark, quiet_dir)
+
+
 class TestTypicalTables:
     @pytest.mark.parametrize("name", SQL)
     def test_job_matches_its_sql(self, typical_results, medium_dir, name):
@@ -78,3 +100,9 @@ class TestHotKeysSplit:
     @pytest.mark.parametrize("name", SPLIT_WHEN_HUGE)
     def test_job_matches_its_sql(self, split_results, awkward_dir, name):
         assert_same_rows(split_results[name].result(), run_sql(SQL[name], awkward_dir))
+
+
+class TestDayWithoutTraffic:
+    @pytest.mark.parametrize("name", READ_THE_DAYS_TRAFFIC)
+    def test_job_matches_its_sql(self, quiet_results, quiet_dir, name):
+        assert_same_rows(quiet_results[name].result(), run_sql(SQL[name], quiet_dir))

@@ -72,6 +72,9 @@ def test_any_job_runs_from_the_command_line(spark, small_dir, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/rows").count() == 3
     cli.main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(cli.jobs())
+    with pytest.raises(SystemExit):
+        cli.main(["run", "first_rows", small_dir, "rows=3"])
+    assert "no option rows; it has: size" in capsys.readouterr().err
 
 
 def test_stream_decisions_are_the_saved_models_scores(spark, awkward_dir, model_path, tmp_path):

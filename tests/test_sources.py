@@ -4,6 +4,7 @@ from datetime import datetime
 from types import SimpleNamespace
 from unittest.mock import MagicMock
 
+import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -34,6 +35,11 @@ def test_csv_keeps_microseconds_and_nulls(spark, awkward_dir, tmp_path):
     assert_same_rows(Tables(spark, str(tmp_path)).card_transactions, history)
 
 
+def test_a_csv_exported_from_pandas_loads_in_spite_of_its_float_ids(spark, awkward_dir, tmp_path):
+    pd.read_parquet(f"{awkward_dir}/card_transactions.parquet").to_csv(tmp_path / "card_transactions.csv", index=False)
+    assert_same_rows(Tables(spark, str(tmp_path)).card_transactions, Tables(spark, awkward_dir).card_transactions)
+
+
 def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
     (tmp_path / "rows.csv").write_text("a,b\n1,2.5\n")
     assert read_table(spark, f"{tmp_path}/rows.csv").dtypes == [("a", "int"), ("b", "double")]

@@ -71,7 +71,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
     if arguments.command == "list":
         for name, job in jobs().items():
             print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
@@ -79,7 +80,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         run = ScoringRun(**{name: value for name, value in vars(arguments).items() if name != "command"})
         print(f"Run {run.stamp} stored {run.execute(start_session()).count()} predictions under {run.output}")
     else:
-        result = jobs()[arguments.job](start_session(), arguments.data_dir, **dict(arguments.options))
+        job, options = jobs()[arguments.job], dict(arguments.options)
+        accepted = list(inspect.signature(job).parameters)[2:]
+        if unknown := sorted(set(options) - set(accepted)):
+            parser.error(f"{arguments.job} has no option {', '.join(unknown)}; it has: {', '.join(accepted) or 'none'}")
+        result = job(start_session(), arguments.data_dir, **options)
         if arguments.save:
             result.write.parquet(arguments.save)
         else:

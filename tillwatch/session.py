@@ -18,11 +18,11 @@ MAX_CONCURRENT_ACTIONS = 16
 Result = TypeVar("Result")
 
 
-def start_session(name: str = "tillwatch", settings: dict[str, str] | None = None) -> SparkSession:
+def start_session() -> SparkSession:
     """A session that keeps streaming state on disk. The master and resources come from ``spark-submit``."""
-    state_on_disk = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    defaults = {"spark.sql.streaming.stateStore.providerClass": state_on_disk}
-    return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
+    on_disk = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    builder = SparkSession.builder.appName("tillwatch")
+    return builder.config("spark.sql.streaming.stateStore.providerClass", on_disk).getOrCreate()
 
 
 def rows_per_task(spark: SparkSession) -> int:

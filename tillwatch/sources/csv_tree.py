@@ -1,7 +1,8 @@
 """Folder trees of delivered CSV files, in which every file may have a header of its own.
 
 Spark's CSV source applies one column order to all files. Here each file is split next to its own header instead, inside
-the scan and with built-in functions, so any number of layouts load in one pass and without a shuffle.
+the scan and with built-in functions, so any number of layouts load in one pass and without a shuffle. A file is read
+whole, which suits many deliveries of modest size; one huge file of a known layout is a case for ``read_table``.
 """
 
 import re
@@ -53,7 +54,11 @@ def _field_named(name: str) -> Column:
 
 @dataclass(frozen=True)
 class CsvTree:
-    """The ``.csv`` files at any depth under ``root``. ``escaped`` says that their paths use ``PATH_ESCAPES``."""
+    """The ``.csv`` files at any depth under ``root``.
+
+    Like every Spark source, it passes over names that start with a point or an underscore. A restored archive has such
+    names ``escaped`` by ``PATH_ESCAPES``, so none of its files is missed.
+    """
 
     spark: SparkSession
     root: str
@@ -82,7 +87,7 @@ class CsvTree:
         return cls(spark, root, escaped=True)
 
     def records(self, name_pattern: str = f"*{SUFFIX}") -> DataFrame:
-        """``file_path``, ``header`` and ``fields`` per record. A file with only a header gives null ``fields``."""
+        """``file_path``, ``header`` and ``fields`` per record. A file with none gives one row, ``is_record`` false."""
         reader = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
         path = F.substr("path", F.lit(len(folders.full_path(self.spark, self.root)) + 1))
         for plain, escape in reversed(PATH_ESCAPES.items() if self.escaped else []):
@@ -97,7 +102,8 @@ class CsvTree:
         )
         headed = files.withColumn("header", _fields(F.get("lines", 0)))
         lines = headed.withColumn("line", F.explode_outer(F.slice("lines", 2, F.size("lines"))))
-        return lines.select("file_path", "header", _fields(F.col("line")).alias("fields"))
+        fields = _fields(F.col("line")).alias("fields")
+        return lines.select("file_path", "header", F.isnotnull("line").alias("is_record"), fields)
 
     def typed_records(self, file_name: str, schema: Schema, strict: bool = False) -> DataFrame:
         """The records of all files named ``file_name`` in a declared schema, with ``file_path`` and ``readable``.
@@ -105,7 +111,7 @@ class CsvTree:
         Text that is not of its column's type becomes null and makes the record unreadable. With ``strict``, an
         unreadable time stops the job instead.
         """
-        records = self.records(file_name).where(F.col("fields").isNotNull())
+        records = self.records(file_name).where("is_record")
         texts = records.select("file_path", *(F.trim(_field_named(name)).alias(f"{name}_text") for name in schema))
         typed = texts.withColumns({name: PARSERS[kind](F.col(f"{name}_text")) for name, kind in schema.items()})
         unreadable = {name: F.expr(f"{name} IS NULL AND coalesce({name}_text, '') != ''") for name in schema}
@@ -118,7 +124,7 @@ class CsvTree:
     def ingest(self, database: Database) -> list[str]:
         """Append every file, as text, to the table that its name begins with; return the names of those tables."""
         table = F.substring_index(F.substring_index("file_path", "/", -1), SUFFIX, 1)
-        named = self.records().select(table.alias("table"), "header", "fields")
+        named = self.records().select(table.alias("table"), "header", "is_record", "fields")
         records = materialize(named.sortWithinPartitions("table"))
         headers = records.select("table", "header").distinct().select("table", F.posexplode("header"))
         columns = headers.groupBy("table", "col").agg(F.min("pos").alias("pos")).orderBy("pos", "col")
@@ -130,7 +136,7 @@ class CsvTree:
             raise ValueError(f"Over {MAX_COLUMNS} different columns under {self.root}; do some files lack a header?")
 
         def append(name: str) -> None:
-            rows = records.where((F.col("table") == name) & F.col("fields").isNotNull())
+            rows = records.where((F.col("table") == name) & F.col("is_record"))
             database.append(name, rows.select(*(_field_named(column).alias(column) for column in layouts[name])))
 
         concurrently(self.spark, [partial(append, name) for name in layouts])

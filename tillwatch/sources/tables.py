@@ -32,11 +32,17 @@ def read_table(spark: SparkSession, path: str, schema: Schema | None = None) ->
     if schema is None:
         return rows
     require_columns(schema, rows.columns, f"columns in {path}")
-    return rows.selectExpr(*(_conversion(quoted(name), kind) for name, kind in schema.items()))
+    stored = dict(rows.dtypes)
+    return rows.selectExpr(*(_conversion(quoted(name), stored[name], kind) for name, kind in schema.items()))
 
 
-def _conversion(column: str, kind: str) -> str:
-    return f"nanvl(DOUBLE({column}), NULL) AS {column}" if kind == "double" else f"CAST({column} AS {kind}) AS {column}"
+def _conversion(column: str, stored_kind: str, kind: str) -> str:
+    if kind == "double":
+        return f"nanvl(DOUBLE({column}), NULL) AS {column}"
+    if kind in ("bigint", "int") and stored_kind == "string":
+        # pandas exports an integer column that has nulls as 7.0.
+        return f"CAST(regexp_replace({column}, '[.]0+$', '') AS {kind}) AS {column}"
+    return f"CAST({column} AS {kind}) AS {column}"
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
