@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import plan_of
+from tests.support import assert_same_rows, payments, plan_of
 from tillwatch.features.derive import features_for_training
 from tillwatch.features.places import Profiles
 from tillwatch.features.splitting import TimeSplit
@@ -43,6 +43,17 @@ def test_time_limits_reach_the_scan(spark, small_dir):
     assert "GreaterThan(tx_datetime" in scan
 
 
+def test_a_small_batch_cuts_a_large_profile_table_down_before_it_is_shuffled(spark, medium_dir):
+    profiles = Profiles.of(Tables(spark, medium_dir))
+    known = {"customer_id": profiles.customers.first()[0], "terminal_id": profiles.terminals.first()[0]}
+    batch = payments(spark, [known, {"terminal_id": None}])
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", 1000):
+        enriched = profiles.enrich(batch)
+        plan = plan_of(enriched)
+    assert len(re.findall("BroadcastHashJoin.*LeftSemi", plan)) == plan.count("SortMergeJoin") == 2
+    assert_same_rows(enriched, profiles.enrich(batch))
+
+
 @pytest.mark.parametrize(
     "job", [features.behaviour_flags, features.rolling_median_max, evaluation.roc_auc, evaluation.threshold_sweep]
 )

@@ -56,7 +56,8 @@ def test_rerunning_a_stamp_from_the_command_line_replaces_only_that_run(spark, s
     score("corrected.csv", 10, "20250401_0900")
     sizes = spark.read.parquet(f"{tmp_path}/out/predictions").groupBy("data_execucao").count()
     assert dict(sizes.collect()) == {"20250401_0900": 10, "20250402_0900": 20}
-    first, _ = spark.read.json(f"{tmp_path}/out/run_log").orderBy("data_execucao").collect()
+    assert spark.read.json(f"{tmp_path}/out/run_log").count() == 2
+    (first,) = spark.read.json(f"{tmp_path}/out/run_log/run=20250401_0900").collect()
     assert first.asDict() == {
         "versao_modelo": "v3",
         "data_execucao": "20250401_0900",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.features.formulas import GAP_FROM, MEDIAN_AMOUNT, feature, select_features
 from tillwatch.features.names import AGAINST_BASELINES, PACE
 from tillwatch.functions.statistics import TINY_STD, Over, grouped, named, nonzero_std, sample_std
-from tillwatch.operators.skew import look_up, narrow_to
+from tillwatch.operators.skew import look_up
 from tillwatch.operators.timeline import Columns, Layout, Timeline, on_timeline
 from tillwatch.operators.trailing import CUSTOMER, FOREVER, MICROS, TrailingWindow
 from tillwatch.session import concurrently
@@ -71,12 +71,13 @@ class Baselines:
         ]
         return Baselines(*concurrently(self.customers.sparkSession, writes))
 
-    def attach(self, transactions: DataFrame) -> DataFrame:
-        """Add each transaction's baselines; null, not 0, for a customer or hour that history has not seen."""
-        present = transactions.select(CUSTOMER)
-        customers, hours = narrow_to(self.customers.drop("n_tx"), present), narrow_to(self.hours, present)
-        rows = look_up(transactions.withColumn("tx_hour", feature("tx_hour")), customers, [CUSTOMER])
-        return look_up(rows, hours, [CUSTOMER, "tx_hour"], keys_from=transactions)
+    def attach(self, rows: DataFrame, keys_from: DataFrame) -> DataFrame:
+        """Add each transaction's baselines; null, not 0, for a customer or hour that history has not seen.
+
+        ``keys_from`` holds the same transactions as they were read, when their size is still known.
+        """
+        rows = look_up(rows, self.customers.drop("n_tx"), [CUSTOMER], keys_from)
+        return look_up(rows.withColumn("tx_hour", feature("tx_hour")), self.hours, [CUSTOMER, "tx_hour"], keys_from)
 
 
 def as_of_each_day(history: DataFrame) -> DataFrame:

@@ -70,7 +70,7 @@ def features_for_scoring(
     columns = [*located.columns, *names]
     needed = inputs_of(names)
     if baselines is not None:
-        located = baselines.attach(located)
+        located = baselines.attach(located, keys_from=batch)
         needed -= {*CUSTOMER_BASELINES, *HOURLY_HABIT}
     windows = amount_windows(needed)
 

@@ -65,11 +65,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], keys_from: DataFrame | None = None) -> DataFrame:
     """Left-join transactions to a ``table`` that has at most one row per key.
 
-    Spark broadcasts a small table by itself. With a large one, rows whose first key is hot (or often null) are salted
-    and only their table rows are repeated. ``keys_from`` may name a cheaper frame with the same keys as ``rows``.
+    Spark broadcasts a small table by itself. A large one is first cut down to the keys that occur, if those are few.
+    Rows whose first key is hot (or often null) are then salted, and only their table rows are repeated. ``keys_from``
+    may name a cheaper frame with the same values of that key as ``rows``.
     """
     columns = [*rows.columns, *(name for name in table.columns if name not in on)]
-    hot = None if fits_broadcast(table) else HotKeys.find(rows if keys_from is None else keys_from, on[0])
+    hot = None
+    if not fits_broadcast(table):
+        keys = (rows if keys_from is None else keys_from).select(on[0])
+        table, hot = narrow_to(table, keys), HotKeys.find(keys, on[0])
     if not hot:
         return rows.join(table, list(on), "left").select(columns)
     salted = hot.with_fan_out(rows).withColumn(SALT, F.pmod(F.hash("transaction_id"), F.col("_fan_out")))

@@ -65,7 +65,8 @@ def lookup_reference_stats(spark: SparkSession, data_dir: str, baselines_dir: st
     """Compare each batch row with its customer's baselines: those stored in ``baselines_dir``, or else history's."""
     if baselines_dir is None:
         return _batch_features(spark, data_dir, names.AGAINST_BASELINES)
-    compared = Baselines.load(spark, baselines_dir).attach(Tables(spark, data_dir).new_transactions.distinct())
+    batch = Tables(spark, data_dir).new_transactions
+    compared = Baselines.load(spark, baselines_dir).attach(batch.distinct(), keys_from=batch)
     return select_features(compared, ["transaction_id", *names.AGAINST_BASELINES])
 
 
