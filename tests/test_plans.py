@@ -9,7 +9,7 @@ from tillwatch.features.derive import features_for_training
 from tillwatch.features.places import Profiles
 from tillwatch.features.splitting import TimeSplit
 from tillwatch.plans import evaluation, features, scoring
-from tillwatch.session import setting
+from tillwatch.session import ROWS_PER_TASK, setting
 from tillwatch.sources.tables import Tables
 
 
@@ -54,6 +54,20 @@ def test_a_small_batch_cuts_a_large_profile_table_down_before_it_is_shuffled(spa
     assert_same_rows(enriched, profiles.enrich(batch))
 
 
+def test_tables_repeated_over_slices_are_never_broadcast(spark, awkward_dir):
+    """The optimizer takes an exploded table to be as small as its input, so it must not be left to choose."""
+    with setting(spark, ROWS_PER_TASK, 5):
+        lines = plan_of(features.rolling_median_max(spark, awkward_dir)).splitlines()
+    ancestors, seen = [], 0
+    for line in lines:
+        depth = len(line) - len(line.lstrip(" :+-"))
+        ancestors = [(level, node) for level, node in ancestors if level < depth] + [(depth, line)]
+        if "explode(sequence(" in line:
+            seen += 1
+            assert not any("BroadcastExchange" in node for _, node in ancestors)
+    assert seen >= 4
+
+
 @pytest.mark.parametrize(
     "job", [features.behaviour_flags, features.rolling_median_max, evaluation.roc_auc, evaluation.threshold_sweep]
 )

@@ -115,9 +115,13 @@ def _wanted_slots(rows: DataFrame, edges: DataFrame, n_windows: int) -> DataFram
 
 
 def _over_slices(rows: DataFrame, first: Column, last: Column) -> DataFrame:
-    """Repeat each row for a range of slices. The few rows are spread out first, because they grow here."""
+    """Repeat each row for a range of slices.
+
+    The optimizer does not know how much the few rows grow here, so they are spread out first and kept from being
+    broadcast afterwards.
+    """
     spread = rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
-    return spread.withColumn(SLICE, F.explode(F.sequence(first, last)))
+    return spread.withColumn(SLICE, F.explode(F.sequence(first, last))).hint("merge")
 
 
 def _core_summaries(covers: DataFrame) -> DataFrame:
@@ -142,7 +146,7 @@ def _core_middles(staying: DataFrame, covers: DataFrame, slots: DataFrame) -> Da
         }
     )
     central = ranked.where("2 * (below + held) >= size - listed AND 2 * below <= size + listed")
-    gathered = central.join(covers.select(*RUN, SLICE), SLOT).join(cells, [*RUN, "bucket"])
+    gathered = central.join(covers.select(*RUN, SLICE).hint("merge"), SLOT).join(cells.hint("merge"), [*RUN, "bucket"])
     middle = F.struct("value", F.sum("repeats").alias("repeats"), F.min("below").alias("below"))
     return gathered.groupBy(*SLOT, "value").agg(middle.alias("middle")).drop("value")
 
