@@ -209,6 +209,10 @@ class _Blocks(HTMLParser):
             self._end_block()
         self._close(tag)
 
+    def parse_marked_section(self, i, report=1):
+        """Browsers take ``<![`` for the start of a comment, where Python's parser may give up."""
+        return self.parse_bogus_comment(i, report)
+
     def handle_data(self, data):
         region = self.stack[-1][1]
         if region is Region.UNSEEN or region is Region.FURNITURE and self.place and self.place[0] is not region:
