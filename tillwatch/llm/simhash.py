@@ -19,7 +19,6 @@ from tillwatch.llm.components import component_roots
 from tillwatch.llm.rows import DOCUMENT_KEY, keyed, unused_name
 from tillwatch.llm.salting import salted_lookup, with_group_minimum, with_group_size
 from tillwatch.sources.schemas import quoted
-from tillwatch.sources.tables import small_table
 from tillwatch.workspace import materialize
 
 SHINGLE_WORDS = 3
@@ -104,9 +103,10 @@ def covering_links(distinct: DataFrame, max_distance: int, bucket_size: int = BU
     fits = (F.col("size") <= bucket_size) | (BITS - F.bit_count("mask") < bucket_size.bit_length())
     crowded, crowded_masks, settled = distinct.withColumn("mask", F.lit(0).cast("bigint")), [0], []
     while crowded_masks:
-        tables = [(mask, finer) for mask in crowded_masks for finer in set(covering_masks(mask, max_distance))]
-        masks = F.broadcast(small_table(distinct.sparkSession, tables, {"mask": "bigint", "finer": "bigint"}))
-        cells = crowded.join(masks, "mask").selectExpr("fingerprint", "finer AS mask", "fingerprint & finer AS bucket")
+        families = [covering_masks(mask, max_distance) for mask in crowded_masks]
+        finer = F.map_from_arrays(F.lit(crowded_masks), F.lit(families))
+        masked = crowded.select("fingerprint", F.explode(F.array_distinct(finer[F.col("mask")])).alias("mask"))
+        cells = masked.selectExpr("fingerprint", "bigint(mask) AS mask", "fingerprint & mask AS bucket")
         shared = materialize(with_group_size(cells, ["mask", "bucket"], "size").where("size > 1"))
         settled.append(shared.where(fits))
         crowded = shared.where(~fits)
