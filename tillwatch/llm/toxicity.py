@@ -8,6 +8,7 @@ document are toxic. A logistic curve turns the largest margins in a text into it
 
 import re
 import string
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -42,6 +43,7 @@ class Training:
     texts_per_class: int = 2_500
     max_bytes: int = 12_000
     toxic_sentences_per_text: int = 3
+    disguised_words: int = 100
     examples_per_round: int = 2_000
     landmarks: int = 400
     rounds: int = 3
@@ -145,20 +147,29 @@ def _train(sentences: _Sentences, toxic: np.ndarray, training: Training) -> tupl
     words, suspicion = sentences.words, _evidence(sentences, toxic)
     n_toxic = _toxic_sentences(sentences, toxic, suspicion, training.toxic_sentences_per_text)
     positives, negatives = _top(n_toxic, np.flatnonzero(n_toxic), training.examples_per_round), np.empty(0, np.int64)
+    insults = Counter({words[code]: n_toxic[code] for code in positives})
+    insults += _disguises(insults.most_common(training.disguised_words))
     for _ in range(training.rounds):
         n_clean = np.bincount(sentences.witnesses(suspicion)[~toxic[sentences.owners]], minlength=len(words))
         negatives = np.union1d(negatives, _top(suspicion, np.flatnonzero(n_clean), training.examples_per_round))
         landmarks = [*positives[: training.landmarks // 2], *_top(suspicion, negatives, training.landmarks)]
         machine = StringSvm.fit(
-            [words[code] for code in chain(positives, negatives)],
-            np.repeat([1.0, -1.0], [len(positives), len(negatives)]),
-            training.cost * np.concatenate([n_toxic[positives], np.maximum(1, n_clean[negatives])]),
+            [*insults, *(words[code] for code in negatives)],
+            np.repeat([1.0, -1.0], [len(insults), len(negatives)]),
+            training.cost * np.array([*insults.values(), *np.maximum(1, n_clean[negatives])]),
             [words[code] for code in landmarks[: training.landmarks]],
         )
         suspicion = machine.margins(words)
     return machine, suspicion
 
 
+def _disguises(insults: Sequence[tuple[str, int]]) -> Counter:
+    """The words with a stray character inside, sharing their weight, so that the margin leaves room for one."""
+    return Counter(
+        {f"{word[:at]}*{word[at:]}": weight / len(word) for word, weight in insults for at in range(1, len(word))}
+    )
+
+
 def _toxic_sentences(sentences: _Sentences, toxic: np.ndarray, evidence: np.ndarray, per_text: int) -> np.ndarray:
     """For each word, how many toxic sentences it stands for: each toxic text's likeliest, and any nearly as likely."""
     witnesses, picked = sentences.witnesses(evidence), []
