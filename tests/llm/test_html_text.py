@@ -10,10 +10,11 @@ from hypothesis import strategies as st
 from tillwatch.llm import jobs
 from tillwatch.llm.html_text import BlockRules
 
-LONG = "The river rose in the night, and by the morning it was at the door of the mill that stands on the bank. " * 2 + "End."
+LONG = "The river rose in the night, and by the morning it was at the door of the mill. " * 3 + "End."
 FAIR = "Water from the hills filled the lower fields within the hour, farmers said yesterday."
 KEYWORDS = "cheap flights hotels insurance loans deals offers coupons vouchers discounts bargains sales"
 LINKS = '<div><a href="/1">Home</a> | <a href="/2">Archive</a></div>'
+SCRAPS = "< > </ <! <![ <? <!-- <p <a <article> <nav> = ' & &# ; [".split()
 main_text = BlockRules().main_text
 
 
@@ -60,6 +61,8 @@ def test_furniture_goes_inside_and_outside_an_article(furniture):
         ('<article><p class="ad">Buy<p>Text<ul><li class="ad">Buy<li>Item</ul></b></div>', "Text\nItem"),
         (f"<main><p>Only this</p></main><p>{LONG}</p>", "Only this"),
         ("<article>" + "<div>" * 20_000 + "deep &#" + "9" * 5_000 + "; &#0000000065;", "deep � A"),
+        ("<article>1 < 2 &amp" + ' <a href="x' * 20_000, "1 < 2 &"),
+        ("<article>Cut off<!-- <p>here", "Cut off"),
         ("", ""),
     ],
     ids=lambda value: value[:20],
@@ -69,7 +72,7 @@ def test_markup_is_read_as_a_browser_would(page, text):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("< > </ <! <![ <? <!-- <p <a <article> <nav> = ' & &# ; [".split()) | st.text(max_size=3)))
+@given(st.lists(st.sampled_from(SCRAPS) | st.text(max_size=3)))
 def test_broken_markup_gives_trimmed_lines(fragments):
     text = main_text("".join(fragments))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
@@ -78,7 +81,8 @@ def test_broken_markup_gives_trimmed_lines(fragments):
 def test_the_job_returns_each_article_whole(spark, medium_dir):
     def article(page: str) -> tuple[str, int]:
         blocks = re.split("<p>|</h1>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        text = "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        lines = [" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks]
+        text = "\n".join(filter(None, lines))
         return text, len(text)
 
     expected = [(key, url, *article(page)) for key, url, page in jobs.read(spark, medium_dir, "pages").collect()]

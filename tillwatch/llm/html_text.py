@@ -49,6 +49,8 @@ FURNITURE_NAMES = frozenset(
 # Classes such as "has-sidebar" and "tag-cookies" describe the page, not the element.
 DESCRIPTIVE_NAME = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A page that is cut off inside a tag or a comment ends before it, as in a browser.
+OPEN_MARKUP = re.compile(r"<[A-Za-z/!?]")
 # Eight digits are already beyond Unicode, and Python refuses to read numbers of thousands.
 OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -180,7 +182,8 @@ class _Blocks(HTMLParser):
     def of(cls, html: str) -> list[Block]:
         reader = cls()
         reader.feed(OVERLONG_REFERENCE.sub(r"&#\1", html))
-        reader.close()
+        if not OPEN_MARKUP.match(reader.rawdata):
+            reader.close()
         reader._end_block()
         return reader.blocks
 
