@@ -33,12 +33,14 @@ def all_pairs(texts: dict, wanted: dict) -> dict[tuple, int]:
 def test_the_search_equals_all_pairs_around_the_threshold(spark, as_if_huge, block_entries):
     rng = random.Random(0)
     sizes = [1, 3, 5, 6, 9, 12, 13, 14, 20, 21, 24, 36, 37, 54, 68, 69, 130, 400]
-    wanted = [prose(size, size) for size in sizes] + [f"which one of the following is {prose(-n - 0.5, 3)}" for n in range(9)]
+    wanted = [prose(size, size) for size in sizes]
+    wanted += [f"which one of the following is {prose(-n - 0.5, 3)}" for n in range(9)]
     texts = [" ".join(wanted), wanted[1].upper() + "!"]
     for number in range(400):
         words = rng.choice(wanted).split()
         cut = rng.randint(0, len(words) // 3)
-        texts.append(f"{prose(f'a{number}', rng.choice([0, 5, 600]))} {' '.join(rng.choice([words[cut:], words[: -cut or None]]))}")
+        part = rng.choice([words[cut:], words[: -cut or None]])
+        texts.append(" ".join([prose(f"around {number}", rng.choice([0, 5, 600])), *part]))
     found = contained_items(documents(spark, texts), items(spark, wanted), block_entries=block_entries)
     expected = all_pairs(dict(enumerate(texts)), dict(enumerate(wanted)))
     assert bag(found, "doc_id", "item_id", "containment") == expected

@@ -21,7 +21,12 @@ from tillwatch.workspace import materialize
 
 
 def languages(docs, codec):
-    return LanguageIdentifier.fit(docs.withColumn("lang", F.expr("string(doc_id % 2)")), Training(steps=2)).identify(docs)
+    labelled = docs.withColumn("lang", F.expr("string(doc_id % 2)"))
+    return LanguageIdentifier.fit(labelled, Training(steps=2)).identify(docs)
+
+
+def quality(docs, codec):
+    return apply_quality_rules(docs, NgramRatio.fit(docs, docs))
 
 
 def leaks(docs, codec):
@@ -36,7 +41,7 @@ def toxicity(docs, codec):
 # Each operator, and what it gives a null text in those of its results whose names the input already has.
 OPERATORS = {
     "fingerprints": (lambda docs, codec: fingerprints(docs), {"fingerprint": 0}),
-    "quality": (lambda docs, codec: apply_quality_rules(docs, NgramRatio.fit(docs, docs)), {"kept": False, "n_words": 0}),
+    "quality": (quality, {"kept": False, "n_words": 0}),
     "leaks": (leaks, {"containment": 0, "item_id": None}),
     "languages": (languages, {"lang_pred": "und", "score": 0}),
     "bpe": (lambda docs, codec: with_digests(codec.decode(codec.encode(docs))), {"token_ids": [], "n_tokens": 0}),

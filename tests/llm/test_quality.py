@@ -29,7 +29,7 @@ def ngrams(text: str) -> list:
 
 def test_measures_follow_their_definition(spark):
     twelve = prose(0, 12)
-    at_the_limits = [prose(1, 19), prose(1, 20), f"{twelve} {prose(2, 56)} {twelve}", f"{twelve} {prose(2, 55)} {twelve}"]
+    at_the_limits = [prose(1, 19), prose(1, 20), *(f"{twelve} {prose(2, between)} {twelve}" for between in (56, 55))]
     texts = [*at_the_limits, *ODD_TEXTS, twelve, twelve, "a b c d e f g", "a " * 8, "a " * 9]
     for docs in (documents(spark, texts), documents(spark, texts).coalesce(1)):
         found = by_id(apply_quality_rules(docs, INDIFFERENT), *MEASURES, "base_failed")

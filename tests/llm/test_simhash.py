@@ -7,7 +7,13 @@ import xxhash
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, bag, by_id, documents, prose, with_clashing_columns
 from tillwatch.llm import jobs
 from tillwatch.llm.components import component_roots
-from tillwatch.llm.simhash import covering_links, covering_masks, drop_near_duplicates, fingerprints, near_duplicate_groups
+from tillwatch.llm.simhash import (
+    covering_links,
+    covering_masks,
+    drop_near_duplicates,
+    fingerprints,
+    near_duplicate_groups,
+)
 from tillwatch.sources.tables import small_table
 
 ALL_BITS = 2**64 - 1
@@ -26,7 +32,8 @@ def least_reachable(prints: dict[int, int], distance: int = 2) -> dict[int, int]
         frontier = [] if start in least else [start]
         while frontier:
             node = frontier.pop()
-            near = [n for n in prints if n not in least and ((prints[n] ^ prints[node]) & ALL_BITS).bit_count() <= distance]
+            unreached = prints.keys() - least.keys()
+            near = [other for other in unreached if ((prints[other] ^ prints[node]) & ALL_BITS).bit_count() <= distance]
             least |= dict.fromkeys(near, start)
             frontier += near
     return least
@@ -64,7 +71,8 @@ def test_components_follow_long_chains_and_hubs(spark):
 
 
 def test_the_job_equals_brute_force(spark, small_dir):
-    prints = {key: plain_fingerprint(text) for key, text in by_id(jobs.read(spark, small_dir, "documents"), "text").items()}
+    texts = by_id(jobs.read(spark, small_dir, "documents"), "text")
+    prints = {key: plain_fingerprint(text) for key, text in texts.items()}
     expected = {key: (f"{prints[key]:016x}", least) for key, least in least_reachable(prints).items()}
     assert by_id(jobs.near_duplicates(spark, small_dir), "fingerprint", "component_id") == expected
     assert len({least for _, least in expected.values()}) < len(expected)

@@ -60,7 +60,8 @@ def test_passages_stay_only_where_they_first_occur(spark, as_if_huge, partitions
     middle = " ".join(passage.split()[18:41])
     assert [key for key, text in trimmed.items() if middle in text] == [1]
     assert all(trimmed[key] == texts[key] for key in [1, *range(0, 30, 2)])
-    assert all(text.startswith(prose(key, 40)) and text.endswith(prose(-key - 0.5, 40)) for key, text in trimmed.items())
+    for key, text in trimmed.items():
+        assert text.startswith(prose(key, 40)) and text.endswith(prose(-key - 0.5, 40))
 
 
 def test_the_job_equals_a_sequential_pass(spark, small_dir):
