@@ -99,6 +99,7 @@ def write_awkward_tables(folder, seed: int = 7) -> str:
         if name != "month_reference"
     ]
     labels = [0, *(rng.choice([None, 1, 0, 0, 0, 0]) for _ in history[1:])]
+    reports = [(rng.choice(history)[0], rng.choice([None, *[moment(-1, 5)] * 9])) for _ in range(900)]
     return write_tables(
         folder,
         card_transactions=[(*row, label) for row, label in zip(history, labels)],
@@ -106,6 +107,7 @@ def write_awkward_tables(folder, seed: int = 7) -> str:
         customer_profiles=customers,
         terminal_profiles=terminals + terminals[:3],
         gateway_messages=messages,
+        label_times=[*reports, *reports[:20], (404, START)],
         model_scores=scores,
         model_runs=runs,
         feature_catalog=catalog,

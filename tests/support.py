@@ -30,6 +30,7 @@ TABLE_SCHEMAS = {
     "customer_profiles": schemas.CUSTOMER_PROFILES,
     "terminal_profiles": schemas.TERMINAL_PROFILES,
     "gateway_messages": schemas.GATEWAY_MESSAGES,
+    "label_times": schemas.LABEL_TIMES,
     "landing_files": schemas.LANDING_FILES,
     "model_scores": schemas.MODEL_SCORES,
     "model_runs": schemas.MODEL_RUNS,

@@ -12,7 +12,7 @@ VALIDATION = "validation"
 
 def judged_scores(tables: Tables, *splits: str) -> DataFrame:
     """The distinct scores, of the given splits or of all, whose transaction has a label; with that transaction."""
-    scores = tables.model_scores.where(F.col("score").isNotNull())
+    scores = tables.known_scores
     if splits:
         scores = scores.where(F.col("split").isin(*splits))
     return scores.distinct().join(labelled(tables.card_transactions), "transaction_id")

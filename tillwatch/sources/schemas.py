@@ -21,6 +21,7 @@ CUSTOMER_PROFILES: Schema = {
 }
 TERMINAL_PROFILES: Schema = {"terminal_id": "bigint", "x_terminal_id": "double", "y_terminal_id": "double"}
 GATEWAY_MESSAGES: Schema = {"message_id": "bigint", "received_at": "timestamp_ntz", "payload": "string"}
+LABEL_TIMES: Schema = {"transaction_id": "bigint", "labelled_at": "timestamp_ntz"}
 LANDING_FILES: Schema = {"file_path": "string", "content": "string"}
 MODEL_SCORES: Schema = {
     "transaction_id": "bigint",

@@ -2,10 +2,11 @@
 
 import posixpath
 from collections.abc import Iterable, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,24 +17,46 @@ from tillwatch.sources.schemas import Schema, quoted
 EXTENSIONS = (".parquet", ".csv")
 
 
-def read_table(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession,
+    path: str,
+    schema: Schema | None = None,
+    filled: Sequence[str] = (),
+    multi_line: bool | None = None,
+) -> DataFrame:
     """Read a file or folder as CSV or Parquet, by its extension in any case.
 
     With a ``schema``, its columns are found by name and converted, NaN to null; a value that cannot be converted,
-    such as an unreadable time, stops the job. Without one, CSV types are inferred.
+    such as an unreadable time, stops the job. Without one, CSV types are inferred. Rows with a null in one of the
+    ``filled`` columns are dropped in the scan.
+
+    CSV with quoted line breaks cannot be split among tasks. Unless ``multi_line`` says whether there are any, a quick
+    scan looks for them first.
     """
     extension = posixpath.splitext(path.rstrip("/"))[1].lower()
     if extension == ".parquet":
         rows = spark.read.parquet(path)
     elif extension == ".csv":
-        rows = spark.read.csv(path, header=True, escape='"', enforceSchema=False, inferSchema=schema is None)
+        reader = spark.read.options(multiLine=_has_open_quote(spark, path) if multi_line is None else multi_line)
+        rows = reader.csv(path, header=True, escape='"', enforceSchema=False, inferSchema=schema is None)
     else:
         raise ValueError(f"Cannot read {path}: the extension must be one of {', '.join(EXTENSIONS)}")
     if schema is None:
-        return rows
+        return _without_nulls(rows, filled)
     require_columns(schema, rows.columns, f"columns in {path}")
     stored = dict(rows.dtypes)
-    return rows.selectExpr(*(_conversion(quoted(name), stored[name], kind) for name, kind in schema.items()))
+    conversions = (_conversion(quoted(name), stored[name], kind) for name, kind in schema.items())
+    return _without_nulls(_without_nulls(rows, filled).selectExpr(*conversions), filled)
+
+
+def _without_nulls(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    return reduce(DataFrame.where, map(F.isnotnull, names), rows)
+
+
+def _has_open_quote(spark: SparkSession, path: str) -> bool:
+    """Whether some line has an odd number of quotes, as the first line of a record with a line break must."""
+    line = F.col("value")
+    return not spark.read.text(path).where(line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)).isEmpty()
 
 
 def _conversion(column: str, stored_kind: str, kind: str) -> str:
@@ -103,6 +126,16 @@ class Tables:
     def model_scores(self) -> DataFrame:
         return self._read("model_scores", schemas.MODEL_SCORES)
 
+    @cached_property
+    def known_scores(self) -> DataFrame:
+        """The ``model_scores`` that are not null."""
+        return read_table(self.spark, self.path("model_scores"), schemas.MODEL_SCORES, filled=["score"])
+
+    @cached_property
+    def label_times(self) -> DataFrame:
+        """When labels were reported; a transaction may have several reports or none."""
+        return self._read("label_times", schemas.LABEL_TIMES)
+
     @cached_property
     def model_runs(self) -> DataFrame:
         return self._read("model_runs", schemas.MODEL_RUNS)
