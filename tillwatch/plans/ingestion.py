@@ -1,13 +1,18 @@
 """Jobs that bring delivered files and raw gateway messages into tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+from itertools import chain
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.profiling import text_profile
-from tillwatch.session import setting
+from tillwatch.session import concurrently, session_with
 from tillwatch.sources import schemas
 from tillwatch.sources.csv_tree import CsvTree
 from tillwatch.sources.databases import open_database
+from tillwatch.sources.deliveries import reconcile
+from tillwatch.sources.file_tree import FileTree, restore
 from tillwatch.sources.messages import check_messages, rejected, with_status
 from tillwatch.sources.sinks import store_parquet
 from tillwatch.sources.tables import Tables, small_table
@@ -16,23 +21,26 @@ from tillwatch.workspace import materialize, new_folder
 
 def _delivered_files(spark: SparkSession, data_dir: str, root: str | None) -> CsvTree:
     """The tree under ``root``, or else the archived tree in ``landing_files``, restored to a new folder."""
-    if root:
-        return CsvTree(spark, root)
-    return CsvTree.restore(Tables(spark, data_dir).landing_files, new_folder(spark, "landing"))
+    if root is None:
+        restore(Tables(spark, data_dir).landing_files, root := new_folder(spark, "landing"))
+    return CsvTree(FileTree.walk(spark, root))
 
 
 def ingest_csv_tree(
     spark: SparkSession, data_dir: str, database: str | None = None, root: str | None = None
 ) -> DataFrame:
     """Append every delivered CSV file to the table named after it, and report how well each column is filled."""
-    target = open_database(spark, database or new_folder(spark, "database"))
-    figures = dict.fromkeys(("n_rows", "n_filled", "n_distinct", "n_chars"), "bigint")
-    report = small_table(spark, [], {"table_name": "string", "column_name": "string"} | figures)
     # Header names that differ only in case are different columns.
-    with setting(spark, "spark.sql.caseSensitive", True):
-        for table in _delivered_files(spark, data_dir, root).ingest(target):
-            report = report.unionByName(text_profile(target.read(table)).withColumn("table_name", F.lit(table)))
-        return materialize(report)
+    exact = session_with(spark, "spark.sql.caseSensitive", True)
+    target = open_database(exact, database or new_folder(spark, "database"))
+    figures = dict.fromkeys(("n_rows", "n_filled", "n_distinct", "n_chars"), "bigint")
+
+    def profile(table: str) -> list[Row]:
+        return text_profile(target.read(table)).select(F.lit(table), "column_name", *figures).collect()
+
+    tables = _delivered_files(exact, data_dir, root).ingest(target)
+    columns = chain.from_iterable(concurrently(exact, [partial(profile, table) for table in tables]))
+    return small_table(spark, columns, {"table_name": "string", "column_name": "string"} | figures)
 
 
 def append_csv_to_table(
@@ -48,7 +56,8 @@ def append_csv_to_table(
     Appending never merges rows, so the counts show what repeated deliveries and reruns have done to the table.
     """
     target = open_database(spark, database or new_folder(spark, "database"))
-    records = _delivered_files(spark, data_dir, root).typed_records("terminal_profiles.csv", schemas.TERMINAL_PROFILES)
+    files = _delivered_files(spark, data_dir, root).named("terminal_profiles.csv")
+    records = files.typed_records(schemas.TERMINAL_PROFILES)
     for _ in range(loads):
         target.append(table, records.select(*schemas.TERMINAL_PROFILES))
     return target.read(table).groupBy(*schemas.TERMINAL_PROFILES).agg(F.count("*").alias("n_copies"))
@@ -61,7 +70,15 @@ def load_transactions_csv(
 
     With ``strict``, an unreadable time stops the job.
     """
-    return _delivered_files(spark, data_dir, root).typed_records("card_tx.csv", schemas.LABELLED_TRANSACTIONS, strict)
+    files = _delivered_files(spark, data_dir, root).named("card_tx.csv")
+    return files.typed_records(schemas.LABELLED_TRANSACTIONS, strict)
+
+
+def reconcile_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, root: str | None = None
+) -> DataFrame:
+    """Turn the delivered transaction files into a clean history, and account for every file and every record."""
+    return reconcile(_delivered_files(spark, data_dir, root), output_dir or new_folder(spark, "deliveries"))
 
 
 def validate_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -19,10 +19,17 @@ Result = TypeVar("Result")
 
 
 def start_session() -> SparkSession:
-    """A session that keeps streaming state on disk. The master and resources come from ``spark-submit``."""
-    on_disk = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    builder = SparkSession.builder.appName("tillwatch")
-    return builder.config("spark.sql.streaming.stateStore.providerClass", on_disk).getOrCreate()
+    """The master and resources come from ``spark-submit``."""
+    return SparkSession.builder.appName("tillwatch").getOrCreate()
+
+
+def session_with(spark: SparkSession, key: str, value: object) -> SparkSession:
+    """A session with the same cluster, catalog and settings but for one, which other jobs are then not exposed to."""
+    other = spark.newSession()
+    for name, current in spark.conf.getAll.items() - other.conf.getAll.items():
+        other.conf.set(name, current)
+    other.conf.set(key, str(value))
+    return other
 
 
 def rows_per_task(spark: SparkSession) -> int:

@@ -1,30 +1,26 @@
 """Folder trees of delivered CSV files, in which every file may have a header of its own.
 
-Spark's CSV source applies one column order to all files. Here each file is split next to its own header instead, inside
-the scan and with built-in functions, so any number of layouts load in one pass and without a shuffle. A file is read
-whole, which suits many deliveries of modest size; one huge file of a known layout is a case for ``read_table``.
+Spark's CSV source applies one column order to all files. Here each file is split next to its own header instead, with
+built-in functions, so any number of layouts load in one pass and no content is shuffled. A file is read whole, which
+suits many deliveries of modest size; one huge file of a known layout is a case for ``read_table``.
 """
 
-import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import or_
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.parsing import PARSERS
-from tillwatch.session import concurrently, setting
-from tillwatch.sources import folders
+from tillwatch.session import concurrently
 from tillwatch.sources.databases import Database
+from tillwatch.sources.file_tree import FileTree, file_name
 from tillwatch.sources.schemas import Schema
 from tillwatch.workspace import materialize
 
 SUFFIX = ".csv"
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # Bounds the table and column names that one ingestion collects.
 MAX_COLUMNS = 100_000
 
@@ -33,9 +29,6 @@ QUOTED = r'"(?:[^"]++|"")*+"'
 FIELD = rf"(?:{QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 RECORD = rf"({FIELD}(?:,{FIELD})*+)(?:\r?\n|\z)"
 
-# Spark does not list names that start with a point or an underscore and cannot open names with a colon.
-PATH_ESCAPES = {"%": "%25", ":": "%3A", "/.": "/%2E", "/_": "/%5F"}
-
 
 def _fields(record: Column) -> Column:
     def unquote(field: Column) -> Column:
@@ -52,79 +45,51 @@ def _field_named(name: str) -> Column:
     return F.nullif(F.get("fields", place - 1), F.lit(""))
 
 
+def table_of(file_path: Column) -> Column:
+    """The table that a file belongs to: its name up to the first ``.csv``, or null unless it also ends in ``.csv``."""
+    return F.when(file_path.endswith(SUFFIX), F.substring_index(file_name(file_path), SUFFIX, 1))
+
+
 @dataclass(frozen=True)
 class CsvTree:
-    """The ``.csv`` files at any depth under ``root``.
-
-    Like every Spark source, it passes over names that start with a point or an underscore. A restored archive has such
-    names ``escaped`` by ``PATH_ESCAPES``, so none of its files is missed.
-    """
-
-    spark: SparkSession
-    root: str
-    escaped: bool = False
-
-    @classmethod
-    def restore(cls, archive: DataFrame, root: str) -> "CsvTree":
-        """Lay out a table of ``file_path`` and ``content`` as files under ``root``. Executors write them."""
-        spark = archive.sparkSession
-        address = re.sub(r"^s3a:", "s3:", folders.make_folder(spark, root))
-
-        def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, base = FileSystem.from_uri(address)
-            for batch in batches:
-                for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                    system.create_dir(base + path.rpartition("/")[0])
-                    with system.open_output_stream(base + path, compression=None) as file:
-                        file.write(content.as_buffer())
-                yield batch.select(["path"])
-
-        path = F.concat(F.lit("/"), "file_path")
-        for plain, escape in PATH_ESCAPES.items():
-            path = F.replace(path, F.lit(plain), F.lit(escape))
-        files = archive.select(path.alias("path"), "content").mapInArrow(write_files, "path string")
-        files.write.format("noop").mode("append").save()
-        return cls(spark, root, escaped=True)
-
-    def records(self, name_pattern: str = f"*{SUFFIX}") -> DataFrame:
-        """``file_path``, ``header`` and ``fields`` per record. A file with none gives one row, ``is_record`` false."""
-        reader = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
-        path = F.substr("path", F.lit(len(folders.full_path(self.spark, self.root)) + 1))
-        for plain, escape in reversed(PATH_ESCAPES.items() if self.escaped else []):
-            path = F.replace(path, F.lit(escape), F.lit(plain))
+    """The ``.csv`` files of a tree."""
+
+    tree: FileTree
+
+    def named(self, name: str) -> "CsvTree":
+        return CsvTree(self.tree.where(file_name(F.col("file_path")) == name))
+
+    def of_table(self, table: str) -> "CsvTree":
+        return CsvTree(self.tree.where(table_of(F.col("file_path")) == table))
+
+    def records(self) -> DataFrame:
+        """``file_path``, ``header``, ``place`` and ``fields`` per record; one row with no place if a file has none."""
+        contents = self.tree.where(F.col("file_path").endswith(SUFFIX)).contents()
         text = F.regexp_replace(F.col("content").cast("string"), "\\A\ufeff", "")
-        # Spark would otherwise start a listing task for every single folder.
-        with setting(self.spark, LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
-            listed = reader.load(self.root)
-        files = listed.select(
-            F.substr(path, F.lit(2)).alias("file_path"),
-            F.array_remove(F.regexp_extract_all(text, F.lit(RECORD)), "").alias("lines"),
-        )
+        files = contents.withColumn("lines", F.array_remove(F.regexp_extract_all(text, F.lit(RECORD)), ""))
         headed = files.withColumn("header", _fields(F.get("lines", 0)))
-        lines = headed.withColumn("line", F.explode_outer(F.slice("lines", 2, F.size("lines"))))
-        fields = _fields(F.col("line")).alias("fields")
-        return lines.select("file_path", "header", F.isnotnull("line").alias("is_record"), fields)
+        lines = headed.select("*", F.posexplode_outer(F.slice("lines", 2, F.size("lines"))).alias("place", "line"))
+        return lines.select("file_path", "header", "place", _fields(F.col("line")).alias("fields"))
 
-    def typed_records(self, file_name: str, schema: Schema, strict: bool = False) -> DataFrame:
-        """The records of all files named ``file_name`` in a declared schema, with ``file_path`` and ``readable``.
+    def typed_records(self, schema: Schema, strict: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+        """The records in a declared schema, with ``file_path``, ``readable`` and any raw columns to ``keep``.
 
         Text that is not of its column's type becomes null and makes the record unreadable. With ``strict``, an
         unreadable time stops the job instead.
         """
-        records = self.records(file_name).where("is_record")
-        texts = records.select("file_path", *(F.trim(_field_named(name)).alias(f"{name}_text") for name in schema))
+        records = self.records().where("place IS NOT NULL")
+        texts = records.select("*", *(F.trim(_field_named(name)).alias(f"{name}_text") for name in schema))
         typed = texts.withColumns({name: PARSERS[kind](F.col(f"{name}_text")) for name, kind in schema.items()})
         unreadable = {name: F.expr(f"{name} IS NULL AND coalesce({name}_text, '') != ''") for name in schema}
         if strict:
             for name in (name for name, kind in schema.items() if kind == "timestamp_ntz"):
                 complaint = F.format_string(f"Unreadable {name} '%s' in %s", f"{name}_text", "file_path")
                 typed = typed.where(F.when(unreadable[name], F.raise_error(complaint)).otherwise(True))
-        return typed.select("file_path", *schema, (~reduce(or_, unreadable.values())).alias("readable"))
+        return typed.select("file_path", *keep, *schema, (~reduce(or_, unreadable.values())).alias("readable"))
 
     def ingest(self, database: Database) -> list[str]:
         """Append every file, as text, to the table that its name begins with; return the names of those tables."""
-        table = F.substring_index(F.substring_index("file_path", "/", -1), SUFFIX, 1)
-        named = self.records().select(table.alias("table"), "header", "is_record", "fields")
+        named = self.records().select(table_of(F.col("file_path")).alias("table"), "header", "place", "fields")
         records = materialize(named.sortWithinPartitions("table"))
         headers = records.select("table", "header").distinct().select("table", F.posexplode("header"))
         columns = headers.groupBy("table", "col").agg(F.min("pos").alias("pos")).orderBy("pos", "col")
@@ -133,11 +98,11 @@ class CsvTree:
         for name, column, _ in columns.limit(MAX_COLUMNS + 1).collect():
             layouts.setdefault(name, []).append(column)
         if sum(map(len, layouts.values())) > MAX_COLUMNS:
-            raise ValueError(f"Over {MAX_COLUMNS} different columns under {self.root}; do some files lack a header?")
+            raise ValueError(f"Over {MAX_COLUMNS} columns under {self.tree.root}; do some files lack a header?")
 
         def append(name: str) -> None:
-            rows = records.where((F.col("table") == name) & F.col("is_record"))
+            rows = records.where((F.col("table") == name) & F.isnotnull("place"))
             database.append(name, rows.select(*(_field_named(column).alias(column) for column in layouts[name])))
 
-        concurrently(self.spark, [partial(append, name) for name in layouts])
+        concurrently(records.sparkSession, [partial(append, name) for name in layouts])
         return list(layouts)

@@ -22,17 +22,15 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def full_path(spark: SparkSession, path: str) -> str:
-    """``path`` as Spark's file sources spell it: absolute and with its scheme."""
+def uri_of(spark: SparkSession, path: str) -> str:
+    """``path`` made absolute, with its scheme and with special characters escaped."""
     system, location = resolve(spark, path)
-    return system.makeQualified(location).toString()
+    return system.makeQualified(location).toUri().toASCIIString()
 
 
-def make_folder(spark: SparkSession, folder: str) -> str:
-    """Create ``folder`` if needed and return its URI."""
+def make_folder(spark: SparkSession, folder: str) -> None:
     system, location = resolve(spark, folder)
     system.mkdirs(location)
-    return system.makeQualified(location).toUri().toASCIIString()
 
 
 def touch(spark: SparkSession, path: str) -> None:
