@@ -54,9 +54,11 @@ def test_rerunning_a_stamp_from_the_command_line_replaces_only_that_run(spark, s
     score("first.csv", 30, "20250401_0900")
     score("second.Csv", 20, "20250402_0900")
     score("corrected.csv", 10, "20250401_0900")
+    score("withdrawn.csv", 5, "20250403_0900")
+    score("empty.csv", 0, "20250403_0900")
     sizes = spark.read.parquet(f"{tmp_path}/out/predictions").groupBy("data_execucao").count()
     assert dict(sizes.collect()) == {"20250401_0900": 10, "20250402_0900": 20}
-    assert spark.read.json(f"{tmp_path}/out/run_log").count() == 2
+    assert spark.read.json(f"{tmp_path}/out/run_log").count() == 3
     (first,) = spark.read.json(f"{tmp_path}/out/run_log/run=20250401_0900").collect()
     assert first.asDict() == {
         "versao_modelo": "v3",

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, payments
-from tillwatch.session import concurrently
+from tillwatch.session import concurrently, setting
 from tillwatch.sources import folders, schemas, stores
 from tillwatch.sources.columns import MissingColumnsError
 from tillwatch.sources.databases import open_database
@@ -45,6 +45,18 @@ def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
     assert read_table(spark, f"{tmp_path}/rows.csv").dtypes == [("a", "int"), ("b", "double")]
 
 
+@pytest.mark.parametrize("schema", [None, {"id": "bigint", "note": "string"}])
+def test_a_quoted_line_break_splits_no_record(spark, tmp_path, schema):
+    (tmp_path / "rows.csv").write_text('id,note\n1,"two\nlines, ""quoted"""\n2,plain\n')
+    assert contents(read_table(spark, f"{tmp_path}/rows.csv", schema)) == [(1, 'two\nlines, "quoted"'), (2, "plain")]
+
+
+def test_a_csv_without_quoted_line_breaks_is_split_among_tasks(spark, tmp_path):
+    (tmp_path / "rows.csv").write_text("id,note\n" + '1,"a, ""b"""\n' * 1000)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 4000):
+        assert read_table(spark, f"{tmp_path}/rows.csv").select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_times_stored_as_text_are_parsed_and_bad_ones_stop_the_job(spark, tmp_path):
     def read(name: str, text: str):
         payments(spark, [{}]).withColumn("tx_datetime", F.lit(text)).write.parquet(f"{tmp_path}/{name}.parquet")
@@ -95,6 +107,7 @@ def test_rewriting_a_run_leaves_other_runs_alone(spark, tmp_path):
     archive.store_predictions(small_table(spark, [(1, 0.1, 0, 7), (2, 0.2, 0, 7), (1, 0.9, 1, 8)], schema))
     stored = archive.store_predictions(small_table(spark, [(1, 0.6, 1, 7)], schema))
     assert contents(stored) == [(1, 0.6, 1, 7), (1, 0.9, 1, 8)]
+    assert contents(archive.store_predictions(small_table(spark, [], schema), runs=[7, 9])) == [(1, 0.9, 1, 8)]
 
 
 def test_folder_and_catalog_databases_create_then_append(spark, tmp_path):

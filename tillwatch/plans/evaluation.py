@@ -7,6 +7,7 @@ from tillwatch.evaluation import metrics
 from tillwatch.evaluation.archive import fold_scores, judged_scores, of_runs
 from tillwatch.evaluation.auc import approximate_auc, exact_auc
 from tillwatch.evaluation.metrics import COMPARISON_THRESHOLD, DEFAULT_THRESHOLD, PRODUCTION_THRESHOLD
+from tillwatch.evaluation.paired import compare_pairs
 from tillwatch.evaluation.savings import savings_by_version
 from tillwatch.evaluation.thresholds import sweep_thresholds
 from tillwatch.features.catalog import Catalog
@@ -29,7 +30,8 @@ def write_predictions(spark: SparkSession, data_dir: str, output_dir: str | None
     tables = Tables(spark, data_dir)
     archive = RunArchive(output_dir or new_folder(spark, "runs"), "run_id")
     scores = of_runs(tables.model_scores.distinct(), tables.model_runs)
-    stored = archive.store_predictions(scores.withColumn("fraude_predita", metrics.decision(F.col("score_threshold"))))
+    decided = scores.withColumn("fraude_predita", metrics.decision(F.col("score_threshold")))
+    stored = archive.store_predictions(decided, (run for (run,) in tables.model_runs.select("run_id").collect()))
     described = of_runs(stored, tables.model_runs)
     return described.select("run_id", "transaction_id", "score", "fraude_predita", "versao_modelo", "data_execucao")
 
@@ -145,6 +147,12 @@ def daily_model_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.select("run_id", "tx_date", *counts, "baseline", "loss", saving.alias("running_saving"))
 
 
+def paired_model_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each two runs whether they differ in AUC and in money lost, on the test rows that both have scored."""
+    tables = Tables(spark, data_dir)
+    return compare_pairs(of_runs(judged_scores(tables, TEST), tables.model_runs))
+
+
 def savings_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report each model's loss by version, on the same test transactions, and its final saving, as JSON."""
     tables = Tables(spark, data_dir)

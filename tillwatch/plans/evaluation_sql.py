@@ -151,3 +151,34 @@ _FLAGS_AS_SCORES = f"""
 FLAG_RULE_REPORT = f"""
     SELECT flag, tp, fp, fn, tn, "precision", recall, f1, baseline, loss
     FROM ({evaluation_of(_FLAGS_AS_SCORES, "flag", 1)})"""
+
+
+def _placement_of(score: str) -> str:
+    """A row's mid-rank among all rows less that in its own class counts the other class's rows below it."""
+    below = " - ".join(
+        f"(rank() OVER (PARTITION BY {group} ORDER BY {score}) + count(*) OVER (PARTITION BY {group}, {score}) / 2)"
+        for group in ("run_a, run_b", "run_a, run_b, fraud")
+    )
+    others = "count(*) OVER (PARTITION BY run_a, run_b) - count(*) OVER (PARTITION BY run_a, run_b, fraud)"
+    return f"abs((NOT fraud)::INT - ({below}) / nullif({others}, 0))"
+
+
+PAIRED_MODEL_TEST = f"""
+    WITH counted AS (
+        SELECT run_id, transaction_id, score, tx_fraud = 1 AS fraud,
+            coalesce(tx_amount, 0) * ((score >= score_threshold) != fraud)::INT AS lost
+        FROM (SELECT * {_TEST}) JOIN model_runs USING (run_id)
+    ),
+    shared AS (
+        SELECT a.run_id AS run_a, b.run_id AS run_b, a.fraud, a.score AS score_a, b.score AS score_b,
+            a.lost AS lost_a, b.lost AS lost_b
+        FROM counted a JOIN counted b ON a.transaction_id = b.transaction_id AND a.run_id < b.run_id
+    )
+    SELECT run_a, run_b, count(*) FILTER (fraud) AS n_fraud, count(*) FILTER (NOT fraud) AS n_legit,
+        avg(a) FILTER (fraud) AS auc_a, avg(b) FILTER (fraud) AS auc_b,
+        sqrt(var_samp(a - b) FILTER (fraud) / n_fraud + var_samp(a - b) FILTER (NOT fraud) / n_legit) AS auc_se,
+        abs(auc_a - auc_b) <= 1.96 * auc_se + 1e-9 AS auc_tied,
+        sum(lost_a) AS loss_a, sum(lost_b) AS loss_b, sqrt(count(*) * var_samp(lost_a - lost_b)) AS loss_se,
+        abs(loss_a - loss_b) <= 1.96 * loss_se + 1e-9 AS loss_tied
+    FROM (SELECT *, {_placement_of("score_a")} AS a, {_placement_of("score_b")} AS b FROM shared)
+    GROUP BY run_a, run_b"""
