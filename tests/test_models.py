@@ -12,7 +12,8 @@ from tests.support import assert_same_rows, run_sql
 from tillwatch.evaluation.auc import exact_auc
 from tillwatch.features.model_tables import ModelTables
 from tillwatch.features.names import ALL_INPUTS, RAW_INPUTS, SELECTED_INPUTS
-from tillwatch.models.fitting import FraudModel, TrainingSet
+from tillwatch.models.fitting import FraudModel, TrainingSet, fit_models
+from tillwatch.models.forward import forward_scores
 from tillwatch.models.holdout import FEATURE_SETS
 from tillwatch.models.labels import labelled
 from tillwatch.models.settings import BASELINE_MODELS, CANDIDATES, FORESTS, PRODUCTION_MODEL, Boosting, Forest
@@ -20,6 +21,7 @@ from tillwatch.models.tuning import SearchSpace, propose
 from tillwatch.models.validation import CrossValidation
 from tillwatch.plans import training
 from tillwatch.plans.evaluation_sql import FOLD_SPREADS, evaluation_of
+from tillwatch.plans.features_sql import DAILY_BASELINE_BACKFILL
 from tillwatch.sources.columns import MissingColumnsError
 from tillwatch.sources.tables import Tables
 
@@ -63,10 +65,13 @@ def test_models_beat_the_amount_on_held_out_rows(tables, settings):
     assert exact_auc(model.score(test), ["all"]).first().auc > by_amount
 
 
-def test_the_first_trees_of_a_fit_equal_a_shorter_fit_on_reordered_rows(tables):
-    longer = TrainingSet(tables.train, tables.inputs).fit(replace(QUICK, n_trees=6))
-    shorter = TrainingSet(tables.train.repartition(3, "tx_amount"), tables.inputs).fit(QUICK)
-    assert_same_rows(longer.first_trees(3).score(tables.test), shorter.score(tables.test))
+def test_a_large_fit_depends_neither_on_row_order_nor_on_the_fits_beside_it(spark):
+    noise = [F.xxhash64("id", F.lit(name)).cast("double").alias(name) for name in RAW_INPUTS]
+    rows = spark.range(60_000).select(F.expr("id AS transaction_id"), F.expr("INT(id % 7 = 0) AS tx_fraud"), *noise)
+    alone = fit_models(rows, RAW_INPUTS, {"0": QUICK})
+    crowded = fit_models(rows.repartition(3, "tx_amount"), RAW_INPUTS, dict.fromkeys("01234567", QUICK))
+    sample = rows.where("transaction_id < 1000")
+    assert_same_rows(alone["0"].score(sample), crowded["0"].score(sample))
 
 
 def test_scoring_finds_inputs_by_name_and_names_missing_ones(tables):
@@ -92,11 +97,12 @@ def test_out_of_fold_scores_cannot_memorise_labels(spark):
     assert exact_auc(CrossValidation(rows, RAW_INPUTS).scores({"deep": deep}), ["model"]).first().auc < 0.6
 
 
-def test_proposals_are_distinct_repeatable_and_in_range():
-    for trials in (propose(), propose(trials_per_fit=1)):
-        assert len(set(trials)) == 30
-        for name, (low, high) in SearchSpace()._asdict().items():
-            assert all(low <= getattr(trial, name) <= high for trial in trials)
+def test_every_trial_varies_every_setting_over_its_whole_range():
+    for name, (low, high) in SearchSpace()._asdict().items():
+        tried = {getattr(trial, name) for trial in propose()}
+        assert len(tried) == (min(30, high - low + 1) if isinstance(low, int) else 30)
+        assert low <= min(tried) and max(tried) <= high
+    assert not any(trial.min_gain for trial in propose())
     assert propose() == propose() != propose(seed=1)
     assert len(propose(n_trials=7)) == 7
 
@@ -171,8 +177,45 @@ def test_cross_validation_scores_each_train_row_once_per_model(spark, small_dir,
     assert_same_rows(times_scored, run_sql(expected, small_dir))
 
 
+def test_forward_validation_trains_on_the_labels_known_before_each_period(spark, awkward_dir, tmp_path):
+    scored = training.forward_validation(spark, awkward_dir, str(tmp_path), QUICK)
+    expected = f"""
+        WITH dated AS (
+            SELECT *, min(tx_datetime::DATE) OVER () AS day_0, max(tx_datetime::DATE) OVER () - day_0 + 1 AS n_days,
+                (6 * (tx_datetime::DATE - day_0) // n_days)::INT AS period FROM card_transactions
+        )
+        SELECT t.transaction_id, t.period, count(e.tx_fraud) AS n_train, t.tx_fraud, tx_amount_median_ratio,
+            count(DISTINCT e.tx_fraud) = 2 AS is_scored
+        FROM dated t JOIN ({DAILY_BASELINE_BACKFILL}) USING (transaction_id)
+        LEFT JOIN (
+            SELECT dated.*, min(labelled_at) AS known FROM dated JOIN label_times USING (transaction_id) GROUP BY ALL
+        ) e ON e.period < t.period AND e.known < t.day_0 + ceil(t.period * t.n_days / 6)::INT
+        WHERE t.period > 0 GROUP BY ALL"""
+    found = scored.drop("predicted").withColumn("is_scored", F.isnotnull("score")).drop("score")
+    assert_same_rows(found, run_sql(expected, awkward_dir))
+    judged = labelled(spark.read.parquet(f"{tmp_path}/scores.parquet")).dropna(subset="score")
+    periods = spark.read.json(f"{tmp_path}/periods.json").select("period", "auc", "precision", "recall", "f1", "loss")
+    assert_report_follows(periods, judged, "period", 0.3)
+    assert json_lines(tmp_path / "summary.json")[0]["n_periods"] == periods.count() > 1
+
+
+def test_forward_scores_ignore_later_amounts_and_unreported_labels(spark, awkward_dir):
+    tables, last_day = Tables(spark, awkward_dir), "tx_datetime >= '2025-03-11'"
+    reports = tables.label_times.where("transaction_id % 3 > 0")
+    changes = {
+        "tx_amount": F.expr(f"if({last_day}, 5.0, tx_amount)"),
+        "tx_fraud": F.expr(f"if({last_day} OR transaction_id % 3 = 0, 1 - tx_fraud, tx_fraud)"),
+    }
+    plain, changed = (
+        forward_scores(history, reports, SELECTED_INPUTS, QUICK).where("period < 4").select("transaction_id", "score")
+        for history in (tables.card_transactions, tables.card_transactions.withColumns(changes))
+    )
+    assert_same_rows(plain, changed)
+    assert plain.select("score").distinct().count() > 3
+
+
 def test_tuning_reports_every_trial_and_stores_the_best(spark, small_dir, tmp_path):
-    trials = sorted(training.tune_hyperparameters(spark, small_dir, str(tmp_path), 4, 2, QUICK_SPACE).collect())
+    trials = sorted(training.tune_hyperparameters(spark, small_dir, str(tmp_path), 4, QUICK_SPACE).collect())
     assert [(row.trial, len(row.fold_f1)) for row in trials] == [(number, 5) for number in range(4)]
     assert [row.f1_mean for row in trials] == pytest.approx([sum(row.fold_f1) / 5 for row in trials])
     best = max(trials, key=lambda row: row.f1_mean)

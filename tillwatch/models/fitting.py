@@ -23,8 +23,9 @@ from tillwatch.workspace import shared_root
 # Trees need complete inputs. A null becomes a value below every real one, which a split can single out.
 MISSING = -1e12
 INPUT_PREFIX = "input_"
-# Every tree level is a Spark job, so small tables use few partitions and large ones all cores.
+# Partitions grow from the least to the most rows while there are MODEST_PARTITIONS of them.
 MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 25_000, 500_000
+MODEST_PARTITIONS = 64
 
 
 @dataclass(frozen=True)
@@ -63,25 +64,15 @@ class FraudModel:
         rows = [(*share, position) for position, share in enumerate(ranked, start=1)]
         return small_table(spark, rows, {"feature": "string", "importance": "double", "position": "int"}).coalesce(1)
 
-    def first_trees(self, n_trees: int) -> "FraudModel":
-        """The model that boosting had reached after ``n_trees``, which is what a fit with that many trees gives."""
-        # The model's public constructor has no Python wrapper.
-        gateway, whole = SparkSession.active().sparkContext._gateway, self.classifier._java_obj
-        mllib, java = gateway.jvm.org.apache.spark.ml, gateway.jvm.java
-        trees = gateway.new_array(mllib.regression.DecisionTreeRegressionModel, n_trees)
-        java.lang.System.arraycopy(whole.trees(), 0, trees, 0, n_trees)
-        weights = java.util.Arrays.copyOf(whole.treeWeights(), n_trees)
-        shorter = mllib.classification.GBTClassificationModel(whole.uid(), trees, weights)
-        return FraudModel(PipelineModel([*self.stages.stages[:-1], GBTClassificationModel(shorter)]))
-
 
 class TrainingSet:
     """The labelled rows as checkpointed vectors, prepared once for any number of fits.
 
-    Rows are placed and ordered by their ids, so that a seeded fit does not depend on the order of the input.
+    Rows are placed and ordered by their ids and their number alone, so that a seeded fit depends neither on the order
+    of the input, nor on the cluster, nor on the fits that run beside it.
     """
 
-    def __init__(self, rows: DataFrame, inputs: Sequence[str], simultaneous_fits: int = 1):
+    def __init__(self, rows: DataFrame, inputs: Sequence[str]):
         require_columns(inputs, measurable_columns(rows), "model inputs")
         if not inputs:
             raise ValueError("A model needs at least one input")
@@ -96,7 +87,7 @@ class TrainingSet:
             VectorAssembler(inputCols=[INPUT_PREFIX + name for name in inputs], outputCol="features"),
         ]
         two_classes = F.col(LABEL).alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-        placed = labelled(rows).repartition(self._partitions(simultaneous_fits), "transaction_id")
+        placed = labelled(rows).repartition(_partitions(sum(self.class_sizes.values())), "transaction_id")
         vectors = PipelineModel(self._encoders).transform(placed.sortWithinPartitions("transaction_id"))
         shared_root(self.spark)
         self._vectors = vectors.select("features", two_classes, *{"fold"}.intersection(rows.columns)).checkpoint()
@@ -107,15 +98,15 @@ class TrainingSet:
         classifier = settings.estimator(self.class_sizes).fit(weighted)
         return FraudModel(PipelineModel([*self._encoders, classifier]))
 
-    def _partitions(self, simultaneous_fits: int) -> int:
-        n_rows = sum(self.class_sizes.values())
-        cores_per_fit = math.ceil(self.spark.sparkContext.defaultParallelism / simultaneous_fits)
-        return max(min(cores_per_fit, math.ceil(n_rows / MIN_PARTITION_ROWS)), math.ceil(n_rows / MAX_PARTITION_ROWS))
+
+def _partitions(n_rows: int) -> int:
+    """Every tree level is a Spark job, so small tables get few partitions. A seeded fit depends on this number."""
+    return max(min(MODEST_PARTITIONS, math.ceil(n_rows / MIN_PARTITION_ROWS)), math.ceil(n_rows / MAX_PARTITION_ROWS))
 
 
 def fit_models(rows: DataFrame, inputs: Sequence[str], models: Mapping[str, Settings]) -> dict[str, FraudModel]:
     """Fit several models side by side on the labelled ones of the same rows."""
-    training = TrainingSet(rows, inputs, len(models))
+    training = TrainingSet(rows, inputs)
     return dict(zip(models, concurrently(training.spark, [partial(training.fit, each) for each in models.values()])))
 
 

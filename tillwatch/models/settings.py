@@ -11,8 +11,6 @@ from tillwatch.models.labels import SEED, balanced_weight, fixed_weight
 
 # The deepest tree MLlib can grow.
 MAX_DEPTH = 30
-# Candidate splits per boosted input. Frauds are a few percent of the rows, too thin a tail for MLlib's usual 32.
-BINS = 128
 
 
 @dataclass(frozen=True)
@@ -50,8 +48,9 @@ class Forest:
 class Boosting:
     """Gradient-boosted trees with a fixed weight for frauds.
 
-    MLlib has no penalty on leaf values. Instead a split must gain ``min_gain`` times what a random split of the
-    training rows would, which stops late trees from fitting noise and relaxes by itself as the data grows.
+    MLlib has no penalty on leaf values. Instead a split can be made to gain ``min_gain`` times what a random split of
+    the training rows would, which stops late trees from fitting noise and relaxes by itself as the data grows.
+    ``bins`` counts the candidate splits per input; frauds are too thin a tail for MLlib's usual 32.
     """
 
     n_trees: int
@@ -61,7 +60,8 @@ class Boosting:
     input_share: float = 1.0
     fraud_weight: float = 1.0
     min_leaf_weight: int = 1
-    min_gain: float = 10.0
+    min_gain: float = 0.0
+    bins: int = 128
 
     def weight(self, class_sizes: dict[int, int]) -> Column:
         return fixed_weight(self.fraud_weight)
@@ -81,24 +81,27 @@ class Boosting:
             featureSubsetStrategy=str(float(self.input_share)),
             minWeightFractionPerNode=min(0.49, self.min_leaf_weight / total),
             minInfoGain=self.min_gain * chance_gain,
-            maxBins=BINS,
+            maxBins=self.bins,
             seed=SEED,
         )
 
 
 Settings = Forest | Boosting
 
-# First models, on raw columns only. Few bins keep the size of the deep forest independent of the number of rows.
+# First models, on raw columns only.
 BASELINE_MODELS: dict[str, Settings] = {
     "forest_balanced": Forest(n_trees=50, max_depth=10, min_leaf_rows=5),
     "forest_plain": Forest(n_trees=50, max_depth=10, min_leaf_rows=5, balanced=False),
-    "forest_deep": Forest(n_trees=100, max_depth=MAX_DEPTH, bins=32),
+    "forest_deep": Forest(n_trees=100, max_depth=MAX_DEPTH),
     "boosted": Boosting(n_trees=100, max_depth=6, learning_rate=0.1, fraud_weight=4),
 }
 
+# The least gain of a split that did best in cross-validation on the train period.
+MIN_GAIN = 10.0
+
 # Hand-set models, on engineered features.
 _FOREST = Forest(n_trees=200, max_depth=7, min_leaf_rows=7)
-_BOOSTED = Boosting(n_trees=200, max_depth=4, learning_rate=0.05, row_share=0.7, input_share=0.8)
+_BOOSTED = Boosting(n_trees=200, max_depth=4, learning_rate=0.05, row_share=0.7, input_share=0.8, min_gain=MIN_GAIN)
 FORESTS: dict[str, Settings] = {"balanced": _FOREST, "plain": replace(_FOREST, balanced=False)}
 BOOSTED_MODELS: dict[str, Settings] = {
     "boosted_a": replace(_BOOSTED, fraud_weight=3, min_leaf_weight=10),
@@ -111,5 +114,5 @@ TUNED_MODELS: dict[str, Settings] = {
     "boosted_a": Boosting(367, 8, 0.0481, 0.906, 0.733, 1.580, 1),
     "boosted_b": Boosting(372, 6, 0.0855, 0.942, 0.640, 1.334, 15),
 }
-PRODUCTION_MODEL = TUNED_MODELS["boosted_b"]
+PRODUCTION_MODEL = replace(TUNED_MODELS["boosted_b"], min_gain=MIN_GAIN)
 PRODUCTION_VERSION = "v3"

@@ -17,7 +17,9 @@ from tillwatch.features.names import ALL_INPUTS, LABEL, RAW_INPUTS, SELECTED_INP
 from tillwatch.features.places import Profiles
 from tillwatch.features.splitting import TimeSplit
 from tillwatch.models.fitting import FraudModel, TrainingSet, fit_models, score_with_each
+from tillwatch.models.forward import forward_scores
 from tillwatch.models.holdout import scores_by_feature_set, scores_on_both_sides
+from tillwatch.models.labels import labelled
 from tillwatch.models.production import ScoringRun, fit_production_model
 from tillwatch.models.selection import ModelSelection
 from tillwatch.models.settings import (
@@ -29,7 +31,7 @@ from tillwatch.models.settings import (
     TUNED_MODELS,
     Settings,
 )
-from tillwatch.models.tuning import N_TRIALS, TRIALS_PER_FIT, Search, SearchSpace, propose
+from tillwatch.models.tuning import N_TRIALS, Search, SearchSpace, propose
 from tillwatch.models.validation import CrossValidation
 from tillwatch.sources.sinks import store_json, store_parquet
 from tillwatch.sources.tables import Tables
@@ -149,18 +151,36 @@ def cross_validate_models(
     return per_fold.select("model", "fold", "threshold", *figures)
 
 
+def forward_validation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = PRODUCTION_MODEL
+) -> DataFrame:
+    """Score five consecutive periods, each with a model that knows only what was known before the period began.
+
+    Stores the scores, each period's quality and money lost, and their mean and spread over the periods.
+    """
+    tables = Tables(spark, data_dir)
+    output_dir = output_dir or new_folder(spark, "validation")
+    scored = forward_scores(tables.card_transactions, tables.label_times, SELECTED_INPUTS, settings)
+    shown = scored.select("transaction_id", "period", "n_train", LABEL, "tx_amount", "tx_amount_median_ratio", "score")
+    stored = store_parquet(shown, f"{output_dir}/scores.parquet")
+    per_period = metrics.evaluate(labelled(stored).dropna(subset="score"), ["period"], PRODUCTION_THRESHOLD)
+    per_period = store_json(per_period, f"{output_dir}/periods.json")
+    summary = metrics.across_folds(per_period, []).withColumnRenamed("n_folds", "n_periods")
+    store_json(summary, f"{output_dir}/summary.json")
+    return stored.drop("tx_amount").withColumn("predicted", metrics.decision(PRODUCTION_THRESHOLD))
+
+
 def tune_hyperparameters(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     n_trials: int = N_TRIALS,
-    trials_per_fit: int = TRIALS_PER_FIT,
     space: SearchSpace = SearchSpace(),
 ) -> DataFrame:
     """Cross-validate ``n_trials`` boosted-tree settings and report each; store the best, its F1 and the time taken."""
     tables = _selected_tables(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "tuning")
-    search = Search.run(CrossValidation(tables.train, tables.inputs), propose(n_trials, trials_per_fit, space))
+    search = Search.run(CrossValidation(tables.train, tables.inputs), propose(n_trials, space))
     trials = search.report(spark)
     store_json(trials.where("is_best").withColumn("seconds", F.lit(search.seconds)), f"{output_dir}/best_trial.json")
     return trials
@@ -171,7 +191,7 @@ def model_selection_study(
     data_dir: str,
     output_dir: str | None = None,
     models: Models = CANDIDATES,
-    n_trials: int = 2 * TRIALS_PER_FIT,
+    n_trials: int = N_TRIALS,
     space: SearchSpace = SearchSpace(),
 ) -> DataFrame:
     """Choose inputs, threshold and settings in one run, save the winner, and return the evidence for each choice.
@@ -180,7 +200,7 @@ def model_selection_study(
     model against the best hand-set one, and ``holdout``, where the refitted winner meets the test period.
     """
     study = ModelSelection(_full_tables(spark, data_dir), output_dir or new_folder(spark, "selection"))
-    return study.run(models, propose(n_trials, space=space))
+    return study.run(models, propose(n_trials, space))
 
 
 def final_training_run(
