@@ -43,6 +43,14 @@ def test_time_limits_reach_the_scan(spark, small_dir):
     assert "GreaterThan(tx_datetime" in scan
 
 
+def test_null_scores_are_dropped_in_the_scan(spark, small_dir):
+    assert re.search(r"PushedFilters: \[[^]]*IsNotNull\(score\)", plan_of(evaluation.loss_report(spark, small_dir)))
+
+
+def test_a_batch_gets_its_baselines_from_aggregates_and_not_from_windows(spark, small_dir):
+    assert not re.search("Window.*(avg|stddev|percentile)", plan_of(scoring.lookup_reference_stats(spark, small_dir)))
+
+
 def test_a_small_batch_cuts_a_large_profile_table_down_before_it_is_shuffled(spark, medium_dir):
     profiles = Profiles.of(Tables(spark, medium_dir))
     known = {"customer_id": profiles.customers.first()[0], "terminal_id": profiles.terminals.first()[0]}

@@ -13,6 +13,7 @@ from tillwatch.features.filling import FillValues, fill_from_itself, with_prereq
 from tillwatch.features.formulas import select_features
 from tillwatch.features.places import Profiles
 from tillwatch.operators.profiling import column_profile
+from tillwatch.operators.skew import narrow_to
 from tillwatch.sources.columns import measurable_columns
 from tillwatch.sources.sinks import store_parquet
 from tillwatch.sources.tables import Tables
@@ -63,10 +64,13 @@ def approx_customer_medians(spark: SparkSession, data_dir: str, rank_error: floa
 
 def lookup_reference_stats(spark: SparkSession, data_dir: str, baselines_dir: str | None = None) -> DataFrame:
     """Compare each batch row with its customer's baselines: those stored in ``baselines_dir``, or else history's."""
+    tables = Tables(spark, data_dir)
+    batch = tables.new_transactions
     if baselines_dir is None:
-        return _batch_features(spark, data_dir, names.AGAINST_BASELINES)
-    batch = Tables(spark, data_dir).new_transactions
-    compared = Baselines.load(spark, baselines_dir).attach(batch.distinct(), keys_from=batch)
+        baselines = Baselines.of(narrow_to(tables.card_transactions, batch.select("customer_id")))
+    else:
+        baselines = Baselines.load(spark, baselines_dir)
+    compared = baselines.attach(batch.distinct(), keys_from=batch)
     return select_features(compared, ["transaction_id", *names.AGAINST_BASELINES])
 
 
