@@ -7,11 +7,15 @@ from tests.support import assert_same_rows, column, payments, run_sql
 from tillwatch.features.baselines import Baselines
 from tillwatch.features.names import overview_columns
 from tillwatch.features.places import Profiles
+from tillwatch.operators.timeline import on_timeline
 from tillwatch.plans import streams_sql
 from tillwatch.session import ROWS_PER_TASK, setting
+from tillwatch.sources import stores
+from tillwatch.sources.messages import ARRIVAL_ORDER
 from tillwatch.sources.tables import Tables
 from tillwatch.streaming import arrivals
-from tillwatch.streaming.job import folder_stream
+from tillwatch.streaming.intake import Intake
+from tillwatch.streaming.job import STATE_STORE, folder_stream
 from tillwatch.streaming.scoring import FeatureStream
 from tillwatch.streaming.tracking import RunningBaselines, TrailingActivity
 
@@ -27,11 +31,50 @@ def deliver(spark, tmp_path):
     return drop
 
 
+def feature_stream(tables: Tables, folder) -> FeatureStream:
+    baselines = Baselines.of(tables.card_transactions).save(f"{folder}/baselines")
+    return FeatureStream(f"{folder}/job", arrivals.Background(tables.card_transactions, baselines, Profiles.of(tables)))
+
+
+def test_old_history_adds_nothing_to_what_a_micro_batch_carries_on(spark, tmp_path, as_if_huge):
+    day, recent = 86_400, [{"at": -second} for second in range(1, 6)]
+    message = payments(spark, [{}]).withColumns({"message_id": F.lit(1), "received_at": F.col("tx_datetime")})
+    carried = []
+    for n_days in (5, 40):
+        old = [{"at": -(3 + n % n_days) * day - n, "customer_id": n % 3} for n in range(30 * n_days)]
+        past = arrivals.Past(f"{tmp_path}/{n_days}", payments(spark, recent + old)).of(message, before=0)
+        assert len([path for path in past.inputFiles() if "/days/" in path]) == 1
+        carried.append(arrivals._relevant_past(past, on_timeline(message)).count())
+    assert carried == [len(recent) + 1] * 2
+
+
+def test_micro_batches_too_large_to_broadcast_get_the_same_features(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(arrivals, "MAX_BROADCAST_MESSAGES", 0)
+    tables = Tables(spark, awkward_dir)
+    with setting(spark, ROWS_PER_TASK, 1), monkeypatch.context() as patch:
+        patch.setattr(stores, "TASKS_PER_BUCKET", 25)
+        arrivals.Past(f"{tmp_path}/job/past", tables.card_transactions)
+    job = feature_stream(tables, tmp_path)
+    job.replay(tables.gateway_messages, ARRIVAL_ORDER)
+    assert len(list(tmp_path.glob("job/past/digests/part=*"))) > 5
+    stored = job.features.read()
+    assert_same_rows(stored.select(overview_columns(stored.columns)), run_sql(streams_sql.STREAM_FEATURES, awkward_dir))
+
+
+def test_intake_keeps_its_ids_on_disk_and_reads_no_earlier_batch(spark, awkward_dir, tmp_path, monkeypatch, deliver):
+    job, messages = Intake(spark, f"{tmp_path}/job"), Tables(spark, awkward_dir).gateway_messages
+    deliver(job, messages)
+    read, asked = job.accepted.read, []
+    monkeypatch.setattr(job.accepted, "read", lambda numbers: asked.append(numbers) or read(numbers))
+    deliver(job, messages)
+    assert asked == [[1]] and read([1]).isEmpty() and not read([0]).isEmpty()
+    assert "RocksDB" in (tmp_path / "job/checkpoint/offsets/1").read_text()
+    assert "RocksDB" not in spark.conf.get(STATE_STORE)
+
+
 def test_one_large_micro_batch_is_worked_off_in_waves(spark, awkward_dir, tmp_path, monkeypatch, deliver):
     tables = Tables(spark, awkward_dir)
-    baselines = Baselines.of(tables.card_transactions).save(f"{tmp_path}/baselines")
-    background = arrivals.Background(tables.card_transactions, baselines, Profiles.of(tables))
-    job = FeatureStream(f"{tmp_path}/job", background)
+    job = feature_stream(tables, tmp_path)
     describe, most_per_customer = arrivals._describe, []
 
     def describe_and_count(messages, *known):

@@ -93,8 +93,3 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Exactly the transactions whose key is among ``keys``."""
     marked = look_up(rows, keys.distinct().withColumn("_matched", F.lit(True)), keys.columns)
     return marked.where(F.col("_matched")).drop("_matched")
-
-
-def unseen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose key is not in the much larger ``seen``, which is shuffled only if ``rows`` is large too."""
-    return rows.join(narrow_to(seen.select(key), rows.select(key)), key, "left_anti").select(rows.columns)

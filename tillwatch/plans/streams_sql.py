@@ -80,3 +80,22 @@ STREAM_CUSTOMER_BASELINES = f"""
         SELECT {TRANSACTION_COLUMNS} FROM card_transactions
         UNION ALL SELECT * FROM ({BATCH}) ANTI JOIN card_transactions USING (transaction_id)
     ) GROUP BY customer_id"""
+
+STREAM_LABEL_FEEDBACK = """
+    WITH counted AS (
+        SELECT run_id, known_date, tx_amount, tx_fraud = 1 AS fraud, score >= score_threshold AS flagged
+        FROM (SELECT DISTINCT * FROM model_scores) JOIN model_runs USING (run_id)
+        JOIN card_transactions USING (transaction_id)
+        JOIN (SELECT transaction_id, min(labelled_at)::DATE AS known_date FROM label_times GROUP BY ALL)
+            USING (transaction_id)
+        WHERE split = 'test' AND score IS NOT NULL AND tx_fraud IN (0, 1)
+    )
+    SELECT d.run_id, d.known_date, count(*) FILTER (c.known_date = d.known_date) AS n_new,
+        count(*) FILTER (fraud AND flagged) AS tp, count(*) FILTER (flagged AND NOT fraud) AS fp,
+        count(*) FILTER (fraud AND NOT flagged) AS fn, count(*) FILTER (NOT fraud AND NOT flagged) AS tn,
+        coalesce(tp / nullif(tp + fp, 0), 0) AS "precision", coalesce(tp / nullif(tp + fn, 0), 0) AS recall,
+        coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1,
+        coalesce(sum(tx_amount) FILTER (fraud != flagged), 0) AS loss
+    FROM (SELECT DISTINCT run_id, known_date FROM counted) d
+    JOIN counted c ON c.run_id = d.run_id AND c.known_date <= d.known_date
+    GROUP BY d.run_id, d.known_date"""

@@ -7,14 +7,18 @@ the table as it was, and its rerun completes the batch without repeating rows.
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwatch.session import rows_per_task
 from tillwatch.sources import folders
 from tillwatch.sources.schemas import Schema, ddl
 from tillwatch.sources.sinks import CSV_OPTIONS, parquet_options
+from tillwatch.sources.tables import small_table
 
 CHANGES_PER_SNAPSHOT = 16
+# A bucket holds this many times the rows that a task takes of one key: by default, a file of a few hundred MB.
+TASKS_PER_BUCKET = 100
 
 
 def store_once(spark: SparkSession, path: str, write: Callable[[str], object]) -> str:
@@ -63,6 +67,44 @@ class BatchLog:
         return f"{self.folder}/batch={number}"
 
 
+class PartitionedLog:
+    """An append-only Parquet table with a folder for each value of ``part``, such as a day or a bucket of keys.
+
+    A reader names the rows it cares about, and only their folders are listed and read.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: Schema, part: Column):
+        self.spark, self.folder, self.schema, self.part = spark, folder, schema, part
+
+    @classmethod
+    def in_buckets(cls, folder: str, key: str, rows: DataFrame) -> "PartitionedLog":
+        """A log hashed by ``key`` into as many buckets as suited ``rows`` when it was first opened."""
+        spark = rows.sparkSession
+        if not folders.names_in(spark, f"{folder}/_buckets"):
+            folders.touch(spark, f"{folder}/_buckets/{rows.count() // (TASKS_PER_BUCKET * rows_per_task(spark)) + 1}")
+        (n_buckets,) = folders.names_in(spark, f"{folder}/_buckets")
+        return cls(spark, folder, dict(rows.dtypes), F.pmod(F.xxhash64(key), F.lit(int(n_buckets))))
+
+    def append(self, number: int, rows: DataFrame) -> None:
+        """Store a batch, unless it is complete already."""
+        marker = f"{self.folder}/_complete/{number}"
+        if not folders.exists(self.spark, marker):
+            placed = rows.select(*self.schema, self.part.alias("part")).hint("rebalance", "part")
+            writer = placed.withColumn("batch", F.lit(number)).write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.folder, mode="overwrite", partitionBy=["part", "batch"])
+            folders.touch(self.spark, marker)
+
+    def read(self, like: DataFrame, before: int) -> DataFrame:
+        """The rows of the batches before ``before`` in all parts that some row of ``like`` would fall in."""
+        wanted = {f"part={part}" for (part,) in like.select(self.part).distinct().collect()}
+        paths = [f"{self.folder}/{name}" for name in folders.names_in(self.spark, self.folder) if name in wanted]
+        if not paths:
+            return small_table(self.spark, [], self.schema)
+        reader = self.spark.read.schema(ddl(self.schema | {"part": "bigint", "batch": "bigint"}))
+        stored = reader.option("basePath", self.folder).parquet(*paths)
+        return stored.where(F.col("batch") < before).select(*self.schema)
+
+
 class KeyedTable:
     """A table with one row per ``key``, kept as a snapshot and the changes since.
 

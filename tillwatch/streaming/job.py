@@ -2,19 +2,27 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from threading import Lock
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.session import rows_per_task
+from tillwatch.session import rows_per_task, setting
 from tillwatch.sources import folders
 from tillwatch.sources.schemas import Schema, ddl
 from tillwatch.workspace import scratch_step
 
 ROWS_PER_FILE = 20_000
 MIN_DELIVERIES = 2
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STORE_ONLY_CHANGES = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+# A query copies the session's settings as it starts, so they need changing only for that moment.
+_starting = Lock()
 
 
 def folder_stream(spark: SparkSession, inbox: str, schema: Schema, **options) -> DataFrame:
@@ -22,6 +30,17 @@ def folder_stream(spark: SparkSession, inbox: str, schema: Schema, **options) ->
     return spark.readStream.schema(ddl(schema)).options(recursiveFileLookup=True, **options).parquet(inbox)
 
 
+def first_sightings(stream: DataFrame, key: str) -> DataFrame:
+    """One row for each ``key`` that no earlier micro-batch had. Repeats may come any time later, so no key expires."""
+    return stream.mapInArrow(_without_nearby_copies, stream.schema).dropDuplicates([key])
+
+
+def _without_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Streaming deduplication shuffles every copy of a row to one task, so a flood of copies is thinned first."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 class StreamJob(ABC):
     """A stream whose checkpoint and outputs lie in ``folder``. A new job on the same folder resumes the old one.
 
@@ -43,14 +62,16 @@ class StreamJob(ABC):
         """Store one micro-batch's results and return them."""
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Start on any streaming source, with ``trigger`` as Spark takes it."""
+        """Start on any streaming source, with ``trigger`` as Spark takes it. State is kept on disk, in RocksDB."""
 
         def step(batch: DataFrame, number: int) -> None:
             with scratch_step(self.spark):
                 self.process(batch, number)
 
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(step)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+        spark = stream.sparkSession
+        with _starting, setting(spark, STATE_STORE, ON_DISK), setting(spark, STORE_ONLY_CHANGES, True):
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived so far, then stop."""

@@ -3,23 +3,24 @@
 Repeats may come any time later, so Spark's state store keeps every id it has seen and no watermark is set.
 """
 
-from collections.abc import Iterable, Iterator
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.features.formulas import amount_windows, feature
 from tillwatch.features.names import window_column
+from tillwatch.functions.clock import DAY
 from tillwatch.functions.statistics import nonzero_std
 from tillwatch.operators.moments import merge_summaries, summarize
-from tillwatch.operators.skew import look_up, narrow_to, unseen
+from tillwatch.operators.skew import look_up, narrow_to
 from tillwatch.operators.timeline import Layout, on_timeline
-from tillwatch.operators.trailing import CUSTOMER, WANTED
+from tillwatch.operators.trailing import CUSTOMER, WANTED, TrailingWindow
 from tillwatch.sources import schemas
-from tillwatch.sources.stores import KeyedTable
+from tillwatch.sources.sinks import store_parquet
+from tillwatch.sources.stores import KeyedTable, PartitionedLog, store_once
 from tillwatch.sources.tables import small_table
-from tillwatch.streaming.job import StreamJob
+from tillwatch.streaming.job import StreamJob, first_sightings, folder_stream
 from tillwatch.workspace import materialize
 
 TRACKED = {name: schemas.TRANSACTIONS[name] for name in ("transaction_id", CUSTOMER, "tx_datetime", "tx_amount")}
@@ -30,62 +31,64 @@ ACTIVITY = {
 }
 
 
-def _without_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Streaming deduplication shuffles every copy of a row to one task, so a flood of copies is thinned first."""
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+class TrailingActivity(StreamJob):
+    """Keeps each transaction's trailing hour and day, correcting the stored rows that a late one falls before.
 
-
-class TransactionStream(StreamJob):
-    """A job that sees each transaction once."""
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        rows = stream.select(*TRACKED)
-        return rows.mapInArrow(_without_nearby_copies, rows.schema).dropDuplicates(["transaction_id"])
-
-
-class TrailingActivity(TransactionStream):
-    """Keeps each transaction's trailing hour and day, correcting the stored rows that a late one falls before."""
+    The transactions are also kept by date, and a micro-batch reads only its own dates and those next to them.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
+        self.days = PartitionedLog(spark, f"{folder}/days", TRACKED | {"tx_date": "date"}, F.unix_date("tx_date"))
         self.table = KeyedTable(spark, f"{folder}/trailing_activity", "transaction_id")
         self.table.create(small_table(spark, [], TRACKED | ACTIVITY))
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return first_sightings(stream.select(*TRACKED), "transaction_id")
+
     def process(self, batch: DataFrame, number: int) -> DataFrame:
-        new = materialize(batch)
+        new = materialize(batch.select("*", feature("tx_date")))
+        self.days.append(number, new)
         # A new row can enter windows on its own date and the next, and those reach back to the date before.
-        around = new.select(CUSTOMER, feature("tx_date"), F.explode(F.lit([-1, 0, 1])).alias("offset"))
+        around = new.select(CUSTOMER, "tx_date", F.explode(F.lit([-1, 0, 1])).alias("offset"))
         dates = around.groupBy(CUSTOMER, F.date_add("tx_date", "offset").alias("tx_date")).agg(
             F.max(F.col("offset") >= 0).alias("_may_change")
         )
-        day_count = window_column("count", 24)
-        stored = self.table.read(before=number).select(*TRACKED, feature("tx_date"), F.col(day_count).alias("_was"))
-        nearby = look_up(stored, dates, [CUSTOMER, "tx_date"]).where(F.col("_may_change").isNotNull())
-        rows = on_timeline(materialize(nearby.unionByName(new, allowMissingColumns=True)))
-        rows = rows.withColumn(WANTED, F.coalesce("_may_change", F.lit(True)))
+        nearby = look_up(self.days.read(dates, number), dates, [CUSTOMER, "tx_date"]).dropna(subset="_may_change")
+        rows = nearby.unionByName(new.withColumn("_new_amount", F.col("tx_amount")), allowMissingColumns=True)
+        rows = on_timeline(materialize(rows)).withColumn(WANTED, F.coalesce("_may_change", F.lit(True)))
 
-        windows = amount_windows(ACTIVITY)
+        windows = [*amount_windows(ACTIVITY), TrailingWindow("_new_amount", DAY, {"count": "_n_new"})]
         measured = Layout.estimate(rows, windows).apply(rows, lambda timeline: timeline.trailing(windows))
-        changed = measured.where(~F.col(day_count).eqNullSafe(F.col("_was")))
+        changed = measured.where("_may_change IS NULL OR _n_new > 0")
         return self.table.upsert(changed.select(*TRACKED, *ACTIVITY), version=number)
 
 
-class RunningBaselines(TransactionStream):
-    """Keeps a mergeable summary of each customer's amounts. Ids that ``history`` already has are not counted again."""
+class RunningBaselines(StreamJob):
+    """Keeps a mergeable summary of each customer's amounts. Ids that ``history`` already has are not counted again.
+
+    Those ids enter the state store with the first micro-batch, so no later one reads the history.
+    """
 
     def __init__(self, folder: str, history: DataFrame):
         super().__init__(history.sparkSession, folder)
-        self.history = history
+        ids = history.select("transaction_id")
+        self.history_ids = store_once(self.spark, f"{folder}/history_ids", partial(store_parquet, ids))
         self.table = KeyedTable(self.spark, f"{folder}/customer_baselines", CUSTOMER)
         self.table.create(self._summaries(history))
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        known = folder_stream(stream.sparkSession, self.history_ids, {"transaction_id": "bigint"})
+        return first_sightings(stream.select(*TRACKED).unionByName(known, allowMissingColumns=True), "transaction_id")
+
     def process(self, batch: DataFrame, number: int) -> DataFrame:
-        new = materialize(batch)
-        added = self._summaries(unseen(new, self.history, "transaction_id")).withColumn("_changed", F.lit(True))
+        new = materialize(batch.dropna(subset=CUSTOMER))
         stored = narrow_to(self.table.read(before=number), new.select(CUSTOMER))
+        if number == 0:
+            # Within one micro-batch, the state store may see a repeat before it sees the history's id.
+            new = new.join(self.spark.read.parquet(self.history_ids), "transaction_id", "left_anti")
         merged = merge_summaries(
-            added.unionByName(stored, allowMissingColumns=True),
+            self._summaries(new).withColumn("_changed", F.lit(True)).unionByName(stored, allowMissingColumns=True),
             [CUSTOMER],
             F.sum("n_tx").alias("n_tx"),
             F.max("last_tx_datetime").alias("last_tx_datetime"),
