@@ -34,6 +34,10 @@ SPLIT_WHEN_HUGE = (
     "history_rolling",
     "savings_report",
     "terminal_fraud_history",
+    "compromised_terminals",
+    "paired_model_test",
+    "lookup_reference_stats",
+    "stream_label_feedback",
     "refresh_reference_stats",
     "stream_trailing_activity",
     "stream_customer_baselines",
@@ -45,6 +49,8 @@ READ_THE_DAYS_TRAFFIC = (
     "refresh_reference_stats",
     "write_predictions",
     "savings_report",
+    "paired_model_test",
+    "stream_label_feedback",
     "stream_intake_alerts",
     "stream_customer_baselines",
 )

@@ -1,5 +1,6 @@
 """How much the distribution of a feature differs between two tables."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -19,12 +20,14 @@ LARGE_SHIFT = 0.25
 def population_stability(expected: DataFrame, actual: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per ``feature``, the population stability index ``psi`` of ``actual``, and whether it has ``drifted``.
 
-    The bins are the exact deciles of ``expected``, and one more for nulls. Both are null if a table is empty.
+    The bins end at the exact deciles of ``expected``. Nulls have a bin of their own, and so has a value common enough
+    to be several deciles, which would otherwise hide a shift to below it. Both results are null if a table is empty.
     """
     deciles = exact_quantiles(one_row_per_feature(expected, features), F.col("value"), DECILES, ["nome"])
     bins = {}
     for name in features:
-        edges = sorted({float(edge) + TOLERANCE for edge in deciles.get((name,), [0])})
+        times = Counter(map(float, deciles.get((name,), [0])))
+        edges = [edge + TOLERANCE for edge in times] + [edge - TOLERANCE for edge in times if times[edge] > 1]
         bins[name] = F.expr(" + ".join(f"INT(DOUBLE({name}) > {edge}D)" for edge in edges))
 
     def binned(rows: DataFrame, is_actual: bool) -> DataFrame:

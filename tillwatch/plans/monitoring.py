@@ -3,16 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwatch.evaluation import spells
 from tillwatch.evaluation.archive import fold_scores
 from tillwatch.evaluation.drift import population_stability
+from tillwatch.evaluation.serving_skew import serving_skew
 from tillwatch.evaluation.thresholds import least_loss_threshold
+from tillwatch.features.catalog import Catalog
 from tillwatch.features.formulas import feature
 from tillwatch.features.model_tables import ModelTables
 from tillwatch.features.names import LABEL, SELECTED_INPUTS
+from tillwatch.features.places import Profiles
 from tillwatch.functions.statistics import named
 from tillwatch.models.labels import is_fraud
 from tillwatch.operators.skew import look_up
+from tillwatch.sources.sinks import store_parquet
 from tillwatch.sources.tables import Tables
+from tillwatch.workspace import materialize, new_folder
 
 
 def terminal_fraud_history(
@@ -37,6 +43,22 @@ def terminal_fraud_history(
     return described.fillna(0, list(counts)).withColumn("fraud_rate", F.try_divide("n_fraud", "n_labelled"))
 
 
+def compromised_terminals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find spells of fraud against several customers at one terminal, and store who else paid there meanwhile."""
+    visits = materialize(spells.visits(Tables(spark, data_dir).card_transactions))
+    output_dir = output_dir or new_folder(spark, "spells")
+    store_parquet(spells.exposed_customers(visits), f"{output_dir}/exposed_customers.parquet")
+    return spells.summarize(visits)
+
+
+def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show by how much each feature of the batch will have changed when a model is later trained on the same rows."""
+    tables = Tables(spark, data_dir)
+    report = serving_skew(tables.card_transactions, tables.new_transactions, Profiles.of(tables))
+    in_model = F.col("feature").isin(Catalog(tables.feature_catalog).model_inputs())
+    return report.select("feature", in_model.alias("in_model"), *report.columns[1:])
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each production input has shifted between the train period and the test period.
 

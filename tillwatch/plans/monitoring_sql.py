@@ -1,9 +1,11 @@
 """The monitoring reports in DuckDB SQL."""
 
-from tillwatch.features.names import SELECTED_INPUTS
+from tillwatch.features.names import ALL_FEATURES, SELECTED_INPUTS
 from tillwatch.plans.evaluation_sql import FOLD_SCORES
+from tillwatch.plans.features_sql import HISTORY, training_features_of
+from tillwatch.plans.history_sql import MERGE_BATCH_INTO_HISTORY
 from tillwatch.plans.preparation_sql import SELECTED_MODEL_TABLES
-from tillwatch.plans.scoring_sql import cells_of
+from tillwatch.plans.scoring_sql import BATCH, cells_of, scoring_features_of
 
 TERMINAL_FRAUD_HISTORY = """
     SELECT t.transaction_id, t.terminal_id, count(e.tx_fraud) AS n_labelled,
@@ -26,7 +28,8 @@ FEATURE_DRIFT = f"""
     counts AS (
         SELECT feature, count(*) FILTER (split = 'train') AS n_train, count(*) FILTER (split = 'test') AS n_test
         FROM cells LEFT JOIN deciles USING (feature)
-        GROUP BY feature, value IS NULL, len([edge FOR edge IN edges IF value > edge + 1e-9])
+        GROUP BY feature, value IS NULL, len([edge FOR edge IN edges IF value > edge + 1e-9]),
+            len([edge FOR edge IN edges IF abs(value - edge) < 1e-9]) > 1
     ),
     shares AS (
         SELECT feature,
@@ -46,3 +49,46 @@ CHEAPEST_THRESHOLD = f"""
         round((1 - loss / nullif(baseline, 0)) * 100, 2) AS reduction_pct
     FROM candidates JOIN priced USING (run_id) GROUP BY run_id, threshold
     QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY loss, threshold DESC NULLS FIRST) = 1"""
+
+COMPROMISED_TERMINALS = """
+    WITH frauds AS (
+        SELECT *, tx_datetime - INTERVAL 72 HOUR > lag(tx_datetime) OVER (PARTITION BY terminal_id ORDER BY tx_datetime)
+            AS after_pause
+        FROM card_transactions WHERE tx_fraud = 1
+    ),
+    spells AS (
+        SELECT terminal_id, min(tx_datetime) AS first_fraud_at, max(tx_datetime) AS last_fraud_at,
+            list(DISTINCT customer_id) AS victims
+        FROM (
+            SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY terminal_id ORDER BY tx_datetime) AS spell
+            FROM frauds
+        ) GROUP BY terminal_id, spell HAVING count(DISTINCT customer_id) >= 2
+    ),
+    covered AS (
+        SELECT *, list_contains(victims, customer_id) AS is_victim, EXISTS (
+            FROM frauds f WHERE f.customer_id = t.customer_id
+                AND f.tx_datetime > last_fraud_at AND f.tx_datetime <= last_fraud_at + INTERVAL 720 HOUR
+        ) AS hit_later
+        FROM spells JOIN card_transactions t USING (terminal_id)
+        WHERE tx_datetime BETWEEN first_fraud_at AND last_fraud_at
+    )
+    SELECT terminal_id, first_fraud_at, last_fraud_at, count(DISTINCT customer_id) FILTER (is_victim) AS n_victims,
+        count(*) AS n_tx, count(*) FILTER (tx_fraud = 1) AS n_fraud, avg(tx_fraud) AS fraud_rate,
+        coalesce(sum(tx_amount) FILTER (tx_fraud = 1), 0) AS fraud_amount,
+        count(DISTINCT customer_id) FILTER (NOT is_victim) AS n_exposed,
+        count(DISTINCT customer_id) FILTER (NOT is_victim AND hit_later) AS n_hit_later
+    FROM covered GROUP BY ALL"""
+
+_MERGED = f"SELECT * EXCLUDE (origin) FROM ({MERGE_BATCH_INTO_HISTORY})"
+TRAINING_SERVING_SKEW = f"""
+    WITH compared AS (
+        SELECT nome, served.value AS s, trained.value AS t,
+            CASE WHEN abs(s - t) > 1e-5 * (1 + abs(t)) THEN abs(s - t) END AS difference
+        FROM ({cells_of(scoring_features_of(HISTORY, BATCH), ALL_FEATURES)}) served
+        JOIN ({cells_of(training_features_of(_MERGED), ALL_FEATURES)}) trained USING (transaction_id, nome)
+    )
+    SELECT nome AS feature, nome IN (SELECT nome FROM feature_catalog WHERE in_model) AS in_model,
+        count(*) FILTER ((s IS NULL) = (t IS NULL) AND difference IS NULL) AS n_same, count(difference) AS n_different,
+        count(t) FILTER (s IS NULL) AS n_null_scoring, count(s) FILTER (t IS NULL) AS n_null_training,
+        avg(difference) AS mean_abs_diff, max(difference) AS max_abs_diff
+    FROM compared GROUP BY nome"""
