@@ -29,6 +29,7 @@ THRESHOLD = 0.7
 MAX_WORD_CHARS = 24
 TOP_MARGINS = 3
 STEM_CHARS = 5
+FRAGMENT_CHARS = 3
 NEARLY_AS_LIKELY = 0.8
 PUNCTUATION = string.punctuation.encode()
 PUNCTUATION_AS_SPACE = bytes.maketrans(PUNCTUATION, b" " * len(PUNCTUATION))
@@ -148,15 +149,17 @@ def _train(sentences: _Sentences, toxic: np.ndarray, training: Training) -> tupl
     n_toxic = _toxic_sentences(sentences, toxic, suspicion, training.toxic_sentences_per_text)
     positives, negatives = _top(n_toxic, np.flatnonzero(n_toxic), training.examples_per_round), np.empty(0, np.int64)
     insults = Counter({words[code]: n_toxic[code] for code in positives})
-    insults += _disguises(insults.most_common(training.disguised_words))
+    commonest = insults.most_common(training.disguised_words)
+    insults, fragments = insults + _disguises(commonest), _fragments(commonest)
     for _ in range(training.rounds):
         n_clean = np.bincount(sentences.witnesses(suspicion)[~toxic[sentences.owners]], minlength=len(words))
         negatives = np.union1d(negatives, _top(suspicion, np.flatnonzero(n_clean), training.examples_per_round))
         landmarks = [*positives[: training.landmarks // 2], *_top(suspicion, negatives, training.landmarks)]
+        harmless = fragments + Counter({words[code]: max(1, n_clean[code]) for code in negatives})
         machine = StringSvm.fit(
-            [*insults, *(words[code] for code in negatives)],
-            np.repeat([1.0, -1.0], [len(insults), len(negatives)]),
-            training.cost * np.array([*insults.values(), *np.maximum(1, n_clean[negatives])]),
+            [*insults, *harmless],
+            np.repeat([1.0, -1.0], [len(insults), len(harmless)]),
+            training.cost * np.array([*insults.values(), *harmless.values()]),
             [words[code] for code in landmarks[: training.landmarks]],
         )
         suspicion = machine.margins(words)
@@ -170,6 +173,15 @@ def _disguises(insults: Sequence[tuple[str, int]]) -> Counter:
     )
 
 
+def _fragments(insults: Sequence[tuple[str, int]]) -> Counter:
+    """The ends of the longer words. They count as clean, lest every word with such an end be suspect."""
+    found = Counter()
+    for word, weight in insults:
+        if len(word) > FRAGMENT_CHARS + 1:
+            found.update({f"{word[:FRAGMENT_CHARS]}*": weight / 2, f"*{word[-FRAGMENT_CHARS:]}": weight / 2})
+    return found
+
+
 def _toxic_sentences(sentences: _Sentences, toxic: np.ndarray, evidence: np.ndarray, per_text: int) -> np.ndarray:
     """For each word, how many toxic sentences it stands for: each toxic text's likeliest, and any nearly as likely."""
     witnesses, picked = sentences.witnesses(evidence), []
