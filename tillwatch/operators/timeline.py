@@ -48,7 +48,10 @@ class Timeline:
         return self.assign(self._last_before(values, [CUSTOMER]))
 
     def totals(self, aggregates: Aggregates, by: Sequence[str] = ()) -> "Timeline":
-        """Give wanted rows aggregates over all rows with their customer and ``by`` values; null equals null."""
+        """Give wanted rows aggregates over all rows with their customer and ``by`` values; null equals null.
+
+        The columns that any totals read must be assigned before the first of them is taken.
+        """
         group = Window.partitionBy(CUSTOMER, *by)
         return self.assign(aggregates(lambda aggregate: aggregate.over(group)))
 
@@ -77,10 +80,19 @@ class Timeline:
 
 @dataclass(frozen=True)
 class SlicedTimeline(Timeline):
-    """Customers cut into time slices. ``stored`` holds their rows as they were before any column was added."""
+    """Customers cut into time slices. ``stored`` holds their rows as they were before any column was added.
+
+    All totals and medians are taken of the rows as they were before the first total, which ``untotalled`` keeps, so
+    none of them repeats the joins of another.
+    """
 
     stored: DataFrame
     cuts: CutPoints
+    untotalled: DataFrame | None = None
+
+    @property
+    def _source(self) -> DataFrame:
+        return self.rows if self.untotalled is None else self.untotalled
 
     def previous(self, values: Columns) -> Timeline:
         if not values:
@@ -103,14 +115,15 @@ class SlicedTimeline(Timeline):
             return self
         # Each total is repeated for the slices that need it, which keeps the join back to the rows balanced.
         group = F.struct(CUSTOMER, *by).alias("_group")
-        totals = self.rows.groupBy(CUSTOMER, *by).agg(*named(columns)).select(group, *columns)
-        needed = self.rows.where(F.col(WANTED)).select(CUSTOMER, *by, SLICE).distinct().select(group, SLICE)
+        totals = self._source.groupBy(CUSTOMER, *by).agg(*named(columns)).select(group, *columns)
+        needed = self._source.where(F.col(WANTED)).select(CUSTOMER, *by, SLICE).distinct().select(group, SLICE)
         per_slice = materialize(needed.join(totals, "_group"))
         joined = self.rows.select("*", group).join(per_slice, ["_group", SLICE], "left")
-        return replace(self, rows=joined.drop("_group"))
+        return replace(self, rows=joined.drop("_group"), untotalled=self._source)
 
     def overall(self, aggregates: Aggregates, medians: Columns) -> Timeline:
-        return replace(self, rows=self._with_medians(self.totals(aggregates).rows, medians))
+        rows = self._with_medians(self.totals(aggregates).rows, medians)
+        return replace(self, rows=rows, untotalled=self._source)
 
     def summary(self, aggregates: Columns, medians: Columns) -> DataFrame:
         return self._with_medians(self.rows.groupBy(CUSTOMER).agg(*named(aggregates)), medians)
@@ -123,7 +136,7 @@ class SlicedTimeline(Timeline):
 
     def _with_medians(self, target: DataFrame, values: Columns) -> DataFrame:
         for name, value in values.items():
-            found = exact_quantiles(self.rows, value, [0.5], by=[CUSTOMER])
+            found = exact_quantiles(self._source, value, [0.5], by=[CUSTOMER])
             medians = [(customer, float(median)) for (customer,), (median,) in found.items()]
             # At most one row per hot key, of which there is a fixed maximum.
             table = F.broadcast(small_table(target.sparkSession, medians, {CUSTOMER: "bigint", name: "double"}))
