@@ -6,7 +6,7 @@ from itertools import pairwise, product
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
@@ -14,13 +14,13 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents
 from tillwatch.llm import jobs
 from tillwatch.llm.automaton import TokenAutomaton
 from tillwatch.llm.batches import Memo, balanced_slices
-from tillwatch.llm.bpe import BytePairCodec
+from tillwatch.llm.bpe import COMMON_LETTERS, BytePairCodec
 from tillwatch.llm.pieces import cut_at_safe_boundaries, load_tokenizer, tokenizer_path
 from tillwatch.llm.token_counts import count_tokens
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 FRAGMENTS = st.sampled_from([" ", "  ", "\n", "\r", " ", "　", ".", ",", "'s", "a", "Σ", "́", "<|endoftext|>"])
-AWKWARD_TEXT = st.lists(FRAGMENTS | st.text(max_size=3), max_size=20).map("".join)
+AWKWARD_TEXT = st.lists(FRAGMENTS | st.text(max_size=3) | st.text(COMMON_LETTERS), max_size=20).map("".join)
 
 
 @pytest.fixture(scope="module", params=FILES)
@@ -51,8 +51,10 @@ def test_the_automaton_equals_merging_for_any_merge_list(choices):
             merges.append((left, right, len(spellings)))
             spellings.append(spellings[left] + spellings[right])
     automaton = TokenAutomaton.compile({0: "a", 1: "b"}, merges)
-    for word in (word for length in range(8) for word in product("ab", repeat=length)):
-        assert automaton.encode("".join(word)) == merged_one_by_one(list(map("ab".index, word)), merges)
+    words = ["".join(word) for length in range(1, 8) for word in product("ab", repeat=length)]
+    labels, edges = automaton.encode(words)
+    for word, (start, end) in zip(words, pairwise(edges), strict=True):
+        assert labels[start:end].tolist() == merged_one_by_one(list(map("ab".index, word)), merges)
 
 
 def test_a_merge_of_a_token_not_yet_made_is_refused():
@@ -61,6 +63,7 @@ def test_a_merge_of_a_token_not_yet_made_is_refused():
 
 
 @settings(deadline=None, max_examples=300)
+@example(texts=["word\n\n", ".", "word\u00a0 <|endoftext|>"])
 @given(texts=st.lists(AWKWARD_TEXT, min_size=1, max_size=4))
 def test_pieces_encode_like_the_whole_text(tokenizer, texts):
     _, library, own = tokenizer

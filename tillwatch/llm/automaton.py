@@ -13,21 +13,61 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
-START = 0
+from tillwatch.llm.batches import offsets_of
+
+START, ROOT, NONE = 0, -1, -1
+CODE_POINTS = 0x110000
 Merge = tuple[int, int, int]
 
 
+@dataclass(frozen=True)
+class Spellings:
+    """A trie of the tokens. A node is a place in ``branches``, which holds ``parent * CODE_POINTS + character``."""
+
+    branches: pd.Index
+    token_of_node: np.ndarray
+    lengths: np.ndarray
+    longest_prefix: np.ndarray
+
+    @classmethod
+    def of(cls, spellings: Mapping[int, str]) -> "Spellings":
+        nodes, tokens = {}, {}
+        lengths, longest_prefix = np.full((2, max(spellings) + 1), NONE, np.int32)
+        for token in sorted(spellings, key=spellings.get):
+            node, prefix = ROOT, NONE
+            for character in spellings[token]:
+                prefix = tokens.get(node, prefix)
+                node = nodes.setdefault(node * CODE_POINTS + ord(character), len(nodes))
+            tokens[node], lengths[token], longest_prefix[token] = token, len(spellings[token]), prefix
+        return cls(pd.Index(list(nodes)), _table(tokens), lengths, longest_prefix)
+
+    def longest(self, characters: np.ndarray, word_ends: np.ndarray) -> np.ndarray:
+        """The longest token that begins at each character and stays inside its word."""
+        found, starts, nodes = np.full(len(characters), NONE, np.int32), np.arange(len(characters)), ROOT
+        at = starts
+        while len(at):
+            nodes = self.branches.get_indexer(nodes * CODE_POINTS + characters[at])
+            tokens = np.where(nodes == NONE, NONE, self.token_of_node[nodes])
+            found[starts[tokens != NONE]] = tokens[tokens != NONE]
+            going = np.flatnonzero((nodes != NONE) & (at + 1 < word_ends[at]))
+            starts, at, nodes = starts[going], at[going] + 1, nodes[going]
+        return found
+
+
 @dataclass(frozen=True)
 class TokenAutomaton:
-    """``gaps[state]`` holds the edges of the ranges of columns in which the state has no arc.
+    """The table's cell for a state and a token is the state's row plus the token's column.
 
-    ``arcs`` maps a token's spelling to (token, length, column, target state, arc of its longest prefix), and any other
-    beginning of a spelling to the arc of its longest prefix that is a token.
+    ``target_rows`` holds the row of the state that each token leads to, and ``gaps`` the sorted edges of the ranges of
+    cells that have no arc.
     """
 
-    arcs: dict[str, tuple]
-    gaps: dict[int, array]
+    spellings: Spellings
+    columns: np.ndarray
+    target_rows: np.ndarray
+    gaps: np.ndarray
 
     @classmethod
     def compile(cls, symbols: Mapping[int, str], merges: Sequence[Merge]) -> "TokenAutomaton":
@@ -39,7 +79,7 @@ class TokenAutomaton:
             spellings[merged] = spellings[left] + spellings[right]
         columns, ends = _columns(symbols, merges)
         targets = dict.fromkeys(symbols, START)
-        gaps, users = {START: array(np.min_scalar_type(len(spellings)).char)}, {START: len(symbols) + 1}
+        gaps, users = {START: array("I")}, {START: len(symbols) + 1}
         for fresh, (left, right, merged) in enumerate(merges, START + 1):
             missing = columns[right], ends[right]
             ends[left] = columns[merged]
@@ -51,35 +91,42 @@ class TokenAutomaton:
             users[middle] -= 1
             if not users[middle]:
                 del gaps[middle]
-        arcs = {"": None}
-        for token in sorted(targets, key=spellings.get):
-            spelling = spellings[token]
-            for length in range(1, len(spelling)):
-                arcs.setdefault(spelling[:length], arcs[spelling[: length - 1]])
-            arcs[spelling] = token, len(spelling), columns[token], targets[token], arcs[spelling[:-1]]
-        return cls(arcs, gaps)
-
-    def encode(self, word: str) -> list[int]:
-        """The labels of the only path that spells ``word``.
-
-        Arcs are tried longest first, and taken back if they lead nowhere. Only one path spells each beginning of the
-        word, so no position is reached twice and the time is linear in the word's length.
+        width = len(columns) + 1
+        edges = np.concatenate([state * width + np.array(gaps[state], np.int64) for state in sorted(gaps)])
+        labels = Spellings.of({token: spellings[token] for token in targets})
+        return cls(labels, _table(columns), _table(targets) * width, edges)
+
+    def encode(self, words: Sequence[str], word_end_shift: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """The labels of the only path that spells each non-empty word, all in a row, and where each word's begin.
+
+        A word's last character is first moved up by ``word_end_shift``. All words then take their steps together: an
+        arc is tried, longest first, and taken back if it leads nowhere. Only one path spells each beginning of a word,
+        so no position is reached twice and the time is linear in the word's length.
         """
-        arcs, gaps, size = self.arcs, self.gaps, len(word)
-        path, at, state = [], 0, START
-        while at < size:
-            arc, end = arcs[word[at]], at + 2
-            while end <= size and (longer := arcs.get(word[at:end])):
-                arc, end = longer, end + 1
-            while True:
-                while arc is None:
-                    _, at, state, arc = path.pop()
-                token, length, column, target, arc = arc
-                if not bisect_right(gaps[state], column) % 2:
-                    break
-            path.append((token, at, state, arc))
-            at, state = at + length, target
-        return [step[0] for step in path]
+        edges = offsets_of(np.fromiter(map(len, words), np.int64, len(words)))
+        at, ends = edges[:-1], edges[1:]
+        characters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.int64)
+        characters[ends - 1] += word_end_shift
+        labels = self.spellings.longest(characters, np.repeat(ends, ends - at))
+        rows, came_from = np.full((2, len(labels)), NONE)
+        rows[at] = START
+        while len(at):
+            tokens = labels[at]
+            stuck, ahead = tokens == NONE, at + self.spellings.lengths[tokens]
+            refused = stuck | (self.gaps.searchsorted(rows[at] + self.columns[tokens], "right") & 1 == 1)
+            moves = np.flatnonzero(~refused & (ahead < ends))
+            rows[ahead[moves]], came_from[ahead[moves]] = self.target_rows[tokens[moves]], at[moves]
+            again = np.where(stuck, came_from[at], at)[refused]
+            labels[again] = self.spellings.longest_prefix[labels[again]]
+            at, ends = np.concatenate([ahead[moves], again]), np.concatenate([ends[moves], ends[refused]])
+        on_path = np.flatnonzero((rows != NONE) & (labels != NONE))
+        return labels[on_path], on_path.searchsorted(edges)
+
+
+def _table(values: Mapping[int, int]) -> np.ndarray:
+    table = np.full(max(values) + 1, NONE)
+    table[list(values)] = list(values.values())
+    return table
 
 
 def _columns(symbols: Mapping[int, str], merges: Sequence[Merge]) -> tuple[dict[int, int], dict[int, int]]:

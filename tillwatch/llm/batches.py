@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tillwatch.llm.rows import unused_name
 
 SLICE_BYTES = 2 << 20
-MEMO_BYTES = 96 << 20
+MEMO_BYTES = 128 << 20
 # What a dictionary entry, its key and a small value take besides the key's characters.
 MEMO_ENTRY_BYTES = 150
 

@@ -6,7 +6,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import partial
-from itertools import count
+from itertools import batched, chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +20,14 @@ from tillwatch.llm.batches import Memo, add_computed, offsets_of, text_or_empty
 from tillwatch.llm.pieces import cut_at_safe_boundaries, load_tokenizer
 
 ID_BYTES = 4
+PIECES_AT_ONCE = 4096
 # The last symbol of a word is spelt this many code points higher, if the vocabulary marks word ends.
 WORD_END_SHIFT = 0x1000
+# To the automaton, each special token is a word of one symbol of its own, from this code point on.
+FIRST_SPECIAL = 0x10000
+# Latin, Greek and Cyrillic, whose letters do not combine with each other under Unicode normalization.
+COMMON_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+NOTHING = "(?!)"
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -47,8 +53,9 @@ class BytePairCodec:
         symbols = {vocabulary[symbol]: symbol for symbol in alphabet}
         symbols |= {vocabulary[symbol + suffix]: chr(ord(symbol) + shift) for symbol in alphabet}
         merges = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in spec["model"]["merges"]]
-        specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        self._encoder = _Encoder(TokenAutomaton.compile(symbols, merges), library, specials, shift)
+        specials = {token["content"]: chr(code) for code, token in enumerate(spec["added_tokens"], FIRST_SPECIAL)}
+        symbols |= {library.token_to_id(content): chr(ord(symbol) + shift) for content, symbol in specials.items()}
+        self._encoder = _Encoder(TokenAutomaton.compile(symbols, merges), _Splitter(library, specials), shift)
 
         labels = [library.id_to_token(token) or "" for token in range(max(library.get_vocab().values()) + 1)]
         as_bytes = spec["decoder"] is not None
@@ -89,11 +96,40 @@ def _require_supported(spec: dict, name: str) -> None:
         raise ValueError(f"{name} is not a byte-level BPE tokenizer with plain merges and special tokens")
 
 
+class _Splitter:
+    """Turns text into normalized words in the byte alphabet.
+
+    The library is slow on short texts, and nearly every piece is one run of letters. So it is asked once how it spells
+    each common letter, and such pieces are spelt from that table, provided that a probe of all letters comes out alike.
+    """
+
+    def __init__(self, library: Tokenizer, specials: dict[str, str]):
+        self.specials = specials
+        self.special = re.compile(f"({'|'.join(map(re.escape, sorted(specials, key=len, reverse=True))) or NOTHING})")
+        self.normalizer, self.pre_tokenizer = library.normalizer or normalizers.Sequence([]), library.pre_tokenizer
+        gaps = [gap for gap in " \n" if len(self._by_library(f"{gap}a")) == 1]
+        letters = "".join(letter for letter in COMMON_LETTERS if len(self._by_library(f"a{letter}a")) == 1)
+        self.spellings = {ord(first): self._by_library(f"{first}a")[0][:-1] for first in [*gaps, *letters]}
+        probes = [f"{gap}{letters}{letters[::-1]}Σ" for gap in ["", *gaps]]
+        alike = letters and all(self._by_library(probe) == [probe.translate(self.spellings)] for probe in probes)
+        is_safe = alike and not any(content.strip().isalpha() or content in gaps for content in specials)
+        self.one_word = re.compile(f"(?:{'|'.join(gaps)})?[{letters}]+" if is_safe else NOTHING)
+
+    def __call__(self, text: str) -> list[str]:
+        if self.one_word.fullmatch(text):
+            return [text.translate(self.spellings)]
+        words = []
+        for part in self.special.split(text):
+            words += [self.specials[part]] if part in self.specials else self._by_library(part)
+        return words
+
+    def _by_library(self, text: str) -> list[str]:
+        return [word for word, _ in self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(text))]
+
+
 class _Encoder:
-    def __init__(self, automaton: TokenAutomaton, library: Tokenizer, specials: dict[str, int], word_end_shift: int):
-        self.automaton, self.specials, self.word_end_shift = automaton, specials, word_end_shift
-        self.normalizer, self.splitter = library.normalizer or normalizers.Sequence([]), library.pre_tokenizer
-        self.special = re.compile(f"({'|'.join(map(re.escape, sorted(specials, key=len, reverse=True))) or '(?!)'})")
+    def __init__(self, automaton: TokenAutomaton, split: _Splitter, word_end_shift: int):
+        self.automaton, self.split, self.word_end_shift = automaton, split, word_end_shift
         self.piece_ids = Memo(self._encode_pieces)
 
     def __call__(self, texts: pa.Array) -> dict:
@@ -104,15 +140,10 @@ class _Encoder:
         return {"token_ids": pa.ListArray.from_arrays(in_order.offsets.take(pieces.offsets), in_order.values)}
 
     def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
-        for piece in pieces:
-            ids = array("i")
-            for part in self.special.split(piece):
-                ids.extend([self.specials[part]] if part in self.specials else self._encode_plain(part))
-            yield ids.tobytes()
-
-    def _encode_plain(self, text: str) -> Iterator[int]:
-        for word, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(text)):
-            yield from self.automaton.encode(word[:-1] + chr(ord(word[-1]) + self.word_end_shift))
+        for some in batched(map(self.split, pieces), PIECES_AT_ONCE):
+            ids, edges = self.automaton.encode(list(chain.from_iterable(some)), self.word_end_shift)
+            packed, edges = ids.tobytes(), ID_BYTES * edges[offsets_of(list(map(len, some)))]
+            yield from (packed[start:end] for start, end in pairwise(edges.tolist()))
 
 
 def _emit_labels(labels: pa.Array, separator: bytes, paths: pa.Array) -> dict:

@@ -8,11 +8,12 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-# Bytes that are not white space and cannot begin the UTF-8 sequence of a Unicode space.
-BEGINS_WORD = np.array([byte > ord(" ") and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
-IS_GAP = np.array([byte in b" \n" for byte in range(256)])
-IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
-IS_STOP = np.array([byte in b".," for byte in range(256)])
+# Translation tables that turn bytes into 0 or 1.
+IS_VISIBLE = bytes(byte > ord(" ") for byte in range(256))
+MAY_BEGIN_WIDE_SPACE = bytes(byte in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256))
+IS_GAP = bytes(byte in b" \n" for byte in range(256))
+IS_LETTER = bytes(bytes([byte]).isalpha() for byte in range(256))
+IS_STOP = bytes(byte in b".," for byte in range(256))
 # A tokenizer that treats this text and its pieces differently cannot be given pieces.
 PROBE = "It's one of the  few, e.g. in New York.\n 12 000 €\u00a0 été (да нет)\nwww.example.com - a b"
 
@@ -26,7 +27,7 @@ class Pieces(NamedTuple):
 
 
 def cut_at_safe_boundaries(texts: pa.Array) -> Pieces:
-    """Cut non-null texts before the space or line break ahead of a word, and between a letter and a comma or stop.
+    """Cut non-null texts between a word and a space or line break, and between a letter and a comma or stop.
 
     Word-splitting tokenizers begin a new word there, and Unicode normalization does not reach across. A text without
     such a place stays whole.
@@ -34,14 +35,19 @@ def cut_at_safe_boundaries(texts: pa.Array) -> Pieces:
     texts = texts.cast(pa.large_string())
     _, edges, data = texts.buffers()
     edges = np.frombuffer(edges, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    raw = np.frombuffer(data, np.uint8)[edges[0] : edges[-1]]
-    is_cut = np.zeros(len(raw) + 1, bool)
-    is_cut[:-2] = IS_GAP.take(raw[:-1]) & BEGINS_WORD.take(raw[1:])
-    is_cut[1:-1] |= IS_LETTER.take(raw[:-1]) & IS_STOP.take(raw[1:])
+    raw = data[edges[0] : edges[-1]].to_pybytes()
+
+    def marked(table: bytes) -> np.ndarray:
+        return np.frombuffer(raw.translate(table), bool)
+
+    is_cut, wide_space = np.zeros(len(raw) + 1, bool), marked(MAY_BEGIN_WIDE_SPACE)
+    is_cut[3:-1] = ~wide_space[:-3] & ~wide_space[1:-2] & marked(IS_VISIBLE)[2:-1] & marked(IS_GAP)[3:]
+    is_cut[1:-1] |= marked(IS_LETTER)[:-1] & marked(IS_STOP)[1:]
     is_cut[edges - edges[0]] = True
     cuts = np.flatnonzero(is_cut) + edges[0]
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data).dictionary_encode()
-    return Pieces(pieces.dictionary.to_pylist(), pieces.indices.to_numpy(), np.searchsorted(cuts, edges))
+    distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+    return Pieces(distinct, pieces.indices.to_numpy(), np.searchsorted(cuts, edges))
 
 
 def load_tokenizer(path: str) -> Tokenizer:
