@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, with_clashing_columns
-from tillwatch.llm.bpe import with_digests
 from tillwatch.llm.decontamination import flag_contaminated
 from tillwatch.llm.html_text import extract_main_text
 from tillwatch.llm.jobs import TOKENIZER
@@ -44,7 +43,7 @@ OPERATORS = {
     "quality": (quality, {"kept": False, "n_words": 0}),
     "leaks": (leaks, {"containment": 0, "item_id": None}),
     "languages": (languages, {"lang_pred": "und", "score": 0}),
-    "bpe": (lambda docs, codec: with_digests(codec.decode(codec.encode(docs))), {"token_ids": [], "n_tokens": 0}),
+    "bpe": (lambda docs, codec: codec.decode(codec.round_trip(docs)), {"token_ids": [], "n_tokens": 0}),
     "shards": (lambda docs, codec: assign_shards(docs, 1), {"shard": 0, "slot": pytest.approx(10, abs=10)}),
     "passages": (lambda docs, codec: remove_repeated_passages(docs), {"text": None, "removed_spans": []}),
     "pages": (lambda docs, codec: extract_main_text(docs.withColumn("html", F.col("text"))), {"text": ""}),

@@ -3,7 +3,6 @@
 import hashlib
 import json
 import re
-from array import array
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched, chain, count, pairwise
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers
 
 from tillwatch.llm.automaton import TokenAutomaton
-from tillwatch.llm.batches import Memo, add_computed, offsets_of, text_or_empty
+from tillwatch.llm.batches import Compute, Memo, add_computed, offsets_of, text_or_empty
 from tillwatch.llm.pieces import cut_at_safe_boundaries, load_tokenizer
 
 ID_BYTES = 4
@@ -40,7 +39,7 @@ class BytePairCodec:
     """A byte-level BPE vocabulary from a ``tokenizers`` JSON file, compiled once and sent along with the tasks.
 
     The library only normalizes texts and splits them into words, as the file prescribes. Tokens come from the
-    automaton. Both methods handle each row alone, so other columns, repeated rows and an empty table need no care, and
+    automaton. All methods handle each row alone, so other columns, repeated rows and an empty table need no care, and
     nothing is shuffled.
     """
 
@@ -77,13 +76,14 @@ class BytePairCodec:
         ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array())
         return add_computed(encoded, ids, self._decoder, "decoded_text string")
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """``encode``, and add ``n_tokens`` and two digests by which to audit the result without keeping its decoding.
 
-def with_digests(decoded: DataFrame) -> DataFrame:
-    """Add ``n_tokens`` and the SHA-256 of the ids (32 bits each, little-endian) and of the decoded text, for audits."""
-    hashed = add_computed(decoded, F.col("token_ids"), _id_digests, "ids_sha256 string")
-    return hashed.withColumns(
-        {"n_tokens": F.size("token_ids").cast("bigint"), "decoded_sha256": F.sha2("decoded_text", 256)}
-    )
+        ``ids_sha256`` covers the ids as little-endian 32-bit integers, and ``decoded_sha256`` what ``decode`` makes of
+        them, in UTF-8. It is all one step, so a task needs one Python worker and the decoded text never leaves it.
+        """
+        schema = "token_ids array<int>, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+        return add_computed(docs, text_or_empty(), partial(_round_trip, self._encoder, self._decoder), schema)
 
 
 def _require_supported(spec: dict, name: str) -> None:
@@ -155,5 +155,11 @@ def _emit_labels(labels: pa.Array, separator: bytes, paths: pa.Array) -> dict:
     return {"decoded_text": [text.decode(errors="replace") for text in joined.to_pylist()]}
 
 
-def _id_digests(paths: pa.Array) -> dict:
-    return {"ids_sha256": [hashlib.sha256(path.values.to_numpy().astype("<u4")).hexdigest() for path in paths]}
+def _round_trip(encode: Compute, decode: Compute, texts: pa.Array) -> dict:
+    paths = encode(texts)["token_ids"]
+    return {
+        "token_ids": paths,
+        "n_tokens": paths.value_lengths(),
+        "ids_sha256": [hashlib.sha256(path.values.to_numpy().astype("<u4")).hexdigest() for path in paths],
+        "decoded_sha256": [hashlib.sha256(text.encode()).hexdigest() for text in decode(paths)["decoded_text"]],
+    }

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm import toxicity
-from tillwatch.llm.bpe import BytePairCodec, with_digests
+from tillwatch.llm.bpe import BytePairCodec
 from tillwatch.llm.decontamination import flag_contaminated
 from tillwatch.llm.html_text import extract_main_text
 from tillwatch.llm.language import LanguageIdentifier
@@ -60,8 +60,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document, and return its length in tokens and digests of both results."""
     codec = BytePairCodec(tokenizer_path(TOKENIZER, tokenizer_dir))
-    decoded = codec.decode(codec.encode(read(spark, folder, "documents")))
-    return with_digests(decoded).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    encoded = codec.round_trip(read(spark, folder, "documents"))
+    return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
