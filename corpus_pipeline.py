@@ -7,7 +7,7 @@ empty tables are all accepted; each stage says what becomes of them.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.llm.bpe import BytePairCodec, with_digests
+from tillwatch.llm.bpe import BytePairCodec
 from tillwatch.llm.decontamination import drop_contaminated
 from tillwatch.llm.jobs import TOKENIZER, read
 from tillwatch.llm.pieces import tokenizer_path
@@ -42,8 +42,7 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids`` to every row (none for a null text), their number, and digests of them and their decoding."""
-    codec = BytePairCodec(tokenizer_path(TOKENIZER))
-    return with_digests(codec.decode(codec.encode(docs))).drop("decoded_text")
+    return BytePairCodec(tokenizer_path(TOKENIZER)).round_trip(docs)
 
 
 STAGES = [
