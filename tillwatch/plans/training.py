@@ -5,6 +5,7 @@ Models are fitted on the labelled rows of the train period; no test label affect
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ from tillwatch.models.settings import (
 )
 from tillwatch.models.tuning import N_TRIALS, Search, SearchSpace, propose
 from tillwatch.models.validation import CrossValidation
+from tillwatch.session import concurrently
 from tillwatch.sources.sinks import store_json, store_parquet
 from tillwatch.sources.tables import Tables
 from tillwatch.workspace import materialize, new_folder
@@ -206,15 +208,20 @@ def model_selection_study(
 def final_training_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Models = TUNED_MODELS
 ) -> DataFrame:
-    """Go from raw transactions to a saved model: cross-validate the tuned models and refit the best by F1."""
+    """Go from raw transactions to a saved model: cross-validate the tuned models and keep the best by F1.
+
+    The saved model is fitted on all train rows. A fit is a long chain of small jobs, so each candidate's runs beside
+    its folds instead of waiting for their verdict.
+    """
     tables = _selected_tables(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "training")
     train = store_parquet(tables.train, f"{output_dir}/train.parquet")
-    per_fold = _validate(train, tables.inputs, models, PRODUCTION_THRESHOLD, output_dir)
+    validate = partial(_validate, train, tables.inputs, models, PRODUCTION_THRESHOLD, output_dir)
+    per_fold, refitted = concurrently(spark, [validate, partial(fit_models, train, tables.inputs, models)])
     summary = materialize(metrics.across_folds(per_fold, ["model", "threshold"]).drop("n_folds"))
 
     winner = metrics.best_by_f1(summary).model
-    TrainingSet(train, tables.inputs).fit(models[winner]).save(f"{output_dir}/model")
+    refitted[winner].save(f"{output_dir}/model")
     return store_json(summary.withColumn("chosen", F.col("model") == winner), f"{output_dir}/summary.json")
 
 
