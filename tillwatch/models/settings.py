@@ -96,7 +96,7 @@ BASELINE_MODELS: dict[str, Settings] = {
     "boosted": Boosting(n_trees=100, max_depth=6, learning_rate=0.1, fraud_weight=4),
 }
 
-# The least gain of a split that did best in cross-validation on the train period.
+# The least gain of a split that had the best F1 in cross-validation on the train period.
 MIN_GAIN = 10.0
 
 # Hand-set models, on engineered features.
