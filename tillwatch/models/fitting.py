@@ -24,7 +24,7 @@ from tillwatch.workspace import shared_root
 MISSING = -1e12
 INPUT_PREFIX = "input_"
 # Partitions grow from the least to the most rows while there are MODEST_PARTITIONS of them.
-MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 25_000, 500_000
+MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 50_000, 500_000
 MODEST_PARTITIONS = 64
 
 
