@@ -20,6 +20,7 @@ from tillwatch.llm.token_counts import count_tokens
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 FRAGMENTS = st.sampled_from([" ", "  ", "\n", "\r", " ", "　", ".", ",", "'s", "a", "Σ", "́", "<|endoftext|>"])
+FRAGMENTS |= st.sampled_from("\t\x85\u1680\u180e\u2000\u2028、，。がヺ語\u3099”")
 AWKWARD_TEXT = st.lists(FRAGMENTS | st.text(max_size=3) | st.text(COMMON_LETTERS), max_size=20).map("".join)
 
 
@@ -76,6 +77,14 @@ def test_pieces_encode_like_the_whole_text(tokenizer, texts):
     assert own._encoder(sliced)["token_ids"].to_pylist() == [ids_of(library, text) for text in texts]
 
 
+@pytest.mark.parametrize("phrase", ["これは本です。", "今天下雨，", "「はい」\n", "“so” ", "12\t", "word\r\n"])
+def test_long_texts_without_plain_words_and_spaces_are_cut_too(tokenizer, phrase):
+    _, library, own = tokenizer
+    texts = pa.array([phrase * 500])
+    assert max(map(len, cut_at_safe_boundaries(texts).distinct)) == len(phrase)
+    assert own._encoder(texts)["token_ids"].to_pylist() == [ids_of(library, phrase * 500)]
+
+
 def test_odd_texts_encode_decode_and_count_as_in_the_library(spark, tokenizer):
     path, library, own = tokenizer
     found = count_tokens(own.decode(own.encode(documents(spark, ODD_TEXTS).coalesce(2))), path)
