@@ -64,6 +64,17 @@ def test_passages_stay_only_where_they_first_occur(spark, as_if_huge, partitions
         assert text.startswith(prose(key, 40)) and text.endswith(prose(-key - 0.5, 40))
 
 
+def test_a_very_long_text_loses_thousands_of_repeats_and_nothing_else(spark):
+    passage, marked = prose("notice", 50), ["\ufeffka", "\ufeff😀", "\ufeffé"]
+    texts = {
+        0: " ".join(f"{prose(n, 12)} {passage}" for n in range(3_000)),
+        1: " ".join(f"{prose(n, 12, marked)} {prose('marked', 50, marked)}" for n in range(3)),
+    }
+    found = by_id(remove_repeated_passages(documents(spark, list(texts.items()))), "text", "removed_spans")
+    assert {key: text for key, (text, _) in found.items()} == one_by_one(texts)
+    assert len(found[0][1]) > 2_900 and found[1][1]
+
+
 def test_the_job_equals_a_sequential_pass(spark, small_dir):
     texts = by_id(jobs.read(spark, small_dir, "documents"), "text")
     found = by_id(jobs.unrepeated_texts(spark, small_dir), "text", "n_removed_chars")

@@ -28,6 +28,9 @@ GEAR_BITS = 16
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([byte])) >> GEAR_BITS for byte in range(256)], np.uint16)
 IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
 CHUNKS = "doc_id bigint, text_hash bigint, digest bigint, size int, start int, end int, known_repeat boolean"
+UTF32_BYTES = 4
+# A decoder swallows one byte order mark, so each slice is given one and keeps any of its own.
+UTF32_MARK = "\ufeff".encode("utf-32-be")
 
 
 def gear_hashes(data: bytes) -> np.ndarray:
@@ -131,10 +134,19 @@ def trim_repeated_passages(
 
 
 def _text_without(spans: Column) -> Column:
-    text = F.col("text").cast("string")
-    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(text))
-    rest = F.array_join(F.zip_with(starts, ends, lambda start, end: text.substr(start + 1, end - start)), "")
-    return F.when(spans.isNull(), text).otherwise(rest)
+    """The text is sliced in UTF-32, because in UTF-8 every slice would have to read all that comes before it."""
+
+    def rest(wide: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            part = wide.substr(UTF32_BYTES * start + 1, UTF32_BYTES * (end - start))
+            return F.decode(F.concat(F.lit(UTF32_MARK), part), "UTF-32")
+
+        length = (F.length(wide) / UTF32_BYTES).cast("int")
+        starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], length)
+        return F.array_join(F.zip_with(starts, ends, between), "")
+
+    encoded_once = F.array(F.encode(text_or_empty(), "UTF-32"))
+    return F.when(spans.isNull(), F.col("text").cast("string")).otherwise(F.transform(encoded_once, rest)[0])
 
 
 def _merged(chunks: Column) -> Column:
