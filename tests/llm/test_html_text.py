@@ -12,6 +12,8 @@ from tillwatch.llm.html_text import BlockRules
 
 LONG = "The river rose in the night, and by the morning it was at the door of the mill. " * 3 + "End."
 FAIR = "Water from the hills filled the lower fields within the hour, farmers said yesterday."
+RUSSIAN = "Ночью река поднялась, и к утру вода стояла у дверей мельницы. " * 4 + "Конец."
+LEGAL = "© The Mill Times and the authors of the articles, in print as well as on the web."
 KEYWORDS = "cheap flights hotels insurance loans deals offers coupons vouchers discounts bargains sales"
 LINKS = '<div><a href="/1">Home</a> | <a href="/2">Archive</a></div>'
 SCRAPS = "< > </ <! <![ <? <!-- <p <a <article> <nav> = ' & &# ; [".split()
@@ -26,6 +28,10 @@ main_text = BlockRules().main_text
         ([LINKS, "<h2>Flood</h2>", "By Ann", LONG, "<h2>More</h2>", LINKS], ["Flood", "By Ann", LONG]),
         ([FAIR, LINKS, LONG, "Short.", FAIR, KEYWORDS, FAIR], [LONG, "Short.", FAIR]),
         ([LINKS, FAIR, LINKS], [FAIR]),
+        ([LINKS, "<h1>Паводок</h1>", RUSSIAN, "Да.", RUSSIAN, LINKS, "Вход"], ["Паводок", RUSSIAN, "Да.", RUSSIAN]),
+        ([LONG, f"{KEYWORDS} " * 3], [LONG]),
+        ([LONG, FAIR, LEGAL], [LONG, FAIR]),
+        ([f"{LONG} ©"], [f"{LONG} ©"]),
         ([f'<a href="/">{LONG}</a>', KEYWORDS, "Short."], []),
     ],
 )
@@ -63,6 +69,7 @@ def test_furniture_goes_inside_and_outside_an_article(furniture):
         ("<article>" + "<div>" * 20_000 + "deep &#" + "9" * 5_000 + "; &#0000000065;", "deep � A"),
         ("<article>1 < 2 &amp" + ' <a href="x' * 20_000, "1 < 2 &"),
         ("<article>Cut off<!-- <p>here", "Cut off"),
+        (f"<article><p>{LEGAL}", LEGAL),
         ("", ""),
     ],
     ids=lambda value: value[:20],

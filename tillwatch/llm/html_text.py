@@ -3,13 +3,14 @@
 The first pass judges each block alone by its link density, length and stop-word density. The second gives every block
 that is still undecided the label of its nearest decided neighbours. What a page says about itself is believed: a block
 in a menu, an advert or a comment is bad, and the edges of a marked article count as good neighbours, since otherwise
-a short article or one in an unlisted language would be lost.
+a short article would be lost. A page whose long blocks all lack stop words is taken to be in an unlisted language, and
+is judged by lengths and links alone.
 """
 
 import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 from html.parser import HTMLParser
 from itertools import accumulate, repeat
@@ -48,6 +49,7 @@ FURNITURE_NAMES = frozenset(
 )
 # Classes such as "has-sidebar" and "tag-cookies" describe the page, not the element.
 DESCRIPTIVE_NAME = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
+LEGAL_NOTICE = re.compile("©|all rights reserved", re.IGNORECASE)
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A page that is cut off inside a tag or a comment ends before it, as in a browser.
 OPEN_MARKUP = re.compile(r"<[A-Za-z/!?]")
@@ -92,15 +94,25 @@ class BlockRules:
         region = next((marked for marked in (Region.ARTICLE, Region.MAIN) if marked in in_use), None)
         if region:
             blocks, labels = zip(*((block, label) for block, label in zip(blocks, labels) if block.region is region))
+        elif Label.GOOD not in labels:
+            labels = self._in_any_language(blocks, labels)
         labels = _inherit_in_article(labels) if region else _inherit_on_page(blocks, labels)
         return "\n".join(block.text for block, label in zip(blocks, labels) if label is Label.GOOD)
 
+    def _in_any_language(self, blocks: Sequence[Block], labels: Sequence[Label]) -> Sequence[Label]:
+        """The labels with stop words disregarded, if their lack has condemned every long block of the page."""
+        lenient = list(map(replace(self, fair_stop_density=0, good_stop_density=0)._judge, blocks))
+        of_long_blocks = {label for label, other in zip(labels, lenient) if other is Label.GOOD}
+        return lenient if of_long_blocks == {Label.BAD} else labels
+
     def _judge(self, block: Block) -> Label:
         # An article's headings often link to themselves.
         may_link = block.is_heading and block.region is Region.ARTICLE
         is_link_list = block.link_density > self.max_link_density and not may_link
         if is_link_list or block.region in (Region.FORM, Region.FURNITURE):
             return Label.BAD
+        if block.region is Region.PAGE and len(block.text) < self.long_length and LEGAL_NOTICE.search(block.text):
+            return Label.BAD
         if len(block.text) < self.short_length:
             return Label.SHORT
         words = block.text.lower().split()
