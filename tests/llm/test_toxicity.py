@@ -56,6 +56,11 @@ def test_words_are_read_through_punctuation_spacing_and_length():
     assert any("nitwit" in part for part in words_of("x" * 21 + "nitwit" + "y" * 40))
 
 
+@pytest.mark.parametrize("disguise", ["“nitwit”…", "you—nitwit", "n\u200bi\u00adt·w•it", "ｎｉｔｗｉｔ", "𝐍𝐢𝐭𝐰𝐢𝐭", "¡nitwit!"])
+def test_words_are_read_through_decorated_letters_and_wide_punctuation(disguise):
+    assert "nitwit" in words_of(disguise)
+
+
 def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
     disguised = ["NITWIT!", "niitwit", "n.i.t.w.i.t", "b l o c k h e a d", "blockxhead", "bl*ckhead", "dimbuulbs"]
     toxic = [*(f"{prose(word, 8)} {word}" for word in disguised), f"{prose(1, 20_000)} dimbulb"]
@@ -63,6 +68,15 @@ def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
     assert set(by_id(drop_toxic(documents(spark, [*clean, *toxic]), model), "text").values()) == set(clean)
 
 
+def test_one_suspicious_word_can_weigh_more_in_a_short_text(spark):
+    short, long = ([f"{prose(f'{size} {n}', size)} {INSULTS[n % 3]}" for n in range(90)] for size in (6, 600))
+    abusive = [f"{text}. {'. '.join(INSULTS)}" for text in long[30:]]
+    clean = [*long[:12], *(prose(f"clean {n}", 6 if n % 4 else 600) for n in range(200))]
+    learnt = ToxicityModel.fit([*short, *abusive, *clean], [1] * 150 + [0] * len(clean))
+    texts = [f"{prose(0, 6)} nitwit", f"{prose(0, 600)} nitwit", f"{prose(0, 20_000)} {' '.join(INSULTS)}"]
+    assert set(by_id(drop_toxic(documents(spark, texts), learnt), "text")) == {1}
+
+
 @pytest.mark.parametrize("labels", ["(0, 0), (1, NULL), (NULL, 1), (2, 1), (9, 1), (1, 7)", "(NULL, NULL)"])
 def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     docs = documents(spark, ["fine words", "nitwit", None])

@@ -3,11 +3,13 @@
 One insult makes a sentence toxic, and in a kernel between whole sentences it would drown among the other words. So a
 sentence stands before the machine as its most suspicious word (a latent SVM; Andrews et al., 2002). Labels may be given
 per sentence or per document: all sentences of a clean document are clean, and the most suspicious ones of a toxic
-document are toxic. A logistic curve turns the largest margins in a text into its score.
+document are toxic. A logistic curve turns the largest margins in a text into its score, and learns how much more one
+suspicious word means in a short text than in a long one, which is likelier to have one by chance.
 """
 
 import re
 import string
+import unicodedata
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -28,11 +30,17 @@ from tillwatch.workspace import materialize
 THRESHOLD = 0.7
 MAX_WORD_CHARS = 24
 TOP_MARGINS = 3
+# A text with this many distinct words counts as half short.
+SHORT_TEXT_WORDS = 100
 STEM_CHARS = 5
 FRAGMENT_CHARS = 3
 NEARLY_AS_LIKELY = 0.8
 PUNCTUATION = string.punctuation.encode()
 PUNCTUATION_AS_SPACE = bytes.maketrans(PUNCTUATION, b" " * len(PUNCTUATION))
+# Dashes, quotation marks, other punctuation and invisible characters beyond ASCII.
+WIDE_PUNCTUATION = re.compile(
+    f"[{''.join(sign for sign in map(chr, range(0x80, 0x10000)) if re.match('P|Cf', unicodedata.category(sign)))}]"
+)
 SPELT_OUT = re.compile(r" \S(?: \S){2,}(?= )")
 SENTENCE_END = re.compile(r"[.!?]\s|\n")
 
@@ -54,10 +62,11 @@ class Training:
 def words_of(text: str) -> set[str]:
     """The distinct lower-case words of a text, read in all the ways that an insult may be broken up.
 
-    Punctuation is taken both as nothing and as a space, and runs of single characters are also joined. A very long
-    word is covered by overlapping parts.
+    Decorated letters are read as plain ones. Punctuation and invisible characters are taken both as nothing and as a
+    space, and runs of single characters are also joined. A very long word is covered by overlapping parts.
     """
-    lower = text.lower().encode()
+    plain = text if text.isascii() else WIDE_PUNCTUATION.sub(".", unicodedata.normalize("NFKC", text))
+    lower = plain.lower().encode()
     joined = lower.translate(None, PUNCTUATION).decode().split()
     words = {*joined, *lower.translate(PUNCTUATION_AS_SPACE).decode().split()}
     words.update(run.replace(" ", "") for run in SPELT_OUT.findall(f" {' '.join(joined)} "))
@@ -69,19 +78,25 @@ def words_of(text: str) -> set[str]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``calibration`` holds the logistic weights of a text's ``TOP_MARGINS`` largest margins and the intercept."""
+    """``calibration`` holds the logistic weights of a text's signs of toxicity and the intercept.
+
+    No text counts as longer than ``most_words``, the longest met in training, so further padding dilutes nothing.
+    """
 
     machine: StringSvm | None
     calibration: np.ndarray
+    most_words: int = 0
 
     @classmethod
     def fit(cls, texts: Sequence[str], toxic: Sequence[int], training: Training = Training()) -> "ToxicityModel":
         """Learn from sentences or documents at hand. Without words in both classes, all texts get the base rate."""
         toxic, sentences = np.array(toxic, bool), _Sentences(texts)
         if len(set(toxic[sentences.owners])) < 2:
-            return cls(None, _logistic(np.zeros((len(texts), TOP_MARGINS)), toxic))
+            return cls(None, _logistic(np.zeros((len(texts), TOP_MARGINS + 1)), toxic))
         machine, margins = _train(sentences, toxic, training)
-        return cls(machine, _logistic(np.array([_largest(margins[codes]) for codes in sentences.by_text]), toxic))
+        most_words = max(map(len, sentences.by_text))
+        signs = np.array([_signs(margins[codes], most_words) for codes in sentences.by_text])
+        return cls(machine, _logistic(signs, toxic), most_words)
 
     def score(self, docs: DataFrame, name: str = "score") -> DataFrame:
         """Add the column ``name``: the probability that the whole ``text`` is toxic. Nothing else is read.
@@ -97,8 +112,9 @@ class ToxicityModel:
     def _scores(self, name: str, margins_of: Memo, texts: pa.Array) -> dict:
         bags = [words_of(text) for text in texts.to_pylist()]
         margins = np.array(margins_of(list(chain.from_iterable(bags))))
-        largest = np.array([_largest(margins[start:end]) for start, end in pairwise(offsets_of(list(map(len, bags))))])
-        return {name: _sigmoid(largest @ self.calibration[:-1] + self.calibration[-1])}
+        spans = pairwise(offsets_of(list(map(len, bags))))
+        signs = np.array([_signs(margins[start:end], self.most_words) for start, end in spans])
+        return {name: _sigmoid(signs @ self.calibration[:-1] + self.calibration[-1])}
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -215,6 +231,12 @@ def _largest(margins: np.ndarray) -> np.ndarray:
     return np.sort(excess)[: -TOP_MARGINS - 1 : -1]
 
 
+def _signs(margins: np.ndarray, most_words: int) -> np.ndarray:
+    """From the margins of a text's distinct words: the largest ones, and the very largest weighted by shortness."""
+    largest, shortness = _largest(margins), SHORT_TEXT_WORDS / (SHORT_TEXT_WORDS + min(len(margins), most_words))
+    return np.append(largest, shortness * largest[0])
+
+
 def _logistic(features: np.ndarray, outcomes: np.ndarray, ridge: float = 0.1, steps: int = 25) -> np.ndarray:
     """The weights of a logistic regression, the intercept last, by Newton's method."""
     features = np.column_stack([features, np.ones(len(features))])
