@@ -48,6 +48,7 @@ READ_THE_DAYS_TRAFFIC = (
     "feature_null_report",
     "refresh_reference_stats",
     "write_predictions",
+    "daily_review_yield",
     "savings_report",
     "paired_model_test",
     "stream_label_feedback",

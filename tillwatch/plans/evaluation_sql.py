@@ -7,7 +7,7 @@ from tillwatch.plans.scoring_sql import cells_of
 
 _SCORES = "(SELECT DISTINCT * FROM model_scores)"
 _JUDGED = f"FROM {_SCORES} JOIN card_transactions USING (transaction_id) WHERE score IS NOT NULL AND tx_fraud IN (0, 1)"
-_TEST = f"{_JUDGED} AND split = 'test'"
+TEST_SCORES = f"{_JUDGED} AND split = 'test'"
 FOLD_SCORES = f"{_JUDGED} AND split = 'validation' AND fold IS NOT NULL"
 
 
@@ -114,16 +114,16 @@ BASELINE_LOSS = f"""
 
 LOSS_REPORT = f"""
     SELECT run_id, tp_amount, fp_amount, fn_amount, tn_amount, baseline, loss, reduction_pct
-    FROM ({evaluation_of(_TEST, "run_id", 0.4)})"""
+    FROM ({evaluation_of(TEST_SCORES, "run_id", 0.4)})"""
 
-_DATED = f"SELECT *, tx_datetime::DATE AS tx_date FROM ({_TEST}) JOIN model_runs USING (run_id)"
+_DATED = f"SELECT *, tx_datetime::DATE AS tx_date FROM ({TEST_SCORES}) JOIN model_runs USING (run_id)"
 DAILY_MODEL_LOSS = f"""
     SELECT run_id, tx_date, n_rows AS n_tx, fn AS n_missed, fp AS n_false_alarms, baseline, loss,
         sum(baseline - loss) OVER (PARTITION BY run_id ORDER BY tx_date) AS running_saving
     FROM ({evaluation_of(_DATED, "run_id, tx_date", "score_threshold")})"""
 
 SAVINGS_REPORT = f"""
-    WITH judged AS ({_TEST}),
+    WITH judged AS ({TEST_SCORES}),
     chosen AS (
         FROM model_runs WHERE versao_modelo IN ('v1', 'v2', 'v3') AND run_id IN (SELECT run_id FROM judged)
         QUALIFY row_number() OVER (PARTITION BY model_name, versao_modelo ORDER BY data_execucao DESC, run_id DESC) = 1
@@ -167,7 +167,7 @@ PAIRED_MODEL_TEST = f"""
     WITH counted AS (
         SELECT run_id, transaction_id, score, tx_fraud = 1 AS fraud,
             coalesce(tx_amount, 0) * ((score >= score_threshold) != fraud)::INT AS lost
-        FROM (SELECT * {_TEST}) JOIN model_runs USING (run_id)
+        FROM (SELECT * {TEST_SCORES}) JOIN model_runs USING (run_id)
     ),
     shared AS (
         SELECT a.run_id AS run_a, b.run_id AS run_b, a.fraud, a.score AS score_a, b.score AS score_b,

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.evaluation import spells
-from tillwatch.evaluation.archive import fold_scores
+from tillwatch.evaluation.archive import fold_scores, judged_scores
+from tillwatch.evaluation.calibration import reliability
 from tillwatch.evaluation.drift import population_stability
+from tillwatch.evaluation.review import review_yield
 from tillwatch.evaluation.serving_skew import serving_skew
 from tillwatch.evaluation.thresholds import least_loss_threshold
 from tillwatch.features.catalog import Catalog
@@ -13,6 +15,7 @@ from tillwatch.features.formulas import feature
 from tillwatch.features.model_tables import ModelTables
 from tillwatch.features.names import LABEL, SELECTED_INPUTS
 from tillwatch.features.places import Profiles
+from tillwatch.features.splitting import TEST
 from tillwatch.functions.statistics import named
 from tillwatch.models.labels import is_fraud
 from tillwatch.operators.skew import look_up
@@ -71,3 +74,14 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def cheapest_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, among all of a run's out-of-fold scores, the threshold that would have lost the least money."""
     return least_loss_threshold(fold_scores(Tables(spark, data_dir)), ["run_id"])
+
+
+def daily_review_yield(spark: SparkSession, data_dir: str, capacity: int = 20) -> DataFrame:
+    """Show, per run and test day, how much fraud a team finds by checking the ``capacity`` most suspect customers."""
+    scored = judged_scores(Tables(spark, data_dir), TEST).select("*", feature("tx_date"))
+    return review_yield(scored, ["run_id", "tx_date"], capacity)
+
+
+def score_calibration(spark: SparkSession, data_dir: str, n_bands: int = 10) -> DataFrame:
+    """Compare each run's test scores, band by band, with how often such payments really were fraud."""
+    return reliability(judged_scores(Tables(spark, data_dir), TEST), ["run_id"], n_bands)

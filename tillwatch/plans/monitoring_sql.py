@@ -1,7 +1,7 @@
 """The monitoring reports in DuckDB SQL."""
 
 from tillwatch.features.names import ALL_FEATURES, SELECTED_INPUTS
-from tillwatch.plans.evaluation_sql import FOLD_SCORES
+from tillwatch.plans.evaluation_sql import FOLD_SCORES, TEST_SCORES
 from tillwatch.plans.features_sql import HISTORY, training_features_of
 from tillwatch.plans.history_sql import MERGE_BATCH_INTO_HISTORY
 from tillwatch.plans.preparation_sql import SELECTED_MODEL_TABLES
@@ -92,3 +92,24 @@ TRAINING_SERVING_SKEW = f"""
         count(t) FILTER (s IS NULL) AS n_null_scoring, count(s) FILTER (t IS NULL) AS n_null_training,
         avg(difference) AS mean_abs_diff, max(difference) AS max_abs_diff
     FROM compared GROUP BY nome"""
+
+DAILY_REVIEW_YIELD = f"""
+    WITH customers AS (
+        SELECT run_id, tx_datetime::DATE AS tx_date, customer_id, max(score) AS top_score, max(tx_fraud) = 1 AS victim,
+            coalesce(sum(tx_amount) FILTER (tx_fraud = 1), 0) AS stolen
+        {TEST_SCORES} GROUP BY ALL
+    )
+    SELECT run_id, tx_date, count(*) AS n_customers, count(*) FILTER (victim) AS n_victims, sum(stolen) AS fraud_amount,
+        count(*) FILTER (place <= 20) AS n_reviewed, count(*) FILTER (place <= 20 AND victim) AS n_found,
+        sum(stolen) FILTER (place <= 20) AS found_amount,
+        n_found / n_reviewed AS "precision", n_found / nullif(n_victims, 0) AS recall
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY run_id, tx_date ORDER BY top_score DESC, customer_id) AS place
+        FROM customers
+    ) GROUP BY run_id, tx_date"""
+
+SCORE_CALIBRATION = f"""
+    SELECT run_id, least(floor(score * 10), 9)::INT AS band, count(*) AS n_rows,
+        count(*) FILTER (tx_fraud = 1) AS n_fraud, avg(score) AS mean_score, avg(tx_fraud) AS fraud_rate,
+        avg(pow(score - tx_fraud, 2)) AS brier_score
+    {TEST_SCORES} GROUP BY run_id, band"""
