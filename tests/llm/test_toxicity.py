@@ -77,6 +77,30 @@ def test_one_suspicious_word_can_weigh_more_in_a_short_text(spark):
     assert set(by_id(drop_toxic(documents(spark, texts), learnt), "text")) == {1}
 
 
+def with_insults(seed, n_words: int, n_insults: int) -> str:
+    words = prose(seed, n_words).split()
+    for number in range(n_insults):
+        words[number * n_words // n_insults] = f"{INSULTS[(n_words + number) % 3]}."
+    return " ".join(words)
+
+
+def test_chance_hits_do_not_make_a_very_long_text_toxic(spark):
+    toxic = [with_insults(n, 70 + 5 * n, 1 + n // 14) for n in range(100)]
+    clean = [with_insults(f"clean {n}", 70 + 5 * n, int(n % 10 == 9)) for n in range(200)]
+    learnt = ToxicityModel.fit([*toxic, *clean], [1] * len(toxic) + [0] * len(clean))
+    by_chance = with_insults("long", 50_000, 7)
+    kept = [by_chance, with_insults("longer", 200_000, 28)]
+    dropped = [with_insults("long", 50_000, 600), with_insults("short", 400, 7), f"{by_chance}{' nitwit' * 7}"]
+    assert set(by_id(drop_toxic(documents(spark, [*kept, *dropped]), learnt), "text")) == {0, 1}
+
+
+def test_long_labelled_texts_are_learnt_from(spark):
+    docs = documents(spark, [with_insults(n, 2_500, 30 * (n % 2)) for n in range(40)])
+    learnt = learn_toxicity(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic")))
+    unseen = documents(spark, [with_insults("new", 2_500, n_insults) for n_insults in (0, 30)])
+    assert set(by_id(drop_toxic(unseen, learnt), "text")) == {0}
+
+
 @pytest.mark.parametrize("labels", ["(0, 0), (1, NULL), (NULL, 1), (2, 1), (9, 1), (1, 7)", "(NULL, NULL)"])
 def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     docs = documents(spark, ["fine words", "nitwit", None])

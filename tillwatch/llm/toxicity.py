@@ -3,18 +3,21 @@
 One insult makes a sentence toxic, and in a kernel between whole sentences it would drown among the other words. So a
 sentence stands before the machine as its most suspicious word (a latent SVM; Andrews et al., 2002). Labels may be given
 per sentence or per document: all sentences of a clean document are clean, and the most suspicious ones of a toxic
-document are toxic. A logistic curve turns the largest margins in a text into its score, and learns how much more one
-suspicious word means in a short text than in a long one, which is likelier to have one by chance.
+document are toxic.
+
+A text is scored from every occurrence of every word. A logistic curve weighs the share of its words that are insults,
+and the evidence of its worst passage, which may be anything from one word to the whole text. The longer the text, the
+more that passage must show, so scattered chance hits do not add up, while padding hardly hides a burst of insults.
 """
 
 import re
 import string
 import unicodedata
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +32,10 @@ from tillwatch.workspace import materialize
 
 THRESHOLD = 0.7
 MAX_WORD_CHARS = 24
-TOP_MARGINS = 3
-# A text with this many distinct words counts as half short.
-SHORT_TEXT_WORDS = 100
+# A text has one more chance of a bad passage for every so many words.
+PASSAGE_WORDS = 100
+# Added to the insults per word of both classes, so that one insult is never infinite evidence.
+LEAST_RATE = 1e-6
 STEM_CHARS = 5
 FRAGMENT_CHARS = 3
 NEARLY_AS_LIKELY = 0.8
@@ -47,10 +51,9 @@ SENTENCE_END = re.compile(r"[.!?]\s|\n")
 
 @dataclass(frozen=True)
 class Training:
-    """The machine learns from at most ``texts_per_class`` toxic and as many clean texts of up to ``max_bytes``."""
+    """The machine learns from at most ``texts_per_class`` toxic and as many clean texts, each of them whole."""
 
     texts_per_class: int = 2_500
-    max_bytes: int = 12_000
     toxic_sentences_per_text: int = 3
     disguised_words: int = 100
     examples_per_round: int = 2_000
@@ -65,38 +68,59 @@ def words_of(text: str) -> set[str]:
     Decorated letters are read as plain ones. Punctuation and invisible characters are taken both as nothing and as a
     space, and runs of single characters are also joined. A very long word is covered by overlapping parts.
     """
-    plain = text if text.isascii() else WIDE_PUNCTUATION.sub(".", unicodedata.normalize("NFKC", text))
-    lower = plain.lower().encode()
+    lower = _plain(text)
     joined = lower.translate(None, PUNCTUATION).decode().split()
     words = {*joined, *lower.translate(PUNCTUATION_AS_SPACE).decode().split()}
     words.update(run.replace(" ", "") for run in SPELT_OUT.findall(f" {' '.join(joined)} "))
     for word in [word for word in words if len(word) > MAX_WORD_CHARS]:
         words.remove(word)
-        words.update(word[start : start + MAX_WORD_CHARS] for start in range(0, len(word), MAX_WORD_CHARS // 2))
+        words.update(_parts(word))
     return words
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """``calibration`` holds the logistic weights of a text's signs of toxicity and the intercept.
+class Rates:
+    """Insults per word in toxic texts, and by chance in clean ones."""
+
+    toxic: float = LEAST_RATE
+    clean: float = LEAST_RATE
+
+    @classmethod
+    def fit(cls, hits: Sequence[np.ndarray], toxic: np.ndarray) -> "Rates":
+        n_hits, n_words = (np.bincount(toxic, list(map(total, hits))) for total in (np.sum, len))
+        rates = n_hits / n_words + LEAST_RATE
+        return cls(rates.max(), rates[0])
+
+    def signs(self, hits: np.ndarray) -> np.ndarray:
+        """From the hits of all of a text's words in order: the evidence of its worst passage, and the share of hits.
+
+        Evidence is the log-likelihood ratio of the two rates, less the log of the text's chances of a bad passage.
+        """
+        running = np.append(0, np.cumsum(hits * np.log(self.toxic / self.clean) - (self.toxic - self.clean)))
+        evidence = (running - np.minimum.accumulate(running)).max() - np.log1p(len(hits) / PASSAGE_WORDS)
+        return np.array([np.log1p(max(evidence, 0)), np.sqrt(hits.sum() / (len(hits) + PASSAGE_WORDS))])
 
-    No text counts as longer than ``most_words``, the longest met in training, so further padding dilutes nothing.
-    """
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """``calibration`` holds the logistic weights of a text's signs of toxicity and the intercept."""
 
     machine: StringSvm | None
     calibration: np.ndarray
-    most_words: int = 0
+    rates: Rates = Rates()
 
     @classmethod
     def fit(cls, texts: Sequence[str], toxic: Sequence[int], training: Training = Training()) -> "ToxicityModel":
         """Learn from sentences or documents at hand. Without words in both classes, all texts get the base rate."""
         toxic, sentences = np.array(toxic, bool), _Sentences(texts)
         if len(set(toxic[sentences.owners])) < 2:
-            return cls(None, _logistic(np.zeros((len(texts), TOP_MARGINS + 1)), toxic))
+            return cls(None, _logistic(np.tile(Rates().signs(np.empty(0)), (len(texts), 1)), toxic))
         machine, margins = _train(sentences, toxic, training)
-        most_words = max(map(len, sentences.by_text))
-        signs = np.array([_signs(margins[codes], most_words) for codes in sentences.by_text])
-        return cls(machine, _logistic(signs, toxic), most_words)
+        margins_of = Memo(lambda words: machine.margins(words).tolist())
+        margins_of.known.update(zip(sentences.words, margins.tolist()))
+        hits = [found for text in texts for found in _hits([text], margins_of)]
+        rates = Rates.fit(hits, toxic)
+        return cls(machine, _logistic(np.array(list(map(rates.signs, hits))), toxic), rates)
 
     def score(self, docs: DataFrame, name: str = "score") -> DataFrame:
         """Add the column ``name``: the probability that the whole ``text`` is toxic. Nothing else is read.
@@ -110,10 +134,7 @@ class ToxicityModel:
         return self.machine.margins(words).tolist() if self.machine else [-1.0] * len(words)
 
     def _scores(self, name: str, margins_of: Memo, texts: pa.Array) -> dict:
-        bags = [words_of(text) for text in texts.to_pylist()]
-        margins = np.array(margins_of(list(chain.from_iterable(bags))))
-        spans = pairwise(offsets_of(list(map(len, bags))))
-        signs = np.array([_signs(margins[start:end], self.most_words) for start, end in spans])
+        signs = np.array(list(map(self.rates.signs, _hits(texts.to_pylist(), margins_of))))
         return {name: _sigmoid(signs @ self.calibration[:-1] + self.calibration[-1])}
 
 
@@ -121,11 +142,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     """Fit a model on a sample of the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
     Only the sampled labels are broadcast, so the documents are not shuffled. Null ids, labels and texts are left out,
-    copies count once, and a text that is marked both ways is toxic.
+    copies count once, and a text that is marked both ways is toxic. The sampled texts are taken whole, whatever their
+    length, and must fit one machine's memory together.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int"))
     chosen = F.broadcast(sample_per_class(known, "toxic", training.texts_per_class))
-    marked = docs.select("doc_id", "text").join(chosen, "doc_id").where(F.octet_length("text") <= training.max_bytes)
+    marked = docs.select("doc_id", "text").join(chosen, "doc_id")
     texts = materialize(marked.select(text_or_empty().alias("text"), "toxic"))
     # Ids may repeat, so the bound on labels is not yet one on texts.
     verdicts = dict(sorted(sample_per_class(texts, "toxic", training.texts_per_class).collect()))
@@ -138,6 +160,55 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return model.score(docs, score).where(F.col(score) < threshold).drop(score)
 
 
+def _plain(text: str) -> bytes:
+    plain = text if text.isascii() else WIDE_PUNCTUATION.sub(".", unicodedata.normalize("NFKC", text))
+    return plain.lower().encode()
+
+
+def _parts(word: str) -> list[str]:
+    if len(word) <= MAX_WORD_CHARS:
+        return [word]
+    return [word[start : start + MAX_WORD_CHARS] for start in range(0, len(word), MAX_WORD_CHARS // 2)]
+
+
+def _hits(texts: Sequence[str], margins_of: Memo) -> list[np.ndarray]:
+    """For each text, how far each of its words in order is an insult: from 0 at a clean margin to 1 at a toxic one."""
+    words = list(set().union(*map(words_of, texts)))
+    margin = dict(zip(words, margins_of(words)))
+    return [np.interp(_margins_in_order(text, margin), [-1, 1], [0, 1]) ** 2 for text in texts]
+
+
+def _margins_in_order(text: str, margin: Mapping[str, float]) -> list[float]:
+    """One margin per word. Where ``words_of`` also reads several as one, that stands for the worst of them if worse."""
+    margins, joined, firsts = [], [], []
+
+    def read_as_one(word: str, start: int, end: int) -> None:
+        worst = max(range(start, end), key=margins.__getitem__)
+        margins[worst] = max(margins[worst], *map(margin.__getitem__, _parts(word)))
+
+    for word in _plain(text).decode().split():
+        first = len(margins)
+        if word in margin:
+            margins.append(margin[word])
+        elif pieces := word.encode().translate(PUNCTUATION_AS_SPACE).decode().split():
+            word = "".join(pieces)
+            # Every second part of a very long word covers it once.
+            margins.extend([margin[part] for piece in pieces for part in _parts(piece)[::2]])
+            if len(margins) > first + 1:
+                read_as_one(word, first, len(margins))
+        else:
+            continue
+        joined.append(word)
+        firsts.append(first)
+    firsts.append(len(margins))
+    line, place, read = f" {' '.join(joined)} ", 0, 0
+    for run in SPELT_OUT.finditer(line):
+        place, read = place + line.count(" ", read, run.start()), run.start()
+        word = run[0].replace(" ", "")
+        read_as_one(word, firsts[place], firsts[place + len(word)])
+    return margins
+
+
 class _Sentences:
     """The sentences of some texts that have a word: ``codes[starts[i]:]`` are the ``words`` of one of ``owners[i]``."""
 
@@ -225,18 +296,6 @@ def _top(values: np.ndarray, places: np.ndarray, count: int) -> np.ndarray:
     return places[np.argsort(-values[places], kind="stable")[:count]]
 
 
-def _largest(margins: np.ndarray) -> np.ndarray:
-    """By how much the ``TOP_MARGINS`` largest margins exceed a clean word's, counting no further than an insult's."""
-    excess = np.concatenate([np.zeros(TOP_MARGINS), np.minimum(margins[margins > -1], 1) + 1])
-    return np.sort(excess)[: -TOP_MARGINS - 1 : -1]
-
-
-def _signs(margins: np.ndarray, most_words: int) -> np.ndarray:
-    """From the margins of a text's distinct words: the largest ones, and the very largest weighted by shortness."""
-    largest, shortness = _largest(margins), SHORT_TEXT_WORDS / (SHORT_TEXT_WORDS + min(len(margins), most_words))
-    return np.append(largest, shortness * largest[0])
-
-
 def _logistic(features: np.ndarray, outcomes: np.ndarray, ridge: float = 0.1, steps: int = 25) -> np.ndarray:
     """The weights of a logistic regression, the intercept last, by Newton's method."""
     features = np.column_stack([features, np.ones(len(features))])
