@@ -78,6 +78,22 @@ def test_markup_is_read_as_a_browser_would(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("tag", ["main", "div"])
+@pytest.mark.parametrize("story", [[LONG], [LONG, "Short.", LONG], [FAIR, FAIR], [RUSSIAN]], ids=range(4))
+def test_a_teaser_does_not_displace_the_story(tag, story):
+    teaser = '<article><h3><a href="/other">Other story</a></h3></article>'
+    body = "<h1>Flood</h1>" + "".join(f"<p>{block}</p>" for block in story)
+    for page in (f"<{tag}>{body}</{tag}>{teaser}", f"{teaser * 40}<{tag}>{body}", f"<{tag}>{body}{teaser}"):
+        assert main_text(page) == "\n".join(["Flood", *story])
+
+
+@pytest.mark.parametrize("tag", ["main", "div"])
+@pytest.mark.parametrize("lesser", [FAIR, LONG], ids=["fair", "good"])
+def test_a_story_and_a_lesser_article_are_both_kept(tag, lesser):
+    page = f"<{tag}><p>{LONG}</p><p>{LONG}</p></{tag}>{LINKS}<article><h2>Also</h2><p>{lesser}</p></article>"
+    assert main_text(page) == "\n".join([LONG, LONG, "Also", lesser])
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from(SCRAPS) | st.text(max_size=3)))
 def test_broken_markup_gives_trimmed_lines(fragments):

@@ -3,8 +3,9 @@
 The first pass judges each block alone by its link density, length and stop-word density. The second gives every block
 that is still undecided the label of its nearest decided neighbours. What a page says about itself is believed: a block
 in a menu, an advert or a comment is bad, and the edges of a marked article count as good neighbours, since otherwise
-a short article would be lost. A page whose long blocks all lack stop words is taken to be in an unlisted language, and
-is judged by lengths and links alone.
+a short article would be lost. But articles that hold less text than the story around them, as teasers do, do not
+displace it. A page whose long blocks all lack stop words is taken to be in an unlisted language, and is judged by
+lengths and links alone.
 """
 
 import re
@@ -90,25 +91,62 @@ class BlockRules:
     def main_text(self, html: str) -> str:
         blocks = _Blocks.of(html)
         labels = [self._judge(block) for block in blocks]
-        in_use = {block.region for block, label in zip(blocks, labels) if label is not Label.BAD}
-        region = next((marked for marked in (Region.ARTICLE, Region.MAIN) if marked in in_use), None)
-        if region:
-            blocks, labels = zip(*((block, label) for block, label in zip(blocks, labels) if block.region is region))
-        elif Label.GOOD not in labels:
-            labels = self._in_any_language(blocks, labels)
-        labels = _inherit_in_article(labels) if region else _inherit_on_page(blocks, labels)
+        if self._is_story_in_article(blocks, labels):
+            regions = {Region.ARTICLE}
+        else:
+            # A teaser's heading links to another page.
+            labels = [Label.BAD if self._is_link(block) else label for block, label in zip(blocks, labels)]
+            in_use = {block.region for block, label in zip(blocks, labels) if label is not Label.BAD}
+            regions = {Region.MAIN, Region.ARTICLE} if Region.MAIN in in_use else None
+        if regions:
+            blocks, labels = zip(*((block, label) for block, label in zip(blocks, labels) if block.region in regions))
+            labels = _inherit_in_article(labels)
+        else:
+            labels = self._on_whole_page(blocks, labels)
         return "\n".join(block.text for block, label in zip(blocks, labels) if label is Label.GOOD)
 
+    def _is_story_in_article(self, blocks: Sequence[Block], labels: Sequence[Label]) -> bool:
+        """Whether the marked articles have at least as much text of their own as a story outside them."""
+        usable = [block for block, label in zip(blocks, labels) if label is not Label.BAD]
+        inside = [block for block in usable if block.region is Region.ARTICLE]
+        if not inside:
+            return False
+        own_length = sum(len(block.text) for block in inside if not self._is_link(block))
+        story = {block for block in usable if block.region is Region.MAIN}
+        outside = self._outside_articles(blocks, labels)
+        if own_length and Label.GOOD not in outside and all(len(block.text) < self.short_length for block in story):
+            return True
+        kept = zip(blocks, _inherit_on_page(blocks, outside))
+        return own_length >= sum(len(block.text) for block, label in kept if label is Label.GOOD or block in story)
+
+    def _outside_articles(self, blocks: Sequence[Block], labels: Sequence[Label]) -> Sequence[Label]:
+        """The labels as if the marked articles were furniture."""
+        labels = [Label.BAD if block.region is Region.ARTICLE else label for block, label in zip(blocks, labels)]
+        if Label.GOOD in labels:
+            return labels
+        rest = [one._replace(region=Region.FURNITURE) if one.region is Region.ARTICLE else one for one in blocks]
+        return self._in_any_language(rest, labels)
+
+    def _on_whole_page(self, blocks: Sequence[Block], labels: Sequence[Label]) -> list[Label]:
+        """The final labels of a page whose story is unmarked. Its articles keep their good and fair blocks."""
+        outside = _inherit_on_page(blocks, self._outside_articles(blocks, labels))
+        inside = _promote(labels, Label.FAIR, repeat(True))
+        merged = [own if block.region is Region.ARTICLE else rest for block, own, rest in zip(blocks, inside, outside)]
+        return _inherit_on_page(blocks, merged)
+
     def _in_any_language(self, blocks: Sequence[Block], labels: Sequence[Label]) -> Sequence[Label]:
         """The labels with stop words disregarded, if their lack has condemned every long block of the page."""
         lenient = list(map(replace(self, fair_stop_density=0, good_stop_density=0)._judge, blocks))
         of_long_blocks = {label for label, other in zip(labels, lenient) if other is Label.GOOD}
         return lenient if of_long_blocks == {Label.BAD} else labels
 
+    def _is_link(self, block: Block) -> bool:
+        return block.link_density > self.max_link_density
+
     def _judge(self, block: Block) -> Label:
         # An article's headings often link to themselves.
         may_link = block.is_heading and block.region is Region.ARTICLE
-        is_link_list = block.link_density > self.max_link_density and not may_link
+        is_link_list = self._is_link(block) and not may_link
         if is_link_list or block.region in (Region.FORM, Region.FURNITURE):
             return Label.BAD
         if block.region is Region.PAGE and len(block.text) < self.long_length and LEGAL_NOTICE.search(block.text):
