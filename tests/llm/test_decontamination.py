@@ -14,13 +14,14 @@ def items(spark, rows):
     return documents(spark, rows).withColumnRenamed("doc_id", "item_id")
 
 
-def shingles(text: str) -> set[tuple]:
+def shingles(text: str, widths=(5,)) -> set[tuple]:
     words = regex.findall(r"[\p{L}\p{M}\p{N}]+", text.lower())
-    return {tuple(words[at : at + 5]) for at in range(max(1, len(words) - 4))}
+    return {tuple(words[at : at + width]) for width in widths for at in range(max(1, len(words) - width + 1))}
 
 
 def all_pairs(texts: dict, wanted: dict) -> dict[tuple, int]:
-    texts, wanted = ({key: shingles(text) for key, text in side.items()} for side in (texts, wanted))
+    texts = {key: shingles(text, range(1, 6)) for key, text in texts.items()}
+    wanted = {key: shingles(text) for key, text in wanted.items()}
     return {
         (doc_id, item_id, len(has & needs) / len(needs)): 1
         for doc_id, has in texts.items()
@@ -57,6 +58,14 @@ def test_the_job_equals_all_pairs_without_python(spark, small_dir, monkeypatch):
     assert not regex.search("Python|Arrow|Pandas|ExistingRDD", "".join([*plans, plan_of(flagged)]))
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark):
+    wanted = ["one", "two three", "four five six", "seven eight nine ten"]
+    texts = [f"{prose(n, 30)} {item.upper()}, {prose(-n - 0.5, 30)}" for n, item in enumerate(wanted)]
+    texts += ["two three one", "three two, four five and six, seven eight nine, someone"]
+    found = bag(contained_items(documents(spark, texts), items(spark, wanted)), "doc_id", "item_id", "containment")
+    assert found == {(*pair, 1.0): 1 for pair in [(0, 0), (1, 1), (2, 2), (3, 3), (4, 0), (4, 1)]}
+
+
 def test_odd_items_and_ids(spark):
     one, other = prose(1, 20), prose(2, 20)
     wanted = items(spark, [(None, other), (9, one), (9, one), (4, one), (5, None), (6, ""), (7, "?!")])

@@ -41,21 +41,22 @@ def contained_items(
 ) -> DataFrame:
     """One row for each document and item (``item_id``, ``text``) with a ``containment`` of ``min_containment`` or more.
 
-    Words are runs of letters and digits in lower case. A text shorter than a shingle is one shingle, so such an item
-    only matches a document of just those words. Null and wordless texts match nothing. Ids may be null or shared, rows
+    Words are runs of letters and digits in lower case. An item shorter than a shingle is one shingle, and is found in
+    every document that has its words in a row. Null and wordless texts match nothing. Ids may be null or shared, rows
     equal in id and text count once, and an empty table gives no rows.
     """
     if not 0 < min_containment <= 1:
         raise ValueError("min_containment must be above 0 and at most 1")
     named = items.select(F.xxhash64("item_id", "text").alias("item"), "item_id", "text")
-    wanted = _shingles(named, ["item", "item_id"], shingle_words).distinct()
+    wanted = _shingles(named, ["item", "item_id"], [shingle_words]).distinct()
     wanted = materialize(wanted.withColumn("size", F.count("*").over(Window.partitionBy("item"))))
     index = materialize(_signatures(wanted, min_containment))
-    candidates = _candidates(_shingles(keyed(docs), DOCUMENT_KEY, shingle_words), index, block_entries)
+    widths = _widths(items, shingle_words)
+    candidates = _candidates(_shingles(keyed(docs), DOCUMENT_KEY, widths), index, block_entries)
 
     listed = materialize(candidates.select(*DOCUMENT_KEY).distinct())
     suspects = attach(keyed(docs), listed, lambda found: {"listed": found.isNotNull()}).where("listed")
-    present = _shingles(suspects, DOCUMENT_KEY, shingle_words).toDF("in_doc", "in_text", "present")
+    present = _shingles(suspects, DOCUMENT_KEY, widths).toDF("in_doc", "in_text", "present")
     same = F.expr("shingle = present AND text_hash = in_text AND doc_id <=> in_doc")
     shared = salted_lookup(candidates, wanted, ["item"]).join(present.hint("merge"), same, "left_semi")
     counts = shared.groupBy(*DOCUMENT_KEY, "item", "item_id", "size").count()
@@ -91,12 +92,25 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **search) -> DataFrame:
     return attach(docs, leaks, lambda found: {clean: found.isNull()}).where(F.col(clean)).drop(clean)
 
 
-def _shingles(rows: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    """One row per distinct shingle hash of each text."""
-    split = rows.select(*keys, F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0).alias("words"))
-    starts = F.when(F.size("words") > 0, F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1))))
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice("words", start, width)))
-    return split.select(*keys, F.explode(F.array_distinct(hashes)).alias("shingle"))
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
+
+
+def _widths(items: DataFrame, shingle_words: int) -> list[int]:
+    """The widths at which documents are shingled: the full one, and that of every shorter item."""
+    sizes = items.select(F.size(_words()).alias("n_words")).where(F.col("n_words").between(1, shingle_words - 1))
+    return [shingle_words, *sorted(row.n_words for row in sizes.distinct().collect())]
+
+
+def _shingles(rows: DataFrame, keys: Sequence[str], widths: Sequence[int]) -> DataFrame:
+    """One row per distinct shingle hash of each text, at all the ``widths``."""
+
+    def hashes(width: int) -> Column:
+        starts = F.when(F.size("words") > 0, F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1))))
+        return F.transform(starts, lambda start: F.xxhash64(F.slice("words", start, width)))
+
+    split = rows.select(*keys, _words().alias("words"))
+    return split.select(*keys, F.explode(F.array_distinct(reduce(F.concat, map(hashes, widths)))).alias("shingle"))
 
 
 def _may_lack(size: Column, min_containment: float) -> Column:
