@@ -10,6 +10,7 @@ from tillwatch.llm import jobs
 from tillwatch.llm.substrings import GEAR, Chunker, gear_hashes, remove_repeated_passages, trim_repeated_passages
 
 WORDS = st.text("abé", min_size=1, max_size=4)
+UNSPACED = "aZ9é日本語😀"
 
 
 def digests(text: str) -> list[int]:
@@ -44,6 +45,25 @@ def test_fifty_shared_words_always_share_a_chunk(passage, around):
     assert set(digests(one)) & set(digests(other))
 
 
+@settings(deadline=None)
+@given(st.text(UNSPACED, min_size=400, max_size=400), st.lists(st.text(UNSPACED + " "), min_size=4, max_size=4))
+def test_four_hundred_shared_unspaced_bytes_always_share_a_chunk(characters, around):
+    passage = characters.encode()[:400].decode(errors="ignore")
+    assert set(digests(around[0] + passage + around[1])) & set(digests(around[2] + passage + around[3]))
+
+
+@pytest.mark.parametrize("alphabet", ["日本語中文字山川田のはをにが。", "ABCDEFabcdef0123456789+/", UNSPACED])
+def test_unspaced_passages_stay_only_where_they_first_occur(spark, alphabet):
+    # Random characters, made up for the test.
+    passage, *own = ("".join(random.Random(seed).choices(alphabet, k=600)) for seed in range(6))
+    first, lines = own[0] + passage + own[1], "\n".join(own[4][at : at + 40] for at in range(0, 600, 40))
+    texts = [first, first, own[2] + passage + own[3], lines, lines, passage[:40], passage[:40]]
+    trimmed = by_id(remove_repeated_passages(documents(spark, texts)), "text")
+    assert trimmed == one_by_one(dict(enumerate(texts)))
+    assert [trimmed[key] for key in (0, 1, 3, 4, 5, 6)] == [first, "", lines, "", passage[:40], passage[:40]]
+    assert trimmed[2].startswith(own[2]) and trimmed[2].endswith(own[3]) and len(trimmed[2]) < 1_400
+
+
 def test_an_insertion_changes_only_nearby_chunks():
     words = prose(1, 2_000).split()
     before, after = digests(" ".join(words)), digests(" ".join([*words[:700], "inserted", *words[700:]]))

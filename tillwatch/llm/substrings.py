@@ -5,8 +5,12 @@ chunk reaches from one cut to the first cut at least ``min_chunk_words`` later.
 overlap and none depends on where an earlier one ended: an insertion changes only the chunks that touch it. Of all
 chunks with one digest, the first stays and the others are removed.
 
-With the defaults, every repeated passage of 50 words or more is found, whatever surrounds it, and nothing under 24
-words is ever removed. The words between a passage's ends and its outermost cuts stay, about four on either side.
+A run without white space that is too long for a word, as in Chinese or in encoded data, counts as one word for every
+``word_bytes``. It is cut at both its ends, and after the character with the least hash in every ``cut_window`` words.
+
+With the defaults, every repeated passage of 50 words or 400 unspaced bytes is found, whatever surrounds it, and nothing
+under 24 words or 192 unspaced bytes is ever removed. The words between a passage's ends and its outermost cuts stay,
+about four on either side.
 """
 
 from collections.abc import Iterator
@@ -48,29 +52,49 @@ class Chunker:
 
     min_chunk_words: int = 24
     cut_window: int = 10
+    max_word_bytes: int = 32
+    word_bytes: int = 8
 
     def chunks(self, text: bytes) -> np.ndarray:
         """One row per chunk: digest and byte size with white space evened out, then start and end in code points."""
         raw = np.frombuffer(text, np.uint8)
         edges = np.flatnonzero(np.diff(IN_WORD.take(raw), prepend=False, append=False))
-        n_words = len(edges) // 2
-        if n_words < self.min_chunk_words:
+        sizes, least = edges[1::2] - edges[::2], self.min_chunk_words * self.word_bytes
+        counted = offsets_of(np.where(sizes > self.max_word_bytes, sizes, self.word_bytes))
+        if counted[-1] < least:
             return np.empty((0, 4), np.int64)
-        even = b" " + b" ".join(text.split())
-        after_words = offsets_of(edges[1::2] - edges[::2] + 1)
-        windows = sliding_window_view(gear_hashes(even)[after_words[1:] - 1], min(self.cut_window, n_words))
-        is_cut = np.zeros(n_words + 1, bool)
-        is_cut[[0, -1]] = is_cut[windows.argmin(axis=1) + np.arange(1, len(windows) + 1)] = True
-        cuts = np.flatnonzero(is_cut)
-        firsts = cuts[cuts + self.min_chunk_words <= n_words]
-        lasts = cuts[np.searchsorted(cuts, firsts + self.min_chunk_words)]
-        low, high = after_words[firsts], after_words[lasts]
+        even, after_words = b" " + b" ".join(text.split()), offsets_of(sizes + 1)
+        cuts = self._cuts(even, after_words, sizes)
+        words = np.searchsorted(after_words, cuts, "right") - 1
+        into_word = np.maximum(cuts - after_words[words] - 1, 0)
+        reached = counted[words] + into_word
+        firsts = np.flatnonzero(reached + least <= counted[-1])
+        lasts = np.searchsorted(reached, reached[firsts] + least)
+        if lasts[-1] < len(cuts) - 1:
+            # One chunk must reach the end, or a whole copy would keep its tail.
+            firsts, lasts = np.append(firsts, firsts[-1]), np.append(lasts, len(cuts) - 1)
+        low, high = cuts[firsts] + (into_word[firsts] == 0), cuts[lasts]
         contents = (even[start:end] for start, end in zip(low.tolist(), high.tolist()))
         digests = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64)
-        places = np.append(edges[::2], len(raw))
+        places = np.append(edges[::2], len(raw))[words] + into_word
         places -= np.searchsorted(np.flatnonzero(raw >> 6 == 0b10), places)
         return np.column_stack([digests.view(np.int64), high - low, places[firsts], places[lasts]])
 
+    def _cuts(self, even: bytes, after_words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The byte offsets of the cuts, in order, in a text that has one space before each word."""
+        hashes, runs = gear_hashes(even), np.flatnonzero(sizes > self.max_word_bytes)
+        windows = sliding_window_view(hashes[after_words[1:] - 1], min(self.cut_window, len(sizes)))
+        is_cut = np.zeros(len(after_words), bool)
+        is_cut[[0, -1]] = is_cut[windows.argmin(axis=1) + np.arange(1, len(windows) + 1)] = True
+        is_cut[runs] = is_cut[runs + 1] = True
+        cuts, width = [after_words[is_cut]], self.cut_window * self.word_bytes
+        for run in runs[sizes[runs] > width]:
+            start, end = after_words[run] + 2, after_words[run + 1]
+            in_character = np.frombuffer(even, np.uint8)[start:end] >> 6 == 0b10
+            ranks = in_character.astype(np.int64) << GEAR_BITS | hashes[start - 1 : end - 1]
+            cuts.append(start + _window_minima(ranks, width))
+        return np.sort(np.concatenate(cuts))
+
     def chunk_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The ``CHUNKS`` of keyed documents. ``known_repeat`` marks those that their own batch shows to be repeats."""
         for batch in filter(len, batches):
@@ -133,6 +157,15 @@ def trim_repeated_passages(
     return trimmed.where(~F.col(was_cut) | F.col("text").rlike(r"\S")).drop(was_cut)
 
 
+def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The places that hold the first least value of some window, found by doubling so that no window is copied."""
+    least, covered = values * len(values) + np.arange(len(values)), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    return np.unique(least % len(values))
+
+
 def _text_without(spans: Column) -> Column:
     """The text is sliced in UTF-32, because in UTF-8 every slice would have to read all that comes before it."""
 
