@@ -1,6 +1,7 @@
 """Helpers for building small tables and for comparing results."""
 
 import io
+from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -9,9 +10,10 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tillwatch.session import ROWS_PER_TASK, setting
-from tillwatch.sources import schemas
+from tillwatch.sources import folders, schemas
 from tillwatch.sources.tables import small_table
 
 MONDAY_NOON = datetime(2024, 1, 1, 12)
@@ -45,6 +47,35 @@ def treated_as_huge(spark):
         yield
 
 
+@contextmanager
+def stopping_before(marker: str):
+    """Expect the job to die after it has written a batch's files, just before it marks them complete."""
+    touch = folders.touch
+
+    def touch_or_stop(spark, path):
+        if path.endswith(marker):
+            raise OSError("simulated stop")
+        touch(spark, path)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
+        patch.setattr(folders, "touch", touch_or_stop)
+        yield
+
+
+@contextmanager
+def measured(spark):
+    """A counter that ends up with the block's Spark ``jobs``, and its ``rows_read`` and ``rows_shuffled``."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+    first_job = context.dagScheduler().numTotalJobs()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    jobs, tracker = range(first_job, context.dagScheduler().numTotalJobs()), spark.sparkContext.statusTracker()
+    work["jobs"] = len(jobs)
+    for number in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        stage = context.statusStore().lastStageAttempt(number)
+        work.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
+
+
 def write_tables(folder, **tables) -> str:
     """Write lists of row tuples as the input tables of those names, and return the folder."""
     Path(folder).mkdir(parents=True, exist_ok=True)

@@ -12,12 +12,13 @@ from tests.support import assert_same_rows, run_sql
 from tillwatch.evaluation.auc import exact_auc
 from tillwatch.features.model_tables import ModelTables
 from tillwatch.features.names import ALL_INPUTS, RAW_INPUTS, SELECTED_INPUTS
-from tillwatch.models.fitting import FraudModel, TrainingSet, fit_models
+from tillwatch.models.fitted import FraudModel
+from tillwatch.models.fitting import TrainingSet, fit_models
 from tillwatch.models.forward import forward_scores
 from tillwatch.models.holdout import FEATURE_SETS
 from tillwatch.models.labels import labelled
 from tillwatch.models.settings import BASELINE_MODELS, CANDIDATES, FORESTS, PRODUCTION_MODEL, Boosting, Forest
-from tillwatch.models.tuning import SearchSpace, propose
+from tillwatch.models.tuning import REGULARISED_SPACE, SearchSpace, propose
 from tillwatch.models.validation import CrossValidation
 from tillwatch.plans import training
 from tillwatch.plans.evaluation_sql import FOLD_SPREADS, evaluation_of
@@ -48,11 +49,12 @@ def tables(spark, medium_dir):
     return ModelTables.build(Tables(spark, medium_dir).card_transactions, SELECTED_INPUTS)
 
 
-def test_settings_reach_the_estimator(spark):
-    estimator = PRODUCTION_MODEL.estimator({0: 970, 1: 30})
-    assert (estimator.getMaxIter(), estimator.getMaxDepth(), estimator.getStepSize()) == (372, 6, 0.0855)
-    assert (estimator.getSubsamplingRate(), estimator.getFeatureSubsetStrategy()) == (0.942, "0.64")
-    assert estimator.getSeed() == 42
+def test_settings_reach_the_trees(tables):
+    trees = list(TrainingSet(tables.train, tables.inputs).fit(PRODUCTION_MODEL).trees())
+    assert (len(trees), max(tree.depth[-1] for tree in trees)) == (372, 6)
+    assert max(len(set(tree.input[~tree.is_leaf])) for tree in trees) <= round(0.64 * 27)
+    drawn = [tree.n_rows[0] for tree in trees]
+    assert drawn == pytest.approx([0.942 * labelled(tables.train).count()] * 372, rel=0.01) and len(set(drawn)) > 30
 
 
 @pytest.mark.parametrize(
@@ -98,11 +100,12 @@ def test_out_of_fold_scores_cannot_memorise_labels(spark):
 
 
 def test_every_trial_varies_every_setting_over_its_whole_range():
-    for name, (low, high) in SearchSpace()._asdict().items():
+    for name, (low, high) in SearchSpace().ranges().items():
         tried = {getattr(trial, name) for trial in propose()}
         assert len(tried) == (min(30, high - low + 1) if isinstance(low, int) else 30)
         assert low <= min(tried) and max(tried) <= high
-    assert not any(trial.min_gain for trial in propose())
+    assert not any(trial.min_gain or trial.l2_penalty for trial in propose())
+    assert len({(trial.min_gain, trial.l2_penalty) for trial in propose(space=REGULARISED_SPACE)}) == 30
     assert propose() == propose() != propose(seed=1)
     assert len(propose(n_trials=7)) == 7
 

@@ -10,7 +10,7 @@ from tests.support import assert_same_rows, run_sql, write_tables
 from tillwatch import cli
 from tillwatch.features.names import BATCH_COLUMNS, SELECTED_INPUTS
 from tillwatch.features.places import Profiles
-from tillwatch.models.fitting import FraudModel
+from tillwatch.models.fitted import FraudModel
 from tillwatch.models.production import fit_production_model
 from tillwatch.models.settings import Boosting
 from tillwatch.plans import ingestion_sql

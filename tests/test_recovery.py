@@ -1,12 +1,10 @@
 """Jobs that store things must give the same result when run again, also after a stop at the worst moment."""
 
-from contextlib import contextmanager
-
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, stopping_before
 from tillwatch.features import names
 from tillwatch.plans import (
     features,
@@ -19,25 +17,10 @@ from tillwatch.plans import (
     streams,
     streams_sql,
 )
-from tillwatch.sources import folders, schemas
+from tillwatch.sources import schemas
 from tillwatch.sources.tables import read_table
 
 
-@contextmanager
-def stopping_before(marker: str):
-    """Expect the job to die after it has written a batch's files, just before it marks them complete."""
-    touch = folders.touch
-
-    def touch_or_stop(spark, path):
-        if path.endswith(marker):
-            raise OSError("simulated stop")
-        touch(spark, path)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
-        patch.setattr(folders, "touch", touch_or_stop)
-        yield
-
-
 @pytest.mark.parametrize(
     "name, marker",
     [

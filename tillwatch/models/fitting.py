@@ -1,102 +1,99 @@
-"""Fitting classifiers across the cluster, and scoring, saving and loading them."""
+"""Fitting forests and boosted trees across the cluster, any number of them on rows that are prepared once."""
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from functools import partial
+from threading import Lock
+from typing import TypeVar
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.features.names import LABEL
-from tillwatch.models.labels import class_sizes, labelled
-from tillwatch.models.settings import Settings
+from tillwatch.models.blocks import NO_FOLD
+from tillwatch.models.boosting import BinnedTable
+from tillwatch.models.fitted import INPUT_PREFIX, BoostedModel, FraudModel, MllibModel
+from tillwatch.models.labels import labelled
+from tillwatch.models.settings import Boosting, Fit, Settings
 from tillwatch.session import concurrently
 from tillwatch.sources.columns import measurable_columns, require_columns
-from tillwatch.sources.tables import small_table
 from tillwatch.workspace import shared_root
 
-# Trees need complete inputs. A null becomes a value below every real one, which a split can single out.
+# Forests need complete inputs. A null becomes a value below every real one, which a split can single out.
 MISSING = -1e12
-INPUT_PREFIX = "input_"
 # Partitions grow from the least to the most rows while there are MODEST_PARTITIONS of them.
 MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 50_000, 500_000
 MODEST_PARTITIONS = 64
 
+Form = TypeVar("Form")
 
-@dataclass(frozen=True)
-class FraudModel:
-    """A fitted MLlib pipeline that carries its ordered input names, so the saved files are all that scoring needs."""
 
-    stages: PipelineModel
+class TrainingSet:
+    """The labelled ones of ``rows``, which may have a ``fold``.
 
-    @classmethod
-    def load(cls, path: str) -> "FraudModel":
-        return cls(PipelineModel.load(path))
+    A seeded fit depends neither on the order of the rows, nor on the cluster, nor on the fits that run beside it.
+    """
 
-    def save(self, path: str) -> None:
-        self.stages.write().overwrite().save(path)
+    def __init__(self, rows: DataFrame, inputs: Sequence[str]):
+        require_columns(inputs, measurable_columns(rows), "model inputs")
+        if not inputs:
+            raise ValueError("A model needs at least one input")
+        self.rows, self.inputs = labelled(rows), list(inputs)
+        fold = F.col("fold") if "fold" in rows.columns else F.lit(NO_FOLD).alias("fold")
+        self.sizes = {(fold, label): size for fold, label, size in self.rows.groupBy(fold, LABEL).count().collect()}
+        if not self.sizes:
+            raise ValueError("There are no labelled rows to learn from")
+        self._forms, self._preparing = {}, Lock()
 
-    @property
-    def inputs(self) -> list[str]:
-        return [name.removeprefix(INPUT_PREFIX) for name in self.stages.stages[1].getInputCols()]
+    def fit(self, settings: Settings, without_fold: int | None = None) -> FraudModel:
+        return self.fit_all([Fit(settings, without_fold)])[0]
 
-    @property
-    def classifier(self):
-        return self.stages.stages[-1]
+    def fit_all(self, fits: Sequence[Fit]) -> list[FraudModel]:
+        """The boosted fits share their passes over the rows, and the forests run beside them."""
+        boosted = [fit for fit in fits if isinstance(fit.settings, Boosting)]
+        forests = [fit for fit in fits if fit not in boosted]
 
-    def score(self, rows: DataFrame, name: str = "score") -> DataFrame:
-        """Add the fraud probability to every row. Fails, naming them all, if inputs are missing."""
-        require_columns(self.inputs, measurable_columns(rows), "model inputs")
-        boosted = isinstance(self.classifier, GBTClassificationModel)
-        probability = vector_to_array(F.col("probability"))[1] if boosted else F.col("prediction")
-        limited = F.greatest(F.lit(0.0), F.least(F.lit(1.0), probability))
-        return self.stages.transform(rows).select(*rows.columns, limited.alias(name))
+        def boost() -> list[FraudModel]:
+            tables = self._prepared(BinnedTable).fit(boosted) if boosted else []
+            return [BoostedModel(self.inputs, nodes) for nodes in tables]
 
-    def importances(self, spark: SparkSession) -> DataFrame:
-        """Each input's share of the gain from all splits, and its ``position`` by descending share."""
-        shares = zip(self.inputs, self.classifier.featureImportances.toArray().tolist())
-        ranked = sorted(shares, key=lambda share: (-share[1], share[0]))
-        rows = [(*share, position) for position, share in enumerate(ranked, start=1)]
-        return small_table(spark, rows, {"feature": "string", "importance": "double", "position": "int"}).coalesce(1)
+        def plant() -> list[FraudModel]:
+            return concurrently(self.rows.sparkSession, [partial(self._prepared(_Vectors).fit, fit) for fit in forests])
 
+        models = dict(zip(boosted + forests, sum(concurrently(self.rows.sparkSession, [boost, plant]), [])))
+        return [models[fit] for fit in fits]
 
-class TrainingSet:
-    """The labelled rows as checkpointed vectors, prepared once for any number of fits.
+    def _prepared(self, form: type[Form]) -> Form:
+        """The rows in the form that a model family reads, made when the first fit needs it."""
+        with self._preparing:
+            if form not in self._forms:
+                self._forms[form] = form(self.rows, self.inputs, self.sizes)
+            return self._forms[form]
 
-    Rows are placed and ordered by their ids and their number alone, so that a seeded fit depends neither on the order
-    of the input, nor on the cluster, nor on the fits that run beside it.
-    """
 
-    def __init__(self, rows: DataFrame, inputs: Sequence[str]):
-        require_columns(inputs, measurable_columns(rows), "model inputs")
-        if not inputs:
-            raise ValueError("A model needs at least one input")
-        self.spark = rows.sparkSession
-        self.class_sizes = class_sizes(rows)
-        if not self.class_sizes:
-            raise ValueError("There are no labelled rows to learn from")
+class _Vectors:
+    """Labelled rows as checkpointed MLlib vectors, placed and ordered by their ids and their number alone."""
 
+    def __init__(self, rows: DataFrame, inputs: Sequence[str], sizes: Mapping[tuple[int, int], int]):
+        self.class_sizes = sum((Counter({label: size}) for (_, label), size in sizes.items()), Counter())
         complete = ", ".join(f"coalesce(DOUBLE({name}), {MISSING}D) AS {INPUT_PREFIX}{name}" for name in inputs)
-        self._encoders = [
+        self.encoders = [
             SQLTransformer(statement=f"SELECT *, {complete} FROM __THIS__"),
             VectorAssembler(inputCols=[INPUT_PREFIX + name for name in inputs], outputCol="features"),
         ]
         two_classes = F.col(LABEL).alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-        placed = labelled(rows).repartition(_partitions(sum(self.class_sizes.values())), "transaction_id")
-        vectors = PipelineModel(self._encoders).transform(placed.sortWithinPartitions("transaction_id"))
-        shared_root(self.spark)
-        self._vectors = vectors.select("features", two_classes, *{"fold"}.intersection(rows.columns)).checkpoint()
+        placed = rows.repartition(_partitions(sum(sizes.values())), "transaction_id")
+        vectors = PipelineModel(self.encoders).transform(placed.sortWithinPartitions("transaction_id"))
+        shared_root(rows.sparkSession)
+        self.rows = vectors.select("features", two_classes, *{"fold"}.intersection(rows.columns)).checkpoint()
 
-    def fit(self, settings: Settings, without_fold: int | None = None) -> FraudModel:
-        rows = self._vectors if without_fold is None else self._vectors.where(F.col("fold") != without_fold)
-        weighted = rows.withColumn("weight", settings.weight(self.class_sizes))
-        classifier = settings.estimator(self.class_sizes).fit(weighted)
-        return FraudModel(PipelineModel([*self._encoders, classifier]))
+    def fit(self, fit: Fit) -> FraudModel:
+        rows = self.rows if fit.without_fold is None else self.rows.where(F.col("fold") != fit.without_fold)
+        forest = fit.settings.estimator().fit(rows.withColumn("weight", fit.settings.weight(self.class_sizes)))
+        return MllibModel(PipelineModel([*self.encoders, forest]))
 
 
 def _partitions(n_rows: int) -> int:
@@ -105,9 +102,8 @@ def _partitions(n_rows: int) -> int:
 
 
 def fit_models(rows: DataFrame, inputs: Sequence[str], models: Mapping[str, Settings]) -> dict[str, FraudModel]:
-    """Fit several models side by side on the labelled ones of the same rows."""
-    training = TrainingSet(rows, inputs)
-    return dict(zip(models, concurrently(training.spark, [partial(training.fit, each) for each in models.values()])))
+    """Fit several models together on the labelled ones of the same rows."""
+    return dict(zip(models, TrainingSet(rows, inputs).fit_all(list(map(Fit, models.values())))))
 
 
 def score_with_each(models: Mapping[str, FraudModel], rows: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -1,8 +1,8 @@
 """The two model families and their named settings."""
 
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column
 
@@ -11,6 +11,8 @@ from tillwatch.models.labels import SEED, balanced_weight, fixed_weight
 
 # The deepest tree MLlib can grow.
 MAX_DEPTH = 30
+# The histograms of one level of a boosted tree double with its depth.
+MAX_BOOSTED_DEPTH = 10
 
 
 @dataclass(frozen=True)
@@ -30,7 +32,7 @@ class Forest:
     def weight(self, class_sizes: dict[int, int]) -> Column:
         return balanced_weight(class_sizes) if self.balanced else fixed_weight(1)
 
-    def estimator(self, class_sizes: dict[int, int]) -> RandomForestRegressor:
+    def estimator(self) -> RandomForestRegressor:
         return RandomForestRegressor(
             labelCol=LABEL,
             weightCol="weight",
@@ -46,11 +48,11 @@ class Forest:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees with a fixed weight for frauds.
+    """Gradient-boosted trees on the log loss, with a fixed weight for frauds.
 
-    MLlib has no penalty on leaf values. Instead a split can be made to gain ``min_gain`` times what a random split of
-    the training rows would, which stops late trees from fitting noise and relaxes by itself as the data grows.
-    ``bins`` counts the candidate splits per input; frauds are too thin a tail for MLlib's usual 32.
+    Each tree draws its own share of the rows and of the inputs. A leaf's weight is the curvature of the loss summed
+    over its rows, so rows that are already predicted well weigh little. ``l2_penalty`` is added to that weight, which
+    shrinks light leaves. A split must lower the deviance (twice the loss, summed over rows) by more than ``min_gain``.
     """
 
     n_trees: int
@@ -61,33 +63,27 @@ class Boosting:
     fraud_weight: float = 1.0
     min_leaf_weight: int = 1
     min_gain: float = 0.0
-    bins: int = 128
+    l2_penalty: float = 0.0
 
-    def weight(self, class_sizes: dict[int, int]) -> Column:
-        return fixed_weight(self.fraud_weight)
-
-    def estimator(self, class_sizes: dict[int, int]) -> GBTClassifier:
-        legitimate, fraud = class_sizes.get(0, 0), self.fraud_weight * class_sizes.get(1, 0)
-        total = legitimate + fraud
-        # The variance of the weighted mean of MLlib's residual, 4 * (label - probability), before anything is learnt.
-        chance_gain = 16 * legitimate * fraud * (self.fraud_weight * legitimate + fraud) / total**4
-        return GBTClassifier(
-            labelCol=LABEL,
-            weightCol="weight",
-            maxIter=self.n_trees,
-            maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.input_share)),
-            minWeightFractionPerNode=min(0.49, self.min_leaf_weight / total),
-            minInfoGain=self.min_gain * chance_gain,
-            maxBins=self.bins,
-            seed=SEED,
-        )
+    def __post_init__(self) -> None:
+        if self.n_trees < 1 or not 1 <= self.max_depth <= MAX_BOOSTED_DEPTH:
+            raise ValueError(f"Boosting needs at least one tree, of depth 1 to {MAX_BOOSTED_DEPTH}")
+        if not (0 < self.row_share <= 1 and 0 < self.input_share <= 1):
+            raise ValueError("The shares of rows and inputs must be above 0 and at most 1")
+        if self.fraud_weight <= 0 or self.l2_penalty < 0:
+            raise ValueError("The fraud weight must be positive, and the penalty must not be negative")
 
 
 Settings = Forest | Boosting
 
+
+class Fit(NamedTuple):
+    """One model to fit, on all rows of a training set or on all but one fold."""
+
+    settings: Settings
+    without_fold: int | None = None
+
+
 # First models, on raw columns only.
 BASELINE_MODELS: dict[str, Settings] = {
     "forest_balanced": Forest(n_trees=50, max_depth=10, min_leaf_rows=5),
@@ -96,23 +92,20 @@ BASELINE_MODELS: dict[str, Settings] = {
     "boosted": Boosting(n_trees=100, max_depth=6, learning_rate=0.1, fraud_weight=4),
 }
 
-# The least gain of a split that had the best F1 in cross-validation on the train period.
-MIN_GAIN = 10.0
-
 # Hand-set models, on engineered features.
 _FOREST = Forest(n_trees=200, max_depth=7, min_leaf_rows=7)
-_BOOSTED = Boosting(n_trees=200, max_depth=4, learning_rate=0.05, row_share=0.7, input_share=0.8, min_gain=MIN_GAIN)
+_BOOSTED = Boosting(n_trees=200, max_depth=4, learning_rate=0.05, row_share=0.7, input_share=0.8, l2_penalty=10)
 FORESTS: dict[str, Settings] = {"balanced": _FOREST, "plain": replace(_FOREST, balanced=False)}
 BOOSTED_MODELS: dict[str, Settings] = {
-    "boosted_a": replace(_BOOSTED, fraud_weight=3, min_leaf_weight=10),
-    "boosted_b": replace(_BOOSTED, fraud_weight=2, min_leaf_weight=5),
+    "boosted_a": replace(_BOOSTED, fraud_weight=3, min_leaf_weight=10, min_gain=5),
+    "boosted_b": replace(_BOOSTED, fraud_weight=2, min_leaf_weight=5, min_gain=0.01),
 }
 CANDIDATES: dict[str, Settings] = {"forest": _FOREST} | BOOSTED_MODELS
 
-# Tuned models: trees, depth, rate, row share, input share, fraud weight and leaf weight.
+# Tuned models: trees, depth, rate, row share, input share, fraud weight, leaf weight, gain and penalty.
 TUNED_MODELS: dict[str, Settings] = {
-    "boosted_a": Boosting(367, 8, 0.0481, 0.906, 0.733, 1.580, 1),
-    "boosted_b": Boosting(372, 6, 0.0855, 0.942, 0.640, 1.334, 15),
+    "boosted_a": Boosting(367, 8, 0.0481, 0.906, 0.733, 1.580, 1, 2.148, 6.456),
+    "boosted_b": Boosting(372, 6, 0.0855, 0.942, 0.640, 1.334, 15, 0.057, 7.999),
 }
-PRODUCTION_MODEL = replace(TUNED_MODELS["boosted_b"], min_gain=MIN_GAIN)
+PRODUCTION_MODEL = TUNED_MODELS["boosted_b"]
 PRODUCTION_VERSION = "v3"

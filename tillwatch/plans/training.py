@@ -5,6 +5,7 @@ Models are fitted on the labelled rows of the train period; no test label affect
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,15 @@ from tillwatch.features.model_tables import ModelTables
 from tillwatch.features.names import ALL_INPUTS, LABEL, RAW_INPUTS, SELECTED_INPUTS
 from tillwatch.features.places import Profiles
 from tillwatch.features.splitting import TimeSplit
-from tillwatch.models.fitting import FraudModel, TrainingSet, fit_models, score_with_each
+from tillwatch.functions.clock import EPOCH
+from tillwatch.models.explanations import explain
+from tillwatch.models.fitted import FraudModel
+from tillwatch.models.fitting import TrainingSet, fit_models, score_with_each
 from tillwatch.models.forward import forward_scores
 from tillwatch.models.holdout import scores_by_feature_set, scores_on_both_sides
 from tillwatch.models.labels import labelled
 from tillwatch.models.production import ScoringRun, fit_production_model
+from tillwatch.models.releases import ModelRegistry, with_known_time
 from tillwatch.models.selection import ModelSelection
 from tillwatch.models.settings import (
     BASELINE_MODELS,
@@ -42,6 +47,7 @@ from tillwatch.workspace import materialize, new_folder
 Models = Mapping[str, Settings]
 
 MIN_IMPORTANCE = 0.004
+RETRAINING_INTERVAL = timedelta(hours=720)
 
 
 def _selected_tables(spark: SparkSession, data_dir: str) -> ModelTables:
@@ -68,9 +74,9 @@ def _study(tables: ModelTables, models: Models, threshold: float, explained: str
     return report.select("model", "split", "n_rows", "n_fraud", *metrics.OUTCOMES, *metrics.QUALITY, *metrics.MONEY)
 
 
-def _validate(train: DataFrame, inputs: Sequence[str], models: Models, threshold: float, output_dir: str) -> DataFrame:
-    """Store the models' out-of-fold scores and evaluate them per model and fold."""
-    scores = store_parquet(CrossValidation(train, inputs).scores(models), f"{output_dir}/fold_scores.parquet")
+def _judge_folds(scores: DataFrame, threshold: float, output_dir: str) -> DataFrame:
+    """Store out-of-fold scores and evaluate them per model and fold."""
+    scores = store_parquet(scores, f"{output_dir}/fold_scores.parquet")
     return metrics.evaluate(scores, ["model", "fold"], threshold).withColumn("threshold", F.lit(threshold))
 
 
@@ -147,7 +153,8 @@ def cross_validate_models(
     """Report quality and money lost per model and fold; store the out-of-fold scores and a summary over the folds."""
     tables = _selected_tables(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "validation")
-    per_fold = _validate(tables.train, tables.inputs, models, threshold, output_dir)
+    folds = CrossValidation(tables.train, tables.inputs)
+    per_fold = _judge_folds(folds.held_out_scores(folds.fit(models)), threshold, output_dir)
     store_json(metrics.across_folds(per_fold, ["model"]), f"{output_dir}/fold_summary.json")
     figures = ["n_rows", "n_fraud", *metrics.OUTCOMES, *metrics.QUALITY, "loss"]
     return per_fold.select("model", "fold", "threshold", *figures)
@@ -179,11 +186,16 @@ def tune_hyperparameters(
     n_trials: int = N_TRIALS,
     space: SearchSpace = SearchSpace(),
 ) -> DataFrame:
-    """Cross-validate ``n_trials`` boosted-tree settings and report each; store the best, its F1 and the time taken."""
+    """Cross-validate ``n_trials`` boosted-tree settings and report each; store the best, its F1 and the time taken.
+
+    Results are kept in ``fold_results`` as they come in. Run again on the same ``output_dir`` and data, a stopped
+    search fits only the trials that are missing there.
+    """
     tables = _selected_tables(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "tuning")
-    search = Search.run(CrossValidation(tables.train, tables.inputs), propose(n_trials, space))
-    trials = search.report(spark)
+    folds = CrossValidation(tables.train, tables.inputs)
+    search = Search.run(folds, propose(n_trials, space), f"{output_dir}/fold_results")
+    trials = search.report(spark, space)
     store_json(trials.where("is_best").withColumn("seconds", F.lit(search.seconds)), f"{output_dir}/best_trial.json")
     return trials
 
@@ -210,18 +222,19 @@ def final_training_run(
 ) -> DataFrame:
     """Go from raw transactions to a saved model: cross-validate the tuned models and keep the best by F1.
 
-    The saved model is fitted on all train rows. A fit is a long chain of small jobs, so each candidate's runs beside
-    its folds instead of waiting for their verdict.
+    The saved model is fitted on all train rows. Each candidate's such fit shares the passes of the folds, which costs
+    less than a second series of passes after their verdict.
     """
     tables = _selected_tables(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "training")
     train = store_parquet(tables.train, f"{output_dir}/train.parquet")
-    validate = partial(_validate, train, tables.inputs, models, PRODUCTION_THRESHOLD, output_dir)
-    per_fold, refitted = concurrently(spark, [validate, partial(fit_models, train, tables.inputs, models)])
+    folds = CrossValidation(train, tables.inputs)
+    fitted = folds.fit(models, also_on_all_rows=True)
+    per_fold = _judge_folds(folds.held_out_scores(fitted), PRODUCTION_THRESHOLD, output_dir)
     summary = materialize(metrics.across_folds(per_fold, ["model", "threshold"]).drop("n_folds"))
 
     winner = metrics.best_by_f1(summary).model
-    refitted[winner].save(f"{output_dir}/model")
+    fitted[None][winner].save(f"{output_dir}/model")
     return store_json(summary.withColumn("chosen", F.col("model") == winner), f"{output_dir}/summary.json")
 
 
@@ -238,6 +251,56 @@ def score_with_saved_model(
     return scored.select("transaction_id", LABEL, "score", "score_before_saving", predicted)
 
 
+def explain_decisions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_path: str | None = None,
+    settings: Settings = PRODUCTION_MODEL,
+) -> DataFrame:
+    """Store how much each input raised or lowered each test row's score, and the main reasons for every denial.
+
+    Without ``model_path``, a model with ``settings`` is first fitted on the train period and saved.
+    """
+    tables = _selected_tables(spark, data_dir)
+    output_dir = output_dir or new_folder(spark, "explanations")
+    if model_path is None:
+        TrainingSet(tables.train, tables.inputs).fit(settings).save(model_path := f"{output_dir}/model")
+    explained = explain(FraudModel.load(model_path), tables.test)
+    return store_parquet(explained.drop(*tables.inputs), f"{output_dir}/explanations.parquet")
+
+
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, registry_dir: str | None = None, settings: Settings = PRODUCTION_MODEL
+) -> DataFrame:
+    """Retrain on the labels known when the test period begins, and release the model only if it loses less money.
+
+    It must beat both the serving version and having no model, on the test period. An empty registry is first given
+    the version that could have been trained 30 days earlier. Returns the test rows with the scores of both versions,
+    the decision, and the score of the version that serves afterwards.
+    """
+    source, tables = Tables(spark, data_dir), _selected_tables(spark, data_dir)
+    registry = ModelRegistry(spark, registry_dir or new_folder(spark, "registry"))
+    known = materialize(with_known_time(tables.train, source.card_transactions, source.label_times))
+    deadline = TimeSplit.fit(source.card_transactions).moment or EPOCH
+    deadlines = [deadline] if registry.releases() else [deadline - RETRAINING_INTERVAL, deadline]
+    trained = concurrently(spark, [partial(registry.train, known, each, tables.inputs, settings) for each in deadlines])
+    registry.start_with(trained[0])
+    decision = registry.challenge(trained[-1], tables.test)
+
+    old, new = registry.version(decision.incumbent), trained[-1]
+    return registry.serving().score(new.score(old.score(tables.test, "score_old"), "score_new"), "score_served").select(
+        "transaction_id",
+        LABEL,
+        F.lit(old.n_train).cast("bigint").alias("n_train_old"),
+        F.lit(new.n_train).cast("bigint").alias("n_train_new"),
+        "score_old",
+        "score_new",
+        *(F.lit(decision[name]).alias(name) for name in ("baseline", "loss_old", "loss_new", "promoted")),
+        "score_served",
+    )
+
+
 def batch_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
 ) -> DataFrame:

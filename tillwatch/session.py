@@ -55,8 +55,10 @@ def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+def concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> list[Result]:
     """Run independent actions at the same time, under the caller's job group, and return their results in order."""
     inheriting = [partial(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         return list(pool.map(call, inheriting))

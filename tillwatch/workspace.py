@@ -37,13 +37,45 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a cache, the table outlives executors, lets readers prune columns and has a size the optimizer knows.
     """
+    return store_parquet(rows, _scratch_folder(rows.sparkSession))
+
+
+def _scratch_folder(spark: SparkSession) -> str:
     if step_folder := _step_folder.get():
-        return store_parquet(rows, f"{step_folder}/{uuid.uuid4().hex}")
-    folder = new_folder(rows.sparkSession, "scratch")
-    system, location = folders.resolve(rows.sparkSession, folder)
+        return f"{step_folder}/{uuid.uuid4().hex}"
+    folder = new_folder(spark, "scratch")
+    system, location = folders.resolve(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
-    return store_parquet(rows, folder)
+    return folder
+
+
+class Relay:
+    """The changing state of an iteration, as a scratch table. Each state that is stored replaces the one before it.
+
+    A lost executor thus costs one step at most, and the disk holds two states however many steps there are. Used in a
+    ``with`` block, the last state is removed as well.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self._folder = spark, None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        stored = store_parquet(rows, folder := _scratch_folder(self.spark))
+        self._replace(folder)
+        return stored
+
+    def __enter__(self) -> "Relay":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._replace(None)
+
+    def _replace(self, folder: str | None) -> None:
+        if self._folder:
+            system, location = folders.resolve(self.spark, self._folder)
+            system.delete(location, True)
+        self._folder = folder
 
 
 @contextmanager
