@@ -1,26 +1,36 @@
 """Each operator as a job on a data folder, with the settings used in production.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
-``benchmark`` (item_id, text) and ``pages`` (page_id, url, html), as Parquet.
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label), as Parquet.
 """
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm import toxicity
+from tillwatch.llm.alignment import LOOKED_UP, SIZES, TokenAlignment
 from tillwatch.llm.bpe import BytePairCodec
 from tillwatch.llm.decontamination import flag_contaminated
 from tillwatch.llm.html_text import extract_main_text
 from tillwatch.llm.language import LanguageIdentifier
+from tillwatch.llm.neighbours import nearest_neighbours
 from tillwatch.llm.pieces import tokenizer_path
 from tillwatch.llm.quality import MEASURES, NgramRatio, apply_quality_rules
+from tillwatch.llm.salting import with_group_sum
 from tillwatch.llm.sharding import assign_shards
 from tillwatch.llm.simhash import near_duplicate_groups
 from tillwatch.llm.substrings import remove_repeated_passages
 from tillwatch.llm.token_counts import count_tokens
+from tillwatch.llm.token_groups import TokenizerPair
+from tillwatch.llm.vector_codes import compress_vectors
+from tillwatch.workspace import materialize
 
 TOKENIZER = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 CONTEXT_TOKENS = 2048
+QUERY_EVERY, N_NEIGHBOURS = 50, 5
 N_SHARDS = 24
 # About 50 MB as a broadcast table.
 MAX_BROADCAST_IDS = 2_000_000
@@ -112,6 +122,31 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Find among all embeddings the five nearest by cosine to each one whose id is a multiple of 50."""
+    vectors = read(spark, folder, "embeddings")
+    return nearest_neighbours(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, N_NEIGHBOURS)
+
+
+def aligned_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align each document's tokens under two tokenizers, and say how usual its links are in the whole corpus."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    tokenizers = TokenizerPair(*(tokenizer_path(name, tokenizer_dir) for name in ALIGNED_TOKENIZERS))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    return TokenAlignment.fit(docs, tokenizers).align(docs).select("doc_id", *SIZES, *LOOKED_UP, digest)
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Compress each usable embedding to four bytes, and report the squared error per row and per label."""
+    compressed = compress_vectors(read(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    # Inside a struct, null labels are equal to each other.
+    coded = materialize(compressed.rows.select("vec_id", "code", "error", F.struct("label").alias("label")))
+    digest = hashlib.sha256(",".join(map(str, compressed.codebooks.ravel().tolist())).encode()).hexdigest()
+    return with_group_sum(coded.dropna(subset="code"), ["label"], "label_error", F.col("error")).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     """A document without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)

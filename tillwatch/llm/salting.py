@@ -22,6 +22,11 @@ def with_group_minimum(rows: DataFrame, keys: Sequence[str], name: str, value: C
     return _with_total(rows, keys, name, F.min(value), F.min)
 
 
+def with_group_sum(rows: DataFrame, keys: Sequence[str], name: str, value: Column) -> DataFrame:
+    """Add the sum of ``value`` over the rows that have the same non-null ``keys``."""
+    return _with_total(rows, keys, name, F.sum(value), F.sum)
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join ``rows``, which are read twice, to a ``table`` that has few rows per key."""
     salted = _salted(rows)
