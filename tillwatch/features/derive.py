@@ -19,6 +19,7 @@ from tillwatch.operators.skew import narrow_to
 from tillwatch.operators.timeline import Columns, Layout, Timeline, on_timeline
 from tillwatch.operators.trailing import CUSTOMER, MICROS, WANTED, RowOrder, TrailingWindow
 from tillwatch.sources.columns import require_columns
+from tillwatch.workspace import materialize
 
 # All that features read of other transactions.
 PAST_COLUMNS = ("transaction_id", "tx_datetime", CUSTOMER, "terminal_id", "tx_amount")
@@ -65,6 +66,9 @@ def features_for_scoring(
     Baselines come from history alone, and are looked up instead of computed if its stored ``baselines`` are given.
     Gaps and variations come from the batch alone. Windows and the other flags look at both, with history first at equal
     times. ``history`` may have further columns. Nothing is filled.
+
+    However large the batch is, the history of other customers is dropped in the scan. With stored baselines, so is most
+    of what lies beyond the windows' reach, and the shuffle then no longer grows with the length of the history.
     """
     located = _located(batch.distinct(), profiles, names)
     columns = [*located.columns, *names]
@@ -87,12 +91,24 @@ def features_for_scoring(
         # Nothing looks further back than the windows do, so older history is not even read.
         past = past.where(scope.in_reach if windows else F.lit(False))
 
+    theirs = narrow_to(past, batch.select(CUSTOMER))
+    if baselines is not None and windows:
+        past = theirs = materialize(theirs.where(scope.in_reach).union(_digest(theirs.where(~scope.in_reach), batch)))
+
     layout = Layout.estimate(stack(past, batch), windows, RowOrder(("_origin", "transaction_id")))
-    rows = stack(narrow_to(past, batch.select(CUSTOMER)), located)
-    measured = layout.apply(rows, lambda timeline: _measure(timeline, scope, needed))
+    measured = layout.apply(stack(theirs, located), lambda timeline: _measure(timeline, scope, needed))
     return select_features(measured, columns)
 
 
+def _digest(old: DataFrame, batch: DataFrame) -> DataFrame:
+    """All that flags can tell of rows before the batch: each customer's last, and one for each amount that recurs."""
+    charge = F.xxhash64(F.col(CUSTOMER).cast("bigint"), F.col("tx_amount").cast("double")).alias("_charge")
+    latest = F.max(F.struct("tx_datetime", *(name for name in PAST_COLUMNS if name != "tx_datetime"))).alias("latest")
+    recurring = narrow_to(old.select("*", charge), batch.select(charge))
+    groups = old.groupBy(CUSTOMER), recurring.groupBy(CUSTOMER, "tx_amount")
+    return DataFrame.union(*(group.agg(latest).select("latest.*").select(*PAST_COLUMNS) for group in groups))
+
+
 def within_reach(batch: DataFrame, windows: Sequence[TrailingWindow]) -> Column:
     """A filter, which scans can push down, for rows recent enough to lie in a window of some batch row."""
     earliest = batch.agg(clock.epoch_micros(F.min("tx_datetime"))).first()[0]

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.operators.bloom import might_match
 from tillwatch.session import rows_per_task, shuffle_partitions
 from tillwatch.sources.tables import small_table
 
@@ -62,31 +63,50 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], keys_from: DataFrame | None = None) -> DataFrame:
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    keys_from: DataFrame | None = None,
+    salt_by: Sequence[str] = ("transaction_id",),
+) -> DataFrame:
     """Left-join transactions to a ``table`` that has at most one row per key.
 
     Spark broadcasts a small table by itself. A large one is first cut down to the keys that occur, if those are few.
     Rows whose first key is hot (or often null) are then salted, and only their table rows are repeated. ``keys_from``
     may name a cheaper frame with the same values of that key as ``rows``.
     """
+    if fits_broadcast(table):
+        return salted_join(rows, table, on, None)
+    keys = (rows if keys_from is None else keys_from).select(on[0])
+    table = narrow_to(table, keys) if fits_broadcast(keys) else table
+    return salted_join(rows, table, on, HotKeys.find(keys, on[0]), salt_by)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    hot: HotKeys | None,
+    salt_by: Sequence[str] = ("transaction_id",),
+) -> DataFrame:
+    """Like ``look_up``, for ``hot`` keys that are already known. The columns ``salt_by`` tell a key's rows apart."""
     columns = [*rows.columns, *(name for name in table.columns if name not in on)]
-    hot = None
-    if not fits_broadcast(table):
-        keys = (rows if keys_from is None else keys_from).select(on[0])
-        table, hot = narrow_to(table, keys), HotKeys.find(keys, on[0])
     if not hot:
         return rows.join(table, list(on), "left").select(columns)
-    salted = hot.with_fan_out(rows).withColumn(SALT, F.pmod(F.hash("transaction_id"), F.col("_fan_out")))
+    salted = hot.with_fan_out(rows).withColumn(SALT, F.pmod(F.hash(*salt_by), F.col("_fan_out")))
     repeated = hot.with_fan_out(table).withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col("_fan_out") - 1)))
     return salted.join(repeated, [*on, SALT], "left").select(columns)
 
 
 def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop, before any shuffle, rows that match none of a few ``keys``; with many keys, keep all rows.
+    """Drop, before any shuffle, the rows that match none of ``keys``: all of them if the keys are few, else nearly all.
 
     For callers to whom unmatched rows are merely wasted work.
     """
-    return rows.join(keys, keys.columns, "left_semi").select(rows.columns) if fits_broadcast(keys) else rows
+    if fits_broadcast(keys):
+        return rows.join(keys, keys.columns, "left_semi").select(rows.columns)
+    return rows.where(might_match(keys.select(*(F.col(key).cast(rows.schema[key].dataType) for key in keys.columns))))
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
