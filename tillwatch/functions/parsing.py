@@ -35,3 +35,11 @@ def parse_time(text: Column) -> Column:
 
 # The reader for each column type of the declared schemas. The label is their only 32-bit integer.
 PARSERS = {"bigint": parse_integer, "double": parse_number, "int": parse_label, "timestamp_ntz": parse_time}
+
+# The quoted part of a CSV field, in which a quote is doubled.
+CSV_QUOTED = r'"(?:[^"]++|"")*+"'
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line of CSV opens a quoted field and leaves it open. A quote in the middle of a field opens nothing."""
+    return line.contains('"') & line.rlike(rf'\A(?:(?:{CSV_QUOTED}|(?!"))[^,]*+,)*+{CSV_QUOTED[:-1]}\z')

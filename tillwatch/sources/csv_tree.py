@@ -1,8 +1,7 @@
 """Folder trees of delivered CSV files, in which every file may have a header of its own.
 
-Spark's CSV source applies one column order to all files. Here each file is split next to its own header instead, with
-built-in functions, so any number of layouts load in one pass and no content is shuffled. A file is read whole, which
-suits many deliveries of modest size; one huge file of a known layout is a case for ``read_table``.
+Spark's CSV source applies one column order to all files. Here each record stays next to its own header instead, so any
+number of layouts load together.
 """
 
 from collections.abc import Sequence
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.parsing import PARSERS
 from tillwatch.session import concurrently
+from tillwatch.sources.csv_records import records_of_contents, records_of_large_files, spark_can_open
 from tillwatch.sources.databases import Database
 from tillwatch.sources.file_tree import FileTree, file_name
 from tillwatch.sources.schemas import Schema
@@ -23,20 +23,8 @@ from tillwatch.workspace import materialize
 SUFFIX = ".csv"
 # Bounds the table and column names that one ingestion collects.
 MAX_COLUMNS = 100_000
-
-# A field may open with a quoted part, which can hold commas, line breaks and doubled quotes.
-QUOTED = r'"(?:[^"]++|"")*+"'
-FIELD = rf"(?:{QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-RECORD = rf"({FIELD}(?:,{FIELD})*+)(?:\r?\n|\z)"
-
-
-def _fields(record: Column) -> Column:
-    def unquote(field: Column) -> Column:
-        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.rlike(rf"\A{QUOTED}\z"), inner).otherwise(field)
-
-    with_quotes = F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),")), unquote)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+# A file up to this size is read as one value, which spares the driver a list of very many small files.
+WHOLE_FILE_BYTES = 16 << 20
 
 
 def _field_named(name: str) -> Column:
@@ -63,13 +51,18 @@ class CsvTree:
         return CsvTree(self.tree.where(table_of(F.col("file_path")) == table))
 
     def records(self) -> DataFrame:
-        """``file_path``, ``header``, ``place`` and ``fields`` per record; one row with no place if a file has none."""
-        contents = self.tree.where(F.col("file_path").endswith(SUFFIX)).contents()
-        text = F.regexp_replace(F.col("content").cast("string"), "\\A\ufeff", "")
-        files = contents.withColumn("lines", F.array_remove(F.regexp_extract_all(text, F.lit(RECORD)), ""))
-        headed = files.withColumn("header", _fields(F.get("lines", 0)))
-        lines = headed.select("*", F.posexplode_outer(F.slice("lines", 2, F.size("lines"))).alias("place", "line"))
-        return lines.select("file_path", "header", "place", _fields(F.col("line")).alias("fields"))
+        """``file_path``, ``header``, ``place`` and ``fields`` per record. Rows without a place only tell of a header.
+
+        Files of any size are read in bounded memory, but for those whose names Spark's sources cannot open: with a
+        colon, or beginning with a point or an underscore. Such a file is read whole.
+        """
+        tree = self.tree.where(F.col("file_path").endswith(SUFFIX))
+        is_large = (F.col("size") > WHOLE_FILE_BYTES) & spark_can_open(F.col("file_path"))
+        records = records_of_contents(tree.where(~is_large).contents())
+        large = tree.files.where(is_large).collect() if tree.largest > WHOLE_FILE_BYTES else []
+        if not large:
+            return records
+        return records.union(records_of_large_files(records.sparkSession, tree.root, [file.file_path for file in large]))
 
     def typed_records(self, schema: Schema, strict: bool = False, keep: Sequence[str] = ()) -> DataFrame:
         """The records in a declared schema, with ``file_path``, ``readable`` and any raw columns to ``keep``.

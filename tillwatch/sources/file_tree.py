@@ -32,25 +32,27 @@ def file_name(file_path: Column) -> Column:
 
 @dataclass(frozen=True)
 class FileTree:
-    """``files`` has the ``file_path``, relative to ``root``, and the ``size`` of each file."""
+    """``files`` has the ``file_path``, relative to ``root``, and the ``size`` of each file: ``largest`` at most."""
 
     root: str
     files: DataFrame
     n_tasks: int
+    largest: int
 
     @classmethod
     def walk(cls, spark: SparkSession, root: str) -> "FileTree":
         """List the tree level by level, until there are enough folders to deal out."""
         address, cores = _address(spark, root), spark.sparkContext.defaultParallelism
-        waiting, n_waiting, levels, work = small_table(spark, [("",)], {"file_path": "string"}), 1, [], 0
+        waiting, n_waiting = small_table(spark, [("",)], {"file_path": "string"}), 1
+        levels, work, largest = [], 0, 0
         while n_waiting:
             lister = partial(_list, address, n_waiting >= FOLDERS_PER_TASK * cores)
             entries = materialize(waiting.repartition(min(n_waiting, cores)).mapInArrow(lister, ENTRIES))
             levels.append(entries.where("NOT is_folder").drop("is_folder"))
             waiting = entries.where("is_folder").select("file_path")
-            n_waiting, level_work = entries.agg(F.count_if("is_folder"), F.sum(F.col("size") + OPENING_BYTES)).first()
-            work += level_work or 0
-        return cls(root, reduce(DataFrame.union, levels), max(cores, math.ceil(work / TASK_BYTES)))
+            totals = entries.agg(F.count_if("is_folder"), F.sum(F.col("size") + OPENING_BYTES), F.max("size")).first()
+            n_waiting, work, largest = totals[0], work + (totals[1] or 0), max(largest, totals[2] or 0)
+        return cls(root, reduce(DataFrame.union, levels), max(cores, math.ceil(work / TASK_BYTES)), largest)
 
     def where(self, condition: Column) -> "FileTree":
         return replace(self, files=self.files.where(condition))

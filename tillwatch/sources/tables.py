@@ -2,7 +2,7 @@
 
 import posixpath
 from collections.abc import Iterable, Sequence
-from functools import cached_property, reduce
+from functools import cached_property, lru_cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillwatch.functions.parsing import ends_inside_quotes
 from tillwatch.sources import folders, schemas
 from tillwatch.sources.columns import require_columns
 from tillwatch.sources.schemas import Schema, quoted
 
 EXTENSIONS = (".parquet", ".csv")
+FILE_VERSION = ("path", "length", "modificationTime")
 
 
 def read_table(
@@ -30,15 +32,14 @@ def read_table(
     such as an unreadable time, stops the job. Without one, CSV types are inferred. Rows with a null in one of the
     ``filled`` columns are dropped in the scan.
 
-    CSV with quoted line breaks cannot be split among tasks. Unless ``multi_line`` says whether there are any, a quick
-    scan looks for them first.
+    A CSV file with quoted line breaks cannot be split among tasks. Unless ``multi_line`` says whether there are any, a
+    scan finds such files first; it is not repeated while the files stay the same. All other files are split.
     """
     extension = posixpath.splitext(path.rstrip("/"))[1].lower()
     if extension == ".parquet":
         rows = spark.read.parquet(path)
     elif extension == ".csv":
-        reader = spark.read.options(multiLine=_has_open_quote(spark, path) if multi_line is None else multi_line)
-        rows = reader.csv(path, header=True, escape='"', enforceSchema=False, inferSchema=schema is None)
+        rows = _read_csv(spark, path, schema is None, multi_line)
     else:
         raise ValueError(f"Cannot read {path}: the extension must be one of {', '.join(EXTENSIONS)}")
     if schema is None:
@@ -53,10 +54,27 @@ def _without_nulls(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return reduce(DataFrame.where, map(F.isnotnull, names), rows)
 
 
-def _has_open_quote(spark: SparkSession, path: str) -> bool:
-    """Whether some line has an odd number of quotes, as the first line of a record with a line break must."""
-    line = F.col("value")
-    return not spark.read.text(path).where(line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)).isEmpty()
+def _read_csv(spark: SparkSession, path: str, infer_types: bool, multi_line: bool | None) -> DataFrame:
+    def read(unsplit: bool, known: StructType | None = None) -> DataFrame:
+        reader = spark.read.options(header=True, escape='"', enforceSchema=False)
+        return reader.csv(path, known, inferSchema=infer_types, multiLine=unsplit)
+
+    if multi_line is not None:
+        return read(multi_line)
+    files = spark.read.load(path, "binaryFile")
+    tangled = _files_with_line_breaks(spark, path, files.agg(F.bit_xor(F.xxhash64(*FILE_VERSION))).first()[0])
+    if not tangled:
+        return read(False)
+    # Spark applies a filter on the path as it lists the files, so neither reader opens those of the other.
+    is_tangled, unsplit = F.col("_metadata.file_path").isin(*tangled), read(True)
+    return unsplit.where(is_tangled).union(read(False, unsplit.schema).where(~is_tangled))
+
+
+@lru_cache
+def _files_with_line_breaks(spark: SparkSession, path: str, version: int | None) -> tuple[str, ...]:
+    """``version`` only keeps the answers for changed files apart."""
+    lines = spark.read.text(path).where(ends_inside_quotes(F.col("value")))
+    return tuple(file for (file,) in lines.select("_metadata.file_path").distinct().collect())
 
 
 def _conversion(column: str, stored_kind: str, kind: str) -> str:
