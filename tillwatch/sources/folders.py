@@ -1,7 +1,12 @@
 """Small file operations on whatever file system a path names (local, HDFS or an object store)."""
 
+import posixpath
+
 from pyspark.sql import SparkSession
 
+# The paths that did not exist until this run wrote them.
+_claimed: set[str] = set()
+
 
 def resolve(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for ``path``."""
@@ -42,3 +47,18 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     system, location = resolve(spark, source)
     if not system.rename(location, resolve(spark, target)[1]):
         raise OSError(f"Could not move {source} to {target}")
+
+
+def claim(spark: SparkSession, path: str) -> str:
+    """Note that this run is about to create ``path``, unless something is there already; return ``path``."""
+    if not exists(spark, path):
+        _claimed.add(path)
+    return path
+
+
+def remove_if_claimed(spark: SparkSession, path: str) -> None:
+    """Remove ``path`` if this run created it or the folder it is in. Anything else is left alone."""
+    if path in _claimed or posixpath.dirname(path) in _claimed:
+        system, location = resolve(spark, path)
+        system.delete(location, True)
+        _claimed.discard(path)

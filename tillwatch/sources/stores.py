@@ -29,6 +29,14 @@ def store_once(spark: SparkSession, path: str, write: Callable[[str], object]) -
     return path
 
 
+def fixed_number(spark: SparkSession, folder: str, choose: Callable[[], int]) -> int:
+    """The number that ``choose`` gave when it was first asked for this ``folder``."""
+    if not folders.names_in(spark, folder):
+        folders.touch(spark, f"{folder}/{choose()}")
+    (name,) = folders.names_in(spark, folder)
+    return int(name)
+
+
 class BatchLog:
     """An append-only table of numbered batches. CSV needs a declared ``schema``; Parquet describes itself."""
 
@@ -46,17 +54,24 @@ class BatchLog:
 
     def append(self, number: int, rows: DataFrame) -> DataFrame:
         """Store a batch, unless it is complete already, and return its stored rows."""
-        marker = f"{self.folder}/_complete/{number}"
-        if not folders.exists(self.spark, marker):
-            options = self._options or parquet_options(rows)
-            rows.write.save(self._path(number), self._format, mode="overwrite", **options)
-            folders.touch(self.spark, marker)
+        if not folders.exists(self.spark, self._marker(number)):
+            path = folders.claim(self.spark, self._path(number))
+            rows.write.save(path, self._format, mode="overwrite", **self._write_options(rows))
+            folders.touch(self.spark, folders.claim(self.spark, self._marker(number)))
         self._schema = rows.schema
         return self.read([number])
 
     def read(self, numbers: list[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all complete ones."""
-        paths = [self._path(number) for number in (self.batches() if numbers is None else numbers)]
+        return self._load([self._path(number) for number in (self.batches() if numbers is None else numbers)])
+
+    def expire(self, before: int) -> None:
+        """Remove those of the batches numbered below ``before`` that this run wrote."""
+        for number in self.batches(before):
+            folders.remove_if_claimed(self.spark, self._marker(number))
+            folders.remove_if_claimed(self.spark, self._path(number))
+
+    def _load(self, paths: list[str]) -> DataFrame:
         if not paths and self._schema is None:
             raise FileNotFoundError(f"No complete batch in {self.folder}")
         if not paths:
@@ -66,6 +81,12 @@ class BatchLog:
     def _path(self, number: int) -> str:
         return f"{self.folder}/batch={number}"
 
+    def _marker(self, number: int) -> str:
+        return f"{self.folder}/_complete/{number}"
+
+    def _write_options(self, rows: DataFrame) -> dict[str, str]:
+        return self._options or parquet_options(rows)
+
 
 class PartitionedLog:
     """An append-only Parquet table with a folder for each value of ``part``, such as a day or a bucket of keys.
@@ -80,10 +101,9 @@ class PartitionedLog:
     def in_buckets(cls, folder: str, key: str, rows: DataFrame) -> "PartitionedLog":
         """A log hashed by ``key`` into as many buckets as suited ``rows`` when it was first opened."""
         spark = rows.sparkSession
-        if not folders.names_in(spark, f"{folder}/_buckets"):
-            folders.touch(spark, f"{folder}/_buckets/{rows.count() // (TASKS_PER_BUCKET * rows_per_task(spark)) + 1}")
-        (n_buckets,) = folders.names_in(spark, f"{folder}/_buckets")
-        return cls(spark, folder, dict(rows.dtypes), F.pmod(F.xxhash64(key), F.lit(int(n_buckets))))
+        size = TASKS_PER_BUCKET * rows_per_task(spark)
+        n_buckets = fixed_number(spark, f"{folder}/_buckets", lambda: rows.count() // size + 1)
+        return cls(spark, folder, dict(rows.dtypes), F.pmod(F.xxhash64(key), F.lit(n_buckets)))
 
     def append(self, number: int, rows: DataFrame) -> None:
         """Store a batch, unless it is complete already."""
@@ -108,8 +128,8 @@ class PartitionedLog:
 class KeyedTable:
     """A table with one row per ``key``, kept as a snapshot and the changes since.
 
-    An upsert writes only the rows it changes. Every so often the changes are folded into a new snapshot; the folders
-    it supersedes are left in place for readers that are still using them.
+    An upsert writes only the rows it changes. Every so often the changes are folded into a new snapshot. The one
+    before it stays for readers that are still using it, and whatever this run wrote before that is removed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, key: str):
@@ -122,7 +142,8 @@ class KeyedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Start the table with ``rows``. A table that exists already is left as it is."""
-        self._snapshots.append(-1, rows)
+        if not self.exists():
+            self._snapshots.append(-1, rows)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those just before version ``before``."""
@@ -150,6 +171,8 @@ class KeyedTable:
         if removed_keys is not None:
             changes = changes.unionByName(removed_keys.withColumn("_removed", F.lit(True)), allowMissingColumns=True)
         stored = self._changes.append(version, changes)
-        if version - self._snapshots.batches()[-1] >= CHANGES_PER_SNAPSHOT:
+        if version - (previous := self._snapshots.batches()[-1]) >= CHANGES_PER_SNAPSHOT:
             self._snapshots.append(version, self.read(before=version + 1))
+            self._snapshots.expire(before=previous)
+            self._changes.expire(before=previous + 1)
         return stored.where("NOT _removed").drop("_removed")
