@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_data import write_awkward_tables
-from tests.support import assert_same_rows, run_sql, write_tables
+from tests.support import assert_same_rows, run_sql, stopping_before, write_tables
 from tillwatch import cli
 from tillwatch.features.names import BATCH_COLUMNS, SELECTED_INPUTS
 from tillwatch.features.places import Profiles
@@ -17,6 +17,7 @@ from tillwatch.plans import ingestion_sql
 from tillwatch.plans.scoring import impute_batch_features, select_model_features
 from tillwatch.plans.streams import stream_decisions
 from tillwatch.plans.training import batch_scoring
+from tillwatch.session import ROWS_PER_TASK, setting
 from tillwatch.sources.columns import MissingColumnsError
 from tillwatch.sources.sinks import store_csv
 from tillwatch.sources.tables import Tables
@@ -95,6 +96,19 @@ def test_stream_decisions_are_the_saved_models_scores(spark, awkward_dir, model_
     assert spark.read.parquet(f"{tmp_path}/decision_log").agg(F.sum("n_decisions")).first()[0] == decisions.count()
 
 
+def test_decisions_are_committed_first_and_survive_a_stop(spark, awkward_dir, model_path, tmp_path):
+    with setting(spark, ROWS_PER_TASK, 60), stopping_before("decisions/_complete/1"):
+        stream_decisions(spark, awkward_dir, str(tmp_path), model_path=model_path)
+    assert [str(marker.relative_to(tmp_path)) for marker in tmp_path.glob("*/_complete/[0-9]")] == [
+        "decisions/_complete/0"
+    ]
+    assert not spark.read.parquet(f"{tmp_path}/decisions/batch=0").isEmpty()
+
+    decisions = stream_decisions(spark, awkward_dir, str(tmp_path), model_path=model_path)
+    outside_the_stream = FraudModel.load(model_path).score(spark.read.parquet(f"{tmp_path}/full_history"))
+    assert_same_rows(decisions.select("transaction_id", "score"), outside_the_stream.select("transaction_id", "score"))
+
+
 @pytest.mark.parametrize("job", [batch_scoring, stream_decisions, select_model_features])
 def test_jobs_stop_and_name_the_missing_model_inputs(spark, tmp_path, job):
     write_awkward_tables(tmp_path)

@@ -1,9 +1,11 @@
 """Stream jobs on deliveries chosen to be awkward."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, column, payments, run_sql
+from tests.support import MONDAY_NOON, assert_same_rows, column, measured, payments, run_sql, write_tables
 from tillwatch.features.baselines import Baselines
 from tillwatch.features.names import overview_columns
 from tillwatch.features.places import Profiles
@@ -21,12 +23,14 @@ from tillwatch.streaming.tracking import RunningBaselines, TrailingActivity
 
 
 @pytest.fixture
-def deliver(spark, tmp_path):
-    """Drop rows into a job's inbox and let it catch up."""
+def deliver(spark):
+    """Drop rows into a job's inbox, let it catch up, and return Spark's report on the micro-batch."""
 
-    def drop(job, rows) -> None:
-        rows.write.parquet(f"{tmp_path}/inbox", mode="append")
-        job.catch_up(folder_stream(spark, f"{tmp_path}/inbox", dict(rows.dtypes)))
+    def drop(job, rows):
+        rows.write.parquet(f"{job.folder}-inbox", mode="append")
+        query = job.start(folder_stream(spark, f"{job.folder}-inbox", dict(rows.dtypes)), availableNow=True)
+        query.awaitTermination()
+        return query.lastProgress
 
     return drop
 
@@ -36,6 +40,77 @@ def feature_stream(tables: Tables, folder) -> FeatureStream:
     return FeatureStream(f"{folder}/job", arrivals.Background(tables.card_transactions, baselines, Profiles.of(tables)))
 
 
+def traffic(folder, history: list[tuple], messages: list[tuple]) -> str:
+    """Tables of made-up payments, each given as (customer, hours after a Monday noon, amount)."""
+
+    def payment(number: int, customer: int, hours: float, amount: float | None) -> tuple:
+        return number, MONDAY_NOON + timedelta(hours=hours), customer, number % 2, amount, 0, 0
+
+    lines = [",".join(map(str, payment(10**6 + number, *row))) for number, row in enumerate(messages)]
+    return write_tables(
+        folder,
+        card_transactions=[(*payment(number, *row), 0) for number, row in enumerate(history)],
+        gateway_messages=[(n, MONDAY_NOON + timedelta(days=30, seconds=n), line) for n, line in enumerate(lines)],
+        customer_profiles=[(customer, 1.0, 2.0, None, None) for customer in {row[0] for row in history + messages}],
+        terminal_profiles=[(0, 3.0, 4.0)],
+    )
+
+
+def assert_features_follow_their_sql(job: FeatureStream, data_dir: str) -> None:
+    stored = job.features.read()
+    assert_same_rows(stored.select(overview_columns(stored.columns)), run_sql(streams_sql.STREAM_FEATURES, data_dir))
+
+
+def test_a_micro_batch_reads_as_many_rows_when_history_grows_tenfold(spark, tmp_path, deliver):
+    messages, work = [(n % 10, n / 10, 5.0 + n % 7) for n in range(100)], []
+    for n_rows in (2_000, 20_000):
+        history = [(n % (n_rows // 100) if n % 2 else n % 10, -n / 4, float(n)) for n in range(n_rows)]
+        tables = Tables(spark, traffic(tmp_path / f"data{n_rows}", history, messages))
+        job = feature_stream(tables, tmp_path / str(n_rows))
+        deliver(job, tables.gateway_messages.where("message_id < 50"))
+        with measured(spark) as done:
+            progress = deliver(job, tables.gateway_messages.where("message_id >= 50"))
+        work.append((done["rows_read"], sum(state.numRowsUpdated for state in progress.stateOperators)))
+        assert done["jobs"] <= 15
+        assert_features_follow_their_sql(job, tables.folder)
+    assert work[0] == work[1] and work[0][0] < 2_000
+
+
+def test_very_late_messages_reach_into_the_archive(spark, tmp_path):
+    history = [(1, -5 * n, None if 20 < n < 90 else n % 50 / 2) for n in range(400)]
+    hours = [1, -190, -1_000.5, 2, 10**6, *range(3, 600, 4), -300, -10**4, 100.5, 601, -1_000.5]
+    tables = Tables(spark, traffic(tmp_path / "data", history, [(1, at, n % 40 / 4) for n, at in enumerate(hours)]))
+    job = feature_stream(tables, tmp_path)
+    job.replay(tables.gateway_messages, ARRIVAL_ORDER, deliveries=3)
+    assert_features_follow_their_sql(job, tables.folder)
+
+
+def test_customers_who_outgrow_their_state_are_pooled_in_mid_stream(spark, tmp_path, deliver):
+    history = [(customer, -3 * n, n % 9 + 1.0) for customer, size in ((1, 190), (2, 20), (3, 5)) for n in range(size)]
+    creeping, flood = [(1 + n % 3, n - 9, n % 5 + 7.0) for n in range(45)], [(2, n / 50, n % 30 / 2) for n in range(400)]
+    tables = Tables(spark, traffic(tmp_path / "data", history, creeping + flood))
+    job = feature_stream(tables, tmp_path)
+    (tmp_path / "job/initial_state/_row_limit").mkdir(parents=True)
+    (tmp_path / "job/initial_state/_row_limit/200").touch()
+    deliver(job, tables.gateway_messages.where("message_id < 15"))
+    assert not (tmp_path / "job/past").exists()
+    deliver(job, tables.gateway_messages.where("message_id BETWEEN 15 AND 440"))
+    deliver(job, tables.gateway_messages.where("message_id > 440"))
+    pooled = spark.read.parquet(f"{tmp_path}/job/past/days").groupBy("customer_id").count()
+    assert dict(pooled.collect()) == {1: 205, 2: 435}
+    assert_features_follow_their_sql(job, tables.folder)
+
+
+def test_ids_leave_the_state_and_a_very_late_retry_still_lands_once(spark, tmp_path, deliver):
+    messages = Tables(spark, traffic(tmp_path / "data", [], [(1, 0, 1.0)] * 600)).gateway_messages
+    job, held = Intake(spark, f"{tmp_path}/job", ids_in_state=timedelta(milliseconds=2), compact_every=2), []
+    for part in ("< 300", "BETWEEN 300 AND 309", "BETWEEN 310 AND 319", "% 2 = 0"):
+        held.append(deliver(job, messages.where(f"message_id {part}")).stateOperators[0].numRowsTotal)
+    assert held[0] == 300 and held[2] <= 20
+    for table in (job.raw, job.accepted):
+        assert column(table.read(), "message_id") == [*range(320), *range(320, 600, 2)] and not table.batches()
+
+
 def test_old_history_adds_nothing_to_what_a_micro_batch_carries_on(spark, tmp_path, as_if_huge):
     day, recent = 86_400, [{"at": -second} for second in range(1, 6)]
     message = payments(spark, [{}]).withColumns({"message_id": F.lit(1), "received_at": F.col("tx_datetime")})
@@ -55,7 +130,9 @@ def test_micro_batches_too_large_to_broadcast_get_the_same_features(spark, awkwa
         patch.setattr(stores, "TASKS_PER_BUCKET", 25)
         arrivals.Past(f"{tmp_path}/job/past", tables.card_transactions)
     job = feature_stream(tables, tmp_path)
-    job.replay(tables.gateway_messages, ARRIVAL_ORDER)
+    with setting(spark, ROWS_PER_TASK, 25):
+        job.replay(tables.gateway_messages, ARRIVAL_ORDER)
+    assert list(tmp_path.glob("job/past/days/*/batch=3"))
     assert len(list(tmp_path.glob("job/past/digests/part=*"))) > 5
     stored = job.features.read()
     assert_same_rows(stored.select(overview_columns(stored.columns)), run_sql(streams_sql.STREAM_FEATURES, awkward_dir))

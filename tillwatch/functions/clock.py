@@ -29,6 +29,10 @@ def epoch_micros(time: Column) -> Column:
     return F.call_function("div", time - wall_clock(EPOCH), F.lit(timedelta(microseconds=1)))
 
 
+def at_epoch_micros(micros: Column) -> Column:
+    return wall_clock(EPOCH) + F.lit(timedelta(microseconds=1)) * micros
+
+
 def seconds_between(earlier_micros: Column, later_micros: Column) -> Column:
     return (later_micros - earlier_micros) / SECOND
 

@@ -20,6 +20,8 @@ MIN_DELIVERIES = 2
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STORE_ONLY_CHANGES = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+# Expired state can wait for the next micro-batch that has rows.
+EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 # A query copies the session's settings as it starts, so they need changing only for that moment.
 _starting = Lock()
@@ -70,7 +72,12 @@ class StreamJob(ABC):
 
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(step)
         spark = stream.sparkSession
-        with _starting, setting(spark, STATE_STORE, ON_DISK), setting(spark, STORE_ONLY_CHANGES, True):
+        with (
+            _starting,
+            setting(spark, STATE_STORE, ON_DISK),
+            setting(spark, STORE_ONLY_CHANGES, True),
+            setting(spark, EMPTY_BATCHES, False),
+        ):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> None:
