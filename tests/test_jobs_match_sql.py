@@ -35,6 +35,8 @@ SPLIT_WHEN_HUGE = (
     "savings_report",
     "terminal_fraud_history",
     "compromised_terminals",
+    "fraud_cases",
+    "points_of_compromise",
     "paired_model_test",
     "lookup_reference_stats",
     "stream_label_feedback",
@@ -44,6 +46,7 @@ SPLIT_WHEN_HUGE = (
 )
 READ_THE_DAYS_TRAFFIC = (
     "stream_history_sinks",
+    "compact_stream_history",
     "impute_batch_features",
     "feature_null_report",
     "refresh_reference_stats",

@@ -7,6 +7,7 @@ from tillwatch.evaluation import spells
 from tillwatch.evaluation.archive import fold_scores, judged_scores
 from tillwatch.evaluation.calibration import reliability
 from tillwatch.evaluation.drift import population_stability
+from tillwatch.evaluation.investigation import BLAME_ROUNDS, LINK_HOURS, SUSPICION_HOURS, blame_spots, group_into_cases
 from tillwatch.evaluation.review import review_yield
 from tillwatch.evaluation.serving_skew import serving_skew
 from tillwatch.evaluation.thresholds import least_loss_threshold
@@ -54,6 +55,18 @@ def compromised_terminals(spark: SparkSession, data_dir: str, output_dir: str |
     return spells.summarize(visits)
 
 
+def fraud_cases(spark: SparkSession, data_dir: str, link_hours: int = LINK_HOURS) -> DataFrame:
+    """Group frauds that shared customers or terminals connect into cases, so that each attack is seen whole."""
+    return group_into_cases(Tables(spark, data_dir).card_transactions, link_hours)
+
+
+def points_of_compromise(
+    spark: SparkSession, data_dir: str, suspicion_hours: int = SUSPICION_HOURS, rounds: int = BLAME_ROUNDS
+) -> DataFrame:
+    """Trace defrauded customers back to the terminals and weeks in which their card data was probably stolen."""
+    return blame_spots(Tables(spark, data_dir).card_transactions, suspicion_hours, rounds)
+
+
 def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show by how much each feature of the batch will have changed when a model is later trained on the same rows."""
     tables = Tables(spark, data_dir)

@@ -113,3 +113,44 @@ SCORE_CALIBRATION = f"""
         count(*) FILTER (tx_fraud = 1) AS n_fraud, avg(score) AS mean_score, avg(tx_fraud) AS fraud_rate,
         avg(pow(score - tx_fraud, 2)) AS brier_score
     {TEST_SCORES} GROUP BY run_id, band"""
+
+FRAUD_CASES = """
+    WITH RECURSIVE frauds AS (FROM card_transactions WHERE tx_fraud = 1),
+    links AS MATERIALIZED (
+        SELECT a.transaction_id AS one, b.transaction_id AS other FROM frauds a, frauds b
+        WHERE (a.customer_id = b.customer_id OR a.terminal_id = b.terminal_id)
+          AND abs(epoch_us(a.tx_datetime) - epoch_us(b.tx_datetime)) <= 72 * 3600e6
+    ),
+    reached AS (FROM links UNION SELECT r.one, l.other FROM reached r JOIN links l ON l.one = r.other),
+    named AS (SELECT one AS transaction_id, min(other) AS case_id FROM reached GROUP BY ALL)
+    SELECT transaction_id, case_id, count(*) OVER whole AS n_fraud,
+        count(DISTINCT customer_id) OVER whole AS n_customers, count(DISTINCT terminal_id) OVER whole AS n_terminals,
+        min(tx_datetime) OVER whole AS first_fraud_at, max(tx_datetime) OVER whole AS last_fraud_at,
+        sum(coalesce(tx_amount, 0)) OVER whole AS fraud_amount
+    FROM frauds JOIN named USING (transaction_id) WINDOW whole AS (PARTITION BY case_id)"""
+
+_BLAME_ROUND = """
+    blame_{after} AS MATERIALIZED (
+        SELECT terminal_id, week_start, n_customers, count(*) AS n_victims, sum(share) AS blame,
+            (sum(share) + 0.2) / (n_customers + 15.2) AS risk
+        FROM (
+            SELECT terminal_id, week_start, n_customers, risk / sum(risk) OVER (PARTITION BY customer_id) AS share
+            FROM suspicions JOIN blame_{before} USING (terminal_id, week_start)
+        ) GROUP BY terminal_id, week_start, n_customers
+    )"""
+
+POINTS_OF_COMPROMISE = f"""
+    WITH visits AS (
+        SELECT *, date_trunc('week', tx_datetime)::DATE AS week_start,
+            min(tx_datetime) FILTER (tx_fraud = 1) OVER (PARTITION BY customer_id) AS defrauded
+        FROM card_transactions QUALIFY terminal_id IS NOT NULL
+    ),
+    suspicions AS MATERIALIZED (
+        SELECT DISTINCT customer_id, terminal_id, week_start FROM visits
+        WHERE tx_datetime < defrauded AND defrauded <= tx_datetime + INTERVAL 720 HOUR
+    ),
+    blame_0 AS (
+        SELECT terminal_id, week_start, count(DISTINCT customer_id) AS n_customers, 1::DOUBLE AS risk
+        FROM visits GROUP BY ALL
+    ), {",".join(_BLAME_ROUND.format(before=number, after=number + 1) for number in range(20))}
+    FROM blame_20"""
