@@ -3,6 +3,7 @@
 import html
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -65,7 +66,8 @@ def test_furniture_goes_inside_and_outside_an_article(furniture):
         ('<article><p><span class="ad">Buy</span> Real <span class="share">Like</span>text</p>', "Real text"),
         ('<body class="sidebar"><form><div class="has-sidebar"><article>In a form</article></div></form>', "In a form"),
         ('<article><p class="ad">Buy<p>Text<ul><li class="ad">Buy<li>Item</ul></b></div>', "Text\nItem"),
-        (f"<main><p>Only this</p></main><p>{LONG}</p>", "Only this"),
+        (f"<main><p>Loading</p></main><p>{LONG}</p>", LONG),
+        ("<main><p>Only this</p></main><p>Log in</p>", "Only this"),
         ("<article>" + "<div>" * 20_000 + "deep &#" + "9" * 5_000 + "; &#0000000065;", "deep � A"),
         ("<article>1 < 2 &amp" + ' <a href="x' * 20_000, "1 < 2 &"),
         ("<article>Cut off<!-- <p>here", "Cut off"),
@@ -101,12 +103,63 @@ def test_broken_markup_gives_trimmed_lines(fragments):
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
 
 
-def test_the_job_returns_each_article_whole(spark, medium_dir):
-    def article(page: str) -> tuple[str, int]:
-        blocks = re.split("<p>|</h1>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        lines = [" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks]
-        text = "\n".join(filter(None, lines))
-        return text, len(text)
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<div class="content-sidebar-wrap"><article>',
+        '<div class="site right-sidebar"><article>',
+        '<div class="site right-sidebar">',
+        '<div class="page ads">',
+        '<article class="post comments-open">',
+        '<article id="social-security-reform">',
+        "<form>",
+        "<article><article>",
+        "<main><header><h1>The Mill Times</h1><p>News daily</p></header>",
+    ],
+)
+def test_no_name_or_wrapper_removes_the_story_or_a_part_of_it(wrapper):
+    story = f'<h1>Flood</h1><p>{LONG}<h2 id="market-share">Shares</h2><section id="related-work"><p>{FAIR}</section>'
+    page = f'<div class="cookie-law-bar">{LONG}</div>{wrapper}{story}<div class="sidebar"><p>{LONG}</div>'
+    assert main_text(page) == "\n".join(["Flood", LONG, "Shares", FAIR])
+
+
+@pytest.mark.parametrize("comments", ['<ol class="commentlist">', '<div id="disqus_thread">'])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_comments_go_however_long_they_are(tag, comments):
+    assert main_text(f"<{tag}><p>{LONG}</p></{tag}>{comments}{f'<li>{LONG}' * 30}") == LONG
+
+
+def test_stop_words_tell_the_story_from_a_list_of_keywords():
+    page = f"<div>{LONG}</div>{LINKS}<div>{f'{KEYWORDS} ' * 3}</div>"
+    assert main_text(page) == LONG != BlockRules(stop_words=frozenset()).main_text(page)
+
 
-    expected = [(key, url, *article(page)) for key, url, page in jobs.read(spark, medium_dir, "pages").collect()]
+@settings(deadline=None, max_examples=300)
+@given(st.text("gfsbp", max_size=10).filter(lambda kinds: "g" in kinds))
+def test_unmarked_pages_equal_two_plain_passes(kinds):
+    def neighbours(labels: str, at: int, undecided: str) -> str:
+        return ("b" + labels[:at]).rstrip(undecided)[-1] + (labels[at:] + "b").lstrip(undecided)[0]
+
+    texts = {"g": LONG, "f": FAIR, "s": "Short.", "b": LINKS, "p": KEYWORDS}
+    first = kinds.replace("p", "b")
+    fair = "".join("bg"["g" in neighbours(first, at, "fs")] if own == "f" else own for at, own in enumerate(first))
+    kept = [own == "g" or own == "s" and neighbours(fair, at, "s") == "gg" for at, own in enumerate(fair)]
+    expected = "\n".join(texts[kind] for kind, is_kept in zip(kinds, kept) if is_kept)
+    assert main_text("".join(f"<div>{texts[kind]}</div>" for kind in kinds)) == expected
+
+
+def article(page: str) -> str:
+    blocks = re.split("<p>|</h1>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+    return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+
+
+def test_the_job_returns_each_article_whole(spark, medium_dir):
+    pages = jobs.read(spark, medium_dir, "pages").collect()
+    expected = [(key, url, article(page), len(article(page))) for key, url, page in pages]
     assert sorted(jobs.page_texts(spark, medium_dir).collect()) == sorted(expected)
+
+
+def test_articles_are_found_without_telling_tags_and_names(medium_dir):
+    pages = pq.read_table(f"{medium_dir}/pages.parquet")["html"].to_pylist()
+    stripped = [re.sub(r'<(/?)(?:article|nav|footer|div class="ad")>', r"<\1div>", page) for page in pages]
+    assert sum(main_text(plain) == article(page) for plain, page in zip(stripped, pages)) >= 0.98 * len(pages)

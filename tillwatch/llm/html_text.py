@@ -1,20 +1,21 @@
 """The main text of web pages, by two passes of rules over their blocks (after Pomikálek, 2011).
 
-The first pass judges each block alone by its link density, length and stop-word density. The second gives every block
-that is still undecided the label of its nearest decided neighbours. What a page says about itself is believed: a block
-in a menu, an advert or a comment is bad, and the edges of a marked article count as good neighbours, since otherwise
-a short article would be lost. But articles that hold less text than the story around them, as teasers do, do not
-displace it. A page whose long blocks all lack stop words is taken to be in an unlisted language, and is judged by
-lengths and links alone.
+The first pass judges each block by its text alone: link density, length and stop-word density. The second gives every
+block that is still undecided the label of its nearest decided neighbours. Where those disagree, as at both ends of a
+story, markup breaks the tie: a paragraph goes with good paragraphs of the same container, or of the same article.
+
+Reader comments and notices are good prose, so elements that call themselves such *furniture* are set aside between the
+passes. A name never removes the element that holds the story, though. A page whose long blocks all lack stop words is
+taken to be in an unlisted language, and one without any good block starts from the best blocks that it has.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
 from html.parser import HTMLParser
-from itertools import accumulate, repeat
+from itertools import accumulate, count, dropwhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -42,12 +43,26 @@ HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN_TAGS = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
-# Words by which the role, id or class of an element says that it is not part of the article.
-FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe""".split()
+# The elements of running text, and those that only group them.
+FLOW_TAGS = HEADING_TAGS | {"blockquote", "dd", "dl", "dt", "li", "ol", "p", "pre", "ul"}
+# These are often named after their subject, as "market-share" is.
+TOPICAL_TAGS = HEADING_TAGS | {"article", "p", "section"}
+# Words by which the role, id or class of an element says that it is not part of the article: words for foreign matter,
+# words for parts of the layout, which also name wrappers of the whole page, and words that only qualify those.
+FOREIGN_NAMES = frozenset(
+    """ad ads advert advertisement advertising adverts alert breadcrumb breadcrumbs comment commentlist comments
+    complementary consent contentinfo cookie cookies disqus newsletter notice pagination promo related replies reply
+    sponsor sponsored subscribe""".split()
+)
+LAYOUT_NAMES = frozenset(
+    "banner dialog footer masthead menu modal nav navbar navigation popup share sidebar social".split()
 )
+QUALIFIERS = frozenset(
+    """area articles bar block bottom box buttons container form left links list main page post posts right section
+    site stories text thread title top user widget wrap wrapper""".split()
+)
+# A marked article counts as this many times its text, and so does a page against its furniture.
+BENEFIT_OF_DOUBT = 4
 # Classes such as "has-sidebar" and "tag-cookies" describe the page, not the element.
 DESCRIPTIVE_NAME = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 LEGAL_NOTICE = re.compile("©|all rights reserved", re.IGNORECASE)
@@ -58,23 +73,45 @@ OPEN_MARKUP = re.compile(r"<[A-Za-z/!?]")
 OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
-class Region(Enum):
-    """What the markup says about the place of a block."""
+class Label(Enum):
+    """The verdict on a block. Fair and short blocks are undecided, and so are poor ones, which lack stop words."""
+
+    GOOD, BAD, FAIR, SHORT, POOR = range(5)
 
-    PAGE, MAIN, ARTICLE, FORM, FURNITURE, UNSEEN = range(6)
 
+@dataclass(frozen=True, eq=False)
+class Furniture:
+    """An element that says it is not part of the article. One that ``is_layout`` may yet be wrapped around it."""
 
-class Label(Enum):
-    """The verdict on a block. Fair and short blocks are undecided."""
+    outer: "Furniture | None"
+    is_layout: bool
+
+
+class Place(NamedTuple):
+    """What the open elements say about a text. ``container``, ``article`` and ``main`` are numbers of elements, or 0."""
 
-    GOOD, BAD, FAIR, SHORT = range(4)
+    tag: str = ""
+    block_tag: str = ""
+    container: int = 0
+    article: int = 0
+    main: int = 0
+    furniture: Furniture | None = None
+    is_unseen: bool = False
+    is_inline_furniture: bool = False
 
 
 class Block(NamedTuple):
     text: str
     link_density: float
-    region: Region
-    is_heading: bool
+    place: Place
+
+    @property
+    def is_title(self) -> bool:
+        return self.place.block_tag == "h1"
+
+    @property
+    def marked_region(self) -> int:
+        return self.place.article or self.place.main
 
 
 @dataclass(frozen=True)
@@ -90,74 +127,40 @@ class BlockRules:
 
     def main_text(self, html: str) -> str:
         blocks = _Blocks.of(html)
-        labels = [self._judge(block) for block in blocks]
-        if self._is_story_in_article(blocks, labels):
-            regions = {Region.ARTICLE}
-        else:
-            # A teaser's heading links to another page.
-            labels = [Label.BAD if self._is_link(block) else label for block, label in zip(blocks, labels)]
-            in_use = {block.region for block, label in zip(blocks, labels) if label is not Label.BAD}
-            regions = {Region.MAIN, Region.ARTICLE} if Region.MAIN in in_use else None
-        if regions:
-            blocks, labels = zip(*((block, label) for block, label in zip(blocks, labels) if block.region in regions))
-            labels = _inherit_in_article(labels)
-        else:
-            labels = self._on_whole_page(blocks, labels)
-        return "\n".join(block.text for block, label in zip(blocks, labels) if label is Label.GOOD)
-
-    def _is_story_in_article(self, blocks: Sequence[Block], labels: Sequence[Label]) -> bool:
-        """Whether the marked articles have at least as much text of their own as a story outside them."""
-        usable = [block for block, label in zip(blocks, labels) if label is not Label.BAD]
-        inside = [block for block in usable if block.region is Region.ARTICLE]
-        if not inside:
-            return False
-        own_length = sum(len(block.text) for block in inside if not self._is_link(block))
-        story = {block for block in usable if block.region is Region.MAIN}
-        outside = self._outside_articles(blocks, labels)
-        if own_length and Label.GOOD not in outside and all(len(block.text) < self.short_length for block in story):
-            return True
-        kept = zip(blocks, _inherit_on_page(blocks, outside))
-        return own_length >= sum(len(block.text) for block, label in kept if label is Label.GOOD or block in story)
-
-    def _outside_articles(self, blocks: Sequence[Block], labels: Sequence[Label]) -> Sequence[Label]:
-        """The labels as if the marked articles were furniture."""
-        labels = [Label.BAD if block.region is Region.ARTICLE else label for block, label in zip(blocks, labels)]
-        if Label.GOOD in labels:
-            return labels
-        rest = [one._replace(region=Region.FURNITURE) if one.region is Region.ARTICLE else one for one in blocks]
-        return self._in_any_language(rest, labels)
-
-    def _on_whole_page(self, blocks: Sequence[Block], labels: Sequence[Label]) -> list[Label]:
-        """The final labels of a page whose story is unmarked. Its articles keep their good and fair blocks."""
-        outside = _inherit_on_page(blocks, self._outside_articles(blocks, labels))
-        inside = _promote(labels, Label.FAIR, repeat(True))
-        merged = [own if block.region is Region.ARTICLE else rest for block, own, rest in zip(blocks, inside, outside)]
-        return _inherit_on_page(blocks, merged)
-
-    def _in_any_language(self, blocks: Sequence[Block], labels: Sequence[Label]) -> Sequence[Label]:
-        """The labels with stop words disregarded, if their lack has condemned every long block of the page."""
-        lenient = list(map(replace(self, fair_stop_density=0, good_stop_density=0)._judge, blocks))
-        of_long_blocks = {label for label, other in zip(labels, lenient) if other is Label.GOOD}
-        return lenient if of_long_blocks == {Label.BAD} else labels
-
-    def _is_link(self, block: Block) -> bool:
-        return block.link_density > self.max_link_density
+        labels = _without_furniture(blocks, list(map(self._judge, blocks)))
+        if Label.GOOD not in labels:
+            labels = self._with_anchors(blocks, labels)
+        return "\n".join(block.text for block, label in zip(blocks, _inherit(blocks, labels)) if label is Label.GOOD)
 
     def _judge(self, block: Block) -> Label:
-        # An article's headings often link to themselves.
-        may_link = block.is_heading and block.region is Region.ARTICLE
-        is_link_list = self._is_link(block) and not may_link
-        if is_link_list or block.region in (Region.FORM, Region.FURNITURE):
-            return Label.BAD
-        if block.region is Region.PAGE and len(block.text) < self.long_length and LEGAL_NOTICE.search(block.text):
-            return Label.BAD
+        if block.link_density > self.max_link_density:
+            # A title often links to its own page.
+            return Label.POOR if block.is_title else Label.BAD
+        if len(block.text) < self.long_length and LEGAL_NOTICE.search(block.text):
+            return Label.POOR
         if len(block.text) < self.short_length:
             return Label.SHORT
         words = block.text.lower().split()
         stop_density = sum(word.strip(".,;:!?") in self.stop_words for word in words) / len(words)
         if stop_density >= self.good_stop_density and len(block.text) >= self.long_length:
             return Label.GOOD
-        return Label.FAIR if stop_density >= self.fair_stop_density or block.region is not Region.PAGE else Label.BAD
+        return Label.FAIR if stop_density >= self.fair_stop_density else Label.POOR
+
+    def _with_anchors(self, blocks: Sequence[Block], labels: Sequence[Label]) -> list[Label]:
+        """The labels of a page without a good block, with its likeliest blocks made good."""
+        any_language = replace(self, fair_stop_density=0, good_stop_density=0)
+        lenient = [label if label is Label.BAD else any_language._judge(block) for block, label in zip(blocks, labels)]
+        if {label for label, other in zip(labels, lenient) if other is Label.GOOD} == {Label.POOR}:
+            return lenient
+        usable = [at for at, label in enumerate(labels) if label is not Label.BAD]
+        likeliest = (
+            [at for at in usable if blocks[at].place.article]
+            or [at for at in dropwhile(lambda at: not blocks[at].is_title, usable) if lenient[at] is not Label.POOR]
+            or [at for at in usable if labels[at] is Label.FAIR]
+            or [at for at in usable if blocks[at].place.main]
+        )
+        anchors = {at for at in likeliest if labels[at] is Label.FAIR} or likeliest[:1]
+        return [Label.GOOD if at in anchors else label for at, label in enumerate(labels)]
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
@@ -174,55 +177,101 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     return add_computed(pages, text_or_empty("html"), extract, "text string")
 
 
-def _promote(labels: Sequence[Label], undecided: Label, verdicts: Iterable[bool]) -> list[Label]:
-    return [Label.GOOD if label is undecided and good else label for label, good in zip(labels, verdicts)]
+def _without_furniture(blocks: Sequence[Block], labels: Sequence[Label]) -> list[Label]:
+    """Make all furniture bad, but for the element that holds the story and those around it."""
+    usable = [block for block, label in zip(blocks, labels) if label is not Label.BAD]
+    titled, weights = {block.place.furniture for block in usable if block.is_title}, Counter()
+    for block in usable:
+        if (element := block.place.furniture) is None or element.is_layout or element in titled:
+            weights[element] += len(block.text) * BENEFIT_OF_DOUBT ** (bool(block.marked_region) + (element is None))
+    element, kept = max(weights, key=weights.get, default=None), {None}
+    while element:
+        kept.add(element)
+        element = element.outer
+    return [label if block.place.furniture in kept else Label.BAD for block, label in zip(blocks, labels)]
 
 
-def _good_neighbours(labels: Sequence[Label], undecided: set[Label], edge: Label) -> list[tuple[bool, bool]]:
-    """For each block, whether the nearest decided label before it is good, and whether that after it is."""
+def _inherit(blocks: Sequence[Block], labels: Sequence[Label]) -> list[Label]:
+    """The second pass. Each step settles more blocks, which are then decided neighbours in the next."""
+    vouched = {block.marked_region for block, label in zip(blocks, labels) if label in (Label.GOOD, Label.FAIR)} - {0}
+
+    def belongs(block: Block, label: Label, before: Block | None, after: Block | None) -> Label:
+        kin = [] if block.place.block_tag in HEADING_TAGS or LEGAL_NOTICE.search(block.text) else [before, after]
+        if block.marked_region in vouched or any(other and _are_siblings(block.place, other.place) for other in kin):
+            return Label.GOOD
+        return Label.BAD if label is Label.POOR else label
 
-    def nearest(run: Sequence[Label]) -> list[bool]:
-        decided = accumulate(run, lambda last, label: last if label in undecided else label, initial=edge)
-        return [label is Label.GOOD for label in decided][:-1]
+    def fair_needs_one(block: Block, label: Label, before: Block | None, after: Block | None) -> Label:
+        return label if label is not Label.FAIR else Label.GOOD if before or after else Label.BAD
 
-    return list(zip(nearest(labels), reversed(nearest(labels[::-1]))))
+    def heading_needs_next(block: Block, label: Label, before: Block | None, after: Block | None) -> Label:
+        return Label.GOOD if after and block.place.block_tag in HEADING_TAGS else label
 
+    def short_needs_both(block: Block, label: Label, before: Block | None, after: Block | None) -> Label:
+        return Label.GOOD if before and after else Label.BAD
 
-def _inherit_in_article(labels: Sequence[Label]) -> list[Label]:
-    """Inside a marked article fair blocks are good, and a short one is lost only between two bad ones."""
-    labels = _promote(labels, Label.FAIR, repeat(True))
-    return _promote(labels, Label.SHORT, map(any, _good_neighbours(labels, {Label.SHORT}, Label.GOOD)))
+    for step in (belongs, fair_needs_one, heading_needs_next, short_needs_both):
+        around = zip(blocks, labels, *_good_neighbours(blocks, labels))
+        labels = [label if label in (Label.GOOD, Label.BAD) else step(one, label, *near) for one, label, *near in around]
+    return labels
 
 
-def _inherit_on_page(blocks: Sequence[Block], labels: Sequence[Label]) -> list[Label]:
-    """A fair block needs one good neighbour, and a short one two, or a good block after it if it is a heading.
+def _are_siblings(one: Place, other: Place) -> bool:
+    return one.container == other.container and one.block_tag in FLOW_TAGS and other.block_tag in FLOW_TAGS
 
-    A page without any good block has only its fair ones to offer.
+
+def _good_neighbours(blocks: Sequence[Block], labels: Sequence[Label]) -> tuple[Iterator, Iterator]:
+    """For each block, the nearest decided one before it if that is good, else None; and likewise after it.
+
+    A story begins at its title, so nothing before the title inherits from what follows it.
     """
-    around = _good_neighbours(labels, {Label.FAIR, Label.SHORT}, Label.BAD)
-    labels = _promote(labels, Label.FAIR, map(any, around) if Label.GOOD in labels else repeat(True))
-    around = _good_neighbours(labels, {Label.SHORT}, Label.BAD)
-    labels = _promote(labels, Label.SHORT, (block.is_heading and after for block, (_, after) in zip(blocks, around)))
-    return _promote(labels, Label.SHORT, map(all, _good_neighbours(labels, {Label.SHORT}, Label.BAD)))
-
-
-def _region(tag: str, attributes: dict, outer: Region) -> Region:
-    """The region that an element opens inside the ``outer`` one."""
-    role, style = attributes.get("role"), attributes.get("style") or ""
-    if outer is Region.UNSEEN or tag in UNSEEN_TAGS or "hidden" in attributes or HIDING_STYLE.search(style):
-        return Region.UNSEEN
-    if "main" in (tag, role):
-        return outer if outer is Region.ARTICLE else Region.MAIN
-    if outer is Region.FURNITURE or tag in ("html", "body"):
-        return outer
-    names = " ".join(filter(None, (role, attributes.get("id"), attributes.get("class"))))
-    words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", DESCRIPTIVE_NAME.sub("", names))}
-    if tag in FURNITURE_TAGS or words & FURNITURE_NAMES or outer is Region.PAGE and "header" in (tag, *words):
-        return Region.FURNITURE
-    if "article" in (tag, role):
-        # By the HTML standard, an article inside another is a comment on it.
-        return Region.FURNITURE if outer is Region.ARTICLE else Region.ARTICLE
-    return Region.FORM if tag == "form" else outer
+
+    def forwards(last: Block | None, judged: tuple[Block, Label]) -> Block | None:
+        return judged[0] if judged[1] is Label.GOOD else None if judged[1] is Label.BAD else last
+
+    def backwards(last: Block | None, judged: tuple[Block, Label]) -> Block | None:
+        return None if judged[0].is_title else forwards(last, judged)
+
+    judged = list(zip(blocks, labels))
+    return accumulate(judged, forwards, initial=()), reversed(list(accumulate(judged[:0:-1], backwards, initial=())))
+
+
+def _furniture(tag: str, attributes: dict, outer: Place) -> Furniture | None:
+    """The furniture that an element is by its tag or its names, if any."""
+    if tag in FURNITURE_TAGS:
+        return Furniture(outer.furniture, is_layout=False)
+    layout = LAYOUT_NAMES if outer.article else LAYOUT_NAMES | {"header"}
+    telling, found = FOREIGN_NAMES | layout, set()
+    for kind in ("role", "id", "class"):
+        may_be_topical = tag in TOPICAL_TAGS or kind == "id" and outer.article
+        for name in DESCRIPTIVE_NAME.sub("", attributes.get(kind) or "").split():
+            words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)}
+            if not may_be_topical or words - QUALIFIERS <= telling:
+                found |= words & telling
+    # By the HTML standard, an article inside another is a comment on it.
+    if found or tag == "form" or tag == ("article" if outer.article else "header"):
+        return Furniture(outer.furniture, is_layout=found <= layout)
+    return None
+
+
+def _inside(outer: Place, tag: str, attributes: dict, number: int) -> Place:
+    """The place that the element with this ``number`` opens."""
+    kinds, style = (tag, attributes.get("role")), attributes.get("style") or ""
+    if outer.is_unseen or tag in UNSEEN_TAGS or "hidden" in attributes or style and HIDING_STYLE.search(style):
+        return outer._replace(tag=tag, is_unseen=True)
+    if "main" in kinds or tag in ("html", "body"):
+        return Place(tag, tag, number, outer.article, number if "main" in kinds else 0)
+    is_plain = tag not in FURNITURE_TAGS | {"article", "form", "header"} and attributes.keys() <= {"href"}
+    own, is_block = None if is_plain else _furniture(tag, attributes, outer), tag in BLOCK_TAGS
+    return Place(
+        tag,
+        tag if is_block else outer.block_tag,
+        number if is_block and tag not in FLOW_TAGS else outer.container,
+        number if "article" in kinds else outer.article,
+        outer.main,
+        own or outer.furniture,
+        is_inline_furniture=not is_block and (own is not None or outer.is_inline_furniture),
+    )
 
 
 class _Blocks(HTMLParser):
@@ -240,7 +289,7 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks, self.parts, self.link_chars, self.after_break = [], [], 0, False
-        self.stack, self.open = [("", Region.PAGE)], Counter()
+        self.stack, self.open, self.numbers = [Place()], Counter(), count(1)
         self.place = None
 
     def handle_starttag(self, tag, attrs):
@@ -251,10 +300,10 @@ class _Blocks(HTMLParser):
             self.after_break = True
         if tag in BLOCK_TAGS:
             self._close("p")
-        if tag == "a" or tag == self.stack[-1][0] and tag in ("dd", "dt", "li", "td", "th"):
+        if tag == "a" or tag == self.stack[-1].tag and tag in ("dd", "dt", "li", "td", "th"):
             self._close(tag)
         if tag not in VOID_TAGS:
-            self.stack.append((tag, _region(tag, dict(attrs), self.stack[-1][1])))
+            self.stack.append(_inside(self.stack[-1], tag, dict(attrs), next(self.numbers)))
             self.open[tag] += 1
 
     def handle_endtag(self, tag):
@@ -267,13 +316,12 @@ class _Blocks(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def handle_data(self, data):
-        region = self.stack[-1][1]
-        if region is Region.UNSEEN or region is Region.FURNITURE and self.place and self.place[0] is not region:
+        place = self.stack[-1]
+        if place.is_unseen or place.is_inline_furniture:
             return
         if data.strip():
-            if not self.place or self.place[0] is Region.FURNITURE is not region:
-                self.parts, self.link_chars = [], 0
-                self.place = region, any(map(self.open.get, HEADING_TAGS))
+            if not self.place:
+                self.parts, self.link_chars, self.place = [], 0, place
             self.link_chars += len(" ".join(data.split())) if self.open["a"] else 0
             self.after_break = False
         self.parts.append(data)
@@ -282,10 +330,10 @@ class _Blocks(HTMLParser):
         """Close the innermost such element, if one is open, and all that were left open inside it."""
         n_open = self.open[tag]
         while n_open and self.open[tag] == n_open:
-            self.open[self.stack.pop()[0]] -= 1
+            self.open[self.stack.pop().tag] -= 1
 
     def _end_block(self) -> None:
         if self.place:
             text = " ".join("".join(self.parts).split())
-            self.blocks.append(Block(text, self.link_chars / len(text), *self.place))
+            self.blocks.append(Block(text, self.link_chars / len(text), self.place))
         self.parts, self.place, self.after_break = [], None, False
