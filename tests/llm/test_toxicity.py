@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, by_id, documents, prose
-from tillwatch.llm import jobs
-from tillwatch.llm.string_kernel import DECAY, Projection, StringSvm
-from tillwatch.llm.toxicity import THRESHOLD, ToxicityModel, drop_toxic, learn_toxicity, words_of
+from tillwatch.llm import jobs, toxicity
+from tillwatch.llm.string_kernel import DECAY, NOTHING, Landmarks, StringSvm, symbols
+from tillwatch.llm.toxicity import THRESHOLD, WINDOW, Rates, ToxicityModel, drop_toxic, learn_toxicity, plain
 
 INSULTS = ["nitwit", "blockhead", "dimbulb"]
 
@@ -23,42 +23,75 @@ def model():
 
 
 def plain_kernel(one: str, other: str) -> float:
-    def features(word: str) -> Counter:
-        marked, found = f" {word} ", Counter()
-        for places in combinations(range(len(marked)), 3):
-            found["".join(marked[at] for at in places)] += DECAY ** (places[-1] - places[0] + 1)
+    def features(text: str) -> Counter:
+        found = Counter()
+        for places in (*combinations(range(len(text)), 3), *combinations(range(len(text)), 4)):
+            if (skipped := places[-1] - places[0] + 1 - len(places)) <= 2:
+                found["".join(text[at] for at in places)] += DECAY**skipped
         return found
 
-    def product(a: Counter, b: Counter) -> float:
-        return sum(weight * b[key] for key, weight in a.items())
-
     a, b = features(one), features(other)
-    return product(a, b) / (product(a, a) * product(b, b)) ** 0.5
+    return sum(weight * b[key] for key, weight in a.items())
+
+
+@pytest.fixture(scope="module")
+def solved():
+    """A machine whose landmarks are all its strings, and the plain margin that its dual weights give a string."""
+    words = [*INSULTS, *sorted(set(prose(0, 12).split()))]
+    signs, landmarks = np.where(np.arange(len(words)) < len(INSULTS), 1.0, -1.0), Landmarks(words)
+    machine = StringSvm.fit(landmarks, landmarks.coordinates(words), signs, np.full(len(words), 5.0))
+    margins = np.array([machine.margins(symbols(word), WINDOW)[0] for word in words])
+    duals = 5.0 * signs * np.maximum(0, 1 - signs * margins)
+    return machine, dict(zip(words, margins)), lambda text: duals @ [plain_kernel(text, word) + 1 for word in words]
 
 
 def test_the_kernel_equals_counting_subsequences():
-    words = ["a", "banana", "bandana", "nitwit", "niitwit", "é😀é😀", "aaaaaaaaaaaaaaaaaaaaaaaa"]
-    expected = [[plain_kernel(word, landmark) for landmark in words[1:]] for word in words]
-    np.testing.assert_allclose(Projection.onto(words[1:])(words), expected, atol=1e-5)
+    strings = ["a", "banana", "bandana", "nitwit", "a nit wit", "é😀é😀", "aaaaaaaaaaaaaaaaaaaaaaaa"]
+    expected = [[plain_kernel(string, landmark) for landmark in strings[1:]] for string in strings]
+    np.testing.assert_allclose(Landmarks(strings[1:]).kernel(strings), expected, rtol=1e-5)
 
 
-def test_with_all_strings_as_landmarks_the_machine_solves_the_kernel_problem():
-    words = [*INSULTS, *sorted(set(prose(0, 40).split()))]
-    signs = np.where(np.arange(len(words)) < len(INSULTS), 1.0, -1.0)
-    margins = StringSvm.fit(words, signs, np.full(len(words), 5.0), words).margins(words)
-    duals = 5.0 * signs * np.maximum(0, 1 - signs * margins)
-    np.testing.assert_allclose([[plain_kernel(a, b) + 1 for b in words] for a in words] @ duals, margins, atol=1e-3)
+def test_with_all_strings_as_landmarks_the_machine_solves_the_kernel_problem(solved):
+    _, margins, plain_margin = solved
+    np.testing.assert_allclose(list(map(plain_margin, margins)), list(margins.values()), atol=1e-3)
+
+
+def test_scores_equal_judging_every_window_by_itself(solved, monkeypatch):
+    machine, _, plain_margin = solved
+    texts, expected = ["", "fine", "You NIT-wit! ba ce dimbulb", "blockxhead nitwitnitwit", prose(5, 8)], []
+    for text in map(plain, texts):
+        padded = NOTHING * WINDOW + text + NOTHING * WINDOW
+        margins = [plain_margin(padded[at : at + WINDOW].strip(NOTHING)) for at in range(len(padded))]
+        hits = sum(min(1, max(0, margin + 0.5)) for margin in margins) / WINDOW
+        expected.append(1 / (1 + np.exp(1 - 20 * (hits / (len(text.split()) + 100)) ** 0.5)))
+    monkeypatch.setattr(toxicity, "SYMBOLS_AT_ONCE", 17)
+    found = ToxicityModel(machine, np.array([0, 20, -1]), Rates()).probabilities(texts)
+    assert found == pytest.approx(expected, abs=1e-3) and found[2] > THRESHOLD > found[1]
 
 
-def test_words_are_read_through_punctuation_spacing_and_length():
-    assert words_of("You, N.I.T-wit") == {"you", "nitwit", "n", "i", "t", "wit"}
-    assert "nitwit" in words_of("so n i t w i t\nthen")
-    assert any("nitwit" in part for part in words_of("x" * 21 + "nitwit" + "y" * 40))
+def test_text_is_read_through_punctuation_and_spacing():
+    assert plain("You, N.I.T-wit") == " you nit wit " and plain("so n i t w i t\nthen") == " so nitwit then "
 
 
 @pytest.mark.parametrize("disguise", ["“nitwit”…", "you—nitwit", "n\u200bi\u00adt·w•it", "ｎｉｔｗｉｔ", "𝐍𝐢𝐭𝐰𝐢𝐭", "¡nitwit!"])
-def test_words_are_read_through_decorated_letters_and_wide_punctuation(disguise):
-    assert "nitwit" in words_of(disguise)
+def test_words_are_read_through_decorated_letters_and_wide_punctuation(model, disguise):
+    assert "nitwit" in plain(disguise).replace(" ", "") and model.probabilities([disguise])[0] >= THRESHOLD
+
+
+@pytest.mark.parametrize("gapped", ["nit wit", "ni tw it", "dim bulb", "youareanitwitandyouknowit", f"{'x' * 21}nitwityy"])
+def test_insults_are_caught_across_spaces_and_inside_unspaced_runs(model, gapped):
+    assert model.probabilities([f"{prose(gapped, 8)} {gapped} {prose(1, 8)}"])[0] >= THRESHOLD
+
+
+def test_an_insult_of_two_harmless_words_is_learnt():
+    def sentences(phrase: str, seeds: range) -> list[str]:
+        return [f"{prose(f'{phrase} {n}', 4)} {phrase} {prose(f'{n} {phrase}', 4)}." for n in seeds]
+
+    harmless = ["wet", "blanket", "wet paint", "warm blanket"]
+    clean = [text for phrase in harmless for text in sentences(phrase, range(150))]
+    learnt = ToxicityModel.fit([*sentences("wet blanket", range(200)), *clean], [1] * 200 + [0] * len(clean))
+    for phrase in ("wet blanket", *harmless):
+        assert ((learnt.probabilities(sentences(phrase, range(500, 550))) >= THRESHOLD) != (phrase in harmless)).all()
 
 
 def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
@@ -109,6 +142,12 @@ def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     assert 0 < score < THRESHOLD
 
 
+def test_toxic_examples_alone_do_not_empty_the_corpus(spark):
+    docs = documents(spark, [prose(n, 20) for n in range(30)])
+    with pytest.raises(ValueError, match="clean examples"):
+        drop_toxic(docs, learn_toxicity(docs, docs.select("doc_id", F.lit(1).alias("toxic"))))
+
+
 def test_held_out_documents_are_judged_without_their_labels(spark, medium_dir, tmp_path):
     labels = jobs.read(spark, medium_dir, "labels")
     flipped = labels.withColumn("toxic", F.expr("if(crc32(string(doc_id)) % 3 = 1, 1 - toxic, toxic)"))

@@ -1,108 +1,142 @@
 """A support vector machine on the subsequence string kernel (Lodhi et al., 2002), with Nyström landmarks.
 
-The kernel counts the three-character subsequences that two strings share, each discounted by the characters it skips,
-so an inserted or missing character costs some similarity and never all of it. Strings are projected onto the span of a
-few landmarks (Williams and Seeger, 2001), where the machine is linear. Its weights then fold back into one number per
-subsequence, and the cost of judging a string does not depend on the number of landmarks.
+The kernel counts the subsequences of three and four characters that two strings share, each discounted by the
+characters it skips, so an inserted character or a gap costs some similarity and never all of it. A space is a character
+like any other. Strings are projected onto the span of a few landmarks (Williams and Seeger, 2001), where the machine is
+linear. Its weights then fold back into one number per subsequence, and running sums of those give the margin of every
+window of a text, at a cost that depends neither on the number of landmarks nor on the width of the window.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import batched
 
 import numpy as np
-import pandas as pd
 
-ORDER = 3
-DECAY = 0.7
-CODE_POINT_BITS = 21
-SUBSEQUENCES_AT_ONCE = 1 << 15
+SHORTEST, LONGEST = 3, 4
+MOST_SKIPPED, DECAY = 2, 0.7
+# The symbol that fills up short strings and stands between texts. No subsequence that counts contains it.
+NOTHING = "\0"
+STRINGS_AT_ONCE = 256
 # Directions in which the landmarks hardly differ are left out, since whitening would only magnify rounding errors.
-MIN_EIGENVALUE = 1e-4
+MIN_EIGENVALUE = 1e-3
 MAX_NEWTON_STEPS = 30
 
 
-def _subsequences(strings: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Blocks of equally long, non-empty strings: their numbers, and the keys and weights of their subsequences.
+def symbols(text: str) -> np.ndarray:
+    """A byte per character: Latin-1 as it is, and all other characters folded onto its upper half."""
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    return np.where(points < 256, points, points | 128).astype(np.uint8)
 
-    A space marks both ends of a string. Its weights are scaled so that its kernel with itself is 1.
-    """
-    lengths = np.fromiter(map(len, strings), np.int64, len(strings)) + 2
-    for length in np.unique(lengths):
-        places = np.array(list(combinations(range(length), ORDER))).T
-        weights = (DECAY ** (places[-1] - places[0])).astype(np.float32)
-        alike = np.flatnonzero(lengths == length)
-        for rows in np.array_split(alike, -(-len(alike) // max(1, SUBSEQUENCES_AT_ONCE // len(weights)))):
-            marked = f" {'  '.join([strings[row] for row in rows.tolist()])} "
-            codes = np.frombuffer(marked.encode("utf-32-le"), "<u4").reshape(-1, length).astype(np.int64)
-            keys = sum((codes << CODE_POINT_BITS * at).take(place, axis=1) for at, place in enumerate(places))
-            yield rows, keys, weights / np.sqrt(_self_kernel(codes))[:, None]
 
+def _side_by_side(strings: Sequence[str]) -> np.ndarray:
+    width = max(LONGEST + MOST_SKIPPED, *map(len, strings))
+    return symbols("".join(string.ljust(width, NOTHING) for string in strings)).reshape(len(strings), width)
 
-def _self_kernel(codes: np.ndarray) -> np.ndarray:
-    """Each string's kernel with itself: matches are extended by one later match at a time, decayed by distance."""
-    places = np.arange(codes.shape[1])
-    later = np.triu(DECAY ** np.abs(places - places[:, None]), 1).astype(np.float32)
-    ending = matches = (codes[:, :, None] == codes[:, None, :]).astype(np.float32)
-    for _ in range(ORDER - 1):
-        ending = matches * (later.T @ ending @ later)
-    return ending.sum(axis=(1, 2))
 
+class Subsequences:
+    """Numbers the subsequences of some strings from 1, by a trie. All others are number 0."""
 
-@dataclass(frozen=True)
-class Projection:
-    """A linear map from the kernel's feature space: one row per known subsequence, and a last row of zeros."""
+    def __init__(self, strings: Sequence[str]):
+        known = _side_by_side(strings)
+        used = np.setdiff1d(known, [ord(NOTHING)])
+        self.letters = np.zeros(256, np.int32)
+        self.letters[used] = np.arange(1, len(used) + 1)
+        # The first numbers are the single letters. A row gives, for each letter, the subsequence one longer.
+        self.longer = np.zeros((len(used) + 1, len(used) + 1), np.int32)
+        for _ in self._walk(self.letters[known], self.letters[known], learn=True):
+            pass
 
-    subsequences: pd.Index
-    rows: np.ndarray
+    def __len__(self) -> int:
+        return len(self.longer)
 
-    @classmethod
-    def onto(cls, landmarks: Sequence[str]) -> "Projection":
-        """The map that gives a string's kernel with each landmark."""
-        blocks = list(_subsequences(landmarks))
-        known = pd.Index(np.unique(np.concatenate([keys.ravel() for _, keys, _ in blocks])))
-        rows = np.zeros((len(known) + 1, len(landmarks)), np.float32)
-        for numbers, keys, weights in blocks:
-            np.add.at(rows, (known.searchsorted(keys), numbers[:, None]), weights)
-        return cls(known, rows)
-
-    def __call__(self, strings: Sequence[str]) -> np.ndarray:
-        images = np.empty((len(strings), self.rows.shape[1]), np.float32)
-        for numbers, keys, weights in _subsequences(strings):
-            found = self.subsequences.get_indexer(keys.ravel()).reshape(keys.shape)
-            images[numbers] = np.einsum("sk,skd->sd", weights, self.rows.take(found, axis=0))
-        return images
-
-    def then(self, matrix: np.ndarray) -> "Projection":
-        return Projection(self.subsequences, self.rows @ matrix.astype(np.float32))
+    def within(self, text: np.ndarray) -> Iterator[tuple[int, float, np.ndarray]]:
+        """For each pattern of skips: its span, its weight, and the subsequence at each start along the last axis."""
+        letters = self.letters[text]
+        return self._walk(letters, letters)
+
+    def _walk(
+        self, letters: np.ndarray, numbers: np.ndarray, length: int = 1, skipped: int = 0, learn: bool = False
+    ) -> Iterator[tuple[int, float, np.ndarray]]:
+        if length >= SHORTEST:
+            yield length + skipped, DECAY**skipped, numbers
+        if length == LONGEST:
+            return
+        rows = numbers * np.intp(self.longer.shape[1])
+        for in_all in range(skipped, MOST_SKIPPED + 1):
+            following = letters[..., length + in_all :]
+            cells = rows[..., : following.shape[-1]] + following
+            if learn:
+                self._add(cells[(following > 0) & (cells > following)])
+            yield from self._walk(letters, self.longer.take(cells, mode="wrap"), length + 1, in_all, learn)
+
+    def _add(self, cells: np.ndarray) -> None:
+        new = np.unique(cells[self.longer.take(cells) == 0])
+        self.longer.put(new, len(self) + np.arange(len(new)))
+        self.longer = np.pad(self.longer, ((0, len(new)), (0, 0)))
+
+
+class Landmarks:
+    """A few strings, and the Nyström coordinates that they give to all others."""
+
+    def __init__(self, strings: Sequence[str]):
+        self.subsequences = Subsequences(strings)
+        self.features = np.zeros((len(self.subsequences), len(strings)), np.float32)
+        for _, weight, numbers in self.subsequences.within(_side_by_side(strings)):
+            np.add.at(self.features, (numbers, np.arange(len(strings))[:, None]), weight)
+        self.features[0] = 0
+        values, vectors = np.linalg.eigh(self.kernel(strings).astype(np.float64))
+        self.whitening = (vectors / np.sqrt(np.maximum(values, MIN_EIGENVALUE)))[:, values > MIN_EIGENVALUE]
+
+    def kernel(self, strings: Sequence[str]) -> np.ndarray:
+        """Each string's kernel with each landmark."""
+
+        def of_some(some: Sequence[str]) -> np.ndarray:
+            patterns = self.subsequences.within(_side_by_side(some))
+            return sum(weight * self.features[numbers].sum(axis=1) for _, weight, numbers in patterns)
+
+        return np.concatenate(list(map(of_some, batched(strings, STRINGS_AT_ONCE))))
+
+    def coordinates(self, strings: Sequence[str]) -> np.ndarray:
+        """One row per string, whose products approximate the kernel, and a last column of ones for the bias."""
+        return np.pad(self.kernel(strings) @ self.whitening.astype(np.float32), ((0, 0), (0, 1)), constant_values=1)
 
 
 @dataclass(frozen=True)
 class StringSvm:
-    direction: Projection
+    subsequences: Subsequences
+    weights: np.ndarray
     bias: float
 
     @classmethod
-    def fit(cls, strings: Sequence[str], signs: np.ndarray, costs: np.ndarray, landmarks: Sequence[str]) -> "StringSvm":
-        """Separate the ``strings`` by their ``signs``, at the given ``costs`` per squared shortfall of the margin."""
-        similarities = Projection.onto(landmarks)
-        values, vectors = np.linalg.eigh(similarities(landmarks).astype(np.float64))
-        strong = values > MIN_EIGENVALUE
-        nystrom = similarities.then(vectors[:, strong] / np.sqrt(values[strong]))
-        weights = _squared_hinge(np.column_stack([nystrom(strings), np.ones(len(strings))]), signs, costs)
-        return cls(nystrom.then(weights[:-1, None]), float(weights[-1]))
-
-    def margins(self, strings: Sequence[str]) -> np.ndarray:
-        return self.direction(strings)[:, 0] + self.bias
+    def fit(cls, landmarks: Landmarks, coordinates: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> "StringSvm":
+        """Separate some strings by their ``signs``, at the given ``costs`` per squared shortfall of the margin."""
+        *direction, bias = _squared_hinge(coordinates, signs, costs)
+        weights = landmarks.features @ (landmarks.whitening @ direction).astype(np.float32)
+        return cls(landmarks.subsequences, weights, float(bias))
+
+    def margins(self, text: np.ndarray, width: int) -> np.ndarray:
+        """The margin of the window of this ``width`` that starts at each of a text's ``symbols``."""
+        by_span = {}
+        for span, weight, numbers in self.subsequences.within(np.pad(text, (0, width - 1))):
+            by_span[span] = by_span.get(span, 0) + (weight * self.weights).take(numbers, mode="wrap")
+        margins = np.full(len(text), self.bias)
+        for span, values in by_span.items():
+            running = np.append(0, np.cumsum(values, dtype=np.float64))
+            margins += running[width - span + 1 :] - running[: len(text)]
+        return margins
 
 
 def _squared_hinge(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """Newton's method in the primal (Chapelle, 2007): repeated ridge regression on the rows inside the margin."""
-    inside = np.ones(len(signs), bool)
+    curvature, pull = np.eye(features.shape[1]), np.zeros(features.shape[1])
+    counted, inside = np.zeros(len(signs), bool), np.ones(len(signs), bool)
     for _ in range(MAX_NEWTON_STEPS):
-        weighted = features[inside].T * costs[inside]
-        weights = np.linalg.solve(weighted @ features[inside] + np.eye(features.shape[1]), weighted @ signs[inside])
-        inside, before = signs * (features @ weights) < 1, inside
-        if np.array_equal(inside, before):
+        for rows in map(list, batched(np.flatnonzero(inside != counted), 8 * STRINGS_AT_ONCE)):
+            weighted = features[rows].T * np.where(inside[rows], costs[rows], -costs[rows]).astype(np.float64)
+            curvature, pull = curvature + weighted @ features[rows], pull + weighted @ signs[rows]
+        weights = np.linalg.solve(curvature, pull)
+        counted, inside = inside, signs * (features @ weights.astype(np.float32)) < 1
+        if np.array_equal(inside, counted):
             break
     return weights

@@ -1,81 +1,86 @@
 """Toxicity scores from a string-kernel support vector machine that is trained on labelled sentences.
 
 One insult makes a sentence toxic, and in a kernel between whole sentences it would drown among the other words. So a
-sentence stands before the machine as its most suspicious word (a latent SVM; Andrews et al., 2002). Labels may be given
-per sentence or per document: all sentences of a clean document are clean, and the most suspicious ones of a toxic
-document are toxic.
-
-A text is scored from every occurrence of every word. A logistic curve weighs the share of its words that are insults,
-and the evidence of its worst passage, which may be anything from one word to the whole text. The longer the text, the
-more that passage must show, so scattered chance hits do not add up, while padding hardly hides a burst of insults.
+sentence stands before the machine as its most suspicious window of a few characters, wherever that begins and whatever
+spaces it crosses (a latent SVM; Andrews et al., 2002). No window of a clean sentence may pass the margin. Labels may be
+given per document, and then most sentences under a toxic label are harmless; those count as toxic that hold a string
+too frequent under that label for chance to explain it.
+
+A text is scored from the windows at all its positions. A logistic curve weighs how many insults it has per word, and
+the evidence of its worst passage, which may be anything from one word to the whole text. The longer the text, the more
+that passage must show, so scattered chance hits do not add up, while padding hardly hides a burst of insults.
 """
 
 import re
 import string
 import unicodedata
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.batches import Memo, add_computed, offsets_of, text_or_empty
+from tillwatch.llm.batches import add_computed, offsets_of, text_or_empty
 from tillwatch.llm.rows import unused_name
 from tillwatch.llm.sampling import sample_per_class
-from tillwatch.llm.string_kernel import StringSvm
+from tillwatch.llm.string_kernel import NOTHING, Landmarks, StringSvm, symbols
 from tillwatch.workspace import materialize
 
 THRESHOLD = 0.7
-MAX_WORD_CHARS = 24
+WINDOW = 12
+# Few enough symbols for a scan's arrays to stay in the CPU's cache.
+SYMBOLS_AT_ONCE = 1 << 15
+# A window counts as harmless up to the first margin, and as wholly insulting from the second on.
+HIT_MARGINS = (-0.5, 0.5)
 # A text has one more chance of a bad passage for every so many words.
 PASSAGE_WORDS = 100
 # Added to the insults per word of both classes, so that one insult is never infinite evidence.
 LEAST_RATE = 1e-6
-STEM_CHARS = 5
-FRAGMENT_CHARS = 3
-NEARLY_AS_LIKELY = 0.8
-PUNCTUATION = string.punctuation.encode()
-PUNCTUATION_AS_SPACE = bytes.maketrans(PUNCTUATION, b" " * len(PUNCTUATION))
+# A string is suspect only if sentences labelled toxic hold it this many times as often as clean ones.
+LEAST_LIFT = 10
+SHORTEST_SUSPECT = 4
+# Training ends once no clean window that it has not met lies this far inside the margin.
+TOLERANCE = 0.25
+# Strings are counted by a hash whose low bits make way for the number of their sentence.
+HASH_MULTIPLIER, OWNER_BITS = np.uint64(0x9E3779B97F4A7C15), np.uint64((1 << 22) - 1)
+
+SEPARATORS = (string.punctuation + NOTHING).encode()
+SEPARATORS_AS_SPACE = bytes.maketrans(SEPARATORS, b" " * len(SEPARATORS))
 # Dashes, quotation marks, other punctuation and invisible characters beyond ASCII.
 WIDE_PUNCTUATION = re.compile(
     f"[{''.join(sign for sign in map(chr, range(0x80, 0x10000)) if re.match('P|Cf', unicodedata.category(sign)))}]"
 )
 SPELT_OUT = re.compile(r" \S(?: \S){2,}(?= )")
 SENTENCE_END = re.compile(r"[.!?]\s|\n")
+# A sentence that does not end counts as several of this length.
+SENTENCE_PART = re.compile(r"(?s).{1,400}")
 
 
 @dataclass(frozen=True)
 class Training:
-    """The machine learns from at most ``texts_per_class`` toxic and as many clean texts, each of them whole."""
+    """Per class, the machine learns from at most ``sentences_per_class`` sentences of ``texts_per_class`` texts."""
 
     texts_per_class: int = 2_500
-    toxic_sentences_per_text: int = 3
-    disguised_words: int = 100
-    examples_per_round: int = 2_000
-    landmarks: int = 400
-    rounds: int = 3
-    cost: float = 10.0
+    sentences_per_class: int = 30_000
+    landmarks: int = 600
+    cost: float = 0.1
 
 
-def words_of(text: str) -> set[str]:
-    """The distinct lower-case words of a text, read in all the ways that an insult may be broken up.
+def plain(text: str) -> str:
+    """A text as the kernel reads it: lower-case words with a space on either side.
 
-    Decorated letters are read as plain ones. Punctuation and invisible characters are taken both as nothing and as a
-    space, and runs of single characters are also joined. A very long word is covered by overlapping parts.
+    Decorated letters become plain ones, punctuation and invisible characters spaces, and a word that is spelt out
+    letter by letter is joined.
     """
-    lower = _plain(text)
-    joined = lower.translate(None, PUNCTUATION).decode().split()
-    words = {*joined, *lower.translate(PUNCTUATION_AS_SPACE).decode().split()}
-    words.update(run.replace(" ", "") for run in SPELT_OUT.findall(f" {' '.join(joined)} "))
-    for word in [word for word in words if len(word) > MAX_WORD_CHARS]:
-        words.remove(word)
-        words.update(_parts(word))
-    return words
+    lower = (text if text.isascii() else WIDE_PUNCTUATION.sub(" ", unicodedata.normalize("NFKC", text))).lower()
+    words = " ".join(["", *lower.encode().translate(SEPARATORS_AS_SPACE).decode().split(), ""])
+    return SPELT_OUT.sub(lambda run: f" {run[0].replace(' ', '')}", words)
 
 
 @dataclass(frozen=True)
@@ -86,9 +91,10 @@ class Rates:
     clean: float = LEAST_RATE
 
     @classmethod
-    def fit(cls, hits: Sequence[np.ndarray], toxic: np.ndarray) -> "Rates":
-        n_hits, n_words = (np.bincount(toxic, list(map(total, hits))) for total in (np.sum, len))
-        rates = n_hits / n_words + LEAST_RATE
+    def fit(cls, totals: np.ndarray, toxic: np.ndarray) -> "Rates":
+        """From each labelled text's sum of hits and number of words."""
+        n_hits, n_words = (np.bincount(toxic, column, 2) for column in totals.T)
+        rates = n_hits / np.maximum(n_words, 1) + LEAST_RATE
         return cls(rates.max(), rates[0])
 
     def signs(self, hits: np.ndarray) -> np.ndarray:
@@ -111,191 +117,210 @@ class ToxicityModel:
 
     @classmethod
     def fit(cls, texts: Sequence[str], toxic: Sequence[int], training: Training = Training()) -> "ToxicityModel":
-        """Learn from sentences or documents at hand. Without words in both classes, all texts get the base rate."""
-        toxic, sentences = np.array(toxic, bool), _Sentences(texts)
-        if len(set(toxic[sentences.owners])) < 2:
-            return cls(None, _logistic(np.tile(Rates().signs(np.empty(0)), (len(texts), 1)), toxic))
-        machine, margins = _train(sentences, toxic, training)
-        margins_of = Memo(lambda words: machine.margins(words).tolist())
-        margins_of.known.update(zip(sentences.words, margins.tolist()))
-        hits = [found for text in texts for found in _hits([text], margins_of)]
-        rates = Rates.fit(hits, toxic)
-        return cls(machine, _logistic(np.array(list(map(rates.signs, hits))), toxic), rates)
+        """Learn from sentences or documents at hand. If nothing tells the classes apart, all get the base rate."""
+        sentences = (
+            (part, label)
+            for text, label in zip(texts, toxic)
+            for sentence in SENTENCE_END.split(text)
+            for part in SENTENCE_PART.findall(sentence)
+        )
+        hits = hits_per_word(machine := train(sentences, training), texts)
+        return cls.calibrated(machine, lambda measure: list(zip(toxic, map(measure, hits))))
+
+    @classmethod
+    def calibrated(cls, machine: StringSvm | None, of_each_text: Callable[[Callable], list]) -> "ToxicityModel":
+        """``of_each_text`` gives each labelled text's label, with the two numbers that a function makes of its hits."""
+
+        def measured(measure: Callable) -> tuple[np.ndarray, np.ndarray]:
+            table = np.array(sorted((label, *numbers) for label, numbers in of_each_text(measure))).reshape(-1, 3)
+            return table[:, 1:], table[:, 0].astype(np.int64)
+
+        rates = Rates.fit(*measured(lambda hits: [hits.sum(), len(hits)]))
+        return cls(machine, _logistic(*measured(rates.signs)), rates)
 
     def score(self, docs: DataFrame, name: str = "score") -> DataFrame:
         """Add the column ``name``: the probability that the whole ``text`` is toxic. Nothing else is read.
 
-        A null or empty text gets the score of one without any suspicious word. Each row is handled alone, so other
-        columns, repeated rows and an empty table need no care, and nothing is shuffled.
+        A null or empty text gets the score of one without any suspicious window, and a very long one is read whole.
+        Each row is handled alone, so other columns, repeated rows and an empty table need no care, and nothing is
+        shuffled.
         """
-        return add_computed(docs, text_or_empty(), partial(self._scores, name, Memo(self._margins)), f"{name} double")
+        return add_computed(docs, text_or_empty(), partial(self._scores, name), f"{name} double")
 
-    def _margins(self, words: list[str]) -> list[float]:
-        return self.machine.margins(words).tolist() if self.machine else [-1.0] * len(words)
+    def probabilities(self, texts: Sequence[str]) -> np.ndarray:
+        signs = np.array(list(map(self.rates.signs, hits_per_word(self.machine, texts))))
+        return _sigmoid(signs @ self.calibration[:-1] + self.calibration[-1])
 
-    def _scores(self, name: str, margins_of: Memo, texts: pa.Array) -> dict:
-        signs = np.array(list(map(self.rates.signs, _hits(texts.to_pylist(), margins_of))))
-        return {name: _sigmoid(signs @ self.calibration[:-1] + self.calibration[-1])}
+    def _scores(self, name: str, texts: pa.Array) -> dict:
+        return {name: self.probabilities(texts.to_pylist())}
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Fit a model on a sample of the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
     Only the sampled labels are broadcast, so the documents are not shuffled. Null ids, labels and texts are left out,
-    copies count once, and a text that is marked both ways is toxic. The sampled texts are taken whole, whatever their
-    length, and must fit one machine's memory together.
+    copies count once, and a text that is marked both ways is toxic. Sentences are drawn from all parts of the sampled
+    texts. Only they come to the driver, and a few numbers for each whole text, however long it is.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int"))
     chosen = F.broadcast(sample_per_class(known, "toxic", training.texts_per_class))
-    marked = docs.select("doc_id", "text").join(chosen, "doc_id")
-    texts = materialize(marked.select(text_or_empty().alias("text"), "toxic"))
+    marked = docs.select("doc_id", "text").dropna().join(chosen, "doc_id")
+    verdicts = materialize(marked.groupBy(text_or_empty().alias("text")).agg(F.max("toxic").alias("toxic")))
     # Ids may repeat, so the bound on labels is not yet one on texts.
-    verdicts = dict(sorted(sample_per_class(texts, "toxic", training.texts_per_class).collect()))
-    return ToxicityModel.fit(list(verdicts), list(verdicts.values()), training)
+    texts = materialize(sample_per_class(verdicts, "toxic", training.texts_per_class))
 
+    sentences = texts.select(F.explode(F.split("text", SENTENCE_END.pattern)).alias("whole"), "toxic")
+    sentences = sentences.select(F.explode(F.regexp_extract_all("whole", F.lit(SENTENCE_PART.pattern), 0)), "toxic")
+    machine = train(sample_per_class(sentences, "toxic", training.sentences_per_class).collect(), training)
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows, unchanged, that score below ``threshold``."""
-    score = unused_name(docs, "score")
-    return model.score(docs, score).where(F.col(score) < threshold).drop(score)
-
-
-def _plain(text: str) -> bytes:
-    plain = text if text.isascii() else WIDE_PUNCTUATION.sub(".", unicodedata.normalize("NFKC", text))
-    return plain.lower().encode()
-
+    def of_each_text(measure: Callable) -> list:
+        def numbers(some: pa.Array) -> dict:
+            return {"numbers": [list(map(float, measure(hits))) for hits in hits_per_word(machine, some.to_pylist())]}
 
-def _parts(word: str) -> list[str]:
-    if len(word) <= MAX_WORD_CHARS:
-        return [word]
-    return [word[start : start + MAX_WORD_CHARS] for start in range(0, len(word), MAX_WORD_CHARS // 2)]
+        return add_computed(texts, F.col("text"), numbers, "numbers array<double>").select("toxic", "numbers").collect()
 
+    return ToxicityModel.calibrated(machine, of_each_text)
 
-def _hits(texts: Sequence[str], margins_of: Memo) -> list[np.ndarray]:
-    """For each text, how far each of its words in order is an insult: from 0 at a clean margin to 1 at a toxic one."""
-    words = list(set().union(*map(words_of, texts)))
-    margin = dict(zip(words, margins_of(words)))
-    return [np.interp(_margins_in_order(text, margin), [-1, 1], [0, 1]) ** 2 for text in texts]
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows, unchanged, that score below ``threshold``.
 
-def _margins_in_order(text: str, margin: Mapping[str, float]) -> list[float]:
-    """One margin per word. Where ``words_of`` also reads several as one, that stands for the worst of them if worse."""
-    margins, joined, firsts = [], [], []
-
-    def read_as_one(word: str, start: int, end: int) -> None:
-        worst = max(range(start, end), key=margins.__getitem__)
-        margins[worst] = max(margins[worst], *map(margin.__getitem__, _parts(word)))
-
-    for word in _plain(text).decode().split():
-        first = len(margins)
-        if word in margin:
-            margins.append(margin[word])
-        elif pieces := word.encode().translate(PUNCTUATION_AS_SPACE).decode().split():
-            word = "".join(pieces)
-            # Every second part of a very long word covers it once.
-            margins.extend([margin[part] for piece in pieces for part in _parts(piece)[::2]])
-            if len(margins) > first + 1:
-                read_as_one(word, first, len(margins))
-        else:
-            continue
-        joined.append(word)
-        firsts.append(first)
-    firsts.append(len(margins))
-    line, place, read = f" {' '.join(joined)} ", 0, 0
-    for run in SPELT_OUT.finditer(line):
-        place, read = place + line.count(" ", read, run.start()), run.start()
-        word = run[0].replace(" ", "")
-        read_as_one(word, firsts[place], firsts[place + len(word)])
-    return margins
+    A model that would drop even a text with nothing in it, as one learnt from toxic labels alone does, is refused.
+    """
+    if model.probabilities([""])[0] >= threshold:
+        raise ValueError("The model finds every text toxic; its labels need clean examples too")
+    score = unused_name(docs, "score")
+    return model.score(docs, score).where(F.col(score) < threshold).drop(score)
 
 
-class _Sentences:
-    """The sentences of some texts that have a word: ``codes[starts[i]:]`` are the ``words`` of one of ``owners[i]``."""
+class _Line:
+    """Plain texts one after another, so far apart that no window touches two."""
 
     def __init__(self, texts: Sequence[str]):
-        per_text = [
-            pa.array([sorted(bag) for bag in map(words_of, SENTENCE_END.split(text)) if bag], pa.list_(pa.string()))
-            for text in texts
-        ]
-        bags = pa.chunked_array(per_text, pa.list_(pa.string())).combine_chunks()
-        coded, edges = bags.values.dictionary_encode(), bags.offsets.to_numpy()
-        self.words, self.codes, self.starts = coded.dictionary.to_pylist(), coded.indices.to_numpy(), edges[:-1]
-        self.owners = np.repeat(np.arange(len(texts)), list(map(len, per_text)))
-        self.of_text = [slice(*span) for span in pairwise(offsets_of(list(map(len, per_text))))]
-        self.by_text = [np.unique(self.codes[edges[span.start] : edges[span.stop]]) for span in self.of_text]
-
-    def witnesses(self, suspicion: np.ndarray) -> np.ndarray:
-        """Each sentence's most suspicious word."""
-        order = np.argsort(suspicion, kind="stable")
-        return order[np.maximum.reduceat(np.argsort(order)[self.codes], self.starts)]
-
-
-def _train(sentences: _Sentences, toxic: np.ndarray, training: Training) -> tuple[StringSvm, np.ndarray]:
-    """The machine and its margins on all words. Each round adds the clean sentences that looked worst in the last."""
-    words, suspicion = sentences.words, _evidence(sentences, toxic)
-    n_toxic = _toxic_sentences(sentences, toxic, suspicion, training.toxic_sentences_per_text)
-    positives, negatives = _top(n_toxic, np.flatnonzero(n_toxic), training.examples_per_round), np.empty(0, np.int64)
-    insults = Counter({words[code]: n_toxic[code] for code in positives})
-    commonest = insults.most_common(training.disguised_words)
-    insults, fragments = insults + _disguises(commonest), _fragments(commonest)
-    for _ in range(training.rounds):
-        n_clean = np.bincount(sentences.witnesses(suspicion)[~toxic[sentences.owners]], minlength=len(words))
-        negatives = np.union1d(negatives, _top(suspicion, np.flatnonzero(n_clean), training.examples_per_round))
-        landmarks = [*positives[: training.landmarks // 2], *_top(suspicion, negatives, training.landmarks)]
-        harmless = fragments + Counter({words[code]: max(1, n_clean[code]) for code in negatives})
-        machine = StringSvm.fit(
-            [*insults, *harmless],
-            np.repeat([1.0, -1.0], [len(insults), len(harmless)]),
-            training.cost * np.array([*insults.values(), *harmless.values()]),
-            [words[code] for code in landmarks[: training.landmarks]],
-        )
-        suspicion = machine.margins(words)
-    return machine, suspicion
+        self.text = "".join(NOTHING * WINDOW + text + NOTHING * WINDOW for text in texts)
+        self.symbols, self.edges = symbols(self.text), offsets_of([len(text) + 2 * WINDOW for text in texts])
 
+    def margins(self, machine: StringSvm) -> np.ndarray:
+        found = np.empty(len(self.symbols), np.float32)
+        for start in range(0, len(found), SYMBOLS_AT_ONCE):
+            stop = start + SYMBOLS_AT_ONCE
+            found[start:stop] = machine.margins(self.symbols[start : stop + WINDOW], WINDOW)[:SYMBOLS_AT_ONCE]
+        return found
 
-def _disguises(insults: Sequence[tuple[str, int]]) -> Counter:
-    """The words with a stray character inside, sharing their weight, so that the margin leaves room for one."""
-    return Counter(
-        {f"{word[:at]}*{word[at:]}": weight / len(word) for word, weight in insults for at in range(1, len(word))}
-    )
+    def best_of_each(self, values: np.ndarray) -> np.ndarray:
+        """Each text's first position with the highest value."""
+        return np.array([start + values[start:stop].argmax() for start, stop in pairwise(self.edges)])
 
+    def substrings(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length of a suspect: the hash at each position, the distinct hashes, and how many texts hold each.
 
-def _fragments(insults: Sequence[tuple[str, int]]) -> Counter:
-    """The ends of the longer words. They count as clean, lest every word with such an end be suspect."""
+        A string that runs out of its text has the hash 0.
+        """
+        padded, running = np.pad(self.symbols, (0, WINDOW)), np.zeros(len(self.symbols), np.uint64)
+        owners = np.repeat(np.arange(len(self.edges) - 1, dtype=np.uint32), np.diff(self.edges))
+        for length in range(1, WINDOW + 1):
+            last = padded[length - 1 :][: len(running)]
+            running += last
+            running *= HASH_MULTIPLIER
+            if length >= SHORTEST_SUSPECT:
+                hashes = running & ~OWNER_BITS
+                hashes[(self.symbols == ord(NOTHING)) | (last == ord(NOTHING))] = 0
+                (held := hashes | owners).sort()
+                held = held[np.append(True, held[1:] != held[:-1])]
+                held &= ~OWNER_BITS
+                firsts = np.flatnonzero(np.append(True, held[1:] != held[:-1]))
+                yield length, hashes, held[firsts], np.diff(firsts, append=len(held))
+
+    def window(self, start: int) -> str:
+        return self.text[start : start + WINDOW].strip(NOTHING)
+
+
+def hits_per_word(machine: StringSvm | None, texts: Sequence[str]) -> list[np.ndarray]:
+    """For each text and each of its words in order, the hits of the windows that are centred on it.
+
+    About as many windows as one is wide see an insult, so each counts for that fraction of a hit.
+    """
+    line = _Line(list(map(plain, texts)))
+    spaces = np.flatnonzero(line.symbols == ord(" "))
+    first_space, hits = np.searchsorted(spaces, line.edges), np.zeros(len(spaces))
+    if machine and len(texts):
+        margins = line.margins(machine)
+        starts = np.flatnonzero(margins > HIT_MARGINS[0])
+        owners = np.searchsorted(line.edges, starts, "right") - 1
+        words = np.minimum(np.searchsorted(spaces, starts + WINDOW // 2) - 1, first_space[owners + 1] - 2)
+        shares = np.interp(margins[starts], HIT_MARGINS, [0, 1 / WINDOW])
+        np.add.at(hits, np.maximum(words, first_space[owners]), shares)
+    return [hits[start : stop - 1] for start, stop in pairwise(first_space)]
+
+
+def train(sentences: Iterable[tuple[str, int]], training: Training = Training()) -> StringSvm | None:
+    """The machine for some (sentence, label) pairs, or None if no string is typical of the toxic ones.
+
+    It is fitted again and again, each time with the worst windows of the clean sentences that it got wrong.
+    """
+    labelled = {(plain(sentence), bool(label)) for sentence, label in sentences}
+    clean, toxic = (_Line(sorted(text for text, own in labelled if own == label)) for label in (False, True))
+    suspects, insults = _suspects(toxic, clean) if toxic.text and clean.text else (None, None)
+    if not suspects:
+        return None
+    commonest = [suspect for suspect, _ in suspects.most_common(training.landmarks // 2)]
+
+    # The other landmarks are the clean windows most like the suspects.
+    landmarks = Landmarks(commonest)
+    likeness = clean.margins(StringSvm(landmarks.subsequences, landmarks.features.max(axis=1), 0.0))
+    alike = sorted(clean.best_of_each(likeness), key=lambda start: -likeness[start])
+    harmless = Counter(map(clean.window, alike[: training.landmarks - len(commonest)]))
+    landmarks = Landmarks([*commonest, *harmless])
+
+    insults += _disguises(suspects)
+    harmless[""] = len(clean.edges)
+    coordinates, met = landmarks.coordinates(list(insults)), Counter()
+    while harmless:
+        coordinates, met = np.concatenate([coordinates, landmarks.coordinates(list(harmless))]), met + harmless
+        signs = np.repeat([1.0, -1.0], [len(insults), len(met)])
+        costs = training.cost * np.array([*insults.values(), *met.values()])
+        margins = clean.margins(machine := StringSvm.fit(landmarks, coordinates, signs, costs))
+        wrong = (clean.window(start) for start in clean.best_of_each(margins) if margins[start] > TOLERANCE - 1)
+        harmless = Counter(window for window in wrong if window not in met)
+    return machine
+
+
+def _suspects(toxic: _Line, clean: _Line) -> tuple[Counter, Counter]:
+    """The most telling string of each toxic sentence that has one, and the window around it, with their frequencies."""
+    evidence, lengths = np.zeros(len(toxic.symbols), np.float32), np.zeros(len(toxic.symbols), np.uint8)
+    share = len(toxic.symbols) / (len(toxic.symbols) + len(clean.symbols))
+    for (length, at_each_start, hashes, n_toxic), (*_, others, n_others) in zip(toxic.substrings(), clean.substrings()):
+        hashes, n_toxic = hashes[n_toxic > 1], n_toxic[n_toxic > 1]
+        places = np.searchsorted(others, hashes) % len(others)
+        n_clean = n_others[places] * (others[places] == hashes)
+        surprise = _surprise(n_toxic, n_clean, share)
+        # As many strings are tried as there are positions, and among that many, chance alone surprises this much.
+        is_suspect = (surprise > np.log(len(evidence))) & (n_toxic / share > LEAST_LIFT * n_clean / (1 - share))
+        which = pd.Index(hashes[is_suspect]).get_indexer(at_each_start)
+        found = np.append(surprise[is_suspect], 0).astype(np.float32)[which]
+        lengths[(found >= evidence) & (found > 0)] = length
+        evidence = np.maximum(evidence, found)
+    starts = [start for start in toxic.best_of_each(evidence).tolist() if lengths[start]]
+    spans = [(start, int(lengths[start])) for start in starts]
+    windows = Counter(toxic.window(start - (WINDOW - length) // 2) for start, length in spans)
+    return Counter(toxic.text[start : start + length] for start, length in spans), windows
+
+
+def _surprise(n_toxic: np.ndarray, n_clean: np.ndarray, share: float) -> np.ndarray:
+    """The log-likelihood ratio of these counts, between their own toxic share and the given one."""
+    sides = (n_toxic, share), (n_clean, 1 - share)
+    return sum(count * np.log(np.maximum(count, 1) / ((n_toxic + n_clean) * expected)) for count, expected in sides)
+
+
+def _disguises(suspects: Counter) -> Counter:
+    """Each string with a stray character at each place, and without its spaces, so that the margin leaves room."""
     found = Counter()
-    for word, weight in insults:
-        if len(word) > FRAGMENT_CHARS + 1:
-            found.update({f"{word[:FRAGMENT_CHARS]}*": weight / 2, f"*{word[-FRAGMENT_CHARS:]}": weight / 2})
+    for suspect, weight in suspects.items():
+        found.update({f"{suspect[:at]}*{suspect[at:]}": weight / len(suspect) ** 2 for at in range(1, len(suspect))})
+        found[suspect.strip()] += weight / len(suspect) ** 2
     return found
 
 
-def _toxic_sentences(sentences: _Sentences, toxic: np.ndarray, evidence: np.ndarray, per_text: int) -> np.ndarray:
-    """For each word, how many toxic sentences it stands for: each toxic text's likeliest, and any nearly as likely."""
-    witnesses, picked = sentences.witnesses(evidence), []
-    for text in np.flatnonzero(toxic):
-        likeliest = _top(evidence, np.unique(witnesses[sentences.of_text[text]]), per_text)
-        picked.append(likeliest[evidence[likeliest] >= NEARLY_AS_LIKELY * evidence[likeliest].max(initial=0)])
-    return np.bincount(np.concatenate(picked), minlength=len(evidence))
-
-
-def _evidence(sentences: _Sentences, toxic: np.ndarray) -> np.ndarray:
-    """For each word, a cautious estimate of the toxic share among the texts that have it or a word with its stem."""
-    codes, sizes = np.concatenate(sentences.by_text), list(map(len, sentences.by_text))
-    n_texts, n_toxic = np.bincount(codes), np.bincount(codes, np.repeat(toxic, sizes))
-    stems = pa.array([word[:STEM_CHARS] for word in sentences.words]).dictionary_encode().indices.to_numpy()
-    by_stem = _lower_bound(np.bincount(stems, n_toxic), np.bincount(stems, n_texts))
-    return np.maximum(_lower_bound(n_toxic, n_texts), np.minimum(by_stem[stems], n_toxic / n_texts))
-
-
-def _lower_bound(hits: np.ndarray, tries: np.ndarray, z: float = 3.0) -> np.ndarray:
-    """The lower end of Wilson's interval for a share."""
-    return (hits + z * z / 2 - z * np.sqrt(hits * (tries - hits) / tries + z * z / 4)) / (tries + z * z)
-
-
-def _top(values: np.ndarray, places: np.ndarray, count: int) -> np.ndarray:
-    return places[np.argsort(-values[places], kind="stable")[:count]]
-
-
 def _logistic(features: np.ndarray, outcomes: np.ndarray, ridge: float = 0.1, steps: int = 25) -> np.ndarray:
     """The weights of a logistic regression, the intercept last, by Newton's method."""
     features = np.column_stack([features, np.ones(len(features))])
