@@ -23,6 +23,36 @@ def network():
     return ByteGru(*(weights.astype(np.float64) for weights in ByteGru.untrained(3, 4, np.random.default_rng(0))))
 
 
+def test_pooled_probabilities_equal_a_plain_pass_byte_by_byte(network):
+    def states(window: bytes, direction: int):
+        state = np.zeros(4)
+        for byte in window:
+            fed, recalled = network.inputs[:, direction, byte], state @ network.recurrent[:, direction]
+            reset, update = 1 / (1 + np.exp(-2 * (fed[:2] + recalled[:2])))
+            yield (state := state + update * (np.tanh(fed[2] + reset * recalled[2]) - state))
+
+    def labelled(window: bytes):
+        for ahead, behind in zip(states(window, 0), reversed(list(states(window[::-1], 1)))):
+            odds = np.exp(network.output[0] @ ahead + network.output[1] @ behind + network.bias[:, 0])
+            yield odds / odds.sum()
+
+    texts = [b"a", "zwölf Boxkämpfer jagen".encode()]
+    per_byte = [[shares for at in range(0, len(text), 7) for shares in labelled(text[at : at + 7])] for text in texts]
+    found = LanguageIdentifier(("a", "b", "c"), network, window_bytes=7).probabilities(texts)
+    np.testing.assert_allclose(found, [np.mean(shares, axis=0) for shares in per_byte], atol=1e-6)
+
+
+def test_the_first_language_wins_a_tie(spark, network):
+    undecided = LanguageIdentifier(("de", "en", "fr"), ByteGru(*map(np.zeros_like, network)))
+    assert undecided.identify(documents(spark, ["word"])).first().lang_pred == "de"
+
+
+def test_all_parts_of_a_text_are_learnt_from(spark, monkeypatch):
+    monkeypatch.setattr(LanguageIdentifier, "fit_examples", lambda examples, training: examples)
+    docs = documents(spark, ["a" * 500 + "b" * 500 + "c"]).withColumn("lang", F.lit("en"))
+    assert [passage for _, passage in LanguageIdentifier.fit(docs)] == ["a" * 500, "b" * 500, "c"]
+
+
 def test_backpropagation_equals_numerical_gradients(network):
     windows, classes = np.array([[1, 2, 3, 1, 2], [3, 3, 1, PAD, PAD]], np.uint8), np.array([2, 0])
 

@@ -25,10 +25,11 @@ WINDOWS_AT_ONCE = 256
 
 @dataclass(frozen=True)
 class Training:
-    """The network learns from one excerpt each of at most ``docs_per_language`` documents."""
+    """Whole texts are cut into passages, and the network learns from at most ``passages_per_language`` of those."""
 
-    docs_per_language: int = 1_000
-    excerpt_chars: int = 500
+    passages_per_language: int = 2_000
+    passage_chars: int = 500
+    window_bytes: int = WINDOW_BYTES
     hidden_units: int = 16
     steps: int = 200
     batch_windows: int = 48
@@ -40,16 +41,14 @@ class Training:
 class LanguageIdentifier:
     languages: tuple[str, ...]
     network: ByteGru | None
+    window_bytes: int = WINDOW_BYTES
 
     @classmethod
     def fit(cls, docs: DataFrame, training: Training = Training()) -> "LanguageIdentifier":
         """Learn from the rows that have a ``lang`` and a ``text`` with a letter. No such rows teach no language."""
-        text = text_or_empty()
-        start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - training.excerpt_chars, F.lit(1))).cast("int")
-        excerpts = docs.where(text.rlike(LETTER)).select(
-            F.col("lang").cast("string"), F.substring(text, start + 1, training.excerpt_chars).alias("excerpt")
-        )
-        sample = sample_per_class(excerpts, "lang", training.docs_per_language)
+        cut = F.regexp_extract_all(text_or_empty(), F.lit(f"(?s).{{1,{training.passage_chars}}}"), 0)
+        passages = docs.select(F.col("lang").cast("string"), F.explode(cut).alias("passage"))
+        sample = sample_per_class(passages.where(F.col("passage").rlike(LETTER)), "lang", training.passages_per_language)
         return cls.fit_examples(sorted(sample.collect()), training)
 
     @classmethod
@@ -62,7 +61,8 @@ class LanguageIdentifier:
         random = np.random.default_rng(training.seed)
         network = ByteGru.untrained(len(languages), training.hidden_units, random)
         rates = np.linspace(training.learning_rate, 0, training.steps, endpoint=False).tolist()
-        return cls(languages, network.trained(_random_batches(texts, training.batch_windows, random), rates))
+        batches = _random_batches(texts, training.batch_windows, training.window_bytes, random)
+        return cls(languages, network.trained(batches, rates), training.window_bytes)
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, the likeliest language of the whole ``text``, and its probability as ``score``.
@@ -77,9 +77,9 @@ class LanguageIdentifier:
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
         """One row per text and one column per language: the mean over all its bytes, or zero if it has none."""
         sizes = np.array([len(text) for text in texts])
-        padded = b"".join(text + bytes([PAD]) * (-len(text) % WINDOW_BYTES) for text in texts)
-        windows = np.frombuffer(padded, np.uint8).reshape(-1, WINDOW_BYTES)
-        owners = np.repeat(np.arange(len(texts)), -(-sizes // WINDOW_BYTES))
+        padded = b"".join(text + bytes([PAD]) * (-len(text) % self.window_bytes) for text in texts)
+        windows = np.frombuffer(padded, np.uint8).reshape(-1, self.window_bytes)
+        owners = np.repeat(np.arange(len(texts)), -(-sizes // self.window_bytes))
         totals = np.zeros((len(texts), len(self.languages)))
         for start in range(0, len(windows), WINDOWS_AT_ONCE):
             part = slice(start, start + WINDOWS_AT_ONCE)
@@ -95,16 +95,16 @@ class LanguageIdentifier:
 
 
 def _random_batches(
-    texts: Sequence[Sequence[bytes]], size: int, random: np.random.Generator
+    texts: Sequence[Sequence[bytes]], size: int, width: int, random: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Windows from random places in each language's ``texts``, all languages equally often.
 
     Some are cut short, as the last window of a text is, so that the network also learns to judge a few words.
     """
     while True:
-        classes, windows = random.integers(len(texts), size=size), np.full((size, WINDOW_BYTES), PAD, np.uint8)
+        classes, windows = random.integers(len(texts), size=size), np.full((size, width), PAD, np.uint8)
         for window, language in zip(windows, classes):
             text = texts[language][random.integers(len(texts[language]))]
-            length = min(len(text), WINDOW_BYTES, random.integers(4, 4 * WINDOW_BYTES))
+            length = min(len(text), width, random.integers(4, 4 * width))
             window[:length] = np.frombuffer(text, np.uint8, length, random.integers(len(text) - length + 1))
         yield windows, classes
