@@ -20,7 +20,7 @@ from tillwatch.llm.token_counts import count_tokens
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 FRAGMENTS = st.sampled_from([" ", "  ", "\n", "\r", " ", "　", ".", ",", "'s", "a", "Σ", "́", "<|endoftext|>"])
-FRAGMENTS |= st.sampled_from("\t\x85\u1680\u180e\u2000\u2028、，。がヺ語\u3099”")
+FRAGMENTS |= st.sampled_from("7;:/+=&") | st.sampled_from("\t\x85\u1680\u180e\u2000\u2028、，。がヺ語\u3099”")
 AWKWARD_TEXT = st.lists(FRAGMENTS | st.text(max_size=3) | st.text(COMMON_LETTERS), max_size=20).map("".join)
 
 
@@ -77,7 +77,7 @@ def test_pieces_encode_like_the_whole_text(tokenizer, texts):
     assert own._encoder(sliced)["token_ids"].to_pylist() == [ids_of(library, text) for text in texts]
 
 
-@pytest.mark.parametrize("phrase", ["これは本です。", "今天下雨，", "「はい」\n", "“so” ", "12\t", "word\r\n"])
+@pytest.mark.parametrize("phrase", ["これは本です。", "今天下雨，", "「はい」\n", "“so” ", "12\t", "word\r\n", "12;", "aB3+"])
 def test_long_texts_without_plain_words_and_spaces_are_cut_too(tokenizer, phrase):
     _, library, own = tokenizer
     texts = pa.array([phrase * 500])

@@ -12,8 +12,8 @@ from tokenizers import Tokenizer
 # Translation tables that turn bytes into 0 or 1.
 IS_VISIBLE = bytes(byte > ord(" ") for byte in range(256))
 IS_GAP = bytes(byte in b" \t\n" for byte in range(256))
-IS_LETTER = bytes(bytes([byte]).isalpha() for byte in range(256))
-IS_STOP = bytes(byte in b".,\r" for byte in range(256))
+IS_LETTER_OR_DIGIT = bytes(bytes([byte]).isalnum() for byte in range(256))
+IS_STOP = bytes(byte in b".,;:/+=&\r" for byte in range(256))
 # White space beyond ASCII, in UTF-8.
 WIDE_SPACE = re.compile("|".join(filter(str.isspace, map(chr, range(0x80, 0x3001)))).encode())
 # Chinese and Japanese have no spaces: their commas and full stop in UTF-8, and their kana and common ideographs.
@@ -23,7 +23,7 @@ WIDE_LETTER_BYTES = 3
 # A tokenizer that treats this text and its pieces differently cannot be given pieces.
 PROBE = (
     "It's one of the  few, e.g. in New York.\n 12 000 €\u00a0 été (да нет)\nwww.example.com - a b"
-    "\t1;\tend\r\nこれは、本です。但是，好的。"
+    "\t1;\t12,5;3.14:a9+/b=c&d end\r\nこれは、本です。但是，好的。"
 )
 
 
@@ -36,7 +36,7 @@ class Pieces(NamedTuple):
 
 
 def cut_at_safe_boundaries(texts: pa.Array) -> Pieces:
-    """Cut non-null texts between a word and the white space after it, and between a letter and a comma or stop.
+    """Cut non-null texts between a word and the white space after it, and before punctuation after a letter or digit.
 
     Word-splitting tokenizers begin a new word there, and Unicode normalization does not reach across. A text without
     such a place stays whole.
@@ -53,7 +53,7 @@ def cut_at_safe_boundaries(texts: pa.Array) -> Pieces:
         return bool(WIDE_LETTER.fullmatch(raw[max(0, at - WIDE_LETTER_BYTES) : at].decode(errors="replace")))
 
     is_cut = np.zeros(len(raw) + 1, bool)
-    is_cut[1:-1] = marked(IS_VISIBLE)[:-1] & marked(IS_GAP)[1:] | marked(IS_LETTER)[:-1] & marked(IS_STOP)[1:]
+    is_cut[1:-1] = marked(IS_VISIBLE)[:-1] & marked(IS_GAP)[1:] | marked(IS_LETTER_OR_DIGIT)[:-1] & marked(IS_STOP)[1:]
     is_cut[[space.end() for space in WIDE_SPACE.finditer(raw)]] = False
     is_cut[[stop.start() for stop in WIDE_STOP.finditer(raw) if follows_letter(stop.start())]] = True
     is_cut[edges - edges[0]] = True

@@ -18,9 +18,10 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, batch_bytes: int = BATCH_
     """Add ``n_tokens``: the length of the whole ``text`` under a ``tokenizers`` JSON file, with nothing added or cut.
 
     Texts are cut at safe boundaries, and the pieces that a task has not met yet are encoded in batches of
-    ``batch_bytes``, so a very long text costs no more memory in the library than many short ones. A special token's
-    string counts as that token. Null and empty texts have no tokens. Each row is handled alone, so other columns,
-    repeated rows and an empty table need no care, and nothing is shuffled. Only the caller needs the file.
+    ``batch_bytes``, so a very long text costs no more memory in the library than many short ones. Only a run without
+    white space or punctuation is encoded whole, at some 200 times its size. A special token's string counts as that
+    token. Null and empty texts have no tokens. Each row is handled alone, so other columns, repeated rows and an empty
+    table need no care, and nothing is shuffled. Only the caller needs the file.
     """
     return add_computed(docs, text_or_empty(), _TokenCounter(tokenizer_file, batch_bytes), "n_tokens bigint")
 
