@@ -18,7 +18,10 @@ from tillwatch.workspace import materialize
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labels finds toxic. A row goes or stays by its text alone."""
+    """Drop the documents that a model of the folder's labels finds toxic. A row goes or stays by its text alone.
+
+    Without toxic labels nothing is dropped. Labels that would condemn every text raise an error instead.
+    """
     return drop_toxic(docs, learn_toxicity(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels")))
 
 
@@ -36,7 +39,10 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's benchmark. Null and wordless texts contain none."""
+    """Drop the documents that contain an item of the folder's benchmark. Null and wordless texts contain none.
+
+    An item of one or two common words is contained in most documents and removes them all, so vet short items first.
+    """
     return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
