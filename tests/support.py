@@ -1,10 +1,12 @@
 """Helpers for building small tables and for comparing results."""
 
 import io
+import json
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import numpy as np
@@ -64,16 +66,27 @@ def stopping_before(marker: str):
 
 @contextmanager
 def measured(spark):
-    """A counter that ends up with the block's Spark ``jobs``, and its ``rows_read`` and ``rows_shuffled``."""
-    context, work = spark.sparkContext._jsc.sc(), Counter()
-    first_job = context.dagScheduler().numTotalJobs()
-    yield work
-    context.listenerBus().waitUntilEmpty()
-    jobs, tracker = range(first_job, context.dagScheduler().numTotalJobs()), spark.sparkContext.statusTracker()
-    work["jobs"] = len(jobs)
-    for number in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
-        stage = context.statusStore().lastStageAttempt(number)
-        work.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
+    """A counter that ends up with the block's ``jobs``, ``rows_read`` and ``rows_shuffled``, by Spark's event log."""
+    context, jvm, work = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        address, no_attempt = jvm.java.net.URI(Path(folder).as_uri()), jvm.scala.Option.empty()
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", no_attempt, address, plain)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield work
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = list(map(json.loads, Path(folder, "events").read_text().splitlines()))
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    work["jobs"] = sum(event["Event"] == "SparkListenerJobStart" for event in events)
+    work["rows_read"] = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    work["rows_shuffled"] = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    assert work["jobs"]
 
 
 def write_tables(folder, **tables) -> str:
