@@ -100,6 +100,14 @@ def test_cutting_into_words_changes_no_token(tokenizers, texts):
     assert found == [written(plain_groups(text)) for text in texts]
 
 
+def test_merging_by_rank_gives_the_ids_of_the_library_on_all_latin_characters(tokenizers):
+    words = [f" {word}" for sign in map(chr, range(0x260)) for word in (f"a{sign}a", f"1{sign}{sign}.", f"'{sign}")]
+    found, _ = tokenizers.tokens(pa.array(words))
+    expected = [A.encode(word, add_special_tokens=False).ids for word in words]
+    assert tokenizers.a_by_rank and found.sizes.tolist() == list(map(len, expected))
+    assert found.ids.tolist() == [number for ids in expected for number in ids]
+
+
 @pytest.mark.parametrize("n_keys", [0, 1, 2, 100_000])
 def test_the_hash_function_is_minimal_and_perfect(n_keys):
     keys = np.random.default_rng(n_keys).permutation(n_keys) << 32

@@ -4,6 +4,7 @@ Neither tokenizer joins a word to the space after it, so a group never spans tha
 into *words*, each with the spaces before it, and every distinct word is tokenized and grouped once.
 """
 
+import json
 import os
 from collections.abc import Callable, Iterator
 from functools import cached_property
@@ -14,6 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from sentencepiece import SentencePieceProcessor
 
 from tillwatch.llm.batches import balanced_slices, offsets_of
@@ -23,6 +25,10 @@ from tillwatch.llm.pieces import WIDE_SPACE, cut_at_safe_boundaries, load_tokeni
 SPACE_MARK = "▁"
 # A byte-level vocabulary writes these bytes as themselves, and the others in order as the characters from U+0100 on.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+# How a byte-level tokenizer splits a text before it merges.
+BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Short Latin words that do not end in white space. No two versions of Unicode split them differently.
+PLAIN_WORD, PLAIN_WORD_BYTES = r"^[\x00-\x{24F}]*[\x21-\x7E\xA1-\x{24F}]$", 256
 # A pair of ids is one number, with the first tokenizer's id above these bits.
 ID_BITS = 32
 # The bytes of text that the libraries are given at a time, and that are grouped or looked up at a time.
@@ -45,6 +51,7 @@ class TokenizerPair:
         as_bytes = dict(enumerate(others, start=0x100))
         entries = (self.a.id_to_token(number) or "" for number in range(max(self.a.get_vocab().values()) + 1))
         self.a_bytes = pa.array([entry.translate(as_bytes).encode("latin-1", "replace") for entry in entries])
+        self.a_by_rank = self._by_rank()
 
         pieces = self.b.id_to_piece(list(range(self.b.get_piece_size())))
         if any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in pieces):
@@ -59,12 +66,42 @@ class TokenizerPair:
         # Spark already runs a task on every core, and a tokenizer forgets this setting when it is sent to one.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.a.encode_special_tokens = True
-        strings = words.to_numpy(zero_copy_only=False).tolist()
-        batches = [strings[part] for part in balanced_slices(_lengths(words), LIBRARY_BYTES)]
-        a, b = _encoded(batches, self._a_ids), _encoded(batches, self._b_ids)
+        a, b = self._a_tokens(words), _encoded(words, self._b_ids)
         is_spelt = _spell(a, self.a_bytes, words) & _spell(b, self.b_bytes, words)
         return tuple(Tokens(ids[np.repeat(is_spelt, sizes)], sizes * is_spelt) for ids, sizes in (a, b))
 
+    def _by_rank(self) -> tiktoken.Encoding | None:
+        """A as tiktoken has it, which is several times faster, if merging by rank is sure to give the same ids.
+
+        It is if ids rise in the order of the merges, and every merged entry's own bytes are merged into it.
+        """
+        config = json.loads(self.a.to_str())
+        usual_split = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+        if config["normalizer"] or not usual_split.items() <= (config["pre_tokenizer"] or {}).items():
+            return None
+        ids, merged = config["model"]["vocab"], ["".join(pair) for pair in config["model"].get("merges", ())]
+        if (
+            any(not token["special"] for token in config["added_tokens"])
+            or [ids.get(entry) for entry in merged] != list(range(256, 256 + len(merged)))
+            or any(len(self.a.model.tokenize(entry)) > 1 for entry in merged)
+        ):
+            return None
+        ranks = {entry: rank for rank, entry in enumerate(self.a_bytes[: 256 + len(merged)].to_pylist())}
+        return tiktoken.Encoding("a", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def _a_tokens(self, words: pa.Array) -> Tokens:
+        """Plain words are encoded by rank, as one text, and all others by A's own library."""
+        if self.a_by_rank is None:
+            return _encoded(words, self._a_ids)
+        is_plain = np.asarray(pc.match_substring_regex(words, PLAIN_WORD)) & (_lengths(words) <= PLAIN_WORD_BYTES)
+        plain, others = words.filter(is_plain), _encoded(words.filter(~is_plain), self._a_ids)
+        text = _joined(plain.cast(pa.string()), np.array([0, len(plain)]), "")[0].as_py()
+        ids = self.a_by_rank.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
+        sizes = np.diff(np.searchsorted(offsets_of(_lengths(self.a_bytes)[ids]), offsets_of(_lengths(plain))))
+        original_order = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        places, sizes = _runs(offsets_of(np.append(sizes, others.sizes)), original_order)
+        return Tokens(np.append(ids, others.ids)[places], sizes)
+
     def _a_ids(self, words: list[str]) -> list[list[int]]:
         def encode(texts: list[str]) -> list[list[int]]:
             return [encoding.ids for encoding in self.a.encode_batch_fast(texts, add_special_tokens=False)]
@@ -191,9 +228,9 @@ def _lengths(strings: pa.Array) -> np.ndarray:
     return pc.binary_length(strings).to_numpy()
 
 
-def _encoded(batches: list[list[str]], encode: Callable[[list[str]], list[list[int]]]) -> Tokens:
-    ids, sizes = [np.empty(0, np.int32)], [np.empty(0, np.int32)]
-    for lists in map(encode, batches):
+def _encoded(words: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> Tokens:
+    strings, ids, sizes = np.asarray(words).tolist(), [np.empty(0, np.int32)], [np.empty(0, np.int32)]
+    for lists in (encode(strings[part]) for part in balanced_slices(_lengths(words), LIBRARY_BYTES)):
         sizes.append(np.fromiter(map(len, lists), np.int32, len(lists)))
         ids.append(np.fromiter(chain.from_iterable(lists), np.int32, sizes[-1].sum()))
     return Tokens(np.concatenate(ids), np.concatenate(sizes))
