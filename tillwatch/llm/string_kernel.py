@@ -90,16 +90,16 @@ class Landmarks:
 
     def kernel(self, strings: Sequence[str]) -> np.ndarray:
         """Each string's kernel with each landmark."""
-
-        def of_some(some: Sequence[str]) -> np.ndarray:
-            patterns = self.subsequences.within(_side_by_side(some))
-            return sum(weight * self.features[numbers].sum(axis=1) for _, weight, numbers in patterns)
-
-        return np.concatenate(list(map(of_some, batched(strings, STRINGS_AT_ONCE))))
+        patterns = self.subsequences.within(_side_by_side(strings))
+        return sum(weight * self.features[numbers].sum(axis=1) for _, weight, numbers in patterns)
 
     def coordinates(self, strings: Sequence[str]) -> np.ndarray:
         """One row per string, whose products approximate the kernel, and a last column of ones for the bias."""
-        return np.pad(self.kernel(strings) @ self.whitening.astype(np.float32), ((0, 0), (0, 1)), constant_values=1)
+        found = np.ones((len(strings), self.whitening.shape[1] + 1), np.float32)
+        for start in range(0, len(strings), STRINGS_AT_ONCE):
+            some = slice(start, start + STRINGS_AT_ONCE)
+            found[some, :-1] = self.kernel(strings[some]) @ self.whitening.astype(np.float32)
+        return found
 
 
 @dataclass(frozen=True)

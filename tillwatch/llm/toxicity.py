@@ -17,12 +17,13 @@ import unicodedata
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -211,25 +212,25 @@ class _Line:
         """Each text's first position with the highest value."""
         return np.array([start + values[start:stop].argmax() for start, stop in pairwise(self.edges)])
 
-    def substrings(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each length of a suspect: the hash at each position, the distinct hashes, and how many texts hold each.
-
-        A string that runs out of its text has the hash 0.
-        """
-        padded, running = np.pad(self.symbols, (0, WINDOW)), np.zeros(len(self.symbols), np.uint64)
-        owners = np.repeat(np.arange(len(self.edges) - 1, dtype=np.uint32), np.diff(self.edges))
-        for length in range(1, WINDOW + 1):
-            last = padded[length - 1 :][: len(running)]
-            running += last
-            running *= HASH_MULTIPLIER
-            if length >= SHORTEST_SUSPECT:
-                hashes = running & ~OWNER_BITS
-                hashes[(self.symbols == ord(NOTHING)) | (last == ord(NOTHING))] = 0
-                (held := hashes | owners).sort()
-                held = held[np.append(True, held[1:] != held[:-1])]
-                held &= ~OWNER_BITS
-                firsts = np.flatnonzero(np.append(True, held[1:] != held[:-1]))
-                yield length, hashes, held[firsts], np.diff(firsts, append=len(held))
+    def hashes(self, length: int) -> Iterator[tuple[slice, np.ndarray]]:
+        """A stretch of positions at a time, the hash of the string at each, or 0 if that runs out of its text."""
+        padded = np.pad(self.symbols, (0, length - 1))
+        for start in range(0, len(self.symbols), SYMBOLS_AT_ONCE):
+            strings = sliding_window_view(padded[start : start + SYMBOLS_AT_ONCE + length - 1], length)
+            found = reduce(lambda so_far, symbol: (so_far + symbol) * HASH_MULTIPLIER, strings.T, np.uint64(0))
+            is_inside = (strings[:, 0] != ord(NOTHING)) & (strings[:, -1] != ord(NOTHING))
+            yield slice(start, start + len(found)), (found & ~OWNER_BITS) * is_inside
+
+    def held(self, length: int) -> np.ndarray:
+        """In order, the hash of each string of this length, once for every text that holds it."""
+        found = np.repeat(np.arange(len(self.edges) - 1, dtype=np.uint64), np.diff(self.edges))
+        for stretch, hashes in self.hashes(length):
+            found[stretch] |= hashes
+        found.sort()
+        found[1:][found[1:] == found[:-1]] = 0
+        found &= ~OWNER_BITS
+        found.sort()
+        return found[np.searchsorted(found, OWNER_BITS) :]
 
     def window(self, start: int) -> str:
         return self.text[start : start + WINDOW].strip(NOTHING)
@@ -288,28 +289,34 @@ def train(sentences: Iterable[tuple[str, int]], training: Training = Training())
 def _suspects(toxic: _Line, clean: _Line) -> tuple[Counter, Counter]:
     """The most telling string of each toxic sentence that has one, and the window around it, with their frequencies."""
     evidence, lengths = np.zeros(len(toxic.symbols), np.float32), np.zeros(len(toxic.symbols), np.uint8)
-    share = len(toxic.symbols) / (len(toxic.symbols) + len(clean.symbols))
-    for (length, at_each_start, hashes, n_toxic), (*_, others, n_others) in zip(toxic.substrings(), clean.substrings()):
-        hashes, n_toxic = hashes[n_toxic > 1], n_toxic[n_toxic > 1]
-        places = np.searchsorted(others, hashes) % len(others)
-        n_clean = n_others[places] * (others[places] == hashes)
-        surprise = _surprise(n_toxic, n_clean, share)
-        # As many strings are tried as there are positions, and among that many, chance alone surprises this much.
-        is_suspect = (surprise > np.log(len(evidence))) & (n_toxic / share > LEAST_LIFT * n_clean / (1 - share))
-        which = pd.Index(hashes[is_suspect]).get_indexer(at_each_start)
-        found = np.append(surprise[is_suspect], 0).astype(np.float32)[which]
-        lengths[(found >= evidence) & (found > 0)] = length
-        evidence = np.maximum(evidence, found)
+    for length in range(SHORTEST_SUSPECT, WINDOW + 1):
+        suspects, surprises = _surprising(toxic, clean, length)
+        suspects, surprises = pd.Index(suspects), np.append(surprises, 0).astype(np.float32)
+        for stretch, hashes in toxic.hashes(length):
+            found = surprises[suspects.get_indexer(hashes)]
+            lengths[stretch][(found >= evidence[stretch]) & (found > 0)] = length
+            evidence[stretch] = np.maximum(evidence[stretch], found)
     starts = [start for start in toxic.best_of_each(evidence).tolist() if lengths[start]]
     spans = [(start, int(lengths[start])) for start in starts]
     windows = Counter(toxic.window(start - (WINDOW - length) // 2) for start, length in spans)
     return Counter(toxic.text[start : start + length] for start, length in spans), windows
 
 
-def _surprise(n_toxic: np.ndarray, n_clean: np.ndarray, share: float) -> np.ndarray:
-    """The log-likelihood ratio of these counts, between their own toxic share and the given one."""
+def _surprising(toxic: _Line, clean: _Line, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the suspect strings of one length, and the log-likelihood ratio of each against chance."""
+    share = len(toxic.symbols) / (len(toxic.symbols) + len(clean.symbols))
+    # As many strings are tried as there are positions, and among that many, chance alone surprises this much.
+    least = np.log(len(toxic.symbols))
+    # A string in fewer sentences than this could not reach that even if none of them were clean.
+    rarest, held = max(1, int(least / -np.log(share))), toxic.held(length)
+    hashes, n_toxic = np.unique(held[rarest:][held[rarest:] == held[:-rarest]], return_counts=True)
+    n_toxic, held = n_toxic + rarest, clean.held(length)
+    n_clean = np.searchsorted(held, hashes, "right") - np.searchsorted(held, hashes)
+
     sides = (n_toxic, share), (n_clean, 1 - share)
-    return sum(count * np.log(np.maximum(count, 1) / ((n_toxic + n_clean) * expected)) for count, expected in sides)
+    surprises = sum(count * np.log(np.maximum(count, 1) / ((n_toxic + n_clean) * usual)) for count, usual in sides)
+    is_suspect = (surprises > least) & (n_toxic / share > LEAST_LIFT * n_clean / (1 - share))
+    return hashes[is_suspect], surprises[is_suspect]
 
 
 def _disguises(suspects: Counter) -> Counter:
