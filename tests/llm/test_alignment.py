@@ -35,7 +35,7 @@ def plain_groups(text: str | None) -> list[tuple[list[int], list[int]]]:
         return []
     a, b = A.encode(f" {text}", add_special_tokens=False), B.encode(text)
     pieces = zip(b, map(B.id_to_piece, b))
-    b_bytes = [bytes([int(piece[1:-1], 16)]) if B.is_byte(n) else piece.replace("▁", " ").encode() for n, piece in pieces]
+    b_bytes = [bytes([int(own[1:-1], 16)]) if B.is_byte(n) else own.replace("▁", " ").encode() for n, own in pieces]
     if b"".join(b_bytes) != f" {text}".encode():
         return []
     ends = list(accumulate(map(len, a.tokens))), list(accumulate(map(len, b_bytes)))

@@ -78,7 +78,9 @@ def test_words_are_read_through_decorated_letters_and_wide_punctuation(model, di
     assert "nitwit" in plain(disguise).replace(" ", "") and model.probabilities([disguise])[0] >= THRESHOLD
 
 
-@pytest.mark.parametrize("gapped", ["nit wit", "ni tw it", "dim bulb", "youareanitwitandyouknowit", f"{'x' * 21}nitwityy"])
+@pytest.mark.parametrize(
+    "gapped", ["nit wit", "ni tw it", "dim bulb", "youareanitwitandyouknowit", f"{'x' * 21}nitwit{'y' * 40}"]
+)
 def test_insults_are_caught_across_spaces_and_inside_unspaced_runs(model, gapped):
     assert model.probabilities([f"{prose(gapped, 8)} {gapped} {prose(1, 8)}"])[0] >= THRESHOLD
 

@@ -88,7 +88,7 @@ class Furniture:
 
 
 class Place(NamedTuple):
-    """What the open elements say about a text. ``container``, ``article`` and ``main`` are numbers of elements, or 0."""
+    """What the open elements say about a text. ``container``, ``article`` and ``main`` number elements, or are 0."""
 
     tag: str = ""
     block_tag: str = ""
@@ -212,7 +212,7 @@ def _inherit(blocks: Sequence[Block], labels: Sequence[Label]) -> list[Label]:
 
     for step in (belongs, fair_needs_one, heading_needs_next, short_needs_both):
         around = zip(blocks, labels, *_good_neighbours(blocks, labels))
-        labels = [label if label in (Label.GOOD, Label.BAD) else step(one, label, *near) for one, label, *near in around]
+        labels = [own if own in (Label.GOOD, Label.BAD) else step(block, own, *near) for block, own, *near in around]
     return labels
 
 

@@ -48,7 +48,8 @@ class LanguageIdentifier:
         """Learn from the rows that have a ``lang`` and a ``text`` with a letter. No such rows teach no language."""
         cut = F.regexp_extract_all(text_or_empty(), F.lit(f"(?s).{{1,{training.passage_chars}}}"), 0)
         passages = docs.select(F.col("lang").cast("string"), F.explode(cut).alias("passage"))
-        sample = sample_per_class(passages.where(F.col("passage").rlike(LETTER)), "lang", training.passages_per_language)
+        lettered = passages.where(F.col("passage").rlike(LETTER))
+        sample = sample_per_class(lettered, "lang", training.passages_per_language)
         return cls.fit_examples(sorted(sample.collect()), training)
 
     @classmethod

@@ -34,7 +34,7 @@ class PerfectHash(NamedTuple):
         return cls(np.concatenate(levels), np.array(list(map(len, levels[1:])), np.int64))
 
     def slots(self, keys: np.ndarray) -> np.ndarray:
-        """Each key's slot. A foreign key gets -1 or the slot of another, so callers must compare the key found there."""
+        """Each key's slot. A foreign key gets -1 or the slot of another, so callers must check the key there."""
         n_set = np.bitwise_count(self.words).astype(np.int64)
         set_before = np.cumsum(n_set) - n_set
         found, waiting, first_word = np.full(len(keys), -1), np.arange(len(keys)), 0

@@ -32,7 +32,7 @@ EXACT_IN_DOUBLE = 1 << 53
 
 @dataclass(frozen=True)
 class Quantisation:
-    """A component ``x`` becomes the level ``floor(scale * x)``. Each of ``n_parts`` has ``n_entries`` to choose from."""
+    """A component ``x`` becomes the level ``floor(scale * x)``. Each of ``n_parts`` picks among ``n_entries``."""
 
     n_parts: int = 4
     n_entries: int = MAX_ENTRIES
