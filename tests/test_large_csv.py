@@ -28,7 +28,7 @@ def all_records(tree: CsvTree) -> list[tuple]:
 def test_split_files_give_the_records_of_whole_ones(spark, tmp_path, monkeypatch):
     contents = {
         "big [1] 50%+é/a.csv": PLAIN,
-        "day=1/a.csv": '\ufeff\r\n\nnote,id,extra\r\n"a,b",1\r\n  \r\nlone\rreturn,2,,surplus',
+        "day=1/a.csv": '\ufeff\r\n\nnote,id,extra\r\n"a,b",1\r\n\r\n\n  \r\nlone\rreturn,2,,surplus',
         "_folder/{tangled}.csv": TANGLED,
         "wide.csv": 'a,b,c\n1,"\n",3\n',
         "broken_header.csv": '"two\nlines",b\n1,2\n',

@@ -6,6 +6,7 @@ a quoted field holds a line break, by many tasks.
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ def records_of_large_files(spark: SparkSession, root: str, file_paths: Sequence[
     parts = [_streamed(spark, root, tangled)] if tangled else []
     if plain := [path for path in file_paths if path not in tangled]:
         parts.append(_lines(spark, root, plain).select("file_path", "order", _fields(F.col("line")).alias("fields")))
-    return _numbered(materialize(parts[0].union(parts[1]) if parts[1:] else parts[0]))
+    return _numbered(materialize(reduce(DataFrame.union, parts)))
 
 
 def _fields(record: Column) -> Column:
@@ -57,8 +58,8 @@ def _fields(record: Column) -> Column:
 
 
 def _lines(spark: SparkSession, root: str, file_paths: Sequence[str]) -> DataFrame:
-    lines = spark.read.text(_literal_paths(root, file_paths), lineSep="\n")
-    return lines.select(*_origin(spark, root), _without_return(F.col("value")).alias("line")).where("line != ''")
+    lines = spark.read.text(_literal_paths(root, file_paths), lineSep="\n").where(~F.col("value").isin("", "\r"))
+    return lines.select(*_origin(spark, root), _without_return(F.col("value")).alias("line"))
 
 
 def _streamed(spark: SparkSession, root: str, widths: dict[str, int | None]) -> DataFrame:
@@ -86,7 +87,8 @@ def _numbered(records: DataFrame) -> DataFrame:
     header = F.first("first").over(so_far)
     last_named = F.array_max(F.transform("header", lambda name, place: F.when(name != "", place + 1).otherwise(1)))
     splits = splits.select("file_path", "start", shift.alias("shift"), header.alias("header"))
-    placed = records.join(materialize(splits.withColumn("header", F.slice("header", 1, last_named))), splits.columns[:2])
+    splits = materialize(splits.withColumn("header", F.slice("header", 1, last_named)))
+    placed = records.join(splits, ["file_path", "start"])
     return placed.select("file_path", "header", F.expr("nullif(row + shift, -1) AS place"), "fields")
 
 

@@ -60,9 +60,9 @@ class CsvTree:
         is_large = (F.col("size") > WHOLE_FILE_BYTES) & spark_can_open(F.col("file_path"))
         records = records_of_contents(tree.where(~is_large).contents())
         large = tree.files.where(is_large).collect() if tree.largest > WHOLE_FILE_BYTES else []
-        if not large:
-            return records
-        return records.union(records_of_large_files(records.sparkSession, tree.root, [file.file_path for file in large]))
+        if paths := [file.file_path for file in large]:
+            return records.union(records_of_large_files(records.sparkSession, tree.root, paths))
+        return records
 
     def typed_records(self, schema: Schema, strict: bool = False, keep: Sequence[str] = ()) -> DataFrame:
         """The records in a declared schema, with ``file_path``, ``readable`` and any raw columns to ``keep``.
