@@ -87,7 +87,8 @@ def test_very_late_messages_reach_into_the_archive(spark, tmp_path):
 
 def test_customers_who_outgrow_their_state_are_pooled_in_mid_stream(spark, tmp_path, deliver):
     history = [(customer, -3 * n, n % 9 + 1.0) for customer, size in ((1, 190), (2, 20), (3, 5)) for n in range(size)]
-    creeping, flood = [(1 + n % 3, n - 9, n % 5 + 7.0) for n in range(45)], [(2, n / 50, n % 30 / 2) for n in range(400)]
+    creeping = [(1 + n % 3, n - 9, n % 5 + 7.0) for n in range(45)]
+    flood = [(2, n / 50, n % 30 / 2) for n in range(400)]
     tables = Tables(spark, traffic(tmp_path / "data", history, creeping + flood))
     job = feature_stream(tables, tmp_path)
     (tmp_path / "job/initial_state/_row_limit").mkdir(parents=True)

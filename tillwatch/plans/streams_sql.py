@@ -101,7 +101,8 @@ STREAM_LABEL_FEEDBACK = """
     GROUP BY d.run_id, d.known_date"""
 
 COMPACT_STREAM_HISTORY = f"""
-    SELECT *, CASE WHEN compacted THEN ceil(count(*) OVER (PARTITION BY tx_date, compacted) / 2e6)::BIGINT END AS n_files
+    SELECT *,
+        CASE WHEN compacted THEN ceil(count(*) OVER (PARTITION BY tx_date, compacted) / 2e6)::BIGINT END AS n_files
     FROM (
         SELECT message_id, received_at, {TRANSACTION_COLUMNS}, tx_datetime::DATE AS tx_date,
             received_at < (SELECT date_trunc('hour', max(received_at)) - INTERVAL 48 HOUR FROM gateway_messages)
