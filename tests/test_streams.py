@@ -5,17 +5,27 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import MONDAY_NOON, assert_same_rows, column, measured, payments, run_sql, write_tables
+from tests.support import (
+    MONDAY_NOON,
+    assert_same_rows,
+    column,
+    measured,
+    payments,
+    run_sql,
+    stopping_before,
+    write_tables,
+)
 from tillwatch.features.baselines import Baselines
 from tillwatch.features.names import overview_columns
 from tillwatch.features.places import Profiles
 from tillwatch.operators.timeline import on_timeline
 from tillwatch.plans import streams_sql
 from tillwatch.session import ROWS_PER_TASK, setting
-from tillwatch.sources import stores
+from tillwatch.sources import schemas, stores
 from tillwatch.sources.messages import ARRIVAL_ORDER
-from tillwatch.sources.tables import Tables
+from tillwatch.sources.tables import Tables, small_table
 from tillwatch.streaming import arrivals
+from tillwatch.streaming.feedback import LabelFeedback
 from tillwatch.streaming.intake import Intake
 from tillwatch.streaming.job import STATE_STORE, folder_stream
 from tillwatch.streaming.scoring import FeatureStream
@@ -189,3 +199,71 @@ def test_running_baselines_count_each_id_once_and_keep_equal_amounts_flat(spark,
     deliver(job, rows.where("transaction_id >= 5"))
     (found,) = job.baselines().collect()
     assert (found.n_tx, found.mean_amount, found.std_amount) == (7, pytest.approx(0.1), 1e-6)
+
+
+def spending(spark, first: int, end: int, customer: str, amount: float = 1.0):
+    """Made-up payments with the ids from ``first`` up to ``end``; ``customer`` is an expression of ``id``."""
+    rows = spark.range(first, end).selectExpr("id AS transaction_id", f"bigint({customer}) AS customer_id")
+    return rows.withColumns({"tx_datetime": F.expr("TIMESTAMP_NTZ '2024-01-01'"), "tx_amount": F.lit(amount)})
+
+
+def caught_frauds(spark, n_transactions: int):
+    """Made-up scores of two runs, each of which flags every transaction rightly."""
+    rows = spark.range(n_transactions).selectExpr("id AS transaction_id", "explode(array(1L, 2L)) AS run_id")
+    return rows.selectExpr("*", "0.9D AS score", "0.5D AS score_threshold", "1 AS tx_fraud", "2.5D AS tx_amount")
+
+
+def reported(spark, *reports: tuple[int, int | None]):
+    """Label reports, each given as (transaction, day of January 2024)."""
+    rows = [(key, day and MONDAY_NOON.replace(day=day)) for key, day in reports]
+    return small_table(spark, rows, schemas.LABEL_TIMES)
+
+
+def known_by_day(job: LabelFeedback) -> dict[int, tuple]:
+    return {row.known_date.day: (row.n_new, row.tp) for row in job.report().where("run_id = 1").collect()}
+
+
+def test_history_wins_over_repeats_in_the_first_micro_batch(spark, tmp_path, deliver):
+    job = RunningBaselines(f"{tmp_path}/job", spending(spark, 0, 1_000, "0"))
+    deliver(job, spending(spark, 0, 2_000, "1", amount=9.0))
+    assert sorted(job.baselines().select("customer_id", "n_tx", "mean_amount").collect()) == [(0, 1e3, 1), (1, 1e3, 9)]
+
+
+def test_running_baselines_do_as_much_work_with_ten_times_the_customers(spark, tmp_path, deliver):
+    work = []
+    for n_rows in (2_000, 20_000):
+        job = RunningBaselines(f"{tmp_path}/{n_rows}", spending(spark, 0, n_rows, "id DIV 2"))
+        deliver(job, spending(spark, -10, 0, "0"))
+        with measured(spark) as done:
+            progress = deliver(job, spending(spark, -60, 10, "pmod(id, 5)", amount=7.0))
+        work.append((done["rows_read"], sorted(state.numRowsUpdated for state in progress.stateOperators)))
+        assert job.baselines().count() == n_rows / 2
+        assert column(job.baselines().where("customer_id < 6"), "n_tx", "customer_id") == [22, 12, 12, 12, 12, 2]
+    assert work[0] == work[1] and work[0][0] < 200 and work[0][1] == [5, 50]
+
+
+def test_label_feedback_does_as_much_work_with_ten_times_the_scores(spark, tmp_path, deliver):
+    work = []
+    for n_transactions in (1_000, 10_000):
+        job = LabelFeedback(f"{tmp_path}/{n_transactions}", caught_frauds(spark, n_transactions))
+        unscored = [(-key, 1) for key in range(1, 2_001)]
+        progress = deliver(job, reported(spark, *((key, 9) for key in range(30)), *unscored))
+        assert max(state.numRowsTotal for state in progress.stateOperators) < n_transactions + 100
+        with measured(spark) as done:
+            progress = deliver(job, reported(spark, *((key, 5) for key in range(20, 60))))
+        work.append((done["rows_read"], [state.numRowsUpdated for state in progress.stateOperators]))
+        assert known_by_day(job) == {5: (40, 40), 9: (20, 60)}
+    assert work[0] == work[1] and work[0][0] < 200 and work[0][1] == [40, 40]
+
+
+def test_an_earlier_report_moves_a_label_once_although_the_job_stops(spark, tmp_path, deliver):
+    job = LabelFeedback(f"{tmp_path}/job", caught_frauds(spark, 4))
+    deliver(job, reported(spark, (0, 9), (0, 12), (1, 9), (2, 20), (3, None)))
+    with stopping_before("reports/_complete/1"):
+        deliver(job, reported(spark, (0, 7), (0, 5), (1, 9), (1, 15), (2, 9)))
+    job = LabelFeedback(job.folder, caught_frauds(spark, 0))
+    deliver(job, reported(spark, (0, 6), (0, 5), (3, None)))
+    assert known_by_day(job) == {5: (1, 1), 9: (2, 3)}
+    deliver(job, reported(spark, (0, 2), (3, 30)))
+    assert known_by_day(job) == {2: (1, 1), 9: (2, 3), 30: (1, 4)}
+    assert len(job.reports.batches()) == len(job.daily_totals.batches()) == 2

@@ -6,59 +6,72 @@ from pyspark.sql import functions as F
 from tillwatch.evaluation.metrics import OUTCOMES, outcome_totals, with_rates
 from tillwatch.features.names import LABEL
 from tillwatch.functions.statistics import named
-from tillwatch.operators.skew import narrow_to
-from tillwatch.sources.stores import BatchLog, PartitionedLog
-from tillwatch.streaming.job import StreamJob
+from tillwatch.operators.bloom import might_match
+from tillwatch.sources.stores import BatchLog
+from tillwatch.streaming.job import Seed, StreamJob, first_sightings
 from tillwatch.workspace import materialize
 
-KNOWN_DATES = {"transaction_id": "bigint", "known_date": "date"}
 RUN_AND_DATE = ("run_id", "known_date")
 
 
 class LabelFeedback(StreamJob):
     """Keeps a report of each run's outcomes by the date on which their labels were first reported.
 
-    A micro-batch reads the buckets of its own transactions and adds to the last report. If it shows a label to have
-    been known earlier than was thought, the transaction is taken off the old date and put on the new one.
+    A transaction's scores, one per run, and the distinct dates of its reports are keyed state. The scores enter it with
+    the first micro-batch, so a later one reads only its own reports and the last totals per run and date. If it shows a
+    label to have been known earlier than was thought, the transaction is taken off the old date and put on the new one.
     """
 
+    output_mode = "update"
+
     def __init__(self, folder: str, scored: DataFrame):
         super().__init__(scored.sparkSession, folder)
         # Money is decimal here, so that taking an amount off again leaves no rounding error.
         amount = F.col("tx_amount").cast("decimal(38, 12)").alias("tx_amount")
-        scored = scored.select("transaction_id", "run_id", "score", "score_threshold", LABEL, amount)
-        self.scored = PartitionedLog.in_buckets(f"{folder}/scored", "transaction_id", scored)
-        self.scored.append(-1, scored)
-        self.known_dates = PartitionedLog(self.spark, f"{folder}/known_dates", KNOWN_DATES, self.scored.part)
+        score = F.struct("run_id", "score", "score_threshold", LABEL, amount).alias("score")
+        self.scored = Seed(f"{folder}/scores", scored.select(F.col("transaction_id").cast("bigint"), score))
+        self.may_be_scored = might_match(self.scored.read().select("transaction_id"))
         self.daily_totals = BatchLog(self.spark, f"{folder}/daily_totals")
         self.reports = BatchLog(self.spark, f"{folder}/reports")
 
-    def process(self, batch: DataFrame, number: int) -> DataFrame:
-        reported = materialize(_earliest(batch.select("transaction_id", F.to_date("labelled_at").alias("known_date"))))
-        before = _earliest(narrow_to(self.known_dates.read(reported, number), reported.select("transaction_id")))
-        compared = reported.join(before.withColumnRenamed("known_date", "was"), "transaction_id", "left")
-        moved = materialize(compared.where("was IS NULL OR known_date < was"))
-        self.known_dates.append(number, moved)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The ``scores`` of each transaction whose ``known_date`` is new or moves, and what that date ``was``."""
+        dates = stream.select(F.col("transaction_id").cast("bigint"), F.to_date("labelled_at").alias("known_date"))
+        new_dates = first_sightings(dates.dropna().where(self.may_be_scored), *dates.columns)
+        # In a stream this is the micro-batch's own time, which stays the same when the micro-batch is run again.
+        now = F.current_timestamp()
+        reports = new_dates.select("transaction_id", F.struct("known_date", now.alias("heard_at")).alias("report"))
+        state = self.scored.ahead_of(reports).groupBy("transaction_id")
+        updated = state.agg(F.collect_list("score").alias("scores"), F.collect_list("report").alias("reports"))
+        heard_before = F.filter("reports", lambda report: report["heard_at"] != now)
+        compared = updated.where(F.size("scores") > 0).select(
+            "scores",
+            F.array_min("reports.known_date").alias("known_date"),
+            F.array_min(heard_before["known_date"]).alias("was"),
+        )
+        return compared.where("NOT known_date <=> was")
 
-        entries = moved.selectExpr("transaction_id", "stack(2, known_date, true, was, false) AS (known_date, added)")
+    def process(self, batch: DataFrame, number: int) -> DataFrame:
+        moved = materialize(batch).select(F.inline("scores"), "known_date", "was")
+        entries = moved.selectExpr("*", "stack(2, known_date, true, was, false) AS (date, added)").dropna(subset="date")
         totals = outcome_totals(F.col("score_threshold"))
         signed = {name: F.when(F.col("added"), total).otherwise(-total) for name, total in totals.items()}
-        matched = entries.dropna().join(self.scored.read(moved, number), "transaction_id")
-        changes = matched.groupBy(*RUN_AND_DATE, "added").agg(*named(signed)).drop("added")
+        by_date = entries.groupBy("run_id", F.col("date").alias("known_date"), "added")
+        changes = by_date.agg(*named(signed)).drop("added")
         if earlier := self.daily_totals.batches(before=number):
             changes = changes.unionByName(self.daily_totals.read(earlier[-1:]))
         days = changes.groupBy(*RUN_AND_DATE).agg(*(F.sum(name).alias(name) for name in totals))
-        return self.reports.append(number, _accumulated(self.daily_totals.append(number, days)))
+        report = self.reports.append(number, _accumulated(self.daily_totals.append(number, days)))
+        # The version before this one stays, for its readers and for a second run of this micro-batch.
+        for log in (self.daily_totals, self.reports):
+            log.expire(before=number - 1)
+        return report
 
     def report(self) -> DataFrame:
         """The latest report."""
         return self.reports.read(self.reports.batches()[-1:])
 
 
-def _earliest(dates: DataFrame) -> DataFrame:
-    return dates.dropna().groupBy("transaction_id").agg(F.min("known_date").alias("known_date"))
-
-
 def _accumulated(days: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("run_id").orderBy("known_date")
     running = {name: F.sum(name).over(so_far) for name in days.columns if name not in RUN_AND_DATE}

@@ -3,6 +3,7 @@
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from threading import Lock
 
 import pyarrow as pa
@@ -13,6 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.session import rows_per_task, setting
 from tillwatch.sources import folders
 from tillwatch.sources.schemas import Schema, ddl
+from tillwatch.sources.sinks import store_parquet
+from tillwatch.sources.stores import store_once
 from tillwatch.workspace import scratch_step
 
 ROWS_PER_FILE = 20_000
@@ -32,9 +35,9 @@ def folder_stream(spark: SparkSession, inbox: str, schema: Schema, **options) ->
     return spark.readStream.schema(ddl(schema)).options(recursiveFileLookup=True, **options).parquet(inbox)
 
 
-def first_sightings(stream: DataFrame, key: str) -> DataFrame:
+def first_sightings(stream: DataFrame, *key: str) -> DataFrame:
     """One row for each ``key`` that no earlier micro-batch had. Repeats may come any time later, so no key expires."""
-    return stream.mapInArrow(_without_nearby_copies, stream.schema).dropDuplicates([key])
+    return stream.mapInArrow(_without_nearby_copies, stream.schema).dropDuplicates(list(key))
 
 
 def _without_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,6 +46,22 @@ def _without_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
         yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
 
+class Seed:
+    """Rows that start a stream's keyed state. They are stored once, and all arrive with the first micro-batch."""
+
+    def __init__(self, folder: str, rows: DataFrame):
+        self.spark, self.schema = rows.sparkSession, dict(rows.dtypes)
+        self.folder = store_once(self.spark, folder, partial(store_parquet, rows))
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(ddl(self.schema)).parquet(self.folder)
+
+    def ahead_of(self, stream: DataFrame) -> DataFrame:
+        """``stream`` and these rows, with nulls in the columns that either lacks."""
+        seeded = folder_stream(stream.sparkSession, self.folder, self.schema)
+        return stream.unionByName(seeded, allowMissingColumns=True)
+
+
 class StreamJob(ABC):
     """A stream whose checkpoint and outputs lie in ``folder``. A new job on the same folder resumes the old one.
 

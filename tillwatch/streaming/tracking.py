@@ -3,8 +3,6 @@
 Repeats may come any time later, so Spark's state store keeps every id it has seen and no watermark is set.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,15 +10,15 @@ from tillwatch.features.formulas import amount_windows, feature
 from tillwatch.features.names import window_column
 from tillwatch.functions.clock import DAY
 from tillwatch.functions.statistics import nonzero_std
-from tillwatch.operators.moments import merge_summaries, summarize
-from tillwatch.operators.skew import look_up, narrow_to
+from tillwatch.operators.moments import summarize
+from tillwatch.operators.skew import look_up
 from tillwatch.operators.timeline import Layout, on_timeline
 from tillwatch.operators.trailing import CUSTOMER, WANTED, TrailingWindow
 from tillwatch.sources import schemas
-from tillwatch.sources.sinks import store_parquet
-from tillwatch.sources.stores import KeyedTable, PartitionedLog, store_once
+from tillwatch.sources.stores import KeyedTable, PartitionedLog
 from tillwatch.sources.tables import small_table
-from tillwatch.streaming.job import StreamJob, first_sightings, folder_stream
+from tillwatch.streaming.job import Seed, StreamJob, first_sightings
+from tillwatch.streaming.retries import earliest_per_micro_batch
 from tillwatch.workspace import materialize
 
 TRACKED = {name: schemas.TRANSACTIONS[name] for name in ("transaction_id", CUSTOMER, "tx_datetime", "tx_amount")}
@@ -65,36 +63,27 @@ class TrailingActivity(StreamJob):
 
 
 class RunningBaselines(StreamJob):
-    """Keeps a mergeable summary of each customer's amounts. Ids that ``history`` already has are not counted again.
+    """Keeps a summary of each customer's amounts as keyed state. Ids that ``history`` has are not counted again.
 
-    Those ids enter the state store with the first micro-batch, so no later one reads the history.
+    The history enters the state with the first micro-batch. A later one reads only its own rows, and upserts only the
+    customers that they change. Each task sums up its rows before they are shuffled, so a customer may have any share.
     """
 
+    output_mode = "update"
+
     def __init__(self, folder: str, history: DataFrame):
         super().__init__(history.sparkSession, folder)
-        ids = history.select("transaction_id")
-        self.history_ids = store_once(self.spark, f"{folder}/history_ids", partial(store_parquet, ids))
+        self.history = Seed(f"{folder}/history", history.select(*TRACKED, F.lit(False).alias("is_new")))
         self.table = KeyedTable(self.spark, f"{folder}/customer_baselines", CUSTOMER)
-        self.table.create(self._summaries(history))
+        self.table.create(self._summaries(small_table(self.spark, [], TRACKED)))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        known = folder_stream(stream.sparkSession, self.history_ids, {"transaction_id": "bigint"})
-        return first_sightings(stream.select(*TRACKED).unionByName(known, allowMissingColumns=True), "transaction_id")
+        rows = self.history.ahead_of(stream.select(*TRACKED, F.lit(True).alias("is_new")))
+        # The state store keeps whichever row of an id it meets first, so history is given its precedence beforehand.
+        return self._summaries(earliest_per_micro_batch(rows, ["is_new"]).dropDuplicates(["transaction_id"]))
 
     def process(self, batch: DataFrame, number: int) -> DataFrame:
-        new = materialize(batch.dropna(subset=CUSTOMER))
-        stored = narrow_to(self.table.read(before=number), new.select(CUSTOMER))
-        if number == 0:
-            # Within one micro-batch, the state store may see a repeat before it sees the history's id.
-            new = new.join(self.spark.read.parquet(self.history_ids), "transaction_id", "left_anti")
-        merged = merge_summaries(
-            self._summaries(new).withColumn("_changed", F.lit(True)).unionByName(stored, allowMissingColumns=True),
-            [CUSTOMER],
-            F.sum("n_tx").alias("n_tx"),
-            F.max("last_tx_datetime").alias("last_tx_datetime"),
-            F.max("_changed").alias("_changed"),
-        )
-        return self.table.upsert(merged.where("_changed").drop("_changed"), version=number)
+        return self.table.upsert(materialize(batch), version=number)
 
     def baselines(self) -> DataFrame:
         std = F.when(F.col("n") > 1, F.sqrt(F.col("squares") / (F.col("n") - 1)))
