@@ -7,7 +7,7 @@ from tests.llm.corpus import bag, by_id, documents, prose
 from tests.support import plan_of
 from tillwatch import workspace
 from tillwatch.llm import jobs
-from tillwatch.llm.decontamination import contained_items, drop_contaminated, flag_contaminated
+from tillwatch.llm.decontamination import contained_items, drop_contaminated, flag_contaminated, hits_per_item
 
 
 def items(spark, rows):
@@ -77,3 +77,12 @@ def test_odd_items_and_ids(spark):
 
 def test_an_empty_benchmark_drops_nothing(spark):
     assert drop_contaminated(documents(spark, ["some text"]), items(spark, [])).count() == 1
+
+
+def test_hits_per_item_expose_an_item_that_most_documents_contain(spark):
+    one, other = prose(1, 20), prose(2, 20)
+    wanted = items(spark, [(1, "A"), (2, one), (2, f"a {one}"), (3, prose(3, 9)), (4, None), (None, other)])
+    docs = documents(spark, [(1, f"a {one}"), (1, f"a {one}"), (None, f"A {other}"), (2, "a cat"), (3, None)])
+    assert bag(hits_per_item(docs, wanted), "*") == dict.fromkeys(
+        [(1, 3, 1), (2, 1, 20), (3, 0, 9), (4, 0, 0), (None, 1, 20)], 1
+    )

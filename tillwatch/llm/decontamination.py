@@ -43,7 +43,8 @@ def contained_items(
 
     Words are runs of letters and digits in lower case. An item shorter than a shingle is one shingle, and is found in
     every document that has its words in a row. Null and wordless texts match nothing. Ids may be null or shared, rows
-    equal in id and text count once, and an empty table gives no rows.
+    equal in id and text count once, and an empty table gives no rows. A very long document is searched whole, and its
+    length does not dilute the containment. Other columns of either table are not read.
     """
     if not 0 < min_containment <= 1:
         raise ValueError("min_containment must be above 0 and at most 1")
@@ -68,7 +69,7 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, **search) -> DataFrame:
     """Add ``contaminated``, ``n_items``, and the ``item_id`` and ``containment`` of the most fully contained item.
 
     ``contained_items`` takes the ``search`` options and defines odd inputs. The least item id wins a tie. A clean
-    document has no item and the containment 0.
+    document has no item and the containment 0. Input columns with these four names are replaced.
     """
     best = F.min_by("item_id", F.struct(-F.col("containment"), F.isnull("item_id"), "item_id"))
     matches = contained_items(docs, items, **search).groupBy(*DOCUMENT_KEY)
@@ -92,6 +93,19 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **search) -> DataFrame:
     return attach(docs, leaks, lambda found: {clean: found.isNull()}).where(F.col(clean)).drop(clean)
 
 
+def hits_per_item(docs: DataFrame, items: DataFrame, **search) -> DataFrame:
+    """One row per ``item_id``, with the ``n_documents`` that contain it and the ``n_words`` of its text.
+
+    This shows which test items have leaked, and which are so short or common that ``drop_contaminated`` would remove
+    clean documents for them. Texts with one id, null included, are one item with the length of the shortest. An item
+    that is null, wordless or nowhere to be found has no documents. Repeated documents count once.
+    """
+    holders = contained_items(docs, items, **search).select(*DOCUMENT_KEY, "item_id").distinct()
+    lengths = items.select("item_id", F.greatest(F.size(_words()), F.lit(0)).alias("n_words"))
+    both = lengths.unionByName(holders, allowMissingColumns=True)
+    return both.groupBy("item_id").agg(F.count("text_hash").alias("n_documents"), F.min("n_words").alias("n_words"))
+
+
 def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
 
