@@ -1,9 +1,12 @@
 import re
 import zlib
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import product
+from struct import pack
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, by_id
@@ -23,6 +26,48 @@ def gapless_loads(assigned) -> Counter:
     return loads
 
 
+def spark_hash(*fields: bytes) -> int:
+    """XXH64 as Spark chains it over columns, as a signed number."""
+    digest = 42
+    for field in fields:
+        digest = xxhash.xxh64_intdigest(field, digest)
+    return digest - (digest >> 63 << 64)
+
+
+def row_by_row(rows: list[dict], key: str, capacities: list[int], virtual_nodes: int) -> dict[int, tuple[int, int]]:
+    """Let every row walk the ring by itself. A shard with too little room admits the same share of each arc's rows."""
+    nodes = product(range(len(capacities)), range(1, virtual_nodes + 1))
+    points, owners = zip(*sorted((spark_hash(pack("<q", shard), pack("<i", node)), shard) for shard, node in nodes))
+    waiting, shards = [], [[] for _ in capacities]
+    for row in rows:
+        fields = {"doc_id": pack("<q", row["doc_id"]), "text": row["text"].encode()}
+        home = bisect_left(points, spark_hash(fields[key])) % len(points)
+        waiting.append((home, spark_hash(*fields.values()), row["doc_id"]))
+    while waiting:
+        queues = defaultdict(list)
+        for row in sorted(waiting):
+            way = owners[row[0] :] + owners[: row[0]]
+            queues[next(shard for shard in way if len(shards[shard]) < capacities[shard])].append(row)
+        waiting = []
+        for shard, queue in queues.items():
+            while queue:
+                arc = [row for row in queue if row[0] == queue[0][0]]
+                admitted = len(arc) * (capacities[shard] - len(shards[shard])) // len(queue)
+                shards[shard] += arc[:admitted]
+                waiting += arc[admitted:]
+                queue = queue[len(arc) :]
+    return {row[2]: (shard, slot) for shard, held in enumerate(shards) for slot, row in enumerate(held)}
+
+
+@pytest.mark.parametrize(
+    "key, slack, capacities", [("doc_id", 0, [143] * 6 + [142]), ("doc_id", 0.1, [158] * 7), ("text", 0.1, [158] * 7)]
+)
+def test_shards_and_slots_equal_a_ring_walked_row_by_row(spark, key, slack, capacities):
+    rows = numbered(spark, 1_000)
+    assigned = assign_shards(rows, 7, key, slack=slack, virtual_nodes=3)
+    assert by_id(assigned, "shard", "slot") == row_by_row(rows.collect(), key, capacities, 3)
+
+
 @pytest.mark.parametrize("n_rows, key", [(5, "doc_id"), (5_003, "doc_id"), (5_003, "text")])
 def test_counts_are_at_most_one_apart_even_with_hot_keys(spark, n_rows, key):
     loads = gapless_loads(assign_shards(numbered(spark, n_rows), 24, key))

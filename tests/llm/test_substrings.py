@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -17,12 +18,42 @@ def digests(text: str) -> list[int]:
     return Chunker().chunks(text.encode())[:, 0].tolist()
 
 
+def plain_chunks(text: str) -> list[tuple[int, int]]:
+    """The default chunks as (start, end), found character by character and window by window."""
+    words = list(re.finditer(r"\S+", text, re.ASCII))
+    starts = [word.start() for word in words] + [len(text)]
+    cuts, reached, word_hashes, rolling, weight = {starts[0], len(text)}, {}, [], 0, 0
+    for word, following in zip(words, starts[1:]):
+        size, ranks = len(word[0].encode()), []
+        rolling = (2 * rolling + int(GEAR[ord(" ")])) % 2**16
+        for place, character in enumerate(word[0], word.start()):
+            reached[place] = weight + len(ranks)
+            for number, byte in enumerate(character.encode()):
+                ranks.append((number > 0, rolling, place))
+                rolling = (2 * rolling + int(GEAR[byte])) % 2**16
+        word_hashes.append((rolling, following))
+        weight += size if size > 32 else 8
+        cuts.update([word.start(), following] if size > 32 else [])
+        cuts.update(min(ranks[at : at + 80])[2] for at in range(1, size - 79))
+    if weight < 192:
+        return []
+    reached[len(text)] = weight
+    cuts = sorted(cuts | {min(word_hashes[at : at + 10])[1] for at in range(max(1, len(words) - 9))})
+    openings = [start for start in cuts if reached[start] + 192 <= weight]
+    chunks, last = [], 0
+    for start in openings:
+        while reached[cuts[last]] < reached[start] + 192:
+            last += 1
+        chunks.append((start, cuts[last]))
+    return chunks if cuts[last] == len(text) else [*chunks, (openings[-1], len(text))]
+
+
 def one_by_one(texts: dict[int, str]) -> dict[int, str]:
     """Take the documents in order, comparing the words of chunks and not their digests."""
     seen, results = set(), {}
     for key, text in sorted(texts.items()):
         removed = set()
-        for _, _, start, end in Chunker().chunks(text.encode()).tolist():
+        for start, end in plain_chunks(text):
             words = tuple(text[start:end].encode().split())
             removed.update(range(start, end) if words in seen else ())
             seen.add(words)
@@ -64,6 +95,17 @@ def test_unspaced_passages_stay_only_where_they_first_occur(spark, alphabet):
     assert trimmed[2].startswith(own[2]) and trimmed[2].endswith(own[3]) and len(trimmed[2]) < 1_400
 
 
+def test_cuts_equal_a_plain_walk_over_words_and_runs():
+    for seed in range(300):
+        # Random characters, made up for the test.
+        rng = random.Random(seed)
+        alphabet, sizes = rng.choice(["a", "abc", UNSPACED]), rng.choice([[1, 4], [2, 5, 32, 33, 80, 81, 82, 300]])
+        words = ["".join(rng.choices(alphabet, k=rng.choice(sizes))) for _ in range(rng.choice([0, 1, 9, 23, 24, 70]))]
+        spaced = "".join(rng.choice([" ", "\n", " \t "]) + word for word in words)
+        text = spaced[rng.randint(0, 1) :] + " " * (seed % 2)
+        assert list(map(tuple, Chunker().chunks(text.encode())[:, 2:].tolist())) == plain_chunks(text), seed
+
+
 def test_an_insertion_changes_only_nearby_chunks():
     words = prose(1, 2_000).split()
     before, after = digests(" ".join(words)), digests(" ".join([*words[:700], "inserted", *words[700:]]))
