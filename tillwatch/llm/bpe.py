@@ -64,7 +64,8 @@ class BytePairCodec:
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add ``token_ids`` for the whole ``text``; none if it is null or empty. Nothing is added, cut or padded.
 
-        A special token's string in a text becomes that token.
+        A special token's string in a text becomes that token. A very long text is encoded piece by piece, with the same
+        ids; only a single endless word is held whole. An input column named ``token_ids`` is replaced.
         """
         return add_computed(docs, text_or_empty(), self._encoder, "token_ids array<int>")
 

@@ -49,7 +49,8 @@ def assign_shards(
     rounded up, and fewer rows move when shards or rows are added. A hash of the ``identity`` columns decides which
     rows of an arc overflow, so the result does not depend on the input's order or partitions. A null key is a key like
     any other, rows with one key may be spread over shards, repeated rows each get a slot, and no rows give no rows.
-    ``rows`` is read three times and must not change meanwhile.
+    A row counts as one whether its text is null, empty or very long. Input columns named ``shard`` or ``slot`` are
+    replaced, and all others come through. ``rows`` is read three times and must not change meanwhile.
     """
     if min(n_shards, virtual_nodes) < 1 or n_shards * virtual_nodes > MAX_RING_POINTS or slack < 0:
         raise ValueError(f"The ring needs 1 to {MAX_RING_POINTS} points, and slack must not be negative")

@@ -32,7 +32,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     """Add ``fingerprint``, a bigint whose bits are those set in over half of the XXH64 hashes of the text's shingles.
 
     Words are split at ASCII white space, with A-Z in lower case. A text shorter than a shingle is one shingle, and a
-    null or wordless text has the fingerprint zero.
+    null or wordless text has the fingerprint zero. Every shingle votes, however long the text, and a tied bit is 0. An
+    input column named ``fingerprint`` is replaced, and all others come through.
     """
     return add_computed(docs, text_or_empty(), partial(_fingerprints, shingle_words), "fingerprint bigint")
 
@@ -49,6 +50,7 @@ def near_duplicate_groups(
     ``component_id`` (the group's least id) and ``is_first``, which marks the document that has it. Null and wordless
     texts are linked like any other. Null ids come last, so ``component_id`` is null only if a group has no other id.
     Equal ids are ordered by the hash of their texts, repeated rows get equal results, and no rows give no rows.
+    Texts of any length are read whole. Other columns are not read, so their names cannot clash.
     """
     prints = materialize(fingerprints(keyed(docs), shingle_words).drop("text"))
     roots = component_roots(covering_links(prints.select("fingerprint").distinct(), max_distance, bucket_size))

@@ -130,7 +130,9 @@ def remove_repeated_passages(docs: DataFrame, chunker: Chunker = Chunker()) -> D
 
     A chunk stays where it occurs first: in the document with the least id, null ids last and equal ids by the hash of
     their texts, and there at the earliest place. Repeated rows count as one document and come out alike. Null, empty
-    and short texts stay as they are, a text that only repeats others becomes blank, and no rows give no rows.
+    and short texts stay as they are, a text that only repeats others becomes blank, and no rows give no rows. A very
+    long text is chunked whole, in memory proportional to its length, and also loses what it repeats of itself. Input
+    columns named like the two results are replaced, and all others come through.
     """
 
     def results(found: Column) -> dict[str, Column]:
