@@ -41,7 +41,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of the folder's benchmark. Null and wordless texts contain none.
 
-    An item of one or two common words is contained in most documents and removes them all, so vet short items first.
+    An item of one or two common words is contained in most documents and removes them all, so vet short items first:
+    ``tillwatch.llm.decontamination.hits_per_item`` says how many documents each would remove.
     """
     return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
