@@ -78,17 +78,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Deal the documents into 24 shards and list them, each with its stored size (8 bytes of length) and checksum.
 
     The ``law`` of balance is ``rows``: counts are at most one apart. That makes a row's shard depend on the other rows,
-    so no ``grown_shard`` can be promised for a 25th shard.
+    so no ``grown_shard`` can be promised for a 25th shard. The texts are read once, and none is shuffled.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return assign_shards(read(spark, folder, "documents").select("doc_id", "text"), N_SHARDS).select(
-        "doc_id",
-        (F.octet_length(text).cast("bigint") + 8).alias("size"),
-        F.crc32(text).alias("text_crc32"),
-        F.lit("rows").alias("law"),
-        "shard",
-        "slot",
-        F.lit(None).cast("int").alias("grown_shard"),
+    measures = (F.octet_length(text).cast("bigint") + 8).alias("size"), F.crc32(text).alias("text_crc32")
+    listed = materialize(read(spark, folder, "documents").select("doc_id", *measures))
+    return assign_shards(listed, N_SHARDS, identity=listed.columns).select(
+        *listed.columns, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 
 
