@@ -5,10 +5,10 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import MONDAY_NOON, assert_same_rows, column, payments
+from tests.support import MONDAY_NOON, assert_same_rows, column, payments, stopping_before
 from tillwatch.sources import folders, stores
 from tillwatch.sources.compaction import CompactingLog
-from tillwatch.sources.stores import KeyedTable
+from tillwatch.sources.stores import KeyedTable, PartitionedLog
 
 DAY = 86_400
 
@@ -97,3 +97,36 @@ def test_a_keyed_table_keeps_two_snapshots(spark, tmp_path, monkeypatch):
     assert stored == ["changes/batch=4", "changes/batch=5", "snapshots/batch=3", "snapshots/batch=5"]
     assert column(table.read(), "value", "id") == [4, 5, -1]
     assert column(table.read(before=5), "value", "id") == [4, 3, -1]
+
+
+def test_a_partitioned_log_folds_only_growing_parts_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "BATCHES_PER_FOLD", 2)
+    rows = payments(spark, [{"customer_id": customer} for customer in (1, 1, 2, 1, 1, 1, 1)])
+    log = PartitionedLog(spark, str(tmp_path), dict(rows.dtypes), F.col("customer_id"))
+    for number in range(-1, 6):
+        log.append(number, rows.where(F.col("transaction_id") == number + 2))
+        log.compact_if_due(before=number)
+    with stopping_before("_folds/5"):
+        log.compact_if_due(before=6)
+    assert_same_rows(log.read(rows, before=6), rows)
+    log.compact_if_due(before=6)
+    log.append(5, rows)
+    assert_same_rows(log.read(rows, before=6), rows)
+    stored = sorted(str(path.parent.relative_to(tmp_path)) for path in tmp_path.rglob("*.parquet"))
+    assert stored == ["batch=-1/part=1", "folded/1/part=2", "folded/5/part=1"] and not (tmp_path / "_folds/3").exists()
+    assert len(log.read(rows.where("customer_id = 2"), before=6).inputFiles()) == 1
+    with pytest.raises(ValueError, match="no longer"):
+        log.read(rows, before=5)
+
+
+def test_a_partitioned_log_ignores_but_keeps_the_folded_batches_of_an_earlier_run(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "BATCHES_PER_FOLD", 2)
+    rows = payments(spark, [{}, {}])
+    log = PartitionedLog(spark, str(tmp_path), dict(rows.dtypes), F.col("customer_id"))
+    log.append(0, rows.where("transaction_id = 1"))
+    earlier = files_in(tmp_path)
+    monkeypatch.setattr(folders, "_claimed", set())
+    log.append(1, rows.where("transaction_id = 2"))
+    log.compact_if_due(before=2)
+    assert earlier <= files_in(tmp_path) and not (tmp_path / "batch=1").exists()
+    assert_same_rows(log.read(rows, before=2), rows)

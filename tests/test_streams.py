@@ -143,8 +143,8 @@ def test_micro_batches_too_large_to_broadcast_get_the_same_features(spark, awkwa
     job = feature_stream(tables, tmp_path)
     with setting(spark, ROWS_PER_TASK, 25):
         job.replay(tables.gateway_messages, ARRIVAL_ORDER)
-    assert list(tmp_path.glob("job/past/days/*/batch=3"))
-    assert len(list(tmp_path.glob("job/past/digests/part=*"))) > 5
+    assert list(tmp_path.glob("job/past/days/batch=3/part=*"))
+    assert len(list(tmp_path.glob("job/past/digests/batch=-1/part=*"))) > 5
     stored = job.features.read()
     assert_same_rows(stored.select(overview_columns(stored.columns)), run_sql(streams_sql.STREAM_FEATURES, awkward_dir))
 
@@ -267,3 +267,15 @@ def test_an_earlier_report_moves_a_label_once_although_the_job_stops(spark, tmp_
     deliver(job, reported(spark, (0, 2), (3, 30)))
     assert known_by_day(job) == {2: (1, 1), 9: (2, 3), 30: (1, 4)}
     assert len(job.reports.batches()) == len(job.daily_totals.batches()) == 2
+
+
+def test_pooled_customers_get_the_same_features_from_a_compacted_past(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "BATCHES_PER_FOLD", 2)
+    history, messages = [(1, -3 * n, n % 9 + 1.0) for n in range(60)], [(1, n * 7 % 50, n % 12.0) for n in range(45)]
+    tables = Tables(spark, traffic(tmp_path / "data", history, messages))
+    job = feature_stream(tables, tmp_path)
+    (tmp_path / "job/initial_state/_row_limit").mkdir(parents=True)
+    (tmp_path / "job/initial_state/_row_limit/30").touch()
+    job.replay(tables.gateway_messages, ARRIVAL_ORDER, deliveries=3)
+    assert {path.name for path in tmp_path.glob("job/past/days/batch=*")} == {"batch=-1", "batch=4", "batch=5"}
+    assert_features_follow_their_sql(job, tables.folder)

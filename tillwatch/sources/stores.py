@@ -4,7 +4,7 @@ Each batch goes to a folder of its own and counts only once its marker exists. A
 the table as it was, and its rerun completes the batch without repeating rows.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,6 +17,7 @@ from tillwatch.sources.sinks import CSV_OPTIONS, parquet_options
 from tillwatch.sources.tables import small_table
 
 CHANGES_PER_SNAPSHOT = 16
+BATCHES_PER_FOLD = 32
 # A bucket holds this many times the rows that a task takes of one key: by default, a file of a few hundred MB.
 TASKS_PER_BUCKET = 100
 
@@ -91,7 +92,8 @@ class BatchLog:
 class PartitionedLog:
     """An append-only Parquet table with a folder for each value of ``part``, such as a day or a bucket of keys.
 
-    A reader names the rows it cares about, and only their folders are listed and read.
+    A reader names the rows it cares about, and only their folders are read. Batches are appended in the order of their
+    numbers. Those below 0 hold what was there before a stream began, and are never rewritten.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: Schema, part: Column):
@@ -107,22 +109,71 @@ class PartitionedLog:
 
     def append(self, number: int, rows: DataFrame) -> None:
         """Store a batch, unless it is complete already."""
-        marker = f"{self.folder}/_complete/{number}"
-        if not folders.exists(self.spark, marker):
-            placed = rows.select(*self.schema, self.part.alias("part")).hint("rebalance", "part")
-            writer = placed.withColumn("batch", F.lit(number)).write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.folder, mode="overwrite", partitionBy=["part", "batch"])
-            folders.touch(self.spark, marker)
+        if not 0 <= number <= self._last_folded():
+            self._write(rows, f"batch={number}", f"_complete/{number}")
 
     def read(self, like: DataFrame, before: int) -> DataFrame:
         """The rows of the batches before ``before`` in all parts that some row of ``like`` would fall in."""
+        if before <= self._last_folded():
+            raise ValueError(f"Batch {before} of {self.folder} can no longer be told from the ones before it")
         wanted = {f"part={part}" for (part,) in like.select(self.part).distinct().collect()}
-        paths = [f"{self.folder}/{name}" for name in folders.names_in(self.spark, self.folder) if name in wanted]
+        stored = [*self._folded().items(), *self._parts(f"batch={number}" for number in self._unfolded(before))]
+        return self._load([path for part, path in stored if part in wanted])
+
+    def compact_if_due(self, before: int) -> None:
+        """Once enough batches below ``before`` have gathered, fold them into one folder per part.
+
+        Only the parts that they add to are rewritten. A fold counts once its marker exists, so a stop at any moment
+        leaves each row there once. What it supersedes is removed if this run wrote it, and is otherwise ignored.
+        """
+        numbers = [number for number in self._unfolded(before) if number >= 0]
+        if len(numbers) < BATCHES_PER_FOLD:
+            return
+        added, folded = self._parts(f"batch={number}" for number in numbers), self._folded()
+        replaced = [folded[part] for part in dict(added) if part in folded]
+        rows = self._load([path for _, path in added] + replaced)
+        self._write(rows, f"folded/{numbers[-1]}", f"_folds/{numbers[-1]}")
+
+        for path in replaced:
+            folders.remove_if_claimed(self.spark, path)
+        emptied = [fold for fold in self._marked("_folds")[:-1] if not self._parts([f"folded/{fold}"])]
+        names = [name for number in numbers for name in (f"_complete/{number}", f"batch={number}")]
+        for name in names + [f"{kind}/{fold}" for fold in emptied for kind in ("_folds", "folded")]:
+            folders.remove_if_claimed(self.spark, f"{self.folder}/{name}")
+
+    def _write(self, rows: DataFrame, name: str, marker: str) -> None:
+        if not folders.exists(self.spark, f"{self.folder}/{marker}"):
+            placed = rows.select(*self.schema, self.part.alias("part")).hint("rebalance", "part")
+            placed.write.parquet(folders.claim(self.spark, f"{self.folder}/{name}"), "overwrite", "part")
+            folders.touch(self.spark, folders.claim(self.spark, f"{self.folder}/{marker}"))
+
+    def _load(self, paths: list[str]) -> DataFrame:
         if not paths:
             return small_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(ddl(self.schema | {"part": "bigint", "batch": "bigint"}))
-        stored = reader.option("basePath", self.folder).parquet(*paths)
-        return stored.where(F.col("batch") < before).select(*self.schema)
+        return self.spark.read.schema(ddl(self.schema)).parquet(*paths)
+
+    def _marked(self, kind: str) -> list[int]:
+        return sorted(map(int, folders.names_in(self.spark, f"{self.folder}/{kind}")))
+
+    def _last_folded(self) -> int:
+        return max(self._marked("_folds"), default=-1)
+
+    def _unfolded(self, before: int) -> list[int]:
+        last = self._last_folded()
+        return [number for number in self._marked("_complete") if number < before and not 0 <= number <= last]
+
+    def _folded(self) -> dict[str, str]:
+        """The folder of each part in the latest fold that wrote it."""
+        return dict(self._parts(f"folded/{fold}" for fold in self._marked("_folds")))
+
+    def _parts(self, names: Iterable[str]) -> list[tuple[str, str]]:
+        """The name and path of each part in the given batches or folds."""
+        return [
+            (part, f"{self.folder}/{name}/{part}")
+            for name in names
+            for part in folders.names_in(self.spark, f"{self.folder}/{name}")
+            if part.startswith("part=")
+        ]
 
 
 class KeyedTable:

@@ -47,6 +47,7 @@ class TrailingActivity(StreamJob):
     def process(self, batch: DataFrame, number: int) -> DataFrame:
         new = materialize(batch.select("*", feature("tx_date")))
         self.days.append(number, new)
+        self.days.compact_if_due(before=number)
         # A new row can enter windows on its own date and the next, and those reach back to the date before.
         around = new.select(CUSTOMER, "tx_date", F.explode(F.lit([-1, 0, 1])).alias("offset"))
         dates = around.groupBy(CUSTOMER, F.date_add("tx_date", "offset").alias("tx_date")).agg(
