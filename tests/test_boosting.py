@@ -8,11 +8,12 @@ import pyarrow as pa
 import pytest
 
 from tests.support import assert_same_rows, measured
-from tillwatch.models import tuning
+from tillwatch.models import boosting, journal, tuning
 from tillwatch.models.blocks import bin_edges
 from tillwatch.models.fitted import FraudModel
 from tillwatch.models.fitting import TrainingSet
 from tillwatch.models.settings import Boosting, Fit, Forest
+from tillwatch.models.trees import Sapling
 from tillwatch.models.tuning import Search, SearchSpace, propose
 from tillwatch.models.validation import CrossValidation
 from tillwatch.operators import vector_sums
@@ -85,6 +86,46 @@ def test_summing_over_many_blocks_gives_the_very_same_trees(spark, rows):
     assert side_by_side[0].nodes != side_by_side[1].nodes
 
 
+@pytest.fixture
+def planted(spark, monkeypatch):
+    """The numbers of the trees that are begun while every table counts as large."""
+    numbers, sapling = [], boosting.Sapling
+    monkeypatch.setattr(boosting, "Sapling", lambda *given: numbers.append(given[1]) or sapling(*given))
+    with setting(spark, ROWS_PER_TASK, 25):
+        yield numbers
+
+
+def test_stopped_fits_go_on_from_their_stored_trees(spark, rows, tmp_path, planted, monkeypatch):
+    fits = [Fit(SMALL, 1), Fit(replace(SMALL, n_trees=3, max_depth=1))]
+    with setting(spark, ROWS_PER_TASK, 1_000), monkeypatch.context() as unwatched:
+        unwatched.setattr(boosting, "Sapling", Sapling)
+        uninterrupted = [model.nodes for model in TrainingSet(rows, INPUTS).fit_all(fits)]
+    monkeypatch.setattr(journal, "TREES_PER_ENTRY", 4)
+    record = journal.TreeJournal.record
+
+    def record_or_stop(self, grown):
+        if len(grown[0]) == 5:
+            raise OSError("simulated stop")
+        record(self, grown)
+
+    with monkeypatch.context() as stopping, pytest.raises(OSError, match="simulated stop"):
+        stopping.setattr(journal.TreeJournal, "record", record_or_stop)
+        TrainingSet(rows.coalesce(1), INPUTS, str(tmp_path)).fit_all(fits)
+    for still_to_grow in ([4, 5], []):
+        planted.clear()
+        resumed = TrainingSet(rows.repartition(3, "tx_amount"), INPUTS, str(tmp_path)).fit_all(fits)
+        assert [model.nodes for model in resumed] == uninterrupted and planted == still_to_grow
+
+
+def test_trees_of_other_rows_or_settings_are_not_taken_up(rows, tmp_path, planted):
+    rows, stump = rows.coalesce(1), replace(SMALL, n_trees=1, max_depth=1)
+    relabelled = rows.selectExpr("* EXCEPT (tx_fraud)", "if(transaction_id = 7, 1 - tx_fraud, tx_fraud) AS tx_fraud")
+    corrected = rows.selectExpr("* EXCEPT (is_abroad)", "is_abroad != (transaction_id = 7) AS is_abroad")
+    for table, settings in [(rows, stump), (relabelled, stump), (corrected, stump), (rows, replace(stump, min_gain=1))]:
+        TrainingSet(table, INPUTS, str(tmp_path)).fit(settings)
+    assert planted == [0] * 4
+
+
 def test_more_fits_take_no_more_passes(spark, rows):
     brief, work = replace(SMALL, n_trees=1), []
     with setting(spark, ROWS_PER_TASK, 25):

@@ -18,6 +18,8 @@ BLOCKS = "bins binary, labels binary, folds binary, lots binary"
 # Bin edges are quantiles of about this many rows, drawn by id.
 EDGE_SAMPLE_ROWS = 25_000
 NO_FOLD = -1
+# 2 ** 64 over the golden ratio, the usual multiplier for mixing bits.
+MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def input_array(inputs: Sequence[str]) -> Column:
@@ -78,6 +80,14 @@ class Block(NamedTuple):
         kinds = {"labels": np.int8, "folds": np.int16, "lots": np.uint64}
         return cls(unpack(packed["bins"], np.uint8, n_inputs), *(unpack(packed[n], k)[0] for n, k in kinds.items()))
 
+    def row_hashes(self) -> np.ndarray:
+        """A hash of all that a fit can see of each row."""
+        hashes = self.lots
+        for column in (self.labels, self.folds, *self.bins):
+            hashes = (hashes ^ column.astype(np.uint64)) * MIXER
+            hashes ^= hashes >> np.uint64(32)
+        return hashes
+
 
 class Progress:
     """How far one fit has come on one block: each row's log-odds so far, and its place in the tree that is growing."""

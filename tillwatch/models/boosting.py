@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.models.blocks import BLOCKS, Block, Progress, bin_edges, pack, unpack
+from tillwatch.models.journal import NumberedTrees, TreeJournal
 from tillwatch.models.settings import Fit
 from tillwatch.models.trees import Level, Sapling, Tree
 from tillwatch.operators.vector_sums import tree_sum
@@ -35,8 +36,6 @@ FITS_PER_PASS = 15
 TREES_PER_STORE = 4
 BLOCKS_AT_ONCE = 4
 
-NumberedTrees = Sequence[tuple[int, Tree]]
-
 
 def rows_per_fitting_task(spark: SparkSession) -> int:
     return PACKING * rows_per_task(spark)
@@ -51,13 +50,17 @@ class BinnedTable:
         self.blocks = materialize(pack(rows, inputs, self.edges))
         self.fits_one_task = n_rows <= rows_per_fitting_task(rows.sparkSession)
 
-    def fit(self, fits: Sequence[Fit]) -> list[pa.Table]:
-        """The ``NODES`` of each fit's trees. Fits of like depth and length share their passes."""
+    def fit(self, fits: Sequence[Fit], journal_dir: str | None = None) -> list[pa.Table]:
+        """The ``NODES`` of each fit's trees. Fits of like depth and length share their passes.
+
+        Fits that take many passes keep their trees in ``journal_dir`` as they grow, and go on from those found there.
+        """
         longest_first = sorted(dict.fromkeys(fits), key=lambda fit: (-fit.settings.max_depth, -fit.settings.n_trees))
         if self.fits_one_task:
             found = self._side_by_side(longest_first)
         else:
-            found = [nodes for group in batched(longest_first, FITS_PER_PASS) for nodes in self._in_step(group)]
+            groups = batched(longest_first, FITS_PER_PASS)
+            found = [nodes for group in groups for nodes in self._in_step(group, journal_dir)]
         return [found[longest_first.index(fit)] for fit in fits]
 
     def _prior(self, fit: Fit) -> float:
@@ -67,13 +70,14 @@ class BinnedTable:
             weights[label] += n_rows if fold != fit.without_fold else 0
         return math.log(fit.settings.fraud_weight * weights[1] / weights[0])
 
-    def _in_step(self, fits: Sequence[Fit]) -> list[pa.Table]:
-        priors, grown = list(map(self._prior, fits)), [[] for _ in fits]
+    def _in_step(self, fits: Sequence[Fit], journal_dir: str | None) -> list[pa.Table]:
+        journal = TreeJournal(journal_dir, fits, self.blocks, len(self.edges)) if journal_dir else None
+        priors, grown = list(map(self._prior, fits)), journal.read() if journal else [[] for _ in fits]
         with Relay(self.blocks.sparkSession) as relay:
             rows, stored_trees = self.blocks, 0
-            for number in range(max(fit.settings.n_trees for fit in fits)):
+            for number in range(max(map(len, grown)), max(fit.settings.n_trees for fit in fits)):
                 reader = _Reader(fits, priors, len(self.edges), [trees[stored_trees:] for trees in grown])
-                if number - stored_trees == TREES_PER_STORE:
+                if number - stored_trees >= TREES_PER_STORE:
                     rows = relay.store(rows.mapInArrow(reader.with_margins, f"{BLOCKS}, margins binary"))
                     reader, stored_trees = _Reader(fits, priors, len(self.edges), [[]] * len(fits)), number
                 saplings = {
@@ -86,6 +90,8 @@ class BinnedTable:
                         saplings[place].grow(levels[place], histograms)
                 for place, sapling in saplings.items():
                     grown[place].append((number, sapling.tree))
+                if journal:
+                    journal.record(grown)
         counts = tree_sum(self.blocks, _Reader(fits, priors, len(self.edges), grown).leaf_sizes, np.int64)
         return [_node_table(trees, counts[place], priors[place], self.edges) for place, trees in enumerate(grown)]
 

@@ -35,13 +35,14 @@ class TrainingSet:
     """The labelled ones of ``rows``, which may have a ``fold``.
 
     A seeded fit depends neither on the order of the rows, nor on the cluster, nor on the fits that run beside it.
+    With a ``journal_dir``, boosting on a large table survives a stop: run again, it goes on from its stored trees.
     """
 
-    def __init__(self, rows: DataFrame, inputs: Sequence[str]):
+    def __init__(self, rows: DataFrame, inputs: Sequence[str], journal_dir: str | None = None):
         require_columns(inputs, measurable_columns(rows), "model inputs")
         if not inputs:
             raise ValueError("A model needs at least one input")
-        self.rows, self.inputs = labelled(rows), list(inputs)
+        self.rows, self.inputs, self.journal_dir = labelled(rows), list(inputs), journal_dir
         fold = F.col("fold") if "fold" in rows.columns else F.lit(NO_FOLD).alias("fold")
         self.sizes = {(fold, label): size for fold, label, size in self.rows.groupBy(fold, LABEL).count().collect()}
         if not self.sizes:
@@ -57,7 +58,7 @@ class TrainingSet:
         forests = [fit for fit in fits if fit not in boosted]
 
         def boost() -> list[FraudModel]:
-            tables = self._prepared(BinnedTable).fit(boosted) if boosted else []
+            tables = self._prepared(BinnedTable).fit(boosted, self.journal_dir) if boosted else []
             return [BoostedModel(self.inputs, nodes) for nodes in tables]
 
         def plant() -> list[FraudModel]:

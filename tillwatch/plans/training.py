@@ -189,11 +189,11 @@ def tune_hyperparameters(
     """Cross-validate ``n_trials`` boosted-tree settings and report each; store the best, its F1 and the time taken.
 
     Results are kept in ``fold_results`` as they come in. Run again on the same ``output_dir`` and data, a stopped
-    search fits only the trials that are missing there.
+    search fits only the trials that are missing there, and on a large table only the trees that those still lack.
     """
     tables = _selected_tables(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "tuning")
-    folds = CrossValidation(tables.train, tables.inputs)
+    folds = CrossValidation(tables.train, tables.inputs, journal_dir=f"{output_dir}/journal")
     search = Search.run(folds, propose(n_trials, space), f"{output_dir}/fold_results")
     trials = search.report(spark, space)
     store_json(trials.where("is_best").withColumn("seconds", F.lit(search.seconds)), f"{output_dir}/best_trial.json")
@@ -223,12 +223,13 @@ def final_training_run(
     """Go from raw transactions to a saved model: cross-validate the tuned models and keep the best by F1.
 
     The saved model is fitted on all train rows. Each candidate's such fit shares the passes of the folds, which costs
-    less than a second series of passes after their verdict.
+    less than a second series of passes after their verdict. On a large table, a stopped run that is given the same
+    ``output_dir`` goes on from the trees it had grown.
     """
     tables = _selected_tables(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "training")
     train = store_parquet(tables.train, f"{output_dir}/train.parquet")
-    folds = CrossValidation(train, tables.inputs)
+    folds = CrossValidation(train, tables.inputs, journal_dir=f"{output_dir}/journal")
     fitted = folds.fit(models, also_on_all_rows=True)
     per_fold = _judge_folds(folds.held_out_scores(fitted), PRODUCTION_THRESHOLD, output_dir)
     summary = materialize(metrics.across_folds(per_fold, ["model", "threshold"]).drop("n_folds"))
