@@ -1,6 +1,11 @@
 """Large CSV files are split among tasks, and give the records that reading them whole would. All content is made up."""
 
+import io
+import re
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
@@ -48,6 +53,40 @@ def test_split_files_give_the_records_of_whole_ones(spark, tmp_path, monkeypatch
     assert lines.select(F.spark_partition_id()).distinct().count() > 2
 
 
+def lines_of(content: bytes) -> list[str]:
+    text = content.decode().removeprefix("\ufeff")
+    return list(filter(None, re.findall(csv_records.RECORD.replace(r"\z", r"\Z"), text)))
+
+
+@settings(deadline=None, max_examples=1_000)
+@given(st.text('aé,""\r\n\n\ufeff', max_size=40), st.integers(1, 12))
+def test_pieces_hold_the_records_of_the_whole_file(text, piece_bytes):
+    whole, records = lines_of(text.encode()), []
+    for n_before, piece in csv_records.cut_between_records(piece_bytes, io.BytesIO(text.encode())):
+        assert n_before == len(records) and lines_of(piece)[:1] == whole[:1]
+        records += lines_of(piece)[1:]
+    assert records == whole[1:]
+
+
+def test_pieces_are_small_and_a_runaway_quote_is_refused(monkeypatch):
+    assert max(len(piece) for _, piece in csv_records.cut_between_records(500, io.BytesIO(PLAIN.encode()))) < 550
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 1_000)
+    with pytest.raises(ValueError, match="never closed"):
+        list(csv_records.cut_between_records(500, io.BytesIO(b'a,b\n1,"open\n' + b"2,x\n" * 1_000)))
+
+
+def test_large_files_with_odd_names_are_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
+    (tmp_path / "at 10:30.csv").write_text(PLAIN)
+    (tmp_path / "_tangled.csv").write_bytes(f"\ufeff{TANGLED * 100}".encode())
+    tree = CsvTree(FileTree.walk(spark, str(tmp_path)))
+    whole = all_records(tree)
+    monkeypatch.setattr(csv_tree, "WHOLE_FILE_BYTES", 500)
+    monkeypatch.setattr(csv_tree, "PIECE_BYTES", 500)
+    assert all_records(tree) == whole and len(whole) == 2_699
+    tasks = tree.records().select("file_path", F.spark_partition_id()).distinct().groupBy("file_path").count()
+    assert [n_tasks > 1 for _, n_tasks in tasks.collect()] == [True, True]
+
+
 def test_delivered_transactions_load_alike_either_way(spark, small_dir, tmp_path, monkeypatch):
     restore(Tables(spark, small_dir).landing_files, str(tmp_path))
     tree = CsvTree(FileTree.walk(spark, str(tmp_path))).named("card_tx.csv")

@@ -1,12 +1,13 @@
 """The records of CSV files as arrays of text, each beside its own file's header.
 
 Small files are split whole. Large ones go through Spark's own sources, so that they are read as streams and, unless
-a quoted field holds a line break, by many tasks.
+a quoted field holds a line break, by many tasks. A large file that those cannot open is cut into small ones.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,14 +21,37 @@ FIELD = rf"(?:{CSV_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 RECORD = rf"({FIELD}(?:,{FIELD})*+)(?:\r?\n|\z)"
 GLOB_SIGN = re.compile(r"[][{}*?\\]")
 
+# A record that no later byte can change: its quotes are closed and its line has ended.
+CLOSED_FIELD = rf'(?:{CSV_QUOTED}|(?!"))[^,\n]*+'
+CLOSED_RECORD = rf"(?:\r?\n)*+{CLOSED_FIELD}(?:,{CLOSED_FIELD})*+\n"
+NEXT_RECORD, HEADER = re.compile(CLOSED_RECORD.encode()), re.compile(f"(?:\ufeff)?+{CLOSED_RECORD}".encode())
+MAX_RECORD_BYTES = 128 << 20
+
+
+def cut_between_records(piece_bytes: int, file: BinaryIO) -> Iterator[tuple[int, bytes]]:
+    """Pieces of about ``piece_bytes`` that each begin with the file's header, and how many records precede each."""
+    header, n_before, held = b"", 0, file.read(piece_bytes)
+    while more := file.read(piece_bytes):
+        if not header and (found := HEADER.match(held)):
+            header, held = found[0], held[found.end() :]
+        end = n_records = 0
+        while header and (found := NEXT_RECORD.match(held, end)):
+            end, n_records = found.end(), n_records + 1
+        if n_records:
+            yield n_before, header + held[:end]
+        if len(held) - end > MAX_RECORD_BYTES:
+            raise ValueError(f"The record {held[end : end + 80]!r} is too long; is a quote never closed?")
+        n_before, held = n_before + n_records, held[end:] + more
+    yield n_before, header + held
+
 
 def records_of_contents(contents: DataFrame) -> DataFrame:
-    """``file_path``, ``header``, ``place`` and ``fields`` per record; one row with no place if a file has none."""
+    """``file_path``, ``header``, ``place`` and ``fields`` per record; one row with no place if a piece has none."""
     text = F.regexp_replace(F.col("content").cast("string"), "\\A\ufeff", "")
     files = contents.withColumn("lines", F.array_remove(F.regexp_extract_all(text, F.lit(RECORD)), ""))
     headed = files.withColumn("header", _fields(F.get("lines", 0)))
     lines = headed.select("*", F.posexplode_outer(F.slice("lines", 2, F.size("lines"))).alias("place", "line"))
-    return lines.select("file_path", "header", F.col("place").cast("bigint"), _fields(F.col("line")).alias("fields"))
+    return lines.select("file_path", "header", F.expr("start + place AS place"), _fields(F.col("line")).alias("fields"))
 
 
 def spark_can_open(file_path: Column) -> Column:

@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.parsing import PARSERS
 from tillwatch.session import concurrently
-from tillwatch.sources.csv_records import records_of_contents, records_of_large_files, spark_can_open
+from tillwatch.sources.csv_records import (
+    cut_between_records,
+    records_of_contents,
+    records_of_large_files,
+    spark_can_open,
+)
 from tillwatch.sources.databases import Database
 from tillwatch.sources.file_tree import FileTree, file_name
 from tillwatch.sources.schemas import Schema
@@ -24,7 +29,7 @@ SUFFIX = ".csv"
 # Bounds the table and column names that one ingestion collects.
 MAX_COLUMNS = 100_000
 # A file up to this size is read as one value, which spares the driver a list of very many small files.
-WHOLE_FILE_BYTES = 16 << 20
+WHOLE_FILE_BYTES = PIECE_BYTES = 16 << 20
 
 
 def _field_named(name: str) -> Column:
@@ -53,14 +58,18 @@ class CsvTree:
     def records(self) -> DataFrame:
         """``file_path``, ``header``, ``place`` and ``fields`` per record. Rows without a place only tell of a header.
 
-        Files of any size are read in bounded memory, but for those whose names Spark's sources cannot open: with a
-        colon, or beginning with a point or an underscore. Such a file is read whole.
+        Files of any size are read in bounded memory. Spark's sources cannot open a name with a colon, or one that
+        begins with a point or an underscore. One task cuts such a file between records, and many parse the pieces.
         """
         tree = self.tree.where(F.col("file_path").endswith(SUFFIX))
-        is_large = (F.col("size") > WHOLE_FILE_BYTES) & spark_can_open(F.col("file_path"))
-        records = records_of_contents(tree.where(~is_large).contents())
-        large = tree.files.where(is_large).collect() if tree.largest > WHOLE_FILE_BYTES else []
-        if paths := [file.file_path for file in large]:
+        is_large, can_open = F.col("size") > WHOLE_FILE_BYTES, spark_can_open(F.col("file_path"))
+        large = tree.files.where(is_large).select("file_path", can_open)
+        opens = dict(large.collect()) if tree.largest > WHOLE_FILE_BYTES else {}
+        pieces = tree.where(~(is_large & can_open)).contents(partial(cut_between_records, PIECE_BYTES))
+        if not all(opens.values()):
+            pieces = pieces.repartition(tree.n_tasks, "file_path", "start")
+        records = records_of_contents(pieces)
+        if paths := list(filter(opens.get, opens)):
             return records.union(records_of_large_files(records.sparkSession, tree.root, paths))
         return records
 

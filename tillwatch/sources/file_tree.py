@@ -5,7 +5,7 @@ Spark's own file sources pass over names that start with a point or an underscor
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
@@ -19,12 +19,16 @@ from tillwatch.sources.tables import small_table
 from tillwatch.workspace import materialize
 
 ENTRIES = "file_path string, is_folder boolean, size bigint"
+PIECES = "file_path string, start bigint, content binary"
 # With this many folders for each task, the tasks are even enough to walk on to the bottom by themselves.
 FOLDERS_PER_TASK = 4
 TASK_BYTES, BATCH_BYTES = 128 << 20, 8 << 20
 # Opening a file takes about as long as reading this much.
 OPENING_BYTES = 64 << 10
 
+# Cuts an open file into pieces, each with a number that says where in the file it belongs.
+Cutter = Callable[[pa.NativeFile], Iterable[tuple[int, bytes]]]
+
 
 def file_name(file_path: Column) -> Column:
     return F.substring_index(file_path, "/", -1)
@@ -57,10 +61,10 @@ class FileTree:
     def where(self, condition: Column) -> "FileTree":
         return replace(self, files=self.files.where(condition))
 
-    def contents(self) -> DataFrame:
-        """Each ``file_path`` with its whole ``content``, as bytes."""
-        reader = partial(_read, _address(self.files.sparkSession, self.root))
-        return self.files.repartition(self.n_tasks, "file_path").mapInArrow(reader, "file_path string, content binary")
+    def contents(self, cut: Cutter) -> DataFrame:
+        """The ``PIECES`` that ``cut`` makes of each file."""
+        reader = partial(_read, _address(self.files.sparkSession, self.root), cut)
+        return self.files.repartition(self.n_tasks, "file_path").mapInArrow(reader, PIECES)
 
 
 def restore(archive: DataFrame, root: str) -> None:
@@ -93,17 +97,19 @@ def _list(address: str, recursive: bool, batches: Iterable[pa.RecordBatch]) -> I
             )
 
 
-def _read(address: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read(address: str, cut: Cutter, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, base = FileSystem.from_uri(address)
-    for batch in batches:
-        held, held_bytes = [], 0
-        for number, path in enumerate(batch["file_path"].to_pylist(), start=1):
-            with system.open_input_stream(f"{base}/{path}", compression=None) as file:
-                held.append({"file_path": path, "content": file.read()})
-            held_bytes += len(held[-1]["content"])
-            if held_bytes >= BATCH_BYTES or number == len(batch):
-                yield pa.RecordBatch.from_pylist(held)
-                held, held_bytes = [], 0
+    held, held_bytes = [], 0
+    for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+        with system.open_input_stream(f"{base}/{path}", compression=None) as file:
+            for start, content in cut(file):
+                held.append({"file_path": path, "start": start, "content": content})
+                held_bytes += len(content)
+                if held_bytes >= BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(held)
+                    held, held_bytes = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held)
 
 
 def _write(address: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
