@@ -8,15 +8,15 @@ import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, models
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents
 from tillwatch.llm import jobs
 from tillwatch.llm.automaton import TokenAutomaton
 from tillwatch.llm.batches import Memo, balanced_slices
-from tillwatch.llm.bpe import COMMON_LETTERS, BytePairCodec
-from tillwatch.llm.pieces import cut_at_safe_boundaries, load_tokenizer, tokenizer_path
-from tillwatch.llm.token_counts import count_tokens
+from tillwatch.llm.bpe import BytePairCodec
+from tillwatch.llm.pieces import COMMON_LETTERS, cut_at_safe_boundaries, load_tokenizer, tokenizer_path
+from tillwatch.llm.token_counts import BATCH_BYTES, _TokenCounter, count_tokens
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 FRAGMENTS = st.sampled_from([" ", "  ", "\n", "\r", " ", "　", ".", ",", "'s", "a", "Σ", "́", "<|endoftext|>"])
@@ -30,6 +30,11 @@ def tokenizer(request, codec):
     return path, Tokenizer.from_file(path), codec if request.param == jobs.TOKENIZER else BytePairCodec(path)
 
 
+@pytest.fixture(scope="module")
+def counter(tokenizer):
+    return _TokenCounter(tokenizer[0], BATCH_BYTES)
+
+
 def ids_of(library: Tokenizer, text: str | None) -> list[int]:
     return library.encode(text or "", add_special_tokens=False).ids
 
@@ -77,6 +82,24 @@ def test_pieces_encode_like_the_whole_text(tokenizer, texts):
     assert own._encoder(sliced)["token_ids"].to_pylist() == [ids_of(library, text) for text in texts]
 
 
+@settings(deadline=None, max_examples=300)
+@given(texts=st.lists(AWKWARD_TEXT, min_size=1, max_size=4))
+def test_plain_words_and_other_pieces_count_like_the_whole_text(tokenizer, counter, texts):
+    assert counter.speller.one_word.fullmatch(" Été")
+    assert counter(pa.array(texts))["n_tokens"].tolist() == [len(ids_of(tokenizer[1], text)) for text in texts]
+
+
+@pytest.mark.parametrize("added", [[], ["abb"]])
+def test_other_kinds_of_tokenizer_are_counted_exactly(tmp_path, added):
+    library = Tokenizer(models.WordPiece({"[UNK]": 0, "a": 1, "##a": 2, "##b": 3}, unk_token="[UNK]"))
+    library.normalizer, library.pre_tokenizer = normalizers.BertNormalizer(), pre_tokenizers.BertPreTokenizer()
+    library.add_tokens(added)
+    library.save(f"{tmp_path}/word_pieces.json")
+    texts = ["Ábba aabb, b", "abb\nabab", ""]
+    counts = _TokenCounter(f"{tmp_path}/word_pieces.json", BATCH_BYTES)(pa.array(texts))["n_tokens"]
+    assert counts.tolist() == [len(ids_of(library, text)) for text in texts]
+
+
 @pytest.mark.parametrize("phrase", ["これは本です。", "今天下雨，", "「はい」\n", "“so” ", "12\t", "word\r\n", "12;", "aB3+"])
 def test_long_texts_without_plain_words_and_spaces_are_cut_too(tokenizer, phrase):
     _, library, own = tokenizer

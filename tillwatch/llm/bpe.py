@@ -12,11 +12,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, normalizers
+from tokenizers import Tokenizer
 
 from tillwatch.llm.automaton import TokenAutomaton
 from tillwatch.llm.batches import Compute, Memo, add_computed, offsets_of, text_or_empty
-from tillwatch.llm.pieces import cut_at_safe_boundaries, load_tokenizer
+from tillwatch.llm.pieces import NOTHING, Speller, cut_at_safe_boundaries, load_tokenizer
 
 ID_BYTES = 4
 PIECES_AT_ONCE = 4096
@@ -24,9 +24,6 @@ PIECES_AT_ONCE = 4096
 WORD_END_SHIFT = 0x1000
 # To the automaton, each special token is a word of one symbol of its own, from this code point on.
 FIRST_SPECIAL = 0x10000
-# Latin, Greek and Cyrillic, whose letters do not combine with each other under Unicode normalization.
-COMMON_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
-NOTHING = "(?!)"
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -97,36 +94,22 @@ def _require_supported(spec: dict, name: str) -> None:
         raise ValueError(f"{name} is not a byte-level BPE tokenizer with plain merges and special tokens")
 
 
-class _Splitter:
-    """Turns text into normalized words in the byte alphabet.
-
-    The library is slow on short texts, and nearly every piece is one run of letters. So it is asked once how it spells
-    each common letter, and such pieces are spelt from that table, provided that a probe of all letters comes out alike.
-    """
+class _Splitter(Speller):
+    """Turns any text into normalized words in the byte alphabet, and each special token into its own symbol."""
 
     def __init__(self, library: Tokenizer, specials: dict[str, str]):
+        super().__init__(library)
         self.specials = specials
         self.special = re.compile(f"({'|'.join(map(re.escape, sorted(specials, key=len, reverse=True))) or NOTHING})")
-        self.normalizer, self.pre_tokenizer = library.normalizer or normalizers.Sequence([]), library.pre_tokenizer
-        gaps = [gap for gap in " \n" if len(self._by_library(f"{gap}a")) == 1]
-        letters = "".join(letter for letter in COMMON_LETTERS if len(self._by_library(f"a{letter}a")) == 1)
-        self.spellings = {ord(first): self._by_library(f"{first}a")[0][:-1] for first in [*gaps, *letters]}
-        probes = [f"{gap}{letters}{letters[::-1]}Σ" for gap in ["", *gaps]]
-        alike = letters and all(self._by_library(probe) == [probe.translate(self.spellings)] for probe in probes)
-        is_safe = alike and not any(content.strip().isalpha() or content in gaps for content in specials)
-        self.one_word = re.compile(f"(?:{'|'.join(gaps)})?[{letters}]+" if is_safe else NOTHING)
 
     def __call__(self, text: str) -> list[str]:
         if self.one_word.fullmatch(text):
             return [text.translate(self.spellings)]
         words = []
         for part in self.special.split(text):
-            words += [self.specials[part]] if part in self.specials else self._by_library(part)
+            words += [self.specials[part]] if part in self.specials else self.by_library(part)
         return words
 
-    def _by_library(self, text: str) -> list[str]:
-        return [word for word, _ in self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(text))]
-
 
 class _Encoder:
     def __init__(self, automaton: TokenAutomaton, split: _Splitter, word_end_shift: int):

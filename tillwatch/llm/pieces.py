@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 # Translation tables that turn bytes into 0 or 1.
 IS_VISIBLE = bytes(byte > ord(" ") for byte in range(256))
@@ -25,6 +25,9 @@ PROBE = (
     "It's one of the  few, e.g. in New York.\n 12 000 €\u00a0 été (да нет)\nwww.example.com - a b"
     "\t1;\t12,5;3.14:a9+/b=c&d end\r\nこれは、本です。但是，好的。"
 )
+# Latin, Greek and Cyrillic, whose letters do not combine with each other under Unicode normalization.
+COMMON_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+NOTHING = "(?!)"
 
 
 class Pieces(NamedTuple):
@@ -63,6 +66,31 @@ def cut_at_safe_boundaries(texts: pa.Array) -> Pieces:
     return Pieces(distinct, pieces.indices.to_numpy(), np.searchsorted(cuts, edges))
 
 
+class Speller:
+    """Turns text without special tokens into the words that a tokenizer hands to its model.
+
+    The library is slow on short texts, and nearly every piece is one run of letters. So it is asked once how it spells
+    each common letter, and a piece that is ``one_word`` can be translated with those ``spellings``. No piece is, unless
+    a probe of all letters comes out alike and no special token could hide in such a word.
+    """
+
+    def __init__(self, library: Tokenizer):
+        self.normalizer = library.normalizer or normalizers.Sequence([])
+        self.pre_tokenizer = library.pre_tokenizer or pre_tokenizers.Sequence([])
+        gaps = [gap for gap in " \n" if len(self.by_library(f"{gap}a")) == 1]
+        letters = "".join(letter for letter in COMMON_LETTERS if len(self.by_library(f"a{letter}a")) == 1)
+        self.spellings = {ord(first): self.by_library(f"{first}a")[0][:-1] for first in [*gaps, *letters]}
+        probes = [f"{gap}{letters}{letters[::-1]}Σ" for gap in ["", *gaps]]
+        alike = letters and all(self.by_library(probe) == [probe.translate(self.spellings)] for probe in probes)
+        specials = [token.content for token in library.get_added_tokens_decoder().values()]
+        specials += list(map(self.normalizer.normalize_str, specials))
+        is_safe = alike and not any(content.strip().isalpha() or content in gaps for content in specials)
+        self.one_word = re.compile(f"(?:{'|'.join(gaps)})?[{letters}]+" if is_safe else NOTHING)
+
+    def by_library(self, text: str) -> list[str]:
+        return [word for word, _ in self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(text))]
+
+
 def load_tokenizer(path: str) -> Tokenizer:
     """A ``tokenizers`` JSON file without truncation or padding. One whose tokens span safe boundaries is refused."""
     tokenizer = Tokenizer.from_file(path)

@@ -1,14 +1,15 @@
 """Exact token counts from a tokenizer's own library, without token ids ever leaving the task."""
 
 import os
-from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from tillwatch.llm.batches import Memo, add_computed, balanced_slices, offsets_of, text_or_empty
-from tillwatch.llm.pieces import cut_at_safe_boundaries, load_tokenizer
+from tillwatch.llm.pieces import Speller, cut_at_safe_boundaries, load_tokenizer
 
 # The library holds about a hundred bytes for each byte that it encodes, and is fastest while those fit the CPU's cache.
 BATCH_BYTES = 4 << 10
@@ -27,17 +28,29 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, batch_bytes: int = BATCH_
 
 
 class _TokenCounter:
+    """Normalizing and splitting a piece costs more than merging it, so plain words go straight to the model."""
+
     def __init__(self, tokenizer_file: str, batch_bytes: int):
         self.tokenizer, self.batch_bytes = load_tokenizer(tokenizer_file), batch_bytes
-        self.lengths = Memo(self._encoded_lengths)
+        self.speller, self.lengths = Speller(self.tokenizer), Memo(self._piece_lengths)
 
     def __call__(self, texts: pa.Array) -> dict:
         pieces = cut_at_safe_boundaries(texts)
         lengths = np.array(self.lengths(pieces.distinct), np.int64)
         return {"n_tokens": np.diff(offsets_of(lengths[pieces.codes])[pieces.offsets])}
 
-    def _encoded_lengths(self, pieces: list[str]) -> Iterator[int]:
+    def _piece_lengths(self, pieces: list[str]) -> list[int]:
+        is_plain = np.fromiter(map(self.speller.one_word.fullmatch, pieces), bool, len(pieces))
+        words = [piece.translate(self.speller.spellings) for piece in compress(pieces, is_plain)]
+        lengths = np.empty(len(pieces), np.int64)
+        lengths[is_plain] = self._encoded_lengths(Tokenizer(self.tokenizer.model), words)
+        lengths[~is_plain] = self._encoded_lengths(self.tokenizer, list(compress(pieces, ~is_plain)))
+        return lengths.tolist()
+
+    def _encoded_lengths(self, tokenizer: Tokenizer, texts: list[str]) -> list[int]:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        for batch in balanced_slices([len(piece.encode()) for piece in pieces], self.batch_bytes):
-            yield from map(len, self.tokenizer.encode_batch_fast(pieces[batch], add_special_tokens=False))
+        lengths = []
+        for batch in balanced_slices([len(text.encode()) for text in texts], self.batch_bytes):
+            lengths += map(len, tokenizer.encode_batch_fast(texts[batch], add_special_tokens=False))
+        return lengths
