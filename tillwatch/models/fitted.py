@@ -1,9 +1,9 @@
 """Fitted models: scoring with them, and saving and loading them with their ordered input names."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -93,6 +93,10 @@ class BoostedModel(FraudModel):
     inputs: list[str]
     nodes: pa.Table
 
+    @property
+    def n_trees(self) -> int:
+        return self.nodes["tree"][-1].as_py() + 1
+
     def trees(self) -> Iterator[Tree]:
         columns = [self.nodes[name].to_numpy() for name in Tree._fields]
         for start, stop in pairwise([*np.flatnonzero(self.nodes["depth"].to_numpy() == 0), len(self.nodes)]):
@@ -100,7 +104,18 @@ class BoostedModel(FraudModel):
 
     def margins(self, columns: np.ndarray) -> np.ndarray:
         """The log-odds of each row of ``columns`` (inputs by rows)."""
-        return sum(tree.value.take(tree.descend(columns)) for tree in self.trees())
+        return sum(self._steps(columns))
+
+    def margins_after(self, lengths: Collection[int], columns: np.ndarray) -> np.ndarray:
+        """By row, the log-odds once each of these numbers of trees has been added, the fewest first."""
+        so_far = enumerate(accumulate(self._steps(columns)), start=1)
+        return np.column_stack([margins for n_trees, margins in so_far if n_trees in lengths])
+
+    def shortened(self, n_trees: int) -> "BoostedModel":
+        """The model that the same fit would have given, had it stopped after ``n_trees``."""
+        if not 1 <= n_trees <= self.n_trees:
+            raise ValueError(f"A model of {self.n_trees} trees cannot be shortened to {n_trees}")
+        return BoostedModel(self.inputs, self.nodes.filter(self.nodes["tree"].to_numpy() < n_trees))
 
     def save(self, path: str) -> None:
         arrays = {"inputs": [self.inputs]} | {name: [self.nodes[name].to_numpy()] for name in self.nodes.column_names}
@@ -116,3 +131,6 @@ class BoostedModel(FraudModel):
     def _gain_shares(self) -> np.ndarray:
         gains = np.bincount(self.nodes["input"].to_numpy(), self.nodes["gain"].to_numpy(), len(self.inputs))
         return gains / (gains.sum() or 1)
+
+    def _steps(self, columns: np.ndarray) -> Iterator[np.ndarray]:
+        return (tree.value.take(tree.descend(columns)) for tree in self.trees())

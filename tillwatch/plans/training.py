@@ -19,6 +19,7 @@ from tillwatch.features.names import ALL_INPUTS, LABEL, RAW_INPUTS, SELECTED_INP
 from tillwatch.features.places import Profiles
 from tillwatch.features.splitting import TimeSplit
 from tillwatch.functions.clock import EPOCH
+from tillwatch.models.curves import STEP, held_out_curves
 from tillwatch.models.explanations import explain
 from tillwatch.models.fitted import FraudModel
 from tillwatch.models.fitting import TrainingSet, fit_models, score_with_each
@@ -35,6 +36,7 @@ from tillwatch.models.settings import (
     FORESTS,
     PRODUCTION_MODEL,
     TUNED_MODELS,
+    Boosting,
     Settings,
 )
 from tillwatch.models.tuning import N_TRIALS, Search, SearchSpace, propose
@@ -239,6 +241,27 @@ def final_training_run(
     return store_json(summary.withColumn("chosen", F.col("model") == winner), f"{output_dir}/summary.json")
 
 
+def learning_curve(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Boosting = PRODUCTION_MODEL,
+    step: int = STEP,
+) -> DataFrame:
+    """Cross-validate the production model after every ``step`` trees, and save it at the length that holds up best.
+
+    Trees beyond that length only learn the train rows by heart, and each of them slows every decision.
+    """
+    tables = _selected_tables(spark, data_dir)
+    output_dir = output_dir or new_folder(spark, "training")
+    folds = CrossValidation(tables.train, tables.inputs, journal_dir=f"{output_dir}/journal")
+    fitted = folds.fit({"production": settings}, also_on_all_rows=True)
+    curve = held_out_curves(folds, fitted, PRODUCTION_THRESHOLD, step).drop("model")
+    curve = store_json(curve, f"{output_dir}/curve.json")
+    fitted[None]["production"].shortened(curve.where("is_best").first().n_trees).save(f"{output_dir}/model")
+    return curve
+
+
 def score_with_saved_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = PRODUCTION_MODEL
 ) -> DataFrame:
