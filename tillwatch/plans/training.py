@@ -248,9 +248,10 @@ def learning_curve(
     settings: Boosting = PRODUCTION_MODEL,
     step: int = STEP,
 ) -> DataFrame:
-    """Cross-validate the production model after every ``step`` trees, and save it at the length that holds up best.
+    """Cross-validate the production model after every ``step`` trees, and save it at the length of least log loss.
 
-    Trees beyond that length only learn the train rows by heart, and each of them slows every decision.
+    Further trees make its probabilities worse and slow every decision. F1 and money lost are reported beside the log
+    loss, because at a fixed threshold they may favour another length.
     """
     tables = _selected_tables(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "training")
