@@ -3,12 +3,12 @@
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, measured
 from tillwatch.models import forests
 from tillwatch.models.blocks import Block, bin_edges, pack
 from tillwatch.models.fitted import ForestModel, FraudModel
 from tillwatch.models.fitting import TrainingSet
-from tillwatch.models.settings import Forest
+from tillwatch.models.settings import MAX_DEPTH, Forest
 from tillwatch.operators import vector_sums
 from tillwatch.session import ROWS_PER_TASK, setting
 from tillwatch.sources import folders
@@ -56,7 +56,8 @@ def plain_shares(bins, labels, draws, weights, settings: Forest) -> np.ndarray:
 
 
 @pytest.mark.parametrize("balanced", [True, False])
-def test_scores_equal_those_of_a_plain_forest(spark, as_if_large, balanced):
+def test_scores_equal_those_of_a_plain_forest(spark, as_if_large, monkeypatch, balanced):
+    monkeypatch.setattr(forests, "MAX_CELLS", 0)
     rows, inputs, settings = risky_rows(spark, 2_000), INPUTS[:2], Forest(3, 3, 40, balanced, bins=16)
     block = Block.of(pack(rows, inputs, bin_edges(rows, inputs, 2_000, settings.bins)).toArrow(), len(inputs))
     weights = (1_000 / np.bincount(block.labels))[block.labels] if balanced else 1.0
@@ -92,3 +93,23 @@ def test_a_forest_on_a_large_table_leaves_no_copy_of_it_on_disk(spark, tmp_path)
     loaded, few = FraudModel.load(f"{tmp_path}/model"), risky_rows(spark, 50)
     assert isinstance(loaded, ForestModel)
     assert_same_rows(loaded.score(few), model.score(few))
+
+
+def test_a_forest_on_counted_cells_equals_a_plain_one(spark, as_if_large):
+    rows, inputs, settings = risky_rows(spark, 5_000), INPUTS[:2], Forest(3, MAX_DEPTH, 60, bins=8)
+    block = Block.of(pack(rows, inputs, bin_edges(rows, inputs, 5_000, settings.bins)).toArrow(), len(inputs))
+    cells, cell_of, sizes = np.unique([block.labels, *block.bins], axis=1, return_inverse=True, return_counts=True)
+    weights = (2_500 / np.bincount(block.labels))[cells[0]]
+    shares = [plain_shares(cells[1:], cells[0], forests.cell_draws(n, sizes), weights, settings) for n in range(3)]
+    model = TrainingSet(rows.repartition(3, "a"), inputs).fit(settings)
+    scored = model.score(rows).toArrow().sort_by("transaction_id")
+    np.testing.assert_allclose(scored["score"], np.mean(shares, axis=0)[cell_of.ravel()], atol=1e-9)
+
+
+def test_deeper_trees_on_few_inputs_take_no_more_jobs(spark):
+    training, jobs = TrainingSet(risky_rows(spark, 270_000), INPUTS[:2]), []
+    for depth in (1, MAX_DEPTH):
+        with measured(spark) as work:
+            model = training.fit(Forest(2, depth))
+        jobs.append(work["jobs"])
+    assert jobs[0] == jobs[1] and min(tree.depth[-1] for tree in model.trees()) > 12
