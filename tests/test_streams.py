@@ -279,3 +279,13 @@ def test_pooled_customers_get_the_same_features_from_a_compacted_past(spark, tmp
     job.replay(tables.gateway_messages, ARRIVAL_ORDER, deliveries=3)
     assert {path.name for path in tmp_path.glob("job/past/days/batch=*")} == {"batch=-1", "batch=4", "batch=5"}
     assert_features_follow_their_sql(job, tables.folder)
+
+
+def test_label_feedback_keeps_few_scores_in_no_more_partitions_than_cores(spark, tmp_path, deliver):
+    cores = spark.sparkContext.defaultParallelism
+    job = LabelFeedback(f"{tmp_path}/job", caught_frauds(spark, 4))
+    with setting(spark, "spark.sql.shuffle.partitions", 3 * cores):
+        progress = deliver(job, reported(spark, (0, 9), (1, 9), (2, 20)))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(3 * cores)
+    assert [state.numShufflePartitions for state in progress.stateOperators] == [cores] * 2
+    assert known_by_day(job) == {9: (2, 2), 20: (1, 3)}

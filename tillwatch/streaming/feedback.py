@@ -1,6 +1,6 @@
 """Judging stored scores as their labels come in, which takes days to months."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.evaluation.metrics import OUTCOMES, outcome_totals, with_rates
@@ -12,6 +12,8 @@ from tillwatch.streaming.job import Seed, StreamJob, first_sightings
 from tillwatch.workspace import materialize
 
 RUN_AND_DATE = ("run_id", "known_date")
+# The state of this many scores takes a few hundred MB on disk.
+SCORES_PER_PARTITION = 5_000_000
 
 
 class LabelFeedback(StreamJob):
@@ -30,10 +32,19 @@ class LabelFeedback(StreamJob):
         amount = F.col("tx_amount").cast("decimal(38, 12)").alias("tx_amount")
         score = F.struct("run_id", "score", "score_threshold", LABEL, amount).alias("score")
         self.scored = Seed(f"{folder}/scores", scored.select(F.col("transaction_id").cast("bigint"), score))
+        self.n_scores = self.scored.read().count()
         self.may_be_scored = might_match(self.scored.read().select("transaction_id"))
         self.daily_totals = BatchLog(self.spark, f"{folder}/daily_totals")
         self.reports = BatchLog(self.spark, f"{folder}/reports")
 
+    def state_partitions(self, spark: SparkSession) -> int:
+        """One per core, unless the scores need more.
+
+        In every micro-batch each part sends the driver metrics that list all parts, so their cost grows as the square.
+        """
+        needed = max(spark.sparkContext.defaultParallelism, self.n_scores // SCORES_PER_PARTITION + 1)
+        return min(needed, super().state_partitions(spark))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The ``scores`` of each transaction whose ``known_date`` is new or moves, and what that date ``was``."""
         dates = stream.select(F.col("transaction_id").cast("bigint"), F.to_date("labelled_at").alias("known_date"))
