@@ -65,8 +65,11 @@ def stopping_before(marker: str):
 
 
 @contextmanager
-def measured(spark):
-    """A counter that ends up with the block's ``jobs``, ``rows_read`` and ``rows_shuffled``, by Spark's event log."""
+def measured(spark, task_metrics: list | None = None):
+    """A counter that ends up with the block's ``jobs``, ``rows_read`` and ``rows_shuffled``, by Spark's event log.
+
+    The metrics of every task are added to the list ``task_metrics``, if one is given.
+    """
     context, jvm, work = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with TemporaryDirectory() as folder:
@@ -87,6 +90,8 @@ def measured(spark):
     work["rows_read"] = sum(task["Input Metrics"]["Records Read"] for task in tasks)
     work["rows_shuffled"] = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
     assert work["jobs"]
+    if task_metrics is not None:
+        task_metrics.extend(tasks)
 
 
 def write_tables(folder, **tables) -> str:
