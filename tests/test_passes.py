@@ -1,6 +1,8 @@
 """Boosting on a large table: what a level of a tree costs, and what is left behind."""
 
+import os
 from dataclasses import replace
+from pathlib import Path
 
 from tests.support import measured
 from tests.test_forests import INPUTS, risky_rows
@@ -36,3 +38,34 @@ def test_checkpoints_change_no_tree_and_are_removed(spark, monkeypatch):
     with setting(spark, ROWS_PER_TASK, 200):
         assert [model.nodes for model in TrainingSet(rows, INPUTS).fit_all(fits)] == expected
     assert stored() <= before and expected[1]["depth"][-1].as_py() == 8
+
+
+def test_further_passes_do_not_send_the_blocks_again(spark):
+    n_rows, sent = 100_000, []
+    with setting(spark, ROWS_PER_TASK, 20_000):
+        training = TrainingSet(risky_rows(spark, n_rows), INPUTS)
+        for n_trees in (1, 1, 9):
+            with measured(spark, tasks := []):
+                training.fit(replace(STUMP, n_trees=n_trees))
+            sent.append(sum(task["Input Metrics"]["Bytes Read"] for task in tasks))
+    assert (sent[2] - sent[1]) / 8 < n_rows
+
+
+def test_lost_local_copies_change_no_tree_and_none_is_left(spark, monkeypatch):
+    def copies() -> list[Path]:
+        return [folder for disk in disks.split(",") for folder in Path(disk).glob("tillwatch-blocks-*")]
+
+    def lose_one_now_and_then(self, grown, levels):
+        seen.append(found := copies())
+        if len(seen) % 4 == 0:
+            for margins in max(found, key=lambda folder: next(folder.glob("*/blocks")).stat().st_size).glob("*/after*"):
+                margins.unlink()
+        return histograms(self, grown, levels)
+
+    disks = spark.sparkContext.parallelize([0], 1).map(lambda _: os.environ["SPARK_LOCAL_DIRS"]).collect()[0]
+    rows, fits = risky_rows(spark, 1_000), [Fit(replace(STUMP, n_trees=4, max_depth=3)), Fit(STUMP, 1)]
+    expected, histograms, seen = TrainingSet(rows, INPUTS).fit_all(fits), passes.Passes.histograms, []
+    monkeypatch.setattr(passes.Passes, "histograms", lose_one_now_and_then)
+    with setting(spark, ROWS_PER_TASK, 200):
+        assert TrainingSet(rows, INPUTS).fit_all(fits) == expected
+    assert len(seen) == 12 and all(seen[1:]) and not copies()
