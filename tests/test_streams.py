@@ -24,7 +24,7 @@ from tillwatch.session import ROWS_PER_TASK, setting
 from tillwatch.sources import schemas, stores
 from tillwatch.sources.messages import ARRIVAL_ORDER
 from tillwatch.sources.tables import Tables, small_table
-from tillwatch.streaming import arrivals
+from tillwatch.streaming import arrivals, customer_state
 from tillwatch.streaming.feedback import LabelFeedback
 from tillwatch.streaming.intake import Intake
 from tillwatch.streaming.job import STATE_STORE, folder_stream
@@ -95,6 +95,24 @@ def test_very_late_messages_reach_into_the_archive(spark, tmp_path):
     assert_features_follow_their_sql(job, tables.folder)
 
 
+def test_customers_share_their_visits_to_the_state(spark, tmp_path, deliver, monkeypatch):
+    monkeypatch.setattr(customer_state, "LEAST_BUCKETS", 2, raising=False)
+    amounts = [None, 0.0, 2.5, 7.0, 11.0, 2.5, 40.0]
+    history = [(n % 150, -n / 2, amounts[n % 7]) for n in range(3_000)] + [(7, -9 * n, n / 4) for n in range(38)]
+    # Some senders are new and some messages reach into the archive. One customer outgrows the state, and one floods it.
+    messages = [(n % 170, -2.3 * n if n % 11 == 0 else n / 9, n % 6 * 1.25) for n in range(680)]
+    messages[400:400] = [(9, n / 50, 3.0) for n in range(100)]
+    tables = Tables(spark, traffic(tmp_path / "data", history, messages))
+    job = feature_stream(tables, tmp_path)
+    (tmp_path / "job/initial_state/_row_limit").mkdir(parents=True)
+    (tmp_path / "job/initial_state/_row_limit/60").touch()
+    for part in ("< 520", ">= 520"):
+        progress = deliver(job, tables.gateway_messages.where(f"message_id {part}"))
+        (ledger,) = (state for state in progress.stateOperators if "transformWithState" in state.operatorName)
+        assert ledger.numRowsUpdated <= 12
+    assert_features_follow_their_sql(job, tables.folder)
+
+
 def test_customers_who_outgrow_their_state_are_pooled_in_mid_stream(spark, tmp_path, deliver):
     history = [(customer, -3 * n, n % 9 + 1.0) for customer, size in ((1, 190), (2, 20), (3, 5)) for n in range(size)]
     creeping = [(1 + n % 3, n - 9, n % 5 + 7.0) for n in range(45)]
