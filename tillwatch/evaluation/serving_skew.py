@@ -7,25 +7,29 @@ from tillwatch.features.derive import features_for_scoring, features_for_trainin
 from tillwatch.features.names import ALL_FEATURES, NOT_NUMBERS
 from tillwatch.features.places import Profiles
 from tillwatch.functions.statistics import named
-from tillwatch.operators.skew import narrow_to
+from tillwatch.operators.skew import bounded_join, narrow_to
 from tillwatch.sources.tables import small_table
+from tillwatch.workspace import materialize
 
 COMPARED = tuple(name for name in ALL_FEATURES if name not in NOT_NUMBERS)
 RELATIVE_TOLERANCE = 1e-5
+# Both sets of a transaction's features take the memory of this many plain transactions.
+PAIR_WIDTH = 6
 
 
 def serving_skew(history: DataFrame, batch: DataFrame, profiles: Profiles) -> DataFrame:
     """Per ``feature``: how many distinct batch rows keep, change, gain or lose their value, and by how much."""
     past = narrow_to(history.select(batch.columns), batch.select("customer_id"))
-    uncorrected = past.join(batch.select("transaction_id").distinct(), "transaction_id", "left_anti")
-    merged = uncorrected.unionByName(batch.distinct().withColumn("in_batch", F.lit(True)), allowMissingColumns=True)
+    key, new = ["transaction_id"], batch.distinct().withColumn("in_batch", F.lit(True))
+    uncorrected = bounded_join(past, batch.select(key).distinct(), key, "left_anti", history.count())
+    merged = materialize(uncorrected.unionByName(new, allowMissingColumns=True))
 
     def packed(features: DataFrame, name: str) -> DataFrame:
         return features.select("transaction_id", F.array(*(F.col(c).cast("double") for c in COMPARED)).alias(name))
 
-    both = packed(features_for_scoring(history, batch, profiles, COMPARED), "served").join(
-        packed(features_for_training(merged, profiles, COMPARED).where("in_batch"), "trained"), "transaction_id"
-    )
+    when_scored = packed(features_for_scoring(history, batch, profiles, COMPARED), "served")
+    when_trained = packed(features_for_training(merged, profiles, COMPARED).where("in_batch"), "trained")
+    both = bounded_join(when_scored, when_trained, key, "inner", PAIR_WIDTH * batch.count())
     cells = both.select(F.posexplode(F.arrays_zip("served", "trained")).alias("position", "cell"))
     served, trained = F.col("cell.served"), F.col("cell.trained")
     change = F.when(F.abs(served - trained) > RELATIVE_TOLERANCE * (1 + F.abs(trained)), F.abs(served - trained))
